@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmart.schemas import Service
+from tripmart.schemas import RIDE_DELIVERY, Service
 
 
 def data_dir(scale: str) -> str:
@@ -123,3 +123,17 @@ def write_month(folder: Path, service: Service, month: str, lines: Iterable[str]
     path = folder / f"{service.table}_{month}{suffix}"
     write_lines(path, [",".join(service.layout.names), *lines])
     return path
+
+
+def deliveries(spark: SparkSession, *rides: tuple[int, str | None, Sequence[str | None] | None]) -> DataFrame:
+    """Deliveries from their id, hash and passenger names. Without hash and passengers the whole ride is null."""
+    rows = []
+    for delivery_id, record_hash, names in rides:
+        ride = {
+            "record_hash": record_hash,
+            "time": {"pickup": "2009-06-14 23:23:00", "dropoff": "pending"},
+            "coordinates": {"start": {"lon": -41.5, "lat": 31.2}},
+            "passengers": names and [name and {"name": name, "rating": 4.0} for name in names],
+        }
+        rows.append((delivery_id, 1, None if record_hash is None and names is None else ride))
+    return frame(spark, RIDE_DELIVERY, rows)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.names import ColumnOrName, quoted
 
-_FIELDS = "map<string, string>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,17 +26,21 @@ def parse_whole(text: ColumnOrName, data_type: str) -> Column:
     return F.get(intact, 0)["value"]
 
 
-def json_objects(text: ColumnOrName, envelope_key: str | None = None) -> Column:
-    """The elements of a JSON array, which is the document itself or its member ``envelope_key``.
+def json_elements(text: ColumnOrName, envelope_key: str | None = None) -> Column:
+    """The text of each element of a JSON array, which is the document itself or its member ``envelope_key``."""
+    if envelope_key is None:
+        return parse_whole(text, "array<string>")
+    return parse_whole(text, f"struct<{quoted(envelope_key)}: array<string>>")[envelope_key]
 
-    An object becomes a map from its own keys to the text of their values. Unlike a struct, the map needs
-    no schema in advance and tells an absent key from an explicit null. Any other element becomes null.
-    """
 
-    def elements(element_type: str) -> Column:
-        if envelope_key is None:
-            return parse_whole(text, f"array<{element_type}>")
-        return parse_whole(text, f"struct<{quoted(envelope_key)}: array<{element_type}>>")[envelope_key]
+def is_json_object(element: Column) -> Column:
+    """Whether an element from :func:`json_elements` is an object."""
+    return element.startswith('{"') | (element == "{}")
+
 
-    one_by_one = F.transform(elements("string"), lambda raw: F.when(raw.startswith("{"), F.from_json(raw, _FIELDS)))
-    return F.coalesce(elements(_FIELDS), one_by_one)
+def json_fields(record: ColumnOrName) -> Column:
+    """An object's own keys, mapped to the text of their values.
+
+    Unlike a struct, the map needs no schema in advance and tells an absent key from an explicit null.
+    """
+    return F.from_json(record, "map<string, string>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField
 
@@ -47,9 +47,12 @@ def surrogate_key(*values: ColumnOrName, null_token: str = NULL_TOKEN) -> Column
     return F.md5(F.concat_ws("-", *texts))
 
 
-def fingerprint(names: Iterable[str]) -> Column:
+def fingerprint(df: DataFrame, names: Iterable[str]) -> Column:
     """A SHA-256 that is equal only for rows with equal values in the named columns, nested ones too.
 
     Column order and null columns leave it unchanged, so it stays valid when a table gains columns.
     """
-    return F.sha2(F.to_json(F.struct(*map(quoted, sorted(names))), _EXACT_JSON), 256)
+    # Adding zero turns -0.0, which equals 0.0 but prints differently, into 0.0.
+    doubles = {name for name, data_type in df.dtypes if data_type == "double"}
+    values = (f"{quoted(name)} + 0 AS {quoted(name)}" if name in doubles else quoted(name) for name in sorted(names))
+    return F.sha2(F.to_json(F.expr(f"struct({', '.join(values)})"), _EXACT_JSON), 256)

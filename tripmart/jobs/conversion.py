@@ -18,8 +18,9 @@ from tripmart.operators.filters import is_among
 from tripmart.operators.inference import with_inferred_types
 from tripmart.operators.lines import LineParser, is_header
 from tripmart.schemas import FOR_HIRE_TRIP, SERVICES
-from tripmart.session import empty_frame
+from tripmart.session import empty_frame, parallel_writing
 from tripmart.sinks.files import draft_folder, publish, write_files
+from tripmart.sinks.layout import gather_partitions
 from tripmart.sources.files import FileFormat, read_files
 from tripmart.sources.monthly import (
     MonthlyFile,
@@ -148,8 +149,8 @@ def export_months(trips: DataFrame, folder: str, pickup: str = "pickup_datetime"
     file_name = F.concat("service", F.lit("_tripdata_"), month_label(pickup), F.lit(".csv"))
     named = trips.where(F.isnotnull(pickup)).withColumn("file_name", file_name)
     outputs = []
-    with draft_folder(spark, target) as draft:
-        named.hint("rebalance", "file_name").write.partitionBy("file_name").options(**csv.write_options).csv(draft.uri)
+    with draft_folder(spark, target) as draft, parallel_writing(spark):
+        gather_partitions(named, "file_name").write.partitionBy("file_name").options(**csv.write_options).csv(draft.uri)
         for partition in draft.names():
             outputs.append(target / partition.removeprefix("file_name="))
             publish(draft / partition, outputs[-1])

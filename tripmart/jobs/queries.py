@@ -185,8 +185,9 @@ def api_pull_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_rides_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every run of the ride API, each complete pull replacing its feed's rides."""
-    table = ride_api.load_rides(_ride_api(spark, data_dir), Dataset.in_scratch(spark), "rides", "replace")
-    return _rides_by_feed_and_run(table)
+    dataset = Dataset.in_scratch(spark)
+    ride_api.load_rides(_ride_api(spark, data_dir), dataset, "rides", "replace")
+    return _rides_by_feed_and_run(dataset.read("rides"))
 
 
 def api_rides_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +204,11 @@ def api_cursor_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every run while the API gains fields, and read old and new rides as one table."""
-    table = ride_api.load_rides(_ride_api(spark, data_dir), Dataset.in_scratch(spark), "rides", "append", evolve=True)
+    dataset = Dataset.in_scratch(spark)
+    ride_api.load_rides(_ride_api(spark, data_dir), dataset, "rides", "append", evolve=True)
     old_columns = "feed_id bigint, load_id int, vendor_name string, trip_pickup_date_time timestamp, total_amt double"
     new_columns = "cab_model_year bigint, shift_start string, is_shared boolean"
-    return conform(table, StructType.fromDDL(f"{old_columns}, {new_columns}"))
+    return conform(dataset.read("rides"), StructType.fromDDL(f"{old_columns}, {new_columns}"))
 
 
 def api_avg_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import types as T
 
 from tripmart.functions.money import exact_sum
 from tripmart.functions.names import column_names, snake_case
-from tripmart.functions.parsing import as_local_time
+from tripmart.functions.parsing import as_local_time, parse_as
 from tripmart.functions.times import minutes_between
 from tripmart.operators.cursor import Cursor
 from tripmart.operators.inference import fit_to_table
 from tripmart.operators.nested import LINK_COLUMNS, with_row_ids
 from tripmart.sinks.dataset import Dataset
-from tripmart.sources.json import field_names, typed_fields
+from tripmart.sources.json import field_names, field_texts
 from tripmart.sources.paged import PULL, Extraction, PageSource, extract
 
 log = logging.getLogger(__name__)
@@ -59,17 +59,18 @@ class _RideColumns:
     """Turns records into ride rows. A value that does not fit its field's type becomes null."""
 
     def __init__(self) -> None:
-        self._known = typed_fields({key: T.StructField(snake_case(key), t) for key, t in RIDE_FIELDS.items()})
+        self._names = dict(zip(RIDE_FIELDS, RIDE_COLUMNS, strict=True))
+        self._typed = {self._names[key]: parse_as(self._names[key], data_type) for key, data_type in RIDE_FIELDS.items()}
 
     def known(self, records: DataFrame) -> DataFrame:
-        return records.select(*_RECORD_KEY, *self._known)
+        return field_texts(records, self._names).withColumns(self._typed)
 
     def all(self, records: DataFrame, stored: T.StructType) -> DataFrame:
         """Also make a column of every other field, typed like the stored one or else by its values."""
-        others = [name for name in field_names(records) if name not in RIDE_FIELDS]
+        others = [key for key in field_names(records) if key not in RIDE_FIELDS]
         names = column_names(others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *LINK_COLUMNS})
-        texts = typed_fields({key: T.StructField(name, _TEXT) for key, name in zip(others, names, strict=True)})
-        return fit_to_table(records.select(*_RECORD_KEY, *self._known, *texts), stored, detect=names)
+        texts = field_texts(records, self._names | dict(zip(others, names, strict=True)))
+        return fit_to_table(texts.withColumns(self._typed), stored, detect=names)
 
 
 def load_rides(
@@ -80,7 +81,7 @@ def load_rides(
     evolve: bool = False,
     first_page: int = 1,
 ) -> DataFrame:
-    """Extract the source and load each of its runs that is not loaded yet. Returns the table.
+    """Extract the source and load each of its runs that is not loaded yet. Returns how far each pull got.
 
     With ``replace``, a complete pull takes the place of its feed's rows. A failed pull is reported and
     changes nothing. With ``evolve``, fields that the API has gained become columns.
@@ -97,7 +98,7 @@ def load_rides(
                 load.merge(table, rides, ["feed_id"], also_remove=run.complete_pulls(), evolve=evolve)
             else:
                 load.append(table, rides, evolve=evolve)
-    return dataset.read(table)
+    return extraction.pulls()
 
 
 def load_new_rides(
@@ -173,8 +174,9 @@ def current_rides(extraction: Extraction) -> DataFrame:
 
 def mean_duration(extraction: Extraction) -> DataFrame:
     """The number of current rides, of those with both times, and their mean duration in minutes."""
-    times = {end: as_local_time(F.col("record")[f"Trip_{end}_DateTime"]) for end in ("Pickup", "Dropoff")}
-    minutes = extraction.latest().records().withColumns(times).select(minutes_between(*times).alias("minutes"))
+    names = {"Trip_Pickup_DateTime": "pickup", "Trip_Dropoff_DateTime": "dropoff"}
+    times = field_texts(extraction.latest().records(), names).withColumns({n: as_local_time(n) for n in names.values()})
+    minutes = times.select(minutes_between("pickup", "dropoff").alias("minutes"))
     return minutes.selectExpr("count(*) AS rides", "count(minutes) AS timed_rides", "avg(minutes) AS avg_minutes")
 
 

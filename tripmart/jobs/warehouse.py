@@ -20,7 +20,7 @@ from tripmart.plans.staging import stage_trips, staging_model, with_exact_amount
 from tripmart.schemas import MONEY, SERVICES, Service
 from tripmart.session import report_frame
 from tripmart.sinks.dataset import Dataset
-from tripmart.sources.files import read_seed
+from tripmart.sources.files import format_of, read_any, read_seed
 
 log = logging.getLogger(__name__)
 
@@ -135,9 +135,10 @@ def create_staging_view(raw: DataFrame, service: Service, test_run: bool = False
     return raw.sparkSession.table(staging_model(service))
 
 
-def read_zone_lookup(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The zone lookup from its CSV file, with a numeric id."""
-    return read_seed(spark, csv_path, {"locationid": MONEY.simpleString()})
+def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The zone lookup from its CSV file, with a numeric id, or from a Parquet copy."""
+    is_csv = format_of(path) == "csv"
+    return read_seed(spark, path, {"locationid": MONEY.simpleString()}) if is_csv else read_any(spark, path)
 
 
 def build_from_files(folder: str, lookup: DataFrame, dataset: Dataset) -> tuple[list[LoadReport], BuildReport]:

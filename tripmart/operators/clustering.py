@@ -18,8 +18,16 @@ Point = tuple[float, float]
 _CELLS_PER_SPREAD = 48
 _MOST_PASSES = 300
 
+# The mean of equal values is taken as that value, since adding them up would round it.
+_CLUSTER_SUMMARY = (
+    "if(min(x) = max(x), min(x), avg(x)) AS x",
+    "if(min(y) = max(y), min(y), avg(y)) AS y",
+    "count(*) AS size",
+    "min(x) < max(x) OR min(y) < max(y) AS separable",
+)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, order=True)
 class Cluster:
     centre: Point
     size: int
@@ -40,14 +48,17 @@ def k_means(points: DataFrame, k: int, tolerance: float, seed: int = 1) -> list[
             return []
         centres = sorted(centres)
         assigned = _assign(points, centres)
-        found = sorted(assigned.groupBy("cluster").agg(F.avg("x"), F.avg("y"), F.count("*")).collect())
-        means = [(x, y) for _, x, y, _ in found]
-        if len(found) < k and (outlier := _farthest_separable(assigned)):
-            centres = [*means, outlier]
-        elif all(math.dist(centres[at], (x, y)) <= tolerance for at, x, y, _ in found):
-            return [Cluster(centres[at], size) for at, _, _, size in found]
-        else:
-            centres = means
+        found = sorted(assigned.groupBy("cluster").agg(*map(F.expr, _CLUSTER_SUMMARY)).collect())
+        means = [(cluster.x, cluster.y) for cluster in found]
+        separable = [cluster.cluster for cluster in found if cluster.separable]
+        if not separable:
+            return sorted(Cluster((cluster.x, cluster.y), cluster.size) for cluster in found)
+        if len(found) < k:
+            farthest = assigned.where(F.col("cluster").isin(separable)).orderBy(F.desc("square"), "x", "y").first()
+            means.append((farthest.x, farthest.y))
+        elif all(math.dist(centre, mean) <= tolerance for centre, mean in zip(centres, means, strict=True)):
+            return [Cluster(centre, cluster.size) for centre, cluster in zip(centres, found, strict=True)]
+        centres = means
     raise RuntimeError(f"k-means did not settle in {_MOST_PASSES} passes")
 
 
@@ -71,12 +82,3 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     return points.selectExpr("x", "y", f"array({squares}) AS squares").selectExpr(
         "x", "y", "array_min(squares) AS square", "array_position(squares, array_min(squares)) - 1 AS cluster"
     )
-
-
-def _farthest_separable(assigned: DataFrame) -> Point | None:
-    """The point farthest from its centre, among the clusters that have more than one distinct point."""
-    clusters = assigned.groupBy("cluster").agg(
-        F.expr("max(struct(square, x, y)) AS farthest"), F.expr("min(x) < max(x) OR min(y) < max(y) AS separable")
-    )
-    farthest = clusters.where("separable").agg(F.max("farthest")).first()[0]
-    return farthest and (farthest.x, farthest.y)

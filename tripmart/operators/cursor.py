@@ -33,7 +33,7 @@ class Cursor:
         marks = state.select(*self.per, F.col("mark").alias("_mark")).distinct()
         marked = join_on_key(rows, marks, self.per, "left")
         position, mark = F.col(self.column), F.coalesce("_mark", F.lit(self.initial))
-        ties = marked.where(position == mark).withColumn("_fingerprint", fingerprint(self.identity))
+        ties = marked.where(position == mark).withColumn("_fingerprint", fingerprint(rows, self.identity))
         loaded = state.select(*self.per, F.col("fingerprint").alias("_fingerprint"))
         new_ties = join_on_key(ties, loaded, [*self.per, "_fingerprint"], "left_anti").drop("_fingerprint")
         return marked.where(position > mark).unionByName(new_ties).drop("_mark")
@@ -46,4 +46,5 @@ class Cursor:
         return join_on_key(candidates, marks, key, "left_semi").distinct()
 
     def _as_state(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.per, F.col(self.column).alias("mark"), fingerprint(self.identity).alias("fingerprint"))
+        state = rows.select(*self.per, self.column, fingerprint(rows, self.identity))
+        return state.toDF(*self.per, "mark", "fingerprint")

@@ -16,27 +16,29 @@ _WALK_STEPS_PER_JOB = 12
 _RELAXATIONS_PER_JOB = 4
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node, score``: each node's long-run share of a random walk.
 
     The walk follows an edge in proportion to its ``weight`` with probability ``damping``, and otherwise,
-    or if there is no edge, jumps to any node. It stops once a job moves the scores by less than
-    ``tolerance`` in total.
+    or if there is no edge, jumps to any node. It stops once the scores are within ``tolerance`` of their
+    limit in total, judged by how fast their changes shrink.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     moves = broadcast_if_small(materialize(_moves(nodes, edges, damping)))
-    shares = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
-    while True:
-        before = shares
+    leaves_node, arrival, share = map(F.expr, ("node <=> source", "target AS node", "sum(share * chance) AS share"))
+    shares, change, error = moves.where("source IS NULL").select(arrival, F.col("chance").alias("share")), None, 1.0
+    while error > tolerance:
+        before, last_change = shares, change
         for _ in range(_WALK_STEPS_PER_JOB):
-            moved = shares.join(moves, F.expr("node <=> source"))
-            shares = moved.groupBy(F.expr("target AS node")).agg(F.expr("sum(share * chance) AS share"))
+            shares = shares.join(moves, leaves_node).groupBy(arrival).agg(share)
         shares = materialize(shares)
-        both = shares.unionByName(before.selectExpr("node", "-share AS share"))
-        change = both.groupBy("node").agg(F.abs(F.sum("share")).alias("moved")).agg(F.sum("moved")).first()[0]
-        if change < tolerance or shares.where("node IS NOT NULL").isEmpty():
-            break
+        both = shares.unionByName(before.selectExpr("node", "-share AS share")).where("node IS NOT NULL")
+        moved = both.groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
+        change = moved.agg(F.zeroifnull(F.sum("moved"))).first()[0]
+        # The changes still to come form a geometric series.
+        is_shrinking = last_change is not None and change < last_change
+        error = change * change / (last_change - change) if is_shrinking else change
     real = shares.where("node IS NOT NULL")
     return real.select("node", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
 
@@ -54,8 +56,8 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     parts = [
         join_on_key(edges, leaving, ["source"], "inner").select("source", "target", F.expr("weight / leaving") * damping),
         starts.select("source", nowhere, F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)),
-        nodes.select(nowhere, "node", F.lit(damping / max(nodes.count(), 1))),
-        nodes.sparkSession.range(1, numPartitions=1).select(nowhere, nowhere, F.lit(1 - damping)),
+        nodes.select(nowhere, "node", F.lit(0.5 / max(nodes.count(), 1))),
+        nodes.sparkSession.range(1, numPartitions=1).select(nowhere, nowhere, F.lit(0.5)),
     ]
     return stack(part.toDF("source", "target", "chance") for part in parts)
 

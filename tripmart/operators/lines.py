@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, StringType, StructField, StructType
+from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from tripmart.functions.names import quoted
 from tripmart.functions.parsing import convert, parse_as, written_form
@@ -35,7 +35,7 @@ class LineParser:
 
     def __init__(self, layout: StructType, allow_surplus: bool = False, stored_as: StructType | None = None):
         # One pattern for the whole line is several times cheaper than one for each field.
-        forms = ",".join("[^,]*+" if _is_text(field) else f"(?:{written_form(field.dataType)})?+" for field in layout)
+        forms = ",".join(map(_field_pattern, layout))
         line_end = r"(?:,|\z)" if allow_surplus else r"\z"
         self._fields = F.when(F.col("line_text").rlike(rf"\A{forms}{line_end}"), split_fields())
         self._texts = [f"nullif(_fields[{at}], '') AS _text_{at}" for at in range(len(layout))]
@@ -77,5 +77,16 @@ def bad_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
+def _field_pattern(field: StructField) -> str:
+    """What a field may look like. For a number it is enough to limit the characters; the cast checks the rest."""
+    if _is_text(field):
+        return "[^,]*+"
+    if isinstance(field.dataType, IntegralType):
+        return "[0-9 +-]*+"
+    if isinstance(field.dataType, FractionalType):
+        return "[0-9.eE +-]*+"
+    return f"(?:{written_form(field.dataType)})?+"
+
+
 def _is_text(field: StructField) -> bool:
     return field.dataType == StringType()

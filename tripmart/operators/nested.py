@@ -31,6 +31,8 @@ def pick_paths(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 def snake_case_fields(df: DataFrame) -> DataFrame:
     """Rename every column, and every field at any depth, to snake case."""
     renamed = _renamed(df.schema)
+    if renamed.simpleString() == df.schema.simpleString():
+        return df
     by_position = df.toDF(*(f"_{at}" for at in range(len(renamed))))
     return by_position.select(*(F.col(f"_{at}").cast(f.dataType).alias(f.name) for at, f in enumerate(renamed)))
 
@@ -73,8 +75,8 @@ def with_row_ids(df: DataFrame, load_id: str, unique_by: Sequence[str] = ()) ->
     if not unique_by:
         numbered = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
         return with_row_ids(numbered, load_id, ["_serial"]).drop("_serial")
-    row_id = F.substring(fingerprint(["load_id", *unique_by]), 1, _ID_DIGITS)
-    return df.withColumn("load_id", F.lit(load_id)).withColumn("row_id", row_id)
+    stamped = df.withColumn("load_id", F.lit(load_id))
+    return stamped.withColumn("row_id", F.substring(fingerprint(stamped, ["load_id", *unique_by]), 1, _ID_DIGITS))
 
 
 def split_lists(rows: DataFrame, table: str) -> dict[str, DataFrame]:

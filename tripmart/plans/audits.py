@@ -85,12 +85,14 @@ def identity_counts(raw: DataFrame, service: Service) -> DataFrame:
     ``*_trips`` compares the identifying fields one by one, ``*_ids`` as the joined text that the loads
     hash. Where there are fewer ids than trips, different trips share an id.
     """
+    identities = {"five_field": service.journey_fields, "seven_field": service.fare_fields}
+    texts = {label: identity_text(raw.selectExpr(*names).schema) for label, names in identities.items()}
     counts = []
-    for label, names in (("five_field", service.journey_fields), ("seven_field", service.fare_fields)):
+    for label, names in identities.items():
         counts.append(F.count_distinct(F.struct(*names)).alias(f"{label}_trips"))
-        counts.append(F.count_distinct(identity_text(raw.select(*names).schema)).alias(f"{label}_ids"))
+        counts.append(F.count_distinct(label).alias(f"{label}_ids"))
     staging_key = F.when(F.isnotnull("vendorid"), F.struct("vendorid", service.pickup))
-    return raw.agg(
+    return raw.withColumns(texts).agg(
         F.lit(service.name).alias("service"),
         F.count("*").alias("row_count"),
         *counts,

@@ -61,6 +61,14 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, even a small shuffle keeps all cores busy.
+
+    Spark would give it to one task, but a write to many folders costs by the file and not by the byte.
+    """
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+
+
 def scratch_root(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

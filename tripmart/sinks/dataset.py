@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.operators.merge import current_rows
-from tripmart.session import report_frame, scratch_folder
-from tripmart.sinks.layout import Partitioning
+from tripmart.session import parallel_writing, report_frame, scratch_folder
+from tripmart.sinks.layout import Partitioning, gather_partitions
 from tripmart.sources.parquet import read_folders
 from tripmart.storage import StoragePath
 
@@ -276,11 +276,15 @@ class Load:
         prefix = f"{_BATCH}={len(self._dataset.history(table)) + 1:08d}"
         folder = self._folders.enter_context((self._dataset.root / table).tentative_folder(prefix))
         if partitioning:
-            df = partitioning.arrange(df)
+            df = gather_partitions(partitioning.with_date(df), partitioning.column, partitioning.cluster_by)
         counted = Observation()
         rows = F.count_if(F.isnull(_REMOVED)) if _REMOVED in df.columns else F.count("*")
         writer = df.observe(counted, rows.alias("rows")).write.mode("append")
-        writer.parquet(folder.uri, partitionBy=partitioning and partitioning.column)
+        if partitioning:
+            with parallel_writing(df.sparkSession):
+                writer.partitionBy(partitioning.column).parquet(folder.uri)
+        else:
+            writer.parquet(folder.uri)
         self._note(table, disposition, folder.name, counted.get["rows"], schema, partitioning, key)
         return self.batches[table].rows
 

@@ -30,10 +30,13 @@ class Partitioning:
         """The partition to which a time belongs."""
         return day_of(time) if self.unit == "day" else month_of(time)
 
-    def arrange(self, df: DataFrame) -> DataFrame:
-        """Add the date and bring each partition's rows together, so that it gets few and large files.
+    def with_date(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.column, self.date_of(self.time))
 
-        Unlike a repartition, a rebalance spreads a hot date over several tasks.
-        """
-        dated = df.withColumn(self.column, self.date_of(self.time))
-        return dated.hint("rebalance", self.column).sortWithinPartitions(self.column, *self.cluster_by)
+
+def gather_partitions(df: DataFrame, column: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Bring the rows of each folder-to-be together and in order, so that it gets few and large files.
+
+    Unlike a repartition, a rebalance spreads a hot value over several tasks.
+    """
+    return df.hint("rebalance", column).sortWithinPartitions(column, *order_by)

@@ -1,4 +1,4 @@
-"""JSON documents: their records as maps, or the documents themselves with a discovered schema."""
+"""JSON documents: the flat records in them, or the documents themselves with a discovered schema."""
 
 from __future__ import annotations
 
@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.json import json_objects, parse_whole
-from tripmart.functions.names import snake_case_of
-from tripmart.functions.parsing import parse_as
+from tripmart.functions.json import is_json_object, json_elements, json_fields, parse_whole
+from tripmart.functions.names import column_names, quoted, snake_case_of
 from tripmart.operators.inference import detected_type
 from tripmart.session import materialize
 
@@ -26,28 +25,27 @@ def read_bodies(spark: SparkSession, path: str, one_per_line: bool = False) -> D
 def json_records(documents: DataFrame, envelope_key: str | None = None) -> DataFrame:
     """One row for each object in the array that ``body`` is, or holds under ``envelope_key``.
 
-    ``body`` gives way to the object's ``position`` and the map ``record``. Other bodies give no rows.
+    ``body`` gives way to the object's ``position`` and its text, ``record``. Other bodies give no rows.
     """
-    elements = F.posexplode(json_objects("body", envelope_key)).alias("position", "record")
-    return documents.select("*", elements).drop("body").where("record IS NOT NULL")
+    elements = F.posexplode(json_elements("body", envelope_key)).alias("position", "record")
+    return documents.select("*", elements).drop("body").where(is_json_object(F.col("record")))
 
 
 def keep_fields(records: DataFrame, fields: Sequence[str], default: str | None = "N/A") -> DataFrame:
     """Replace ``record`` by a text column per field. An absent key takes ``default``; an explicit null stays."""
-    record = F.col("record")
-    columns = {name: F.when(F.map_contains_key(record, name), record[name]).otherwise(default) for name in fields}
-    return records.withColumns(columns).drop("record")
+    own = F.col("_fields")
+    columns = {name: F.when(F.map_contains_key(own, name), own[name]).otherwise(default) for name in fields}
+    return records.withColumn("_fields", json_fields("record")).drop("record").withColumns(columns).drop("_fields")
 
 
-def typed_fields(fields: Mapping[str, T.StructField]) -> list[Column]:
-    """Columns that read keys of ``record`` by their text, quoted or not, into the given names and types."""
-    record = F.col("record")
-    return [parse_as(record[key], column.dataType).alias(column.name) for key, column in fields.items()]
+def field_texts(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace ``record`` by the text of some keys, quoted or not. ``columns`` maps each key to its column name."""
+    return records.select("*", F.json_tuple("record", *columns).alias(*columns.values())).drop(records["record"])
 
 
 def field_names(records: DataFrame) -> list[str]:
     """The keys that occur in ``record``, sorted. More than ``MOST_FIELDS`` cannot be columns, and raise."""
-    names = records.select(F.explode(F.map_keys("record")).alias("name")).distinct()
+    names = records.select(F.explode(F.json_object_keys("record")).alias("name")).distinct()
     found = names.orderBy("name").take(MOST_FIELDS + 1)
     if len(found) > MOST_FIELDS:
         raise ValueError(f"the records have more than {MOST_FIELDS} different keys")
@@ -56,7 +54,7 @@ def field_names(records: DataFrame) -> list[str]:
 
 def field_types(records: DataFrame) -> DataFrame:
     """Each key of ``record`` with its column name, the type that all its values fit, and how often it occurs."""
-    values = records.select(F.explode("record").alias("field_name", "text"))
+    values = records.select(F.explode(json_fields("record")).alias("field_name", "text"))
     return values.groupBy("field_name").agg(
         snake_case_of("field_name").alias("column_name"),
         detected_type("text").alias("detected_type"),
@@ -78,14 +76,17 @@ def parse_documents(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows of the other bodies. A document that is a list is put under ``items``, and a single value under
     ``value``. A field that is, say, a number here and an object there keeps its JSON text.
     """
-    parsed = bodies.withColumn("document", parse_whole(_as_object("body"), "variant"))
-    parsed = materialize(parsed.withColumn("body", F.when(F.isnull("document"), F.col("body"))))
-    documents = parsed.where("document IS NOT NULL").drop("body")
-    shape = documents.agg(F.schema_of_variant_agg("document")).first()[0]
+    parsed = bodies.withColumn("_document", parse_whole(_as_object("body"), "variant"))
+    parsed = materialize(parsed.withColumn("body", F.when(F.isnull("_document"), F.col("body"))))
+    documents = parsed.where("_document IS NOT NULL").drop("body")
+    shape = documents.agg(F.schema_of_variant_agg("_document")).first()[0]
     as_ddl = re.sub(r"`[^`]*`|(OBJECT<)", lambda found: "STRUCT<" if found[1] else found[0], shape)
     schema = _storable(T.DataType.fromDDL(as_ddl)) or T.StructType()
-    typed = documents.withColumn("document", F.col("document").cast(schema))
-    return typed.selectExpr("* EXCEPT (document)", "document.*"), parsed.where("document IS NULL").drop("document")
+
+    carried = bodies.drop("body").columns
+    typed = documents.withColumn("_document", F.col("_document").cast(schema))
+    spread = typed.select(*map(quoted, carried), "_document.*").toDF(*carried, *column_names(schema.names, carried))
+    return spread, parsed.where("_document IS NULL").drop("_document")
 
 
 def _as_object(body: str) -> Column:

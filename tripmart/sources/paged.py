@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.json import json_objects
+from tripmart.functions.json import is_json_object, json_elements
 from tripmart.operators.joins import join_on_key, stack
 from tripmart.session import materialize
 
@@ -52,10 +52,10 @@ def land_responses(responses: DataFrame) -> DataFrame:
 
     The last two give way to ``records``, ``record_count`` and ``is_empty``, all null for a failed request.
     """
-    elements = F.when(F.col("http_status") == 200, json_objects("body"))
+    elements = F.when(F.col("http_status") == 200, json_elements("body"))
     parsed = responses.select(*_PAGE, "attempt", elements.alias("elements"))
     return materialize(
-        parsed.withColumns({"records": F.array_compact("elements"), "is_empty": F.array_size("elements") == 0})
+        parsed.withColumns({"records": F.filter("elements", is_json_object), "is_empty": F.array_size("elements") == 0})
         .withColumn("record_count", F.array_size("records"))
         .drop("elements")
     )
@@ -157,7 +157,7 @@ class Extraction:
         return self.pages.where("is_empty").select(*PULL)
 
     def records(self) -> DataFrame:
-        """``feed_id, run_no, page_no, position`` and the map ``record`` of each object of each complete pull."""
+        """``feed_id, run_no, page_no, position`` and the JSON ``record`` of each object of each complete pull."""
         used = join_on_key(self.pages, self.complete_pulls(), PULL, "left_semi")
         contents = self.responses.join(used, [*_PAGE, "attempt"], "left_semi")
         return contents.select(*_PAGE, F.posexplode("records").alias("position", "record"))

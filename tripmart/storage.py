@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -16,16 +18,16 @@ class StoragePath:
     """A file or folder, reached with the session's Hadoop configuration and credentials."""
 
     def __init__(self, spark: SparkSession, uri: object):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri: str = self._fs.makeQualified(self._path).toString()
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._hadoop_path(str(uri))
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(path).toString()
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self.uri}/{name}")
+        return self._at(f"{self.uri.removesuffix('/')}/{name}")
 
     @property
     def name(self) -> str:
@@ -33,7 +35,7 @@ class StoragePath:
 
     @property
     def parent(self) -> StoragePath:
-        return StoragePath(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent().toString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -104,6 +106,15 @@ class StoragePath:
             self._fs.delete(folder._path, True)
             raise
 
+    @property
+    def _path(self) -> JavaObject:
+        return self._hadoop_path(self.uri)
+
+    def _at(self, uri: str) -> StoragePath:
+        other = copy(self)
+        other.uri = uri
+        return other
+
     def _new_folder(self, prefix: str) -> StoragePath:
         folder = self / f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(folder._path)
