@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small, join_on_key, stack
+from tripmart.operators.joins import broadcast_if_small, is_small, join_on_key, stack
 from tripmart.session import materialize
 
 _WALK_STEPS_PER_JOB = 12
@@ -30,6 +30,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     shares, change, error = moves.where("source IS NULL").select(arrival, F.col("chance").alias("share")), None, 1.0
     while error > tolerance:
         before, last_change = shares, change
+        if is_small(moves):
+            # A step over so few edges takes less time than a shuffle does, and one partition needs none.
+            shares = shares.coalesce(1)
         for _ in range(_WALK_STEPS_PER_JOB):
             shares = shares.join(moves, leaves_node).groupBy(arrival).agg(share)
         shares = materialize(shares)

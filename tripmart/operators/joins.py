@@ -18,9 +18,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    return estimated_bytes(df) <= limit_bytes
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Ask for a broadcast only if ``df`` is within the limit. Beyond it the join shuffles."""
-    return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df
+    return F.broadcast(df) if is_small(df, limit_bytes) else df
 
 
 def stack(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:

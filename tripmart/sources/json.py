@@ -81,7 +81,9 @@ def parse_documents(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     documents = parsed.where("_document IS NOT NULL").drop("body")
     shape = documents.agg(F.schema_of_variant_agg("_document")).first()[0]
     as_ddl = re.sub(r"`[^`]*`|(OBJECT<)", lambda found: "STRUCT<" if found[1] else found[0], shape)
-    schema = _storable(T.DataType.fromDDL(as_ddl)) or T.StructType()
+    schema = _storable(T.DataType.fromDDL(as_ddl))
+    if not isinstance(schema, T.StructType):
+        schema = T.StructType()
 
     carried = bodies.drop("body").columns
     typed = documents.withColumn("_document", F.col("_document").cast(schema))
