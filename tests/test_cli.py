@@ -15,7 +15,9 @@ def run(spark, tmp_path):
 
 
 def test_from_monthly_files_to_a_refreshed_mart(run, spark, dataset, tmp_path, capsys):
-    write_lines(tmp_path / "zones.csv", ["LocationID,Borough,Zone,service_zone", "1,North,Docks,Boro", "2,North,Park,Boro"])
+    write_lines(
+        tmp_path / "zones.csv", ["LocationID,Borough,Zone,service_zone", "1,North,Docks,Boro", "2,North,Park,Boro"]
+    )
     write_month(tmp_path / "files", GREEN, "2019-01", [csv_line(GREEN)])
     write_month(tmp_path / "files", YELLOW, "2019-01", ["short"])
     assert run("load-month --files ~/files --dataset ~/dataset --service green --month 2019-01") == 0

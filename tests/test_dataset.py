@@ -111,7 +111,9 @@ def test_two_writers_of_one_table_are_noticed(spark, dataset, pairs):
 
 def test_partitions_hold_one_day_each_in_cluster_order(spark, dataset, tmp_path: Path):
     days = ["2019-01-01 23:59:59", "2019-01-02 00:00:00", None]
-    trips = frame(spark, "t timestamp_ntz, vendor string", [(at(day), v) for day in days for v in "31212"]).repartition(4)
+    trips = frame(
+        spark, "t timestamp_ntz, vendor string", [(at(day), v) for day in days for v in "31212"]
+    ).repartition(4)
     dataset.replace("trips", trips, Partitioning("day", "t", cluster_by=["vendor"]))
     dataset.append("trips", trips)
     dataset.append("trips", trips.limit(0))
@@ -121,6 +123,7 @@ def test_partitions_hold_one_day_each_in_cluster_order(spark, dataset, tmp_path:
     assert all(pq.ParquetFile(file).read()["vendor"].to_pylist() == list("11223") for file in files)
     counts = dataset.read("trips").groupBy("day").count()
     assert_same_rows(counts, [(day and at(day).date(), 10) for day in days])
+    assert len(dataset.read("trips", [at(days[0]).date(), None]).inputFiles()) == 4
 
 
 def test_an_unknown_table_is_an_error(dataset):

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, deliveries, frame, rows_of
 from tripmart.jobs import payments, products, rides, vehicles
-from tripmart.jobs.documents import DocumentRules, ingest_json
+from tripmart.jobs.documents import DocumentTables
 from tripmart.jobs.rides import PASSENGERS, RIDES, ingest_rides, rides_with_passengers
 from tripmart.schemas import PAYMENT_CHANGE
 
@@ -14,12 +14,16 @@ from tripmart.schemas import PAYMENT_CHANGE
 @pytest.fixture
 def bodies(spark):
     """Documents as JSON text. Text is taken as it is."""
-    return lambda *found: frame(spark, "body string", [(json.dumps(d) if isinstance(d, dict | list) else d,) for d in found])
+    return lambda *found: frame(
+        spark, "body string", [(json.dumps(d) if isinstance(d, dict | list) else d,) for d in found]
+    )
 
 
 def test_a_ride_becomes_a_flat_row_and_linked_passengers(spark, dataset):
     ingest_rides(deliveries(spark, (9, "earlier", ["replaced"])), dataset, "replace")
-    report = ingest_rides(deliveries(spark, (1, "a", ["Ann", None, "Ann"]), (2, "a", []), (3, None, None)), dataset, "replace")
+    report = ingest_rides(
+        deliveries(spark, (1, "a", ["Ann", None, "Ann"]), (2, "a", []), (3, None, None)), dataset, "replace"
+    )
     assert report.row_counts == {RIDES: 3, PASSENGERS: 3}
 
     root = dataset.read(RIDES)
@@ -41,7 +45,9 @@ def test_an_appended_load_counts_once_and_gets_ids_of_its_own(spark, dataset):
 
 def test_a_merged_ride_takes_its_passengers_with_it(spark, dataset):
     first = deliveries(spark, *((n, key, ["old 1", "old 2"]) for n, key in enumerate(["shorter", "none", "other"], 10)))
-    second = deliveries(spark, (1, "shorter", ["loses"]), (2, "shorter", ["new"]), (3, "none", None), (4, None, ["keyless"]))
+    second = deliveries(
+        spark, (1, "shorter", ["loses"]), (2, "shorter", ["new"]), (3, "none", None), (4, None, ["keyless"])
+    )
     ingest_rides(first, dataset, "merge", 1)
     assert ingest_rides(second, dataset, "merge", 2).keyless_documents == 1
     ingest_rides(second, dataset, "merge")
@@ -66,23 +72,31 @@ def test_json_of_unknown_shape_becomes_typed_tables_at_any_depth(bodies, dataset
         "placed": {"At": "2009-06-14 23:23:00", "by": {"isNew": "true"}, "extras": {}},
         "lines": [{"price": 1, "tags": ["a", "b"]}, {"price": 2.5, "grid": [[1, 2], [3]]}],
     }
-    report = ingest_json(bodies(order, order), dataset, "orders")
+    report = DocumentTables(dataset, "orders").ingest_json(bodies(order, order), "append")
     children = {"orders__lines": 4, "orders__lines__tags": 4, "orders__lines__grid": 4, "orders__lines__grid__value": 6}
     assert report.row_counts == {"orders": 2, "orders_malformed": 0, **children}
     root = dataset.read("orders")
-    assert set(rows_of(root, "order_id", "placed__at", "placed__by__is_new")) == {(17, datetime(2009, 6, 14, 23, 23), True)}
+    assert set(rows_of(root, "order_id", "placed__at", "placed__by__is_new")) == {
+        (17, datetime(2009, 6, 14, 23, 23), True)
+    }
 
     lines, tags = dataset.read("orders__lines"), dataset.read("orders__lines__tags")
-    linked = tags.join(lines, tags["parent_id"] == lines["row_id"]).join(root, tags["root_id"] == root["row_id"])
+    linked = tags.join(lines, tags["parent_id"] == lines["row_id"]).join(root, lines["parent_id"] == root["row_id"])
     assert_same_rows(linked.select("price", "value"), [(1.0, "a"), (1.0, "b")] * 2)
 
 
 def test_tables_follow_changing_shapes_without_losing_values(bodies, dataset):
-    ingest_json(bodies({"id": 1, "price": 10, "seller": "direct"}), dataset, "t")
-    ingest_json(bodies({"id": 2, "price": "on request", "seller": {"name": "x"}, "tags": ["new"]}, {"id": 3, "price": 7}), dataset, "t")
+    tables = DocumentTables(dataset, "t")
+    tables.ingest_json(bodies({"id": 1, "price": 10, "seller": "direct"}), "append")
+    tables.ingest_json(
+        bodies({"id": 2, "price": "on request", "seller": {"name": "x"}, "tags": ["new"]}, {"id": 3, "price": 7}),
+        "append",
+    )
     found = dataset.read("t").select("id", "price", "price__string", "seller", "seller__name")
-    assert_same_rows(found, [(1, 10, None, "direct", None), (2, None, "on request", None, "x"), (3, 7, None, None, None)])
-    ingest_json(bodies({"id": 4}), dataset, "t", "replace")
+    assert_same_rows(
+        found, [(1, 10, None, "direct", None), (2, None, "on request", None, "x"), (3, 7, None, None, None)]
+    )
+    tables.ingest_json(bodies({"id": 4}), "replace")
     assert dataset.read("t").columns == ["id", "load_id", "row_id"]
     assert dataset.read("t__tags").isEmpty()
 
@@ -91,24 +105,33 @@ def test_awkward_documents_are_kept(spark, bodies, dataset):
     # Made up for the test: clashing keys, mixed shapes and bodies that are no JSON.
     clashing = {"a": 1, "A": 2, "row_id": 3, "b": {"c": 4}, "b__c": 5, "x.y`": 6, "OBJECT<": 7, "": 8, "source": 9}
     found = bodies(clashing, {"mixed": [1]}, {"mixed": "one"}, [{"n": 1}], "42", "{cut", '{"a": 1} x', None)
-    report = ingest_json(found.selectExpr("10 AS source", "body"), dataset, "t")
+    report = DocumentTables(dataset, "t").ingest_json(found.selectExpr("10 AS source", "body"), "append")
     assert report.row_counts == {"t": 5, "t__items": 1, "t_malformed": 3}
     values = {value for row in rows_of(dataset.read("t").drop("load_id", "row_id")) for value in row}
     assert values == {None, *range(1, 11), 42, "[1]", "one"}
-    assert ingest_json(bodies(), dataset, "empty").row_counts["empty"] == 0
+    assert DocumentTables(dataset, "empty").ingest_json(bodies(), "append").row_counts["empty"] == 0
 
 
 def test_a_merge_removes_children_of_lists_that_the_new_version_lacks(bodies, dataset):
-    rules = DocumentRules(key=["id"], version=["rev"])
-    ingest_json(bodies({"id": "01", "rev": 1, "tags": ["a"]}, {"id": "1", "rev": 1, "tags": ["b"]}), dataset, "t", "merge", rules)
-    ingest_json(bodies({"id": "01", "rev": 10}, {"id": "01", "rev": 9}), dataset, "t", "merge", rules)
+    tables = DocumentTables(dataset, "t", key=["id"], version=["rev"])
+    tables.ingest_json(bodies({"id": "01", "rev": 1, "tags": ["a"]}, {"id": "1", "rev": 1, "tags": ["b"]}), "merge")
+    tables.ingest_json(bodies({"id": "01", "rev": 10}, {"id": "01", "rev": 9}), "merge")
     assert_same_rows(dataset.read("t").select("id", "rev"), [("01", 10), ("1", 1)])
     assert rows_of(dataset.read("t__tags"), "value") == [("b",)]
+    with pytest.raises(ValueError, match="all loads of t name a key"):
+        DocumentTables(dataset, "t").ingest_json(bodies({"id": "2"}), "append")
 
 
 def test_an_absent_key_takes_the_default_and_a_null_stays(bodies):
-    listed = [{"brand": None, "stock": 3}, "no product", {"Brand": "other", "supplier": {"brand": "nested"}}, {"brand": "É\n"}]
-    chosen = products.product_columns(bodies({"products": listed}, '{"products": [{}]', [], None), ["brand", "stock"], "?")
+    listed = [
+        {"brand": None, "stock": 3},
+        "no product",
+        {"Brand": "other", "supplier": {"brand": "nested"}},
+        {"brand": "É\n"},
+    ]
+    chosen = products.product_columns(
+        bodies({"products": listed}, '{"products": [{}]', [], None), ["brand", "stock"], "?"
+    )
     assert rows_of(chosen) == [(0, None, "3"), (2, "?", "?"), (3, "É\n", "?")]
 
 
@@ -124,9 +147,16 @@ def test_brand_prices_are_exact_and_sorted(bodies, tmp_path):
 def test_a_later_load_replaces_a_payment_even_with_an_older_change(spark, dataset):
     noon, morning = at("2009-06-01 12:00:00"), at("2009-06-01 08:00:00")
     first = [("a", 1, 1, noon, "paid", Decimal(5)), ("b", 2, 1, noon, "booked", None), ("b", 3, 1, noon, "paid", None)]
-    second = [("a", 4, 2, morning, None, None), ("a", 5, 2, None, "x", None), ("b", 6, 2, None, "paid", None), (None, 7, 2, noon, "x", None)]
+    second = [
+        ("a", 4, 2, morning, None, None),
+        ("a", 5, 2, None, "x", None),
+        ("b", 6, 2, None, "paid", None),
+        (None, 7, 2, noon, "x", None),
+    ]
     for load_no, changes in ((1, first), (2, second), (1, first)):
-        assert payments.upsert_payments(frame(spark, PAYMENT_CHANGE, changes * 2), dataset, load_no) == 2 * (load_no - 1)
+        assert payments.upsert_payments(
+            frame(spark, PAYMENT_CHANGE, changes * 2), dataset, load_no
+        ) == 2 * (load_no - 1)
     assert_same_rows(payments.current_payments(dataset), [second[0], second[2]])
     report = payments.merge_report(frame(spark, PAYMENT_CHANGE, first + second))
     assert_same_rows(report, [(1, 3, 0, 2, 0, 0, 2), (2, 4, 1, 0, 1, 1, 2)])
@@ -136,7 +166,9 @@ def test_only_changes_make_new_vehicle_versions(spark, dataset):
     schema = "vehicle_id bigint, plate string, garage string, vehicle_status string, seats int"
     exports = [[None, None], [], [None], ["north"], [None]]
     added = [
-        vehicles.append_versions(frame(spark, schema, [{"vehicle_id": 1, "garage": g} for g in garages]), dataset, load_no)
+        vehicles.append_versions(
+            frame(spark, schema, [{"vehicle_id": 1, "garage": g} for g in garages]), dataset, load_no
+        )
         for load_no, garages in [*enumerate(exports, start=1), (4, exports[3])]
     ]
     assert added == [1, 0, 0, 1, 1, 0]

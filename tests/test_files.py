@@ -54,7 +54,10 @@ def test_csv_types_are_inferred_from_all_values(spark, tmp_path):
     write_lines(tmp_path / "trips.csv.gz", lines)
     typed = read_csv(spark, str(tmp_path / "trips.csv.gz"), timestamps=["seen"])
     assert [data_type for _, data_type in typed.dtypes] == ["bigint", "double", "string", "timestamp_ntz", "string"]
-    assert rows_of(typed) == [(1, 2, "17:00:00", datetime(2019, 1, 1), "a,b"), (7, 0.5, None, datetime(2019, 1, 2, 10), "")]
+    assert rows_of(typed) == [
+        (1, 2, "17:00:00", datetime(2019, 1, 1), "a,b"),
+        (7, 0.5, None, datetime(2019, 1, 2, 10), ""),
+    ]
     with pytest.raises(DateTimeException):
         read_csv(spark, str(tmp_path / "trips.csv.gz"), timestamps=["text"]).collect()
 
@@ -108,8 +111,12 @@ def test_months_with_their_own_types_read_as_one_table(spark, tmp_path, for_hire
     months = sorted(map(str, tmp_path.glob("fhv/*.parquet")))
     assert [spark.read.parquet(month).select("pulocationid").dtypes[0][1] for month in months] == ["bigint", "double"]
     assert dict(read_drifting(spark, months).dtypes)["pulocationid"] == "double"
-    trips = read_for_hire_trips(spark, str(tmp_path)).select("file_month", "pulocationid", "dolocationid", "shared_ride")
-    assert_same_rows(trips, [("2019-01", 12.0, None, True), ("2019-01", 7.0, None, None), ("2019-02", 12.0, None, False)])
+    trips = read_for_hire_trips(spark, str(tmp_path)).select(
+        "file_month", "pulocationid", "dolocationid", "shared_ride"
+    )
+    assert_same_rows(
+        trips, [("2019-01", 12.0, None, True), ("2019-01", 7.0, None, None), ("2019-02", 12.0, None, False)]
+    )
 
 
 def test_an_external_csv_table_leaves_out_files_with_a_fault_in_any_column(spark, tmp_path):
@@ -122,7 +129,9 @@ def test_an_external_csv_table_leaves_out_files_with_a_fault_in_any_column(spark
 
 
 def test_an_external_parquet_table_covers_the_matching_names(spark, dataset, tmp_path):
-    trips = raw_trips(spark, YELLOW, {"pulocationid": "7", "fare_amount": 0.0}, {"pulocationid": "007"}, {"pulocationid": None})
+    trips = raw_trips(
+        spark, YELLOW, {"pulocationid": "7", "fare_amount": 0.0}, {"pulocationid": "007"}, {"pulocationid": None}
+    )
     for month in ("2023-12", "2024-01", "2024-02"):
         trips.write.parquet(f"{tmp_path}/yellow_tripdata_{month}.parquet")
     for year, counts in (("2024", (6, 2, 2)), ("2025", (0, 0, 0))):
@@ -131,12 +140,18 @@ def test_an_external_parquet_table_covers_the_matching_names(spark, dataset, tmp
 
 
 def test_exporting_again_replaces_each_month(spark, tmp_path):
-    trips = [("green", at("2019-01-31 23:59:59"), "a\nb"), ("green", at("2041-02-01 00:00:00"), None), ("green", None, "")]
+    trips = [
+        ("green", at("2019-01-31 23:59:59"), "a\nb"),
+        ("green", at("2041-02-01 00:00:00"), None),
+        ("green", None, ""),
+    ]
     archive = frame(spark, "service string, pickup_datetime timestamp_ntz, note string", trips)
     export_months(archive.unionByName(archive), str(tmp_path))
     exported = export_months(archive, str(tmp_path))
     assert exported.undated_rows == 1
-    names = [(f"green_tripdata_{month}.csv", f"green_tripdata_{month.replace('-', '_')}") for month in ("2019-01", "2041-02")]
+    names = [
+        (f"green_tripdata_{month}.csv", f"green_tripdata_{month.replace('-', '_')}") for month in ("2019-01", "2041-02")
+    ]
     assert_same_rows(exported.files.select("file_name", "table_name", "row_count"), [(*pair, 1) for pair in names])
 
 

@@ -30,7 +30,11 @@ def applied(spark, data_type, values, expression):
     [
         (T.LongType(), {"7": 7, " 007 ": 7, "+3": 3, "-0": 0}, ["1.0", "x", "", "1 2", "7\n", "٣", "9" * 20, None]),
         (T.IntegerType(), {"2147483647": 2147483647}, ["2147483648"]),
-        (T.DoubleType(), {"8": 8, ".20": 0.2, "5.": 5, " -1e2": -100}, ["NaN", "Infinity", "1f", "0x1p3", "1e999", "."]),
+        (
+            T.DoubleType(),
+            {"8": 8, ".20": 0.2, "5.": 5, " -1e2": -100},
+            ["NaN", "Infinity", "1f", "0x1p3", "1e999", "."],
+        ),
         (T.DecimalType(38, 9), {"0.1": Decimal("0.1"), "1e3": 1000}, ["1e30", "1,5"]),
         (T.BooleanType(), {"true": True, " FALSE": False}, ["t", "1", "yes"]),
     ],
@@ -43,7 +47,14 @@ def test_text_is_read_strictly(spark, data_type, readable, unreadable):
 @pytest.mark.parametrize("data_type", [T.TimestampType(), T.TimestampNTZType()])
 def test_a_time_needs_a_real_date_and_clock(spark, data_type):
     skipped_by_daylight_saving = " 2019-03-10 02:30:00 "
-    invalid = ["2009", "17:00:00", "2009-06-31 08:10:00", "2009-06-01 24:00:00", "2009-06-01T08:10:00", "2009-6-1 8:1:0"]
+    invalid = [
+        "2009",
+        "17:00:00",
+        "2009-06-31 08:10:00",
+        "2009-06-01 24:00:00",
+        "2009-06-01T08:10:00",
+        "2009-6-1 8:1:0",
+    ]
     found = applied(spark, "string", [skipped_by_daylight_saving, *invalid], parse_as("v", data_type))
     assert found == [datetime(2019, 3, 10, 2, 30), *(None for _ in invalid)]
 
@@ -102,7 +113,11 @@ def test_nothing_to_add_gives_null(spark):
 
 
 def test_row_hash_writes_values_in_one_fixed_way(spark):
-    row = frame(spark, "a string, b timestamp_ntz, c double, d double, e double", [(None, at("2019-03-10 02:30:00"), 0.2, 1e7, -0.0)])
+    row = frame(
+        spark,
+        "a string, b timestamp_ntz, c double, d double, e double",
+        [(None, at("2019-03-10 02:30:00"), 0.2, 1e7, -0.0)],
+    )
     digest = hashlib.md5(b"2019-03-10 02:30:000.2010000000.000.00")
     hashes = row.select(row_hash(row.schema), row_hash(row.schema, binary=True))
     assert rows_of(hashes) == [(digest.hexdigest(), digest.digest())]
@@ -130,12 +145,19 @@ def test_payment_description_in_dataframes_and_sql(spark):
     expected = ["Credit card", "Unknown", "Voided trip", "EMPTY", "EMPTY"]
     assert applied(spark, "int", [1, 5, 6, 7, None], payment_description("v")) == expected
     codes = frame(spark, "number int, text string", [(2, "x"), (None, " 4")])
-    described = run_sql(spark, "SELECT payment_description(number), payment_description(text) FROM codes", {"codes": codes})
+    described = run_sql(
+        spark, "SELECT payment_description(number), payment_description(text) FROM codes", {"codes": codes}
+    )
     assert rows_of(described) == [("Cash", "EMPTY"), ("EMPTY", "Dispute")]
 
 
 def test_snake_case_of_names_and_of_data(spark):
-    names = {"Trip_Dropoff_DateTime": "trip_dropoff_date_time", "isShared": "is_shared", "a1B c-É": "a1_b_c__", "ID": "id"}
+    names = {
+        "Trip_Dropoff_DateTime": "trip_dropoff_date_time",
+        "isShared": "is_shared",
+        "a1B c-É": "a1_b_c__",
+        "ID": "id",
+    }
     assert [snake_case(name) for name in names] == list(names.values())
     assert applied(spark, "string", names, snake_case_of("v")) == list(names.values())
 
@@ -152,10 +174,17 @@ def test_only_a_whole_json_array_has_elements(spark):
     # Made up for the test: bodies that lenient parsers accept.
     broken = ["[1] trailing", "[{}", "[1,]", "[{'a': 1}]", "[NaN]", "[01]", '{"a": 1}', "null", "", "[]]", None]
     assert applied(spark, "string", broken, json_elements("v")) == [None] * len(broken)
-    assert applied(spark, "string", ["[ ]\n", '[{"a": 1.0}, null, 3]'], json_elements("v")) == [[], ['{"a":1.0}', None, "3"]]
+    assert applied(spark, "string", ["[ ]\n", '[{"a": 1.0}, null, 3]'], json_elements("v")) == [
+        [],
+        ['{"a":1.0}', None, "3"],
+    ]
 
 
 def test_objects_are_told_from_other_elements(spark):
     body = json.dumps({"products": [{"a": 1}, {}, "{text}", [{}], 3], "more": {"products": [1]}}, indent=2)
     kinds = F.transform(json_elements("v", "products"), is_json_object)
-    assert applied(spark, "string", [body, '{"products": 3}', "{}"], kinds) == [[True, True, False, False, False], None, None]
+    assert applied(spark, "string", [body, '{"products": 3}', "{}"], kinds) == [
+        [True, True, False, False, False],
+        None,
+        None,
+    ]

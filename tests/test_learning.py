@@ -19,11 +19,17 @@ from tripmart.schemas import GREEN, YELLOW
 
 @pytest.mark.parametrize(
     ("edges", "damping"),
-    [([(0, 1, 5), (0, 2, 1), (1, 1, 2), (1, 2, 1), (3, 0, 1)], 0.85), ([(0, 1, 1), (1, 0, 1), (2, 0, 1)], 0.5), ([], 0.85)],
+    [
+        ([(0, 1, 5), (0, 2, 1), (1, 1, 2), (1, 2, 1), (3, 0, 1)], 0.85),
+        ([(0, 1, 1), (1, 0, 1), (2, 0, 1)], 0.5),
+        ([], 0.85),
+    ],
     ids=["dead ends", "cycle", "no edges"],
 )
 def test_page_rank_solves_the_walk(spark, edges, damping):
-    scores = page_rank(spark.range(5).toDF("node"), frame(spark, "source long, target long, weight long", edges), damping)
+    scores = page_rank(
+        spark.range(5).toDF("node"), frame(spark, "source long, target long, weight long", edges), damping
+    )
     assert dict(rows_of(scores)) == pytest.approx(brute_force.page_rank(range(5), edges, damping), abs=1e-9)
 
 
@@ -55,7 +61,9 @@ def test_clusters_are_settled_and_tight(spark, points):
 @pytest.mark.parametrize("points", [[], [(0.1, 0.3)] * 7, [(0.1, 0.3)] * 3 + [(0.1, 0.3000001), (5.0, 5.0)]])
 def test_few_distinct_points_get_a_cluster_each(spark, points):
     clusters = k_means(frame(spark, "x double, y double", points), 6, tolerance=0.0005)
-    assert [(*cluster.centre, cluster.size) for cluster in clusters] == [(*p, points.count(p)) for p in sorted(set(points))]
+    assert [(*cluster.centre, cluster.size) for cluster in clusters] == [
+        (*p, points.count(p)) for p in sorted(set(points))
+    ]
 
 
 def test_least_squares_agree_with_numpy(spark):
@@ -65,9 +73,14 @@ def test_least_squares_agree_with_numpy(spark):
     assert [fit.intercept, *fit.weights.values(), fit.rmse] == pytest.approx(brute_force.least_squares(values))
 
 
-@pytest.mark.parametrize("tolls", [lambda n: 0.3, lambda n: 0.0, lambda n: n / 10], ids=["constant", "zero", "collinear"])
+@pytest.mark.parametrize(
+    "tolls", [lambda n: 0.3, lambda n: 0.0, lambda n: n / 10], ids=["constant", "zero", "collinear"]
+)
 def test_a_tip_model_that_is_not_unique_has_no_figures(spark, tolls):
-    trips = [{"fare_amount": 1.1 * n, "trip_distance": n % 3 + 1, "tolls_amount": tolls(n), "tip_amount": n % 4} for n in range(1, 20)]
+    trips = [
+        {"fare_amount": 1.1 * n, "trip_distance": n % 3 + 1, "tolls_amount": tolls(n), "tip_amount": n % 4}
+        for n in range(1, 20)
+    ]
     models = tip_models({GREEN: raw_trips(spark, GREEN, *trips), YELLOW: raw_trips(spark, YELLOW, {})})
     assert rows_of(models) == [("green", 19, *[None] * 5), ("yellow", 0, *[None] * 5)]
 
@@ -75,7 +88,9 @@ def test_a_tip_model_that_is_not_unique_has_no_figures(spark, tolls):
 @pytest.mark.parametrize("training_trips", [0, 3])
 def test_durations_are_predicted_for_zones_that_training_never_saw(spark, training_trips):
     later = {"pickup": "2019-08-01 10:00:00", "pulocationid": None, "dolocationid": "new", "trip_distance": 99.0}
-    trips = [{}] * training_trips + [{**later, "dropoff": f"2019-08-01 {clock}"} for clock in ("10:00:59", "10:01:00", "13:00:00")]
+    trips = [{}] * training_trips + [
+        {**later, "dropoff": f"2019-08-01 {clock}"} for clock in ("10:00:59", "10:01:00", "13:00:00")
+    ]
     backtest = duration_backtest(raw_trips(spark, YELLOW, *trips), YELLOW, date(2019, 7, 1))
     (short, prediction), (long, same_prediction) = sorted(rows_of(backtest, "actual_minutes", "predicted_minutes"))
     assert (short, long) == (1, 180)

@@ -14,7 +14,7 @@ from tripmart.operators.filters import between_days, between_instants, in_months
 from tripmart.operators.history import validity_ranges
 from tripmart.operators.inference import conform, detected_type, fit_to_table
 from tripmart.operators.lines import LineParser, bad_lines, is_header
-from tripmart.operators.merge import KeyViolations, earliest_rows, key_violations, unseen_rows
+from tripmart.operators.merge import KeyViolations, key_violations, unseen_rows
 from tripmart.operators.ordinal import with_ordinal
 from tripmart.operators.profile import profile_columns
 from tripmart.operators.quality import AcceptedValues, NonNegative, NotNull, Relationships, Unique, run_checks
@@ -36,12 +36,13 @@ def test_insert_only_merge_keeps_repeats_within_a_batch(spark):
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 4)), min_size=8))
-def test_earliest_rows_equal_merging_batch_by_batch(spark, rows):
-    stored = []
+def test_merging_several_batches_equals_merging_them_one_by_one(spark, rows):
+    stored = [(3, 0)]
     for batch in range(1, 5):
         known = {key for key, _ in stored}
         stored += [row for row in rows if row[1] == batch and row[0] not in known]
-    assert_same_rows(earliest_rows(frame(spark, "k int, batch int", rows), ["k"], "batch"), stored)
+    offered, table = frame(spark, "k int, batch int", rows), frame(spark, "k int", [(3,), (9,)])
+    assert_same_rows(unseen_rows(offered, table, ["k"], "batch"), stored[1:])
 
 
 def test_primary_key_violations_are_counted_by_reason(spark):
@@ -55,7 +56,13 @@ def test_primary_key_violations_are_counted_by_reason(spark):
 
 
 def test_day_ranges_are_whole_and_instant_ranges_are_not(spark):
-    times = ["2024-02-29 23:59:59", "2024-03-01 00:00:00", "2024-03-15 00:00:00", "2024-03-15 00:00:01", "2024-03-16 00:00:00"]
+    times = [
+        "2024-02-29 23:59:59",
+        "2024-03-01 00:00:00",
+        "2024-03-15 00:00:00",
+        "2024-03-15 00:00:01",
+        "2024-03-16 00:00:00",
+    ]
     rows = frame(spark, "t timestamp_ntz", [(at(time),) for time in [*times, None]])
     assert between_days(rows, "t", date(2024, 3, 1), date(2024, 3, 15)).count() == 3
     assert between_instants(rows, "t", datetime(2024, 3, 1), datetime(2024, 3, 15)).count() == 2
@@ -129,14 +136,24 @@ def test_one_odd_value_decides_a_type(spark):
         "timestamp": ["2009-06-14 23:23:00"],
         "string": ["1", "two"],
     }
-    cases = [*columns.items(), ("double", ["9" * 20]), ("string", ["23:23:00"]), ("string", [None]), ("string", ["1", ""])]
+    cases = [
+        *columns.items(),
+        ("double", ["9" * 20]),
+        ("string", ["23:23:00"]),
+        ("string", [None]),
+        ("string", ["1", ""]),
+    ]
     cells = [(case, expected, text) for case, (expected, texts) in enumerate(cases) for text in texts]
-    found = frame(spark, "case int, expected string, text string", cells).groupBy("case", "expected").agg(detected_type("text"))
+    found = frame(
+        spark, "case int, expected string, text string", cells
+    ).groupBy("case", "expected").agg(detected_type("text"))
     assert all(expected == detected for _, expected, detected in rows_of(found))
 
 
 def test_values_that_outgrow_a_column_move_beside_it(spark):
-    batch = frame(spark, "n string, t double, flag string, note string", [("1", 2.5, "true", "7"), ("1.5", None, None, "8")])
+    batch = frame(
+        spark, "n string, t double, flag string, note string", [("1", 2.5, "true", "7"), ("1.5", None, None, "8")]
+    )
     fitted = fit_to_table(batch, T.StructType.fromDDL("n bigint, t string"), detect=["flag"])
     assert fitted.columns == ["n", "t", "flag", "note", "n__double"]
     assert rows_of(fitted) == [(1, "2.5", True, "7", None), (None, None, None, "8", 1.5)]
@@ -177,7 +194,16 @@ def test_lower_median(spark, rows):
 
 
 def test_ranges_end_at_a_change_or_an_absence(spark):
-    listed = [(1, 10, "a"), (1, 10, "a"), (1, 20, "a"), (1, 30, "A"), (1, 50, "a"), (2, 10, None), (2, 30, None), (2, 50, None)]
+    listed = [
+        (1, 10, "a"),
+        (1, 10, "a"),
+        (1, 20, "a"),
+        (1, 30, "A"),
+        (1, 50, "a"),
+        (2, 10, None),
+        (2, 30, None),
+        (2, 50, None),
+    ]
     ranges = validity_ranges(frame(spark, "id int, load int, v string", listed), ["id"], ["v"], "load")
     closed = [(1, 10, 30, False, "a"), (1, 30, 50, False, "A"), (2, 10, 20, False, None)]
     assert_same_rows(ranges, [*closed, (1, 50, None, True, "a"), (2, 30, None, True, None)])

@@ -133,7 +133,9 @@ def test_distinct_counts_are_within_five_percent(spark, tables, ask):
                   count(DISTINCT vendorid || '@' || tpep_pickup_datetime)
            FROM yellow_tripdata GROUP BY ROLLUP (filename)"""
     )
-    for estimated, counted in zip(sorted(rows_of(plans.approx_distinct_counts(spark, tables))), sorted(exact), strict=True):
+    for estimated, counted in zip(
+        sorted(rows_of(plans.approx_distinct_counts(spark, tables))), sorted(exact), strict=True
+    ):
         assert estimated[:2] == counted[:2]
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
 
@@ -143,7 +145,9 @@ def test_percentiles_are_fares_near_their_rank(spark, tables, ask):
         f"""SELECT lower(service_type), pulocationid, list(fare_amount ORDER BY fare_amount)
             FROM ({plans_sql.RAW_TRIPS}) WHERE fare_amount IS NOT NULL GROUP BY ALL"""
     )
-    estimated = {(service, zone): rest for service, zone, *rest in rows_of(plans.approx_fare_percentiles(spark, tables))}
+    estimated = {
+        (service, zone): rest for service, zone, *rest in rows_of(plans.approx_fare_percentiles(spark, tables))
+    }
     assert len(estimated) == len(groups)
     for service, zone, fares in groups:
         n, *percentiles = estimated[service, zone]
@@ -188,10 +192,13 @@ def test_tip_models_are_least_squares(spark, tables, ask):
 
 
 def test_predicted_durations_beat_the_median_on_later_trips(spark, tables, ask):
-    eligible = """FROM (SELECT *, epoch(tpep_dropoff_datetime - tpep_pickup_datetime) / 60 AS minutes FROM yellow_tripdata)
+    eligible = """
+        FROM (SELECT *, epoch(tpep_dropoff_datetime - tpep_pickup_datetime) / 60 AS minutes FROM yellow_tripdata)
         WHERE minutes BETWEEN 1 AND 180 AND trip_distance > 0 AND trip_distance <= 100 AND tpep_pickup_datetime"""
     [(median,)] = ask(f"SELECT median(minutes) {eligible} < '2019-07-01'")
-    later = ask(f"SELECT tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, minutes {eligible} >= '2019-07-01'")
+    later = ask(
+        f"SELECT tpep_pickup_datetime, pulocationid, dolocationid, trip_distance, minutes {eligible} >= '2019-07-01'"
+    )
     backtest = rows_of(plans.trip_duration_model(spark, tables))
     assert_same_rows([trip[:-1] for trip in backtest], later)
     assert sum(abs(trip[-2] - trip[-1]) for trip in backtest) <= 0.6 * sum(abs(trip[-2] - median) for trip in backtest)

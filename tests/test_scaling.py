@@ -3,16 +3,18 @@
 import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, plan_of, rows_of
+from tripmart.operators import sizing
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import between_days, between_instants, in_months
-from tripmart.operators.joins import broadcast_if_small
 from tripmart.operators.lines import bad_lines
-from tripmart.operators.merge import current_rows, earliest_rows, unseen_rows
+from tripmart.operators.merge import current_rows, unseen_rows
 from tripmart.operators.profile import partition_sizes
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans import queries
 from tripmart.plans.core import facts_from_raw, monthly_zone_revenue
 from tripmart.schemas import YELLOW
@@ -56,7 +58,9 @@ def test_the_mart_shuffles_each_service_once_and_stays_in_the_jvm(spark):
 
 def test_scans_read_only_the_needed_columns_and_times(spark):
     tables = data_dir("sf0.001")
-    assert "ReadSchema: struct<pulocationid:string,dolocationid:string>" in plan_of(queries.trip_location_projection(spark, tables))
+    assert "ReadSchema: struct<pulocationid:string,dolocationid:string>" in plan_of(
+        queries.trip_location_projection(spark, tables)
+    )
     assert "LessThan(tpep_pickup_datetime,2021-01-01T00:00)" in plan_of(queries.vendor_trip_count(spark, tables))
     assert "TakeOrderedAndProject" in plan_of(queries.trip_preview(spark, tables))
     spring = in_months(read_table(spark, tables, YELLOW.table), YELLOW.pickup, [date(2019, 3, 1), date(2019, 4, 1)])
@@ -79,23 +83,30 @@ def test_a_hot_day_is_written_by_several_tasks(dataset, hot_rows, configure, tmp
     assert len(list(tmp_path.glob("dataset/t/*/day=2019-01-01/*.parquet"))) > 1
 
 
+def test_a_hot_day_is_shared_out_even_if_its_rows_compress_to_nothing(spark, dataset, tmp_path):
+    day = "timestamp_ntz '2019-01-01' + make_dt_interval(id % 20)"
+    copies = spark.range(900_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, NULL, {day}) AS t", "id % 3 * id AS n")
+    assert dataset.replace("t", copies, Partitioning("day", "t")).count() == 900_000
+    file_sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("dataset/t/*/*/*.parquet")]
+    assert max(file_sizes) <= 150_000
+    assert len(file_sizes) <= 20 + 8
+
+
 def test_copies_are_dropped_before_the_shuffle(hot_rows):
     below_shuffle = plan_of(first_per_key(hot_rows, ["k"], ["payload"]), "simple").split("Exchange")[1]
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
 
 
-@pytest.mark.parametrize(
-    "merge",
-    [
-        lambda rows: unseen_rows(rows, rows.where("k > 9"), ["k"]),
-        lambda rows: earliest_rows(rows, ["k"], "batch"),
-        lambda rows: current_rows(rows, rows.where("batch = 1"), ["k"], "batch"),
-    ],
-    ids=["unseen", "earliest", "current"],
-)
-def test_merges_split_a_hot_key(hot_rows, configure, merge):
+def test_an_insert_only_merge_does_not_shuffle_the_rows(hot_rows, configure):
+    configure(LARGE_TABLES)
+    assert "Exchange hashpartitioning" not in final_plan(unseen_rows(hot_rows, hot_rows.where("k > 9"), ["k"], "batch"))
+
+
+def test_merges_that_cannot_broadcast_split_a_hot_key(hot_rows, configure, monkeypatch):
     configure(LARGE_TABLES)
-    assert "skew=true" in final_plan(merge(hot_rows))
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda df: 1 << 40)
+    assert "skew=true" in final_plan(unseen_rows(hot_rows, hot_rows.where("k > 9"), ["k"]))
+    assert "skew=true" in final_plan(current_rows(hot_rows, hot_rows.where("batch = 1"), ["k"], "batch"))
 
 
 def test_only_a_side_within_the_limit_is_broadcast(hot_rows, configure):

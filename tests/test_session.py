@@ -10,7 +10,9 @@ from tripmart.storage import StoragePath
 def cluster_session(spark, **settings):
     """Stands in for a session on a cluster."""
     context = SimpleNamespace(getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.master": "yarn", **settings}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    return SimpleNamespace(
+        conf={"spark.master": "yarn", **settings}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc
+    )
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names(spark, tmp_path):

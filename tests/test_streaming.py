@@ -6,7 +6,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, at, csv_line, deliveries, frame, raw_trips, rows_of, write_lines, write_month
+from tests.support import (
+    assert_same_rows,
+    at,
+    csv_line,
+    deliveries,
+    frame,
+    raw_trips,
+    rows_of,
+    write_lines,
+    write_month,
+)
 from tripmart.jobs.monthly_load import WAREHOUSE, TripLoader
 from tripmart.jobs.rides import PASSENGERS, RIDES, rides_with_ratings
 from tripmart.schemas import GREEN, PAYMENT_CHANGE, RIDE_DELIVERY, SERVICES, YELLOW
@@ -55,7 +65,10 @@ def test_monthly_files_load_once_as_they_arrive(dataset, tmp_path, stop_after_th
     for _ in range(2):
         start().awaitTermination()
 
-    days = [(name[-11:], str(day), n) for name, day, n in rows_of(loader.partition_totals(), "filename", "pickup_day", "row_count")]
+    days = [
+        (name[-11:], str(day), n)
+        for name, day, n in rows_of(loader.partition_totals(), "filename", "pickup_day", "row_count")
+    ]
     assert_same_rows(days, [("2019-01.csv", "2019-01-05", 2), ("2019-03.csv", "2003-01-01", 1)])
     assert rows_of(dataset.read("yellow_tripdata_rejected"), "filename") == [("yellow_tripdata_2019-02.csv",)]
 
@@ -86,7 +99,9 @@ def test_zone_revenue_counts_every_row_once(spark, dataset, tmp_path, stop_after
     deliver(raw_trips(spark, GREEN, {"total_amount": 0.2}, {"dolocationid": "9"}), tmp_path / "green")
     deliver(raw_trips(spark, YELLOW, {"pickup": None, "total_amount": None}), tmp_path / "yellow")
     start().awaitTermination()
-    revenue = dataset.read(trips.ZONE_REVENUE).selectExpr("service_type", "year(revenue_month)", "trips", "total_amount")
+    revenue = dataset.read(trips.ZONE_REVENUE).selectExpr(
+        "service_type", "year(revenue_month)", "trips", "total_amount"
+    )
     assert_same_rows(revenue, [("Green", 2019, 2, Decimal("0.3")), ("Green", 2041, 1, 12), ("Yellow", None, 1, None)])
 
 
@@ -95,7 +110,11 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, dataset, tmp_path,
         return rides.track_payment_status(stream_files(spark, str(tmp_path / "in"), PAYMENT_CHANGE), dataset)
 
     def changes(*rows):
-        return frame(spark, PAYMENT_CHANGE, [(key, n, 1, hour and at(f"2009-06-01 {hour}:00"), "paid", None) for key, n, hour in rows])
+        return frame(
+            spark,
+            PAYMENT_CHANGE,
+            [(key, n, 1, hour and at(f"2009-06-01 {hour}:00"), "paid", None) for key, n, hour in rows],
+        )
 
     deliver(changes(("newer", 1, 12), ("tie", 2, 12), ("untimed", 9, None), (None, 3, 12)), tmp_path / "in")
     start().awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, csv_line, frame, raw_trips, rows_of, write_month
-from tripmart.jobs.warehouse import FACT, MART, ZONES, Warehouse, build_from_files
+from tripmart.jobs.warehouse import FACT, LOOKUP, MART, ZONES, Warehouse, build_from_files
 from tripmart.plans.audits import identity_counts, reconcile_trips
 from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue
 from tripmart.plans.revenue import top_zones, zone_growth
@@ -30,13 +30,19 @@ def zones(spark):
 
 @pytest.fixture
 def raw(spark):
-    return lambda green=(), yellow=(): {GREEN: raw_trips(spark, GREEN, *green), YELLOW: raw_trips(spark, YELLOW, *yellow)}
+    return lambda green=(), yellow=(): {
+        GREEN: raw_trips(spark, GREEN, *green),
+        YELLOW: raw_trips(spark, YELLOW, *yellow),
+    }
 
 
 def totals(spark, *rows):
     """A mart of one service, from its zones, months and totals."""
     schema = "revenue_zone string, revenue_month timestamp_ntz, revenue_monthly_total_amount decimal(38, 9)"
-    mart = [(zone, datetime.fromisoformat(f"{month}-01"), None if total is None else Decimal(total)) for zone, month, total in rows]
+    mart = [
+        (zone, datetime.fromisoformat(f"{month}-01"), None if total is None else Decimal(total))
+        for zone, month, total in rows
+    ]
     return frame(spark, schema, mart).withColumn("service_type", F.lit("Green"))
 
 
@@ -62,7 +68,9 @@ def test_the_least_typed_row_of_a_trip_survives(spark, winner, loser):
 
 
 def test_both_services_stage_into_one_layout(spark):
-    green, yellow = (stage_trips(raw_trips(spark, service, {"payment_type": None}), service) for service in (GREEN, YELLOW))
+    green, yellow = (
+        stage_trips(raw_trips(spark, service, {"payment_type": None}), service) for service in (GREEN, YELLOW)
+    )
     assert green.dtypes == yellow.dtypes
     assert rows_of(yellow, "trip_type", "ehail_fee", "payment_type", "payment_type_description") == [(1, 0, 0, "EMPTY")]
 
@@ -90,7 +98,9 @@ def test_the_mart_adds_up_zones_that_share_a_name(raw, zones):
     green = [{"fare_amount": 0.1}, {"vendorid": "2", "pulocationid": "3", "fare_amount": 0.2, "passenger_count": 2}]
     facts = facts_from_raw(raw(green, yellow=[{"pickup": None}]), zones)
     mart = monthly_zone_revenue(facts)
-    measures = mart.select("revenue_month", "revenue_monthly_fare", "revenue_monthly_ehail_fee", "avg_monthly_passenger_count")
+    measures = mart.select(
+        "revenue_month", "revenue_monthly_fare", "revenue_monthly_ehail_fee", "avg_monthly_passenger_count"
+    )
     assert_same_rows(measures, [(datetime(2019, 1, 1), Decimal("0.3"), None, 1.5), (None, 10, 0, 1.0)])
     assert_same_rows(mart, monthly_zone_revenue(with_exact_amounts(facts)))
 
@@ -99,10 +109,12 @@ def test_warnings_do_not_stop_a_build_and_errors_keep_the_earlier_tables(spark,
     unknown_dropoff = {"vendorid": "2", "dolocationid": "99"}
     warned = Warehouse(dataset, raw([{}], [{"payment_type": 7}, unknown_dropoff]), zones).build()
     assert not warned.failed
-    assert [model[2:] for model in warned.models] == [("built", n, w, 0) for n, w in ((1, 0), (2, 2), (5, 0), (2, 0), (2, 0))]
+    assert [model[2:] for model in warned.models] == [
+        ("built", n, w, 0) for n, w in ((1, 0), (2, 2), (5, 0), (2, 0), (2, 0))
+    ]
     assert len(warned.checks) == 11
     assert spark.table("stg_yellow_trips").count() == 2
-    assert dataset.tables() == [ZONES, FACT, MART]
+    assert dataset.tables() == [ZONES, FACT, MART, LOOKUP]
 
     failed = Warehouse(dataset, raw([unknown_dropoff]), zones).build()
     assert failed.failed
@@ -134,7 +146,9 @@ def test_a_refresh_equals_a_rebuild_and_computes_only_touched_months(dataset, ra
 
 
 def test_files_become_revenue_even_if_a_data_test_fails(dataset, zones, tmp_path):
-    write_month(tmp_path, GREEN, "2019-01", [csv_line(GREEN, trip_type=" 2"), csv_line(GREEN, vendorid=2, dolocationid=99)])
+    write_month(
+        tmp_path, GREEN, "2019-01", [csv_line(GREEN, trip_type=" 2"), csv_line(GREEN, vendorid=2, dolocationid=99)]
+    )
     write_month(tmp_path, YELLOW, "2019-01", ["short"])
     for inserted in (2, 0):
         loads, built = build_from_files(str(tmp_path), zones, dataset)
@@ -145,21 +159,33 @@ def test_files_become_revenue_even_if_a_data_test_fails(dataset, zones, tmp_path
 
 
 def test_every_raw_row_has_one_outcome(raw, zones):
-    green = [{}, {"total_amount": None}, {"vendorid": None}, {"vendorid": "2", "pulocationid": "x", "total_amount": None}]
+    green = [
+        {},
+        {"total_amount": None},
+        {"vendorid": None},
+        {"vendorid": "2", "pulocationid": "x", "total_amount": None},
+    ]
     outcomes = reconcile_trips(raw(green, yellow=[{}]), zones)
     green_outcomes = [("kept", 1, 12), ("duplicate", 1, None), ("no_vendor", 1, 12), ("unknown_zone", 1, None)]
     assert_same_rows(outcomes, [("Yellow", "kept", 1, 12), *(("Green", *outcome) for outcome in green_outcomes)])
 
 
 def test_trips_that_share_an_id_are_exposed(spark):
-    trips = [{"pulocationid": "1", "dolocationid": "23"}, {"pulocationid": "12", "dolocationid": "3"}, {}, {"fare_amount": 1.0}]
+    trips = [
+        {"pulocationid": "1", "dolocationid": "23"},
+        {"pulocationid": "12", "dolocationid": "3"},
+        {},
+        {"fare_amount": 1.0},
+    ]
     assert rows_of(identity_counts(raw_trips(spark, GREEN, *trips), GREEN)) == [("green", 4, 3, 2, 4, 3, 1)]
 
 
 def test_top_zones_share_in_the_revenue_of_all_zones(spark):
     january = [(None, "2019-01", 4), ("b", "2019-01", 4), ("a", "2019-01", 2), ("c", "2019-01", None)]
     top = top_zones(totals(spark, *january, ("a", "2019-02", 0)), zones=2)
-    assert_same_rows(top.select("zone_rank", "revenue_zone", "revenue_share"), [(1, "b", 0.4), (2, None, 0.4), (1, "a", None)])
+    assert_same_rows(
+        top.select("zone_rank", "revenue_zone", "revenue_share"), [(1, "b", 0.4), (2, None, 0.4), (1, "a", None)]
+    )
 
 
 def test_growth_compares_with_the_calendar_month_before(spark):

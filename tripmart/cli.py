@@ -251,9 +251,8 @@ def file_to_database(spark: SparkSession, args: Arguments) -> bool:
 )
 def ingest_json(spark: SparkSession, args: Arguments) -> bool:
     """Load JSON documents of any shape into linked tables."""
-    bodies, dataset = read_bodies(spark, args.source, args.lines), Dataset(spark, args.dataset)
-    rules = documents.DocumentRules(key=args.key, version=args.version)
-    report = documents.ingest_json(bodies, dataset, args.table, args.disposition, rules, args.load_id)
+    tables = documents.DocumentTables(Dataset(spark, args.dataset), args.table, key=args.key, version=args.version)
+    report = tables.ingest_json(read_bodies(spark, args.source, args.lines), args.disposition, args.load_id)
     for table, rows in report.row_counts.items():
         print(table, rows)
     return True

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from tripmart.functions.parsing import safe_cast
+from tripmart.operators import nested
 from tripmart.operators.dedup import latest_per_key
 from tripmart.operators.inference import fit_to_table
 from tripmart.operators.merge import has_key
-from tripmart.operators.nested import LINK_COLUMNS, SEPARATOR, flatten, snake_case_fields, split_lists, with_row_ids
-from tripmart.session import empty_frame, materialize
+from tripmart.session import empty_frame, materialize, materialized, side_by_side
 from tripmart.sinks.dataset import Dataset, Disposition, Load
 from tripmart.sources.json import field_types, name_collisions, parse_documents
 
@@ -25,116 +26,109 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class DocumentRules:
-    """What is known about some documents. Columns go by their flat names, such as ``time__pickup``.
+class IngestReport:
+    """The rows written to each table, and the documents left out. It is empty if the load had finished before."""
+
+    row_counts: Mapping[str, int] = field(default_factory=dict)
+    keyless_documents: int = 0
+
+
+@dataclass(frozen=True)
+class DocumentTables:
+    """The root ``table`` and its children in ``dataset``, and what is known about their documents.
+
+    Columns go by their flat names, such as ``time__pickup``.
 
-    ``unique_by``: columns that tell the documents of a load apart, which saves numbering them.
-    ``key`` and ``version``: for a merge, the business key and what makes one of its documents the latest.
-    ``column_types``: types for columns of the root table; values that do not fit become null.
-    ``detect_types``: whether other text columns take the narrowest type that all their values fit.
+    - ``unique_by``: columns that tell the documents of a load apart, which saves numbering them.
+    - ``key`` and ``version``: for merges, the business key and what makes one of its documents the latest.
+    - ``column_types``: types for columns of the root table; values that do not fit become null.
+    - ``detect_types``: whether other text columns take the narrowest type that all their values fit.
     """
 
+    dataset: Dataset
+    table: str
     unique_by: Sequence[str] = ()
     key: Sequence[str] = ()
     version: Sequence[str] = ()
     column_types: Mapping[str, DataType] = field(default_factory=dict)
     detect_types: bool = True
 
-
-NO_RULES = DocumentRules()
-
-
-@dataclass(frozen=True)
-class IngestReport:
-    """``row_counts`` is empty if the load had finished before."""
-
-    row_counts: Mapping[str, int]
-    keyless_documents: int = 0
-
-
-def ingest_documents(
-    documents: DataFrame,
-    dataset: Dataset,
-    table: str,
-    disposition: Disposition = "replace",
-    rules: DocumentRules = NO_RULES,
-    load_id: object | None = None,
-) -> IngestReport:
-    """Load rows with structs and lists into ``table`` and its children, extending them by any new fields.
-
-    ``replace`` empties the tables first. ``merge`` lets the latest document of each key replace the
-    stored one with all its children, and leaves out documents without a key. A ``load_id`` that has
-    finished before is not loaded again.
-    """
-    if load_id is not None and dataset.has_load(table, load_id):
-        return IngestReport({})
-    with dataset.load(load_id) as load:
-        keyless = _write_documents(documents, dataset, load, table, disposition, rules)
-    return IngestReport(load.row_counts, keyless)
-
-
-def ingest_json(
-    bodies: DataFrame,
-    dataset: Dataset,
-    table: str,
-    disposition: Disposition = "append",
-    rules: DocumentRules = NO_RULES,
-    load_id: object | None = None,
-) -> IngestReport:
-    """:func:`ingest_documents` for JSON text of unknown shape in the column ``body``.
-
-    Other columns stay with the root rows. Bodies that are no JSON are kept in ``<table>_malformed``.
-    """
-    if load_id is not None and dataset.has_load(table, load_id):
-        return IngestReport({})
-    documents, malformed = parse_documents(bodies)
-    with dataset.load(load_id) as load:
-        keyless = _write_documents(documents, dataset, load, table, disposition, rules)
-        if set_aside := load.append(f"{table}_malformed", malformed, evolve=True):
-            log.warning("load %s of %s sets aside %d bodies that are not JSON", load.id, table, set_aside)
-    return IngestReport(load.row_counts, keyless)
-
-
-def _write_documents(
-    documents: DataFrame, dataset: Dataset, load: Load, table: str, disposition: Disposition, rules: DocumentRules
-) -> int:
-    """Write the root table and its children, and return the number of documents left out."""
-    if disposition not in ("replace", "append", "merge"):
-        raise ValueError(f"unknown write disposition {disposition!r}")
-    root = flatten(snake_case_fields(documents))
-    declared = [column for column in root.schema if column.name in rules.column_types]
-    root = root.withColumns({c.name: safe_cast(c.name, c.dataType, rules.column_types[c.name]) for c in declared})
-    root = with_row_ids(root, load.id, rules.unique_by)
-
-    keyless = 0
-    if disposition == "merge":
-        if not rules.key:
+    def ingest(self, documents: DataFrame, disposition: Disposition, load_id: object | None = None) -> IngestReport:
+        """Load rows with structs and lists, extending the tables by any new fields.
+
+        ``replace`` empties the tables first. ``merge`` lets the latest document of each key replace the
+        stored one with all its children, and leaves out documents without a key. A ``load_id`` that has
+        finished before is not loaded again.
+        """
+        if not self._is_due(disposition, load_id):
+            return IngestReport()
+        with self.dataset.load(load_id) as load:
+            keyless = self._write(documents, disposition, load)
+        return IngestReport(load.row_counts, keyless)
+
+    def ingest_json(self, bodies: DataFrame, disposition: Disposition, load_id: object | None = None) -> IngestReport:
+        """:meth:`ingest` for JSON text of unknown shape in the column ``body``.
+
+        Other columns stay with the root rows. Bodies that are no JSON are kept in ``<table>_malformed``.
+        """
+        if not self._is_due(disposition, load_id):
+            return IngestReport()
+        documents, malformed = parse_documents(bodies)
+        with self.dataset.load(load_id) as load:
+            keyless = self._write(documents, disposition, load)
+            if set_aside := load.append(f"{self.table}_malformed", malformed, evolve=True):
+                log.warning("load %s of %s sets aside %d bodies that are not JSON", load.id, self.table, set_aside)
+        return IngestReport(load.row_counts, keyless)
+
+    def _is_due(self, disposition: str, load_id: object | None) -> bool:
+        if disposition not in ("replace", "append", "merge"):
+            raise ValueError(f"unknown write disposition {disposition!r}")
+        if disposition == "merge" and not self.key:
             raise ValueError("a merge needs a key")
-        if keyless := root.where(~has_key(rules.key)).count():
-            log.warning("load %s of %s leaves out %d documents without a key", load.id, table, keyless)
-        root = materialize(latest_per_key(root.where(has_key(rules.key)), rules.key, [*rules.version, "row_id"]))
-
-    tables = split_lists(root, table)
-    if disposition != "append":
-        # Children of a list that these documents lack have to go as well.
-        stale = (name for name in dataset.tables() if name.startswith(table + SEPARATOR) and name not in tables)
-        tables |= {name: empty_frame(dataset.spark, dataset.schema(name)) for name in stale}
-
-    for name, rows in tables.items():
-        keeps_rows = disposition != "replace" and dataset.has_table(name)
-        settled = {*LINK_COLUMNS, *rules.column_types, *rules.key}
-        detect = set(rows.columns) - settled if rules.detect_types else ()
-        rows = fit_to_table(rows, dataset.schema(name) if keeps_rows else StructType(), detect)
-        if not keeps_rows:
-            load.replace(name, rows)
+        stored = self._kept_schema(self.table, disposition)
+        if stored and bool(self.key) != ("root_key" in stored.names):
+            raise ValueError(f"either all loads of {self.table} name a key or none does, until it is replaced")
+        return load_id is None or not self.dataset.has_load(self.table, load_id)
+
+    def _kept_schema(self, table: str, disposition: str) -> StructType:
+        """The schema of the stored rows that the load will keep. It is empty if there are none."""
+        keeps_rows = disposition != "replace" and self.dataset.has_table(table)
+        return self.dataset.schema(table) if keeps_rows else StructType()
+
+    def _write(self, documents: DataFrame, disposition: Disposition, load: Load) -> int:
+        """Write all the tables, and return the number of documents left out."""
+        spark, rows, keyless = self.dataset.spark, self._root_rows(documents, load.id), 0
+        # Every table reads the documents again, and only files are sure to give the same ones each time.
+        with nullcontext(rows) if rows.inputFiles() else materialized(rows) as root:
+            if disposition == "merge":
+                if keyless := root.where(~has_key(self.key)).count():
+                    log.warning("load %s of %s leaves out %d documents without a key", load.id, self.table, keyless)
+                root = latest_per_key(root.where(has_key(self.key)), ["root_key"], [*self.version, "row_id"])
+            tables = nested.split_lists(root, self.table)
+            if disposition != "append":
+                # The children of a list that these documents lack have to go as well.
+                children = {name for name in self.dataset.tables() if name.startswith(self.table + nested.SEPARATOR)}
+                tables |= {name: empty_frame(spark, self.dataset.schema(name)) for name in children - tables.keys()}
+            side_by_side(spark, lambda name: self._write_table(name, tables[name], root, disposition, load), tables)
+        return keyless
+
+    def _root_rows(self, documents: DataFrame, load_id: str) -> DataFrame:
+        flat = nested.flatten(nested.snake_case_fields(documents))
+        declared = [column for column in flat.schema if column.name in self.column_types]
+        typed = flat.withColumns({c.name: safe_cast(c.name, c.dataType, self.column_types[c.name]) for c in declared})
+        root = nested.with_row_ids(typed, load_id, self.unique_by)
+        return nested.with_root_key(root, self.key) if self.key else root
+
+    def _write_table(self, table: str, rows: DataFrame, root: DataFrame, disposition: Disposition, load: Load) -> None:
+        stored = self._kept_schema(table, disposition)
+        untyped = set(rows.columns) - {*nested.LINK_COLUMNS, *self.column_types, *self.key}
+        rows = fit_to_table(rows, stored, untyped if self.detect_types else ())
+        if not stored:
+            load.replace(table, rows)
         elif disposition == "append":
-            load.append(name, rows, evolve=True)
-        elif name == table:
-            load.merge(name, rows, rules.key, evolve=True)
+            load.append(table, rows, evolve=True)
         else:
-            replaced = dataset.read(table).join(load.written(table), list(rules.key), "left_semi")
-            load.merge(name, rows, ["root_id"], also_remove=replaced.selectExpr("row_id AS root_id"), evolve=True)
-    return keyless
+            load.merge(table, rows, ["root_key"], also_remove=None if table == self.table else root, evolve=True)
 
 
 def discover_fields(records: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from tripmart.jobs.monthly_load import STRICT, WAREHOUSE, LoadProfile
 from tripmart.operators.inference import detected_type
 from tripmart.operators.joins import join_on_key, stack
 from tripmart.operators.lines import bad_lines, is_header, split_fields
+from tripmart.operators.sizing import spread_for_parsing
 from tripmart.schemas import SERVICES, Service
 from tripmart.session import materialize, report_frame
 from tripmart.sinks.files import write_files
@@ -34,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 def _of_service(lines: DataFrame, service: Service) -> DataFrame:
-    return lines.where(F.col("filename").startswith(f"{service.table}_"))
+    return spread_for_parsing(lines.where(F.col("filename").startswith(f"{service.table}_")))
 
 
 def quarantine_bad_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
     The lines are summed up per width before they meet the headers, so only summaries are joined.
     """
-    split = lines.select("filename", "line_no", split_fields().alias("fields"))
+    split = spread_for_parsing(lines).select("filename", "line_no", split_fields().alias("fields"))
     fields = split.selectExpr("filename", "line_no", "size(fields) AS width", "posexplode_outer(fields) AS (at, text)")
     columns = fields.where("line_no = 1").selectExpr("filename", "width", "at", "text AS column_name").distinct()
     found = (

@@ -34,11 +34,9 @@ from tripmart.operators.inference import conform
 from tripmart.operators.joins import stack
 from tripmart.operators.profile import partition_sizes, profile_columns
 from tripmart.schemas import GREEN, SERVICES, YELLOW
-from tripmart.session import materialize, report_frame, scratch_folder
+from tripmart.session import materialize, report_frame, scratch_folder, side_by_side
 from tripmart.sinks.dataset import Dataset, Disposition
-from tripmart.sinks.files import write_to_lake
 from tripmart.sinks.jdbc import write_table
-from tripmart.sources.files import read_files
 from tripmart.sources.jdbc import Database
 from tripmart.sources.monthly import month_in_path
 from tripmart.sources.paged import RecordedPages, extract
@@ -224,23 +222,23 @@ def api_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_rides_lake_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the API's current rides as Parquet, CSV and JSON lines, and total each copy per vendor."""
     current = materialize(ride_api.current_rides(extract(_ride_api(spark, data_dir))))
-    lake, totals = scratch_folder(spark, "lake"), []
-    for file_format in ("parquet", "csv", "jsonl"):
-        path = write_to_lake(current, lake, f"rides_{file_format}", "rides", file_format)
-        copy = read_files(spark, path, file_format, current.schema)
-        totals.append(ride_api.vendor_totals(copy).select(F.lit(file_format).alias("file_format"), "*"))
-    return stack(totals)
+    lake = scratch_folder(spark, "lake")
+
+    def export(file_format: str) -> DataFrame:
+        return ride_api.export_rides(current, lake, f"rides_{file_format}", file_format)
+
+    return stack(side_by_side(spark, export, ["parquet", "csv", "jsonl"]))
 
 
 def json_auto_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the product downloads and, run by run, the API's pages without a schema; profile the tables made."""
     dataset = Dataset.in_scratch(spark)
-    by_response = documents.DocumentRules(unique_by=["response_id"])
-    documents.ingest_json(read_table(spark, data_dir, "product_feeds"), dataset, "downloads", "append", by_response)
+    downloads = documents.DocumentTables(dataset, "downloads", unique_by=["response_id"])
+    downloads.ingest_json(read_table(spark, data_dir, "product_feeds"), "append")
 
-    by_request = documents.DocumentRules(unique_by=["feed_id", "page_no", "attempt"])
-    for run_no, pages in split_batches(read_table(spark, data_dir, "ride_api_pages"), "run_no"):
-        documents.ingest_json(pages, dataset, "pages", "append", by_request, run_no)
+    pages = documents.DocumentTables(dataset, "pages", unique_by=["feed_id", "page_no", "attempt"])
+    for run_no, responses in split_batches(read_table(spark, data_dir, "ride_api_pages"), "run_no"):
+        pages.ingest_json(responses, "append", run_no)
     return stack(profile_columns(dataset.read(table), table) for table in dataset.tables())
 
 
@@ -273,7 +271,7 @@ def _ride_tables(spark: SparkSession, data_dir: str, disposition: Disposition) -
 
 def ride_document_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize all ride documents, and return the flat root table."""
-    return _ride_tables(spark, data_dir, "replace").read(rides.RIDES).drop("load_no")
+    return _ride_tables(spark, data_dir, "replace").read(rides.RIDES).drop("load_no", "root_key")
 
 
 def ride_passenger_table(spark: SparkSession, data_dir: str) -> DataFrame:

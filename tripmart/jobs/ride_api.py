@@ -18,7 +18,10 @@ from tripmart.functions.times import minutes_between
 from tripmart.operators.cursor import Cursor
 from tripmart.operators.inference import fit_to_table
 from tripmart.operators.nested import LINK_COLUMNS, with_row_ids
+from tripmart.session import materialize
 from tripmart.sinks.dataset import Dataset
+from tripmart.sinks.files import write_to_lake
+from tripmart.sources.files import read_files
 from tripmart.sources.json import field_names, field_texts
 from tripmart.sources.paged import PULL, Extraction, PageSource, extract
 
@@ -60,7 +63,7 @@ class _RideColumns:
 
     def __init__(self) -> None:
         self._names = dict(zip(RIDE_FIELDS, RIDE_COLUMNS, strict=True))
-        self._typed = {self._names[key]: parse_as(self._names[key], data_type) for key, data_type in RIDE_FIELDS.items()}
+        self._typed = {name: parse_as(name, RIDE_FIELDS[key]) for key, name in self._names.items()}
 
     def known(self, records: DataFrame) -> DataFrame:
         return field_texts(records, self._names).withColumns(self._typed)
@@ -70,7 +73,7 @@ class _RideColumns:
         others = [key for key in field_names(records) if key not in RIDE_FIELDS]
         names = column_names(others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *LINK_COLUMNS})
         texts = field_texts(records, self._names | dict(zip(others, names, strict=True)))
-        return fit_to_table(texts.withColumns(self._typed), stored, detect=names)
+        return fit_to_table(materialize(texts.withColumns(self._typed)), stored, detect=names)
 
 
 def load_rides(
@@ -180,9 +183,14 @@ def mean_duration(extraction: Extraction) -> DataFrame:
     return minutes.selectExpr("count(*) AS rides", "count(minutes) AS timed_rides", "avg(minutes) AS avg_minutes")
 
 
-def vendor_totals(rides: DataFrame) -> DataFrame:
-    """Control totals per vendor, which show whether a copy kept nulls, empty text, amounts and times."""
-    return rides.groupBy("vendor_name").agg(
+def export_rides(rides: DataFrame, lake: str, dataset_name: str, file_format: str) -> DataFrame:
+    """Write rides to ``<lake>/<dataset_name>/rides``, and total the written copy per vendor.
+
+    The totals show whether the format kept nulls, empty text, amounts and times.
+    """
+    path = write_to_lake(rides, lake, dataset_name, "rides", file_format)
+    copy = read_files(rides.sparkSession, path, file_format, rides.schema)
+    return copy.groupBy(F.lit(file_format).alias("file_format"), "vendor_name").agg(
         F.count("*").alias("rides"),
         F.count("store_and_forward").alias("flagged_rides"),
         exact_sum(rides, "total_amt").alias("total_amt"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tripmart.functions.parsing import as_local_time
-from tripmart.jobs.documents import DocumentRules, IngestReport, ingest_documents
+from tripmart.jobs.documents import DocumentTables, IngestReport
 from tripmart.jobs.payments import VERSION
 from tripmart.operators.dedup import latest_per_key
 from tripmart.operators.merge import KeyViolations, key_violations
@@ -21,13 +21,8 @@ log = logging.getLogger(__name__)
 
 RIDES, PASSENGERS, KEYED_RIDES = "rides", "rides__passengers", "keyed_rides"
 
-RIDE_RULES = DocumentRules(
-    unique_by=["delivery_id"],
-    key=["record_hash"],
-    version=["load_no", "delivery_id"],
-    column_types={"time__pickup": TimestampType(), "time__dropoff": TimestampType()},
-    detect_types=False,
-)
+_RIDE_VERSION = ("load_no", "delivery_id")
+_RIDE_TIMES = {"time__pickup": TimestampType(), "time__dropoff": TimestampType()}
 
 _KEYED_RIDE_PATHS = {
     "record_hash": "ride.record_hash",
@@ -46,8 +41,16 @@ def ingest_rides(
     deliveries: DataFrame, dataset: Dataset, disposition: Disposition, load_id: object | None = None
 ) -> IngestReport:
     """Load deliveries into ``rides`` and ``rides__passengers``. A merge goes by ``record_hash``."""
-    documents = deliveries.select("delivery_id", "load_no", "ride.*")
-    return ingest_documents(documents, dataset, RIDES, disposition, RIDE_RULES, load_id)
+    tables = DocumentTables(
+        dataset,
+        RIDES,
+        unique_by=["delivery_id"],
+        key=["record_hash"],
+        version=_RIDE_VERSION,
+        column_types=_RIDE_TIMES,
+        detect_types=False,
+    )
+    return tables.ingest(deliveries.select("delivery_id", "load_no", "ride.*"), disposition, load_id)
 
 
 def rides_with_passengers(dataset: Dataset, how: str = "left") -> DataFrame:
@@ -104,7 +107,7 @@ def payment_summary(deliveries: DataFrame, changes: DataFrame) -> DataFrame:
         "array_size(array_compact(ride.passengers.rating)) AS ratings",
         "aggregate(array_compact(ride.passengers.rating), 0D, (total, rating) -> total + rating) AS rating_total",
     )
-    rides = latest_per_key(described, ["record_hash"], RIDE_RULES.version)
+    rides = latest_per_key(described, ["record_hash"], _RIDE_VERSION)
     payments = latest_per_key(changes.where("record_hash IS NOT NULL"), ["record_hash"], ["load_no", *VERSION])
     return (
         rides.join(payments.select("record_hash", "payment_status", "amount"), "record_hash", "left")

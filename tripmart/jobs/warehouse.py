@@ -18,13 +18,13 @@ from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue,
 from tripmart.plans.revenue import mart_changes
 from tripmart.plans.staging import stage_trips, staging_model, with_exact_amounts
 from tripmart.schemas import MONEY, SERVICES, Service
-from tripmart.session import report_frame
+from tripmart.session import report_frame, side_by_side
 from tripmart.sinks.dataset import Dataset
 from tripmart.sources.files import format_of, read_any, read_seed
 
 log = logging.getLogger(__name__)
 
-ZONES, FACT, MART = "dim_zones", "fact_trips", "monthly_zone_revenue"
+LOOKUP, ZONES, FACT, MART = "zone_lookup", "dim_zones", "fact_trips", "monthly_zone_revenue"
 STAGING = {staging_model(service): service for service in SERVICES.values()}
 MODELS = (*STAGING, ZONES, FACT, MART)
 
@@ -78,12 +78,14 @@ class Warehouse:
         row_counts = {check.model: check.rows_checked for check in checks}
         blocked = stop_on_error and any(check.status == "error" for check in checks)
 
+        zones = dim_zones(self.lookup)
         if ZONES in select:
-            row_counts[ZONES] = self._store(ZONES, dim_zones(self.lookup))
+            row_counts[ZONES] = self._store(ZONES, dim_zones(self.dataset.replace(LOOKUP, self.lookup)))
+            zones = self.dataset.read(ZONES)
         if FACT in select and not blocked:
-            row_counts[FACT] = self._store(FACT, with_exact_amounts(facts_from_raw(self.raw, self.lookup, test_run)))
+            row_counts[FACT] = self._store(FACT, with_exact_amounts(facts_from_raw(self.raw, zones, test_run)))
         if MART in select and not blocked:
-            facts = self.dataset.read(FACT) if FACT in select else facts_from_raw(self.raw, self.lookup, test_run)
+            facts = self.dataset.read(FACT) if FACT in select else facts_from_raw(self.raw, zones, test_run)
             row_counts[MART] = self._store(MART, monthly_zone_revenue(facts))
             checks += self._test({MART: self.dataset.read(MART)})
         return BuildReport([_report(model, row_counts, checks) for model in MODELS if model in select], checks)
@@ -147,6 +149,6 @@ def build_from_files(folder: str, lookup: DataFrame, dataset: Dataset) -> tuple[
     Failed data tests are reported but do not stop the build. Running it again changes nothing.
     """
     loaders = {service: TripLoader(dataset, service, WAREHOUSE) for service in SERVICES.values()}
-    loads = [loader.backfill(folder) for loader in loaders.values()]
+    loads = side_by_side(dataset.spark, lambda loader: loader.backfill(folder), loaders.values())
     raw = {service: loader.trips() for service, loader in loaders.items()}
     return loads, Warehouse(dataset, raw, lookup).build(stop_on_error=False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.keys import fingerprint
 from tripmart.operators.joins import join_on_key
+from tripmart.session import materialize
 
 
 @dataclass(frozen=True)
@@ -33,17 +34,20 @@ class Cursor:
         marks = state.select(*self.per, F.col("mark").alias("_mark")).distinct()
         marked = join_on_key(rows, marks, self.per, "left")
         position, mark = F.col(self.column), F.coalesce("_mark", F.lit(self.initial))
-        ties = marked.where(position == mark).withColumn("_fingerprint", fingerprint(rows, self.identity))
+        # Only the few rows at the mark go through the join. Both parts come from one pass over the source.
+        recent = materialize(marked.where(position >= mark).withColumn("_is_tie", position == mark).drop("_mark"))
+        ties = recent.where("_is_tie").withColumn("_fingerprint", fingerprint(rows, self.identity))
         loaded = state.select(*self.per, F.col("fingerprint").alias("_fingerprint"))
         new_ties = join_on_key(ties, loaded, [*self.per, "_fingerprint"], "left_anti").drop("_fingerprint")
-        return marked.where(position > mark).unionByName(new_ties).drop("_mark")
+        return recent.where("NOT _is_tie").unionByName(new_ties).drop("_is_tie")
 
     def advance(self, state: DataFrame, loaded: DataFrame) -> DataFrame:
         """The state after ``loaded`` has been appended."""
-        key = [*self.per, "mark"]
-        candidates = state.unionByName(self._as_state(loaded))
-        marks = candidates.groupBy(*self.per).agg(F.max("mark").alias("mark"))
-        return join_on_key(candidates, marks, key, "left_semi").distinct()
+        positions = loaded.withColumn("mark", F.col(self.column))
+        every_mark = positions.select(*self.per, "mark").unionByName(state.drop("fingerprint"))
+        marks = every_mark.groupBy(*self.per).agg(F.max("mark").alias("mark"))
+        old, new = (join_on_key(rows, marks, [*self.per, "mark"], "left_semi") for rows in (state, positions))
+        return old.unionByName(self._as_state(new)).distinct()
 
     def _as_state(self, rows: DataFrame) -> DataFrame:
         state = rows.select(*self.per, self.column, fingerprint(rows, self.identity))

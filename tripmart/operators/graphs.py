@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small, is_small, join_on_key, stack
+from tripmart.operators.joins import join_on_key, stack
+from tripmart.operators.sizing import broadcast_if_small, is_small
 from tripmart.session import materialize
 
 _WALK_STEPS_PER_JOB = 12
@@ -54,10 +55,11 @@ def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     rest there keeps it from swinging back and forth in a graph without edges.
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    followed = join_on_key(edges, leaving, ["source"], "inner")
     starts = nodes.selectExpr("node AS source").join(leaving, "source", "left")
     nowhere = F.lit(None).cast("bigint")
     parts = [
-        join_on_key(edges, leaving, ["source"], "inner").select("source", "target", F.expr("weight / leaving") * damping),
+        followed.select("source", "target", F.expr("weight / leaving") * damping),
         starts.select("source", nowhere, F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)),
         nodes.select(nowhere, "node", F.lit(0.5 / max(nodes.count(), 1))),
         nodes.sparkSession.range(1, numPartitions=1).select(nowhere, nowhere, F.lit(0.5)),
@@ -72,14 +74,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     chain of that cost. Each step extends only the paths that the step before improved.
     """
     edges = materialize(edges)
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    nodes = materialize(edges.selectExpr("explode(array(source, target)) AS node").distinct())
     # A path has fewer legs than there are nodes, so one integer orders paths by cost and then by legs.
     scale = nodes.count() + 1
-    extensions = edges.selectExpr("source AS target", "true AS improved", "target AS next", f"cost * {scale} + 1 AS added")
-    rests = nodes.selectExpr("node AS target", "explode(array(true, false)) AS improved", "node AS next", "0L AS added")
-    steps = broadcast_if_small(materialize(extensions.unionByName(rests)))
+    # Every path may also stay where it is, which carries it into the next step without a union.
+    step = ("target", "improved", "next", "added")
+    extensions = edges.selectExpr("source", "true", "target", f"cost * {scale} + 1").toDF(*step)
+    rests = nodes.selectExpr("node", "explode(array(true, false))", "node", "0L").toDF(*step)
+    steps = broadcast_if_small(extensions.unionByName(rests))
 
-    paths = nodes.selectExpr("node AS source", "node AS target", "0L AS length", "true AS improved")
+    paths = rests.where("improved").selectExpr("target AS source", "target", "added AS length", "improved")
     while True:
         paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
         for _ in range(_RELAXATIONS_PER_JOB):

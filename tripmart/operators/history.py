@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.batches import batch_numbers
 from tripmart.operators.dedup import latest_per_key
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.session import report_frame
 
 
@@ -36,7 +36,8 @@ def validity_ranges(lists: DataFrame, key: Sequence[str], values: Sequence[str],
     is none. A key that misses a load starts a new stretch when it returns.
     """
     loads, load_type = batch_numbers(lists, load), lists.schema[load].dataType.simpleString()
-    successors = report_frame(lists.sparkSession, zip_longest(loads, loads[1:]), f"{load} {load_type}, _next {load_type}")
+    pairs = zip_longest(loads, loads[1:])
+    successors = report_frame(lists.sparkSession, pairs, f"{load} {load_type}, _next {load_type}")
     listed = lists.select(*key, load, *values).distinct().join(broadcast_if_small(successors), load)
 
     in_order = Window.partitionBy(*key).orderBy(load)

@@ -9,22 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
-
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's estimate of the size of ``df``, taken from file sizes without running a job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    return estimated_bytes(df) <= limit_bytes
-
-
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Ask for a broadcast only if ``df`` is within the limit. Beyond it the join shuffles."""
-    return F.broadcast(df) if is_small(df, limit_bytes) else df
+from tripmart.operators.sizing import broadcast_if_small
 
 
 def stack(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:

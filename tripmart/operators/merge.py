@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
 from tripmart.operators.joins import join_on_key
+from tripmart.operators.sizing import broadcast_if_small, is_small
+from tripmart.session import materialize
 
 
 def has_key(key: Sequence[str]) -> Column:
@@ -17,20 +19,25 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The insert-only merge: rows of ``batch`` whose key is not stored. Repeats within the batch stay."""
-    return join_on_key(batch, stored.select(*key).distinct(), key, "left_anti")
+def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], batch: str | None = None) -> DataFrame:
+    """The insert-only merge: the rows whose key is not stored. Repeats among them all stay.
 
+    If the rows are several batches, ordered by the column ``batch``, a key counts only in its first one,
+    just as if the batches were merged one by one.
 
-def earliest_rows(batches: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
-    """For each key, all rows of the least ``batch`` that holds it.
-
-    These are the rows that insert-only merges would take if the batches came one by one. Only keys that
-    span several batches reach the join, and they are normally few enough for Spark to broadcast.
+    Only keys are shuffled to find those that occur on both sides or in several batches. These are normally
+    few enough to broadcast, so that the rows stay where they are, however many of them share a key.
     """
-    spans = batches.groupBy(*key).agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
-    contested = spans.where("_first < _last")
-    return join_on_key(batches, contested, key, "left_anti", F.col(batch) > F.col("_first"))
+    if batch is None and is_small(stored):
+        return join_on_key(rows, F.broadcast(stored.select(*key).distinct()), key, "left_anti")
+    turn = F.lit(0) if batch is None else F.col(batch)
+    sightings = rows.select(*key, turn.alias("_turn")).unionByName(stored.select(*key), allowMissingColumns=True)
+    per_key = sightings.groupBy(*key).agg(
+        F.min("_turn").alias("_first"), F.max("_turn").alias("_last"), F.bool_or(F.isnull("_turn")).alias("_stored")
+    )
+    contested = materialize(per_key.where("_first < _last OR (_stored AND _first IS NOT NULL)"))
+    comes_too_late = F.col("_stored") | (turn > F.col("_first"))
+    return join_on_key(rows, broadcast_if_small(contested), key, "left_anti", comes_too_late)
 
 
 def current_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str], batch: str) -> DataFrame:

@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from tripmart.functions.keys import fingerprint
 from tripmart.functions.names import column_names, quoted
+from tripmart.operators.merge import has_key
 from tripmart.session import materialize
 
 SEPARATOR = "__"
 
 # The columns that link the tables. A document's own field of such a name is stored under another.
-LINK_COLUMNS = ("load_id", "row_id", "parent_id", "root_id", "list_idx")
+LINK_COLUMNS = ("load_id", "row_id", "parent_id", "list_idx", "root_key")
 
 _ID_DIGITS = 32
 
@@ -54,7 +55,8 @@ def flatten(df: DataFrame) -> DataFrame:
     leaves = list(_leaf_paths(df.schema))
     # Two dots become the separator, and keep a path apart from a field that has the separator in its name.
     names = column_names(["..".join(path) for path in leaves])
-    return df.selectExpr(*(".".join(map(quoted, path)) for path in leaves)).toDF(*names)
+    sources = [".".join(map(quoted, path)) for path in leaves]
+    return df.selectExpr(*(f"{leaf} AS {quoted(name)}" for leaf, name in zip(sources, names, strict=True)))
 
 
 def _leaf_paths(struct: T.StructType) -> Iterator[tuple[str, ...]]:
@@ -79,25 +81,32 @@ def with_row_ids(df: DataFrame, load_id: str, unique_by: Sequence[str] = ()) ->
     return stamped.withColumn("row_id", F.substring(fingerprint(stamped, ["load_id", *unique_by]), 1, _ID_DIGITS))
 
 
+def with_root_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``root_key``: the text of the documents' business key, or null if a part of it is.
+
+    Child rows inherit it, so that a new version of a document can replace them without looking them up.
+    """
+    parts = F.array(*(F.col(name).cast("string") for name in key))
+    return df.withColumn("root_key", F.when(has_key(key), F.to_json(parts)))
+
+
 def split_lists(rows: DataFrame, table: str) -> dict[str, DataFrame]:
     """Move every list of flat rows with a ``row_id`` to a table ``<table>__<column>``, at any depth.
 
-    Each element, null ones too, becomes a row with its ``list_idx``, its own ``row_id``, its parent's as
-    ``parent_id`` and the document's as ``root_id``. An element that is not an object is named ``value``.
+    Each element, null ones too, becomes a row with its ``list_idx``, a ``row_id`` of its own and its
+    parent's as ``parent_id``. An element that is not an object is named ``value``.
     """
     lists = [field for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
     tables = {table: rows.drop(*(field.name for field in lists))}
-    root_id = "root_id" if "root_id" in rows.columns else "row_id"
+    inherited = [name for name in rows.columns if name == "root_key"]
     for field in lists:
-        elements = rows.selectExpr(
-            f"posexplode({quoted(field.name)}) AS (list_idx, value)", "row_id AS parent_id", f"{root_id} AS root_id"
-        )
+        elements = rows.selectExpr(f"posexplode({quoted(field.name)}) AS (list_idx, value)", "row_id", *inherited)
         children = elements.selectExpr(
             "value.*" if isinstance(field.dataType.elementType, T.StructType) else "value",
             "list_idx",
-            "parent_id",
-            "root_id",
-            f"md5(concat_ws('/', parent_id, '{field.name}', list_idx)) AS row_id",
+            "row_id AS parent_id",
+            f"md5(concat_ws('/', row_id, '{field.name}', list_idx)) AS row_id",
+            *inherited,
         )
         tables |= split_lists(flatten(children), f"{table}{SEPARATOR}{field.name}")
     return tables

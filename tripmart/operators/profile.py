@@ -12,14 +12,15 @@ NULL_PARTITION = "__NULL__"
 
 def profile_columns(df: DataFrame, table: str) -> DataFrame:
     """Each column's position, type and number of non-null values, from one pass over ``df``."""
-    columns = [
-        F.struct(*map(F.lit, (table, name, position, data_type)), F.count(quoted(name)), F.count("*"))
-        for position, (name, data_type) in enumerate(df.dtypes, start=1)
-    ]
-    return (
-        df.agg(F.array(*columns).alias("columns"))
-        .select(F.inline("columns"))
-        .toDF("table_name", "column_name", "column_position", "data_type", "non_null_count", "row_count")
+    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
+    totals = df.selectExpr(f"array({counts}) AS filled", "count(*) AS row_count")
+    return totals.selectExpr("posexplode(filled) AS (at, non_null_count)", "row_count").select(
+        F.lit(table).alias("table_name"),
+        F.get(F.lit(df.columns), "at").alias("column_name"),
+        (F.col("at") + 1).alias("column_position"),
+        F.get(F.lit([data_type for _, data_type in df.dtypes]), "at").alias("data_type"),
+        "non_null_count",
+        "row_count",
     )
 
 

@@ -10,7 +10,7 @@ from typing import ClassVar, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import broadcast_if_small
+from tripmart.operators.sizing import broadcast_if_small
 
 Severity = Literal["warn", "error"]
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import day_of, seconds_between
-from tripmart.operators.joins import broadcast_if_small, join_on_key
+from tripmart.operators.joins import join_on_key
 from tripmart.operators.regression import LinearFit, Moments
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.schemas import Service
 from tripmart.session import materialize, report_frame
 
@@ -64,8 +65,8 @@ class DurationModel:
         curve = next(filter(None, simpler_fits), LinearFit(0.0, {}, 0.0))
 
         # Mean errors per combination of circumstances are all that the factors need to know of the trips.
-        error = F.col("_log_minutes") - curve.prediction()
-        cells = materialize(examples.groupBy(*_CIRCUMSTANCES).agg(F.count("*").alias("trips"), F.avg(error).alias("error")))
+        mean_error = F.avg(F.col("_log_minutes") - curve.prediction()).alias("error")
+        cells = materialize(examples.groupBy(*_CIRCUMSTANCES).agg(F.count("*").alias("trips"), mean_error))
         effects = {}
         for name in _CIRCUMSTANCES:
             effect = F.expr(f"sum(error * trips) / (sum(trips) + {_PRIOR_TRIPS}) AS _effect")
@@ -97,8 +98,11 @@ def _with_features(trips: DataFrame, pickup: str) -> DataFrame:
 
 def duration_backtest(raw: DataFrame, service: Service, cutoff: date) -> DataFrame:
     """Train on the plausible trips picked up before ``cutoff``, and predict each one from then on."""
-    minutes = seconds_between(service.pickup, service.dropoff) / 60
-    trips = raw.where(_PLAUSIBLE_DISTANCE).where(minutes.between(_SHORTEST_MINUTES, _LONGEST_MINUTES))
-    trips = trips.select(service.pickup, "pulocationid", "dolocationid", "trip_distance", minutes.alias("actual_minutes"))
+    minutes = (seconds_between(service.pickup, service.dropoff) / 60).alias("actual_minutes")
+    trips = (
+        raw.where(_PLAUSIBLE_DISTANCE)
+        .select(service.pickup, "pulocationid", "dolocationid", "trip_distance", minutes)
+        .where(F.col("actual_minutes").between(_SHORTEST_MINUTES, _LONGEST_MINUTES))
+    )
     earlier = F.col(service.pickup) < F.lit(cutoff)
     return DurationModel.train(trips.where(earlier), service.pickup).predict(trips.where(~earlier))

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.storage import StoragePath
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_JOBS_AT_A_TIME = 4
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -69,6 +77,16 @@ def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs at the same time, so that one's last tasks do not leave the cluster idle.
+
+    If one raises, the others still finish first.
+    """
+    with ThreadPoolExecutor(_JOBS_AT_A_TIME) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in started]
+
+
 def scratch_root(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

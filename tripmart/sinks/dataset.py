@@ -17,10 +17,10 @@ from __future__ import annotations
 import json
 import logging
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from dataclasses import asdict, dataclass, replace
+from datetime import UTC, date, datetime
 from typing import Literal
 from uuid import uuid4
 
@@ -56,12 +56,13 @@ class Batch:
     table: str
     load_id: str
     disposition: Disposition
-    folder: str | None
-    rows: int
-    written_at: str
     schema: StructType
     partitioning: Partitioning | None
-    key: Sequence[str]
+    key: Sequence[str] = ()
+    folder: str | None = None
+    partitions: Sequence[str] = ()
+    rows: int = 0
+    written_at: str = ""
 
     def to_json(self) -> dict:
         return {**asdict(self), "schema": self.schema.jsonValue()}
@@ -115,10 +116,13 @@ class Dataset:
             "load_id string, table_name string, disposition string, row_count bigint, written_at string",
         )
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned frame."""
+    def read(self, table: str, dates: Iterable[date | None] | None = None) -> DataFrame:
+        """The table as it is now. Later loads do not change the returned frame.
+
+        With ``dates``, only those partitions. Unlike a filter, this also spares listing the others' files.
+        """
         batches = self._live(table)
-        rows = self._scan(batches, batches[-1])
+        rows = self._scan(batches, batches[-1], dates)
         merges = [batch for batch in batches[1:] if batch.disposition == "merge"]
         for key in {tuple(batch.key) for batch in merges}:
             changes = self._scan([batch for batch in merges if tuple(batch.key) == key], batches[-1])
@@ -188,12 +192,15 @@ class Dataset:
         outweigh = 2 * sum(merged) > sum(batch.rows for batch in batches)
         return len(merged) >= (_FEWEST_MERGES_TO_COMPACT if outweigh else _MOST_MERGES)
 
-    def _scan(self, batches: Sequence[Batch], latest: Batch) -> DataFrame:
+    def _scan(self, batches: Sequence[Batch], latest: Batch, dates: Iterable[date | None] | None = None) -> DataFrame:
         """The batches' folders as one Parquet scan under the latest schema, with each row's batch number."""
         schema = StructType(list(latest.schema)).add(_REMOVED, "boolean").add(_BATCH, "string")
         if latest.partitioning:
             schema = schema.add(latest.partitioning.column, "date")
         folders = [batch.folder for batch in batches if batch.folder]
+        if dates is not None:
+            wanted = set(map(latest.partitioning.folder, dates))
+            folders = [f"{batch.folder}/{name}" for batch in batches for name in batch.partitions if name in wanted]
         rows = read_folders(self.spark, f"{self.root}/{latest.table}", folders, schema)
         return rows.withColumn(_BATCH, F.expr(f"int(substring_index({_BATCH}, '-', 1))"))
 
@@ -213,11 +220,11 @@ class Load:
 
     def create(self, table: str, schema: StructType, partitioning: Partitioning | None = None) -> None:
         """Create the table, or replace it, without any rows."""
-        self._note(table, "replace", None, 0, schema.toNullable(), partitioning, ())
+        self._note(Batch(table, self.id, "replace", schema.toNullable(), partitioning))
 
     def replace(self, table: str, df: DataFrame, partitioning: Partitioning | None = None) -> int:
         """Create or replace the table: its rows, its columns and its partitioning."""
-        return self._write(table, df, "replace", df.schema.toNullable(), partitioning)
+        return self._write(df, Batch(table, self.id, "replace", df.schema.toNullable(), partitioning))
 
     def append(self, table: str, df: DataFrame, evolve: bool = False) -> int:
         """Add rows, creating the table if it is absent.
@@ -225,7 +232,7 @@ class Load:
         Columns match by name, and those that ``df`` lacks are null. New columns are an error unless
         ``evolve`` is set; then they extend the table, and older rows read them as null.
         """
-        return self._write(table, df, "append", *self._definition(table, df, evolve))
+        return self._write(df, Batch(table, self.id, "append", *self._definition(table, df, evolve)))
 
     def merge(
         self,
@@ -240,10 +247,10 @@ class Load:
         Stored rows with a key in ``also_remove`` go even if ``df`` has nothing in their place. Only the
         change is written, however large the table; reading the table hides what it replaced.
         """
-        schema, partitioning = self._definition(table, df, evolve)
+        batch = Batch(table, self.id, "merge", *self._definition(table, df, evolve), key)
         if also_remove is not None:
             df = df.unionByName(also_remove.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        return self._write(table, df, "merge", schema, partitioning, key)
+        return self._write(df, batch)
 
     def written(self, table: str) -> DataFrame:
         """The rows that this load has written to the table, read back from their files."""
@@ -264,35 +271,27 @@ class Load:
                 raise TypeError(f"{table} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
         return StructType([*stored, *added]), history[-1].partitioning
 
-    def _write(
-        self,
-        table: str,
-        df: DataFrame,
-        disposition: Disposition,
-        schema: StructType,
-        partitioning: Partitioning | None,
-        key: Sequence[str] = (),
-    ) -> int:
-        prefix = f"{_BATCH}={len(self._dataset.history(table)) + 1:08d}"
-        folder = self._folders.enter_context((self._dataset.root / table).tentative_folder(prefix))
-        if partitioning:
-            df = gather_partitions(partitioning.with_date(df), partitioning.column, partitioning.cluster_by)
-        counted = Observation()
-        rows = F.count_if(F.isnull(_REMOVED)) if _REMOVED in df.columns else F.count("*")
-        writer = df.observe(counted, rows.alias("rows")).write.mode("append")
-        if partitioning:
+    def _write(self, df: DataFrame, batch: Batch) -> int:
+        prefix = f"{_BATCH}={len(self._dataset.history(batch.table)) + 1:08d}"
+        folder = self._folders.enter_context((self._dataset.root / batch.table).tentative_folder(prefix))
+        seen, layout, partitions = Observation(), batch.partitioning, []
+        rows = (F.count_if(F.isnull(_REMOVED)) if _REMOVED in df.columns else F.count("*")).alias("rows")
+        if layout:
+            gathered = gather_partitions(layout.with_date(df), layout.column, layout.cluster_by)
+            dates = F.expr(f"collect_set({layout.column}) AS dates"), F.expr(f"count({layout.column}) AS dated")
             with parallel_writing(df.sparkSession):
-                writer.partitionBy(partitioning.column).parquet(folder.uri)
+                gathered.observe(seen, rows, *dates).write.parquet(folder.uri, "append", layout.column)
+            undated = [None] if seen.get["dated"] < seen.get["rows"] else []
+            partitions = sorted(map(layout.folder, [*seen.get["dates"], *undated]))
         else:
-            writer.parquet(folder.uri)
-        self._note(table, disposition, folder.name, counted.get["rows"], schema, partitioning, key)
-        return self.batches[table].rows
-
-    def _note(self, table: str, disposition: Disposition, folder: str | None, rows: int, *definition) -> None:
-        if table in self.batches:
-            raise ValueError(f"load {self.id} has already written to {table}")
-        now = datetime.now(UTC).isoformat(timespec="seconds")
-        self.batches[table] = Batch(table, self.id, disposition, folder, rows, now, *definition)
+            df.observe(seen, rows).write.parquet(folder.uri, "append")
+        return self._note(replace(batch, folder=folder.name, partitions=partitions, rows=seen.get["rows"]))
+
+    def _note(self, batch: Batch) -> int:
+        if batch.table in self.batches:
+            raise ValueError(f"load {self.id} has already written to {batch.table}")
+        self.batches[batch.table] = replace(batch, written_at=datetime.now(UTC).isoformat(timespec="milliseconds"))
+        return batch.rows
 
 
 def _visible(rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:

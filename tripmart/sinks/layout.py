@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.names import ColumnOrName
+from tripmart.functions.names import ColumnOrName, quoted
 from tripmart.functions.times import day_of, month_of
+from tripmart.operators.sizing import is_small
+
+# A folder with more than this share of the rows is cut into pieces, in proportion to its size.
+_HOT_SHARE = 1 / 16
+_MOST_PIECES = 64
+_FEWEST_ROWS_PER_PIECE = 25_000
 
 
 @dataclass(frozen=True)
@@ -33,10 +41,28 @@ class Partitioning:
     def with_date(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.column, self.date_of(self.time))
 
+    def folder(self, day: date | str | None) -> str:
+        """The name that Spark gives the folder of a partition."""
+        return f"{self.column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
 
 def gather_partitions(df: DataFrame, column: str, order_by: Sequence[str] = ()) -> DataFrame:
     """Bring the rows of each folder-to-be together and in order, so that it gets few and large files.
 
-    Unlike a repartition, a rebalance spreads a hot value over several tasks.
+    A rebalance splits a large folder over several tasks, but it goes by compressed bytes and so overlooks
+    millions of copies of one row. The folders with the most rows are therefore salted as well.
     """
-    return df.hint("rebalance", column).sortWithinPartitions(column, *order_by)
+    salted = df.withColumn("_salt", F.lit(0) if is_small(df) else _salt_of_hot_values(df, column))
+    return salted.hint("rebalance", column, "_salt").drop("_salt").sortWithinPartitions(column, *order_by)
+
+
+def _salt_of_hot_values(df: DataFrame, column: str) -> Column:
+    sizes = dict(df.groupBy(column).count().collect())
+    total = sum(sizes.values())
+    # A retried task has to deal its rows out as before, so the salt does not depend on their order.
+    spread, salt = F.xxhash64(*map(quoted, df.columns), F.spark_partition_id()), F.lit(0)
+    for value, rows in sizes.items():
+        pieces = min(rows * _MOST_PIECES // total, rows // _FEWEST_ROWS_PER_PIECE)
+        if rows > total * _HOT_SHARE and pieces > 1:
+            salt = F.when(F.col(column).eqNullSafe(value), F.pmod(spread, pieces)).otherwise(salt)
+    return salt

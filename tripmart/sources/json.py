@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from tripmart.functions.json import is_json_object, json_elements, json_fields, parse_whole
 from tripmart.functions.names import column_names, quoted, snake_case_of
 from tripmart.operators.inference import detected_type
+from tripmart.operators.nested import snake_case_fields
+from tripmart.operators.sizing import spread_for_parsing
 from tripmart.session import materialize
 
 MOST_FIELDS = 10_000
@@ -28,7 +30,7 @@ def json_records(documents: DataFrame, envelope_key: str | None = None) -> DataF
     ``body`` gives way to the object's ``position`` and its text, ``record``. Other bodies give no rows.
     """
     elements = F.posexplode(json_elements("body", envelope_key)).alias("position", "record")
-    return documents.select("*", elements).drop("body").where(is_json_object(F.col("record")))
+    return spread_for_parsing(documents).select("*", elements).drop("body").where(is_json_object(F.col("record")))
 
 
 def keep_fields(records: DataFrame, fields: Sequence[str], default: str | None = "N/A") -> DataFrame:
@@ -76,19 +78,29 @@ def parse_documents(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows of the other bodies. A document that is a list is put under ``items``, and a single value under
     ``value``. A field that is, say, a number here and an object there keeps its JSON text.
     """
-    parsed = bodies.withColumn("_document", parse_whole(_as_object("body"), "variant"))
-    parsed = materialize(parsed.withColumn("body", F.when(F.isnull("_document"), F.col("body"))))
-    documents = parsed.where("_document IS NOT NULL").drop("body")
-    shape = documents.agg(F.schema_of_variant_agg("_document")).first()[0]
+    variants = spread_for_parsing(bodies).withColumn("_variant", parse_whole(_as_object("body"), "variant"))
+    schema = _discover_schema(variants, "_variant")
+    # Stored in columns, each list can later be read without the rest of the documents.
+    typed = variants.withColumns(
+        {
+            "_document": F.col("_variant").cast(schema),
+            "_is_json": F.isnotnull("_variant"),
+            "body": F.when(F.isnull("_variant"), F.col("body")),
+        }
+    )
+    carried = bodies.drop("body").columns
+    fields = column_names(schema.names, reserved=[*carried, "_is_json", "_body"])
+    spread = typed.select(*map(quoted, carried), "_is_json", "body", "_document.*")
+    stored = materialize(snake_case_fields(spread.toDF(*carried, "_is_json", "_body", *fields)))
+    malformed = stored.where("NOT _is_json").select(*map(quoted, carried), F.col("_body").alias("body"))
+    return stored.where("_is_json").drop("_is_json", "_body"), malformed
+
+
+def _discover_schema(df: DataFrame, variant: str) -> T.StructType:
+    shape = df.agg(F.schema_of_variant_agg(variant)).first()[0]
     as_ddl = re.sub(r"`[^`]*`|(OBJECT<)", lambda found: "STRUCT<" if found[1] else found[0], shape)
     schema = _storable(T.DataType.fromDDL(as_ddl))
-    if not isinstance(schema, T.StructType):
-        schema = T.StructType()
-
-    carried = bodies.drop("body").columns
-    typed = documents.withColumn("_document", F.col("_document").cast(schema))
-    spread = typed.select(*map(quoted, carried), "_document.*").toDF(*carried, *column_names(schema.names, carried))
-    return spread, parsed.where("_document IS NULL").drop("_document")
+    return schema if isinstance(schema, T.StructType) else T.StructType()
 
 
 def _as_object(body: str) -> Column:

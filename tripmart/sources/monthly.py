@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import ColumnOrName
-from tripmart.operators.joins import estimated_bytes
 from tripmart.operators.lines import split_fields
+from tripmart.operators.sizing import estimated_bytes
 from tripmart.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -103,7 +103,8 @@ def stream_lines(spark: SparkSession, folder: str, service: str) -> DataFrame:
 
 
 def _as_lines(text: DataFrame, *more: Column) -> DataFrame:
-    return text.select(month_in_path("_metadata.file_path").alias("file_month"), F.col("value").alias("line_text"), *more)
+    month = month_in_path("_metadata.file_path")
+    return text.select(month.alias("file_month"), F.col("value").alias("line_text"), *more)
 
 
 def read_by_header(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.json import is_json_object, json_elements
 from tripmart.operators.joins import join_on_key, stack
+from tripmart.operators.sizing import spread_for_parsing
 from tripmart.session import materialize
 
 PULL = ("feed_id", "run_no")
@@ -73,7 +74,7 @@ class RecordedPages:
         return self.responses.select(*PULL).distinct()
 
     def request(self, pages: DataFrame) -> DataFrame:
-        return land_responses(self.responses.join(pages, list(_PAGE), "left_semi"))
+        return land_responses(spread_for_parsing(self.responses).join(pages, list(_PAGE), "left_semi"))
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def read_folders(spark: SparkSession, base: str, folders: Sequence[str], schema:
     if not folders:
         return empty_frame(spark, schema)
     with batched_listing(spark):
-        return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
+        return spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{name}" for name in folders))
 
 
 def external_parquet_table(

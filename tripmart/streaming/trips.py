@@ -16,7 +16,6 @@ from tripmart.functions.keys import surrogate_key
 from tripmart.functions.money import exact_sum
 from tripmart.jobs.monthly_load import TripLoader
 from tripmart.operators.dedup import first_per_key
-from tripmart.operators.filters import is_among
 from tripmart.plans.core import MART_KEY, all_raw_trips, with_mart_key, with_zones
 from tripmart.schemas import Service
 from tripmart.session import materialized
@@ -55,8 +54,7 @@ def keep_first_arrivals(raw: DataFrame, dataset: Dataset, service: Service, ever
     def append_unseen(batch: DataFrame, load_id: str) -> None:
         with materialized(first_per_key(batch, ["tripid"], raw.columns)) as firsts:
             months = [month for (month,) in firsts.select(partitioning.date_of(service.pickup)).distinct().collect()]
-            stored = dataset.read(table).where(is_among(F.col(partitioning.column), months))
-            dataset.append(table, firsts.join(stored, "tripid", "left_anti"), load_id)
+            dataset.append(table, firsts.join(dataset.read(table, months), "tripid", "left_anti"), load_id)
 
     return start_loading(trips, dataset, table, append_unseen, every)
 
