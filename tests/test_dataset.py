@@ -2,6 +2,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -87,6 +88,16 @@ def test_a_failed_load_changes_no_table(spark, dataset, pairs):
     assert dataset.unused_folders() == []
 
 
+def test_a_retried_task_is_written_and_counted_once(spark, dataset):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    assert dataset.append("t", spark.range(50_000, numPartitions=2).mapInArrow(fail_at_first, "id bigint")) == 50_000
+    assert dataset.read("t").count() == 50_000
+
+
 def test_what_a_killed_load_left_behind_is_not_read(spark, dataset, pairs):
     dataset.append("t", pairs(("a", 1)))
     with pytest.raises(KeyboardInterrupt), dataset.load() as load:

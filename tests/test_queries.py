@@ -24,6 +24,7 @@ EXPECTED = {
     jobs.warehouse_build: jobs_sql.BUILD_REPORT,
     jobs.revenue_refresh: jobs_sql.MART_CHANGES,
     jobs.archive_trip_import: jobs_sql.IMPORTED_ARCHIVE,
+    jobs.archive_to_revenue: jobs_sql.ARCHIVE_REVENUE,
     jobs.monthly_file_export: jobs_sql.EXPORTED_MONTHS,
     jobs.partitioned_trip_table: jobs_sql.PARTITION_SIZES,
     jobs.clustered_trip_table: jobs_sql.TOTALS_BY_DROPOFF_DAY_AND_VENDOR,
@@ -93,6 +94,14 @@ def test_query_matches_its_sql(spark, tables, query):
     assert_matches_sql(query(spark, tables), tables, EXPECTED[query])
 
 
+def test_every_layout_finds_the_same_trips_and_one_opens_no_others(spark, tables, ask):
+    in_range = "tpep_dropoff_datetime::DATE BETWEEN '2024-03-01' AND '2024-03-15'"
+    [(everything, wanted)] = ask(f"SELECT count(*), count(*) FILTER ({in_range}) FROM yellow_tripdata")
+    opened = {"plain": everything, "by_pickup_day": everything, "by_dropoff_day_and_vendor": wanted}
+    report = jobs.layout_scan_report(spark, tables).select("layout", "rows_opened", "trips")
+    assert_same_rows(report, [(layout, rows, wanted) for layout, rows in opened.items()])
+
+
 def test_flat_rides_and_passengers_have_ids_of_their_own(spark, tables):
     root, passengers = jobs.ride_document_ingest(spark, tables), jobs.ride_passenger_table(spark, tables)
     assert_matches_sql(root.drop("load_id", "row_id"), tables, jobs_sql.FLAT_RIDES)

@@ -24,7 +24,7 @@ from tripmart.schemas import SERVICES
 from tripmart.session import build_session, report_frame
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.files import write_files
-from tripmart.sinks.jdbc import write_table
+from tripmart.sinks.jdbc import insert_unseen, write_table
 from tripmart.sources.files import format_of, read_any, read_csv
 from tripmart.sources.jdbc import Database
 from tripmart.sources.json import read_bodies
@@ -239,6 +239,22 @@ def file_to_database(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+@_command(
+    _DATASET,
+    *_DATABASE,
+    _optional("--key", "insert only rows whose value in this column is new, instead of replacing the table"),
+    _optional("--where", "SQL condition for the rows to send", default="true"),
+)
+def table_to_database(spark: SparkSession, args: Arguments) -> bool:
+    """Copy or merge a table of a dataset into the database table of the same name."""
+    rows, target = Dataset(spark, args.dataset).read(args.table).where(args.where), _database(spark, args)
+    if args.key:
+        print(insert_unseen(rows, target, args.table, args.key), "rows inserted")
+    else:
+        print(write_table(rows, target, args.table, "replace"), "rows written")
+    return True
+
+
 @_command(
     _required("--source", "JSON file, folder or pattern"),
     _DATASET,

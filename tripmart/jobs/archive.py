@@ -30,8 +30,7 @@ def import_archive(archive: DataFrame, dataset: Dataset, service: Service, years
     Only names change. Since the first year replaces the table, importing again gives the same rows.
     """
     trips = archive.where(F.col("service") == service.name).withColumnsRenamed(archive_renames(service))
-    first, *later = (trips.where(F.col("archive_year") == year) for year in years)
-    dataset.replace(service.table, first)
-    for year in later:
-        dataset.append(service.table, year)
+    dataset.replace(service.table, trips.where(F.col("archive_year").isin(list(years[:1]))))
+    for year in years[1:]:
+        dataset.append(service.table, trips.where(F.col("archive_year") == year))
     return dataset.read(service.table)

@@ -74,7 +74,7 @@ FROM o FULL JOIN n ON o.revenue_zone IS NOT DISTINCT FROM n.revenue_zone
   AND o.revenue_month IS NOT DISTINCT FROM n.revenue_month AND o.service_type = n.service_type
 WHERE trips_before IS DISTINCT FROM trips_after OR total_before IS DISTINCT FROM total_after"""
 
-IMPORTED_ARCHIVE = """
+_RENAMED_ARCHIVE = """
 SELECT service, archive_year, vendor_id AS vendorid,
        if(service = 'yellow', pickup_datetime, NULL) AS tpep_pickup_datetime,
        if(service = 'yellow', dropoff_datetime, NULL) AS tpep_dropoff_datetime,
@@ -83,7 +83,14 @@ SELECT service, archive_year, vendor_id AS vendorid,
        passenger_count, trip_distance, rate_code AS ratecodeid, store_and_fwd_flag, pickup_location_id AS pulocationid,
        dropoff_location_id AS dolocationid, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        imp_surcharge AS improvement_surcharge, total_amount, ehail_fee, trip_type
-FROM archive_trips WHERE archive_year IN (2019, 2020)"""
+FROM archive_trips"""
+
+IMPORTED_ARCHIVE = f"{_RENAMED_ARCHIVE} WHERE archive_year IN (2019, 2020)"
+
+ARCHIVE_REVENUE = f"""
+WITH imported AS ({_RENAMED_ARCHIVE}),
+green_tripdata AS (FROM imported WHERE service = 'green'), yellow_tripdata AS (FROM imported WHERE service = 'yellow')
+{MONTHLY_ZONE_REVENUE}"""
 
 EXPORTED_MONTHS = """
 SELECT service, date_trunc('month', pickup_datetime)::DATE AS month_start,

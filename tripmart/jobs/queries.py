@@ -28,7 +28,7 @@ from tripmart.jobs import (
     vehicles,
 )
 from tripmart.jobs.warehouse import FACT, MART, MODEL_REPORT_SCHEMA, Warehouse, create_staging_view
-from tripmart.operators.batches import split_batches
+from tripmart.operators.batches import batch_numbers, split_batches
 from tripmart.operators.filters import between_days, between_instants
 from tripmart.operators.inference import conform
 from tripmart.operators.joins import stack
@@ -101,6 +101,15 @@ def archive_trip_import(spark: SparkSession, data_dir: str, years: Sequence[int]
     return tables.selectExpr(*first, *tables.drop(*first).columns)
 
 
+def archive_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import every year of the archive as the raw tables, and build the revenue mart on them."""
+    dataset, trips = Dataset.in_scratch(spark), read_table(spark, data_dir, "archive_trips")
+    years = batch_numbers(trips, "archive_year")
+    raw = {service: archive.import_archive(trips, dataset, service, years) for service in SERVICES.values()}
+    Warehouse(dataset, raw, read_table(spark, data_dir, "zone_lookup")).build([MART])
+    return dataset.read(MART)
+
+
 def monthly_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as CSV per service and pickup month, and list the outputs."""
     return conversion.export_months(read_table(spark, data_dir, "archive_trips"), scratch_folder(spark, "export")).files
@@ -143,6 +152,14 @@ def vendors_by_dropoff_instants(
     return trips.groupBy("vendorid").agg(F.count("*").alias("trips"))
 
 
+def layout_scan_report(
+    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 1), last: date = date(2024, 3, 15)
+) -> DataFrame:
+    """How much a query on a range of drop-off days has to open in each layout of the yellow trips."""
+    trips = read_table(spark, data_dir, YELLOW.table)
+    return layouts.compare_layouts(trips, Dataset.in_scratch(spark), YELLOW, first, last)
+
+
 def parquet_database_load(spark: SparkSession, data_dir: str, second_run_from: date = date(2024, 1, 1)) -> DataFrame:
     """Append the yellow files to an embedded database in two runs, and confirm what it holds per file."""
     trips, target = read_table(spark, data_dir, YELLOW.table), Database.embedded(spark)

@@ -108,5 +108,8 @@ def split_lists(rows: DataFrame, table: str) -> dict[str, DataFrame]:
             f"md5(concat_ws('/', row_id, '{field.name}', list_idx)) AS row_id",
             *inherited,
         )
-        tables |= split_lists(flatten(children), f"{table}{SEPARATOR}{field.name}")
+        below = split_lists(flatten(children), f"{table}{SEPARATOR}{field.name}")
+        if shared := tables.keys() & below.keys():
+            raise ValueError(f"two different lists would both become the table {min(shared)}")
+        tables |= below
     return tables

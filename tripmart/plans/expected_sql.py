@@ -42,7 +42,7 @@ SELECT * FROM (
          {integer("pulocationid")} AS pickup_locationid, {integer("dolocationid")} AS dropoff_locationid,
          {prefix}_pickup_datetime AS pickup_datetime, {prefix}_dropoff_datetime AS dropoff_datetime,
          store_and_fwd_flag, passenger_count::BIGINT AS passenger_count, {money("trip_distance")} AS trip_distance,
-         {trip_type}::BIGINT AS trip_type, {money("fare_amount")} AS fare_amount, {money("extra")} AS extra,
+         ({trip_type})::BIGINT AS trip_type, {money("fare_amount")} AS fare_amount, {money("extra")} AS extra,
          {money("mta_tax")} AS mta_tax, {money("tip_amount")} AS tip_amount, {money("tolls_amount")} AS tolls_amount,
          {money(ehail_fee)} AS ehail_fee, {money("improvement_surcharge")} AS improvement_surcharge,
          {money("total_amount")} AS total_amount, coalesce(payment_type, 0)::BIGINT AS payment_type,
@@ -53,7 +53,7 @@ QUALIFY 1 = row_number() OVER (PARTITION BY tripid ORDER BY pickup_locationid, d
   tip_amount, tolls_amount, ehail_fee, improvement_surcharge, total_amount, payment_type)"""
 
 
-STAGED_GREEN_TRIPS = _staged("green_tripdata", "lpep", "trip_type", "ehail_fee")
+STAGED_GREEN_TRIPS = _staged("green_tripdata", "lpep", integer("trip_type::VARCHAR"), "ehail_fee")
 STAGED_YELLOW_TRIPS = _staged("yellow_tripdata", "tpep", "1", "0")
 
 STAGED_TRIPS = f"""

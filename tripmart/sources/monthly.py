@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+JOB_ERRORS = (Py4JJavaError, PySparkException)
+
 _FILE_NAME = re.compile(r"(?P<service>\w+)_tripdata_(?P<month>\d{4}-(0[1-9]|1[0-2]))\.csv(\.gz)?")
 
 # Gzip cannot be split, so one task unpacks a whole chunk. Beyond this many bytes per task, the lines are
@@ -102,6 +104,12 @@ def stream_lines(spark: SparkSession, folder: str, service: str) -> DataFrame:
     return _as_lines(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(pattern))
 
 
+def deal_out(lines: DataFrame) -> DataFrame:
+    """Spread a large batch of :func:`stream_lines` over the cores, in case it comes from a few gzip files."""
+    tasks = min(estimated_bytes(lines) // _GZIP_BYTES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
+    return lines.repartition(2 * tasks) if tasks > 1 else lines
+
+
 def _as_lines(text: DataFrame, *more: Column) -> DataFrame:
     month = month_in_path("_metadata.file_path")
     return text.select(month.alias("file_month"), F.col("value").alias("line_text"), *more)
@@ -168,9 +176,13 @@ def on_readable_files(
     while remaining := [file for file in files if file not in unreadable]:
         try:
             return job(remaining), unreadable
-        except (Py4JJavaError, PySparkException) as error:
-            failed_paths = " ".join(re.findall(r"\[FAILED_READ_FILE\b.*", str(error)))
-            if not (failed := [file for file in remaining if f"/{file.name}" in failed_paths]):
+        except JOB_ERRORS as error:
+            if not (failed := [file for file in remaining if f"/{file.name}" in read_failure(error)]):
                 raise
             unreadable += failed
     return None, unreadable
+
+
+def read_failure(error: Exception) -> str:
+    """What a failed job says about a file that it could not read, or empty text if it failed otherwise."""
+    return " ".join(re.findall(r"\[FAILED_READ_FILE\b.*", str(error)))

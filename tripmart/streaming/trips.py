@@ -21,20 +21,30 @@ from tripmart.schemas import Service
 from tripmart.session import materialized
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.layout import Partitioning
-from tripmart.sources.monthly import stream_lines
+from tripmart.sources.monthly import JOB_ERRORS, deal_out, read_failure, stream_lines
 from tripmart.streaming.runner import start_loading, start_upserting
 
 ZONE_REVENUE = "provisional_zone_revenue"
 
 
 def load_arriving_files(folder: str, loader: TripLoader, every: str | None = None) -> StreamingQuery:
-    """Load each monthly CSV file once, as it arrives. A file with a bad line is reported and passed over.
+    """Load each monthly CSV file once, as it arrives. A bad or unreadable file is reported and passed over.
 
     The table itself remembers the ids, so the result does not depend on how files fall into batches, and
     a batch that is replayed after a stop adds nothing.
     """
-    lines = stream_lines(loader.dataset.spark, folder, loader.service.name)
-    return start_loading(lines, loader.dataset, loader.service.table, lambda batch, _: loader.load_lines(batch), every)
+
+    def load_batch(lines: DataFrame, _load_id: str) -> None:
+        try:
+            loader.load_lines(deal_out(lines))
+        except JOB_ERRORS as error:
+            if not read_failure(error):
+                raise
+            # The batch would fail on this file at every restart. A backfill can read around it.
+            loader.backfill(folder)
+
+    arriving = stream_lines(loader.dataset.spark, folder, loader.service.name)
+    return start_loading(arriving, loader.dataset, loader.service.table, load_batch, every)
 
 
 def first_arrivals_table(service: Service) -> str:
