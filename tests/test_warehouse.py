@@ -131,18 +131,23 @@ def test_a_test_run_keeps_the_hundred_smallest_keys(dataset, raw, zones):
         warehouse.build(["other"])
 
 
-def test_a_refresh_equals_a_rebuild_and_computes_only_touched_months(dataset, raw, zones):
+@pytest.mark.parametrize("stored", [[MART], [FACT, MART]])
+def test_a_refresh_equals_a_rebuild_and_computes_only_touched_months(dataset, raw, zones, stored):
     old = [{"pickup": f"2019-0{month}-05 10:00:00"} for month in (1, 2, 3)] + [{"pickup": None}]
     corrected, displacing = {**old[0], "fare_amount": 1.0, "total_amount": 3.0}, {**old[1], "pulocationid": "0"}
     new = [corrected, displacing, {"pickup": None, "vendorid": "2"}, {"pickup": "2019-06-01 00:00:00"}]
-    Warehouse(dataset, raw(old, old), zones).build([MART])
+    Warehouse(dataset, raw(old, old), zones).build(stored)
 
     warehouse = Warehouse(dataset, raw(old + new, old), zones)
-    changes = warehouse.refresh_mart(raw(new)).select(F.month("revenue_month"), "change_type", "total_after")
+    changes = warehouse.refresh(raw(new)).select(F.month("revenue_month"), "change_type", "total_after")
     assert_same_rows(changes, [(1, "restated", 3), (2, "removed", None), (6, "added", 12), (None, "restated", 24)])
     assert dataset.history(MART)[-1].rows == 3
     assert_same_rows(dataset.read(MART), monthly_zone_revenue(facts_from_raw(warehouse.raw, zones)))
-    assert warehouse.refresh_mart(raw(new)).isEmpty()
+    assert warehouse.refresh(raw(new)).isEmpty()
+    if FACT in stored:
+        assert_same_rows(
+            dataset.read(FACT).drop("revenue_month"), with_exact_amounts(facts_from_raw(warehouse.raw, zones))
+        )
 
 
 def test_files_become_revenue_even_if_a_data_test_fails(dataset, zones, tmp_path):

@@ -204,9 +204,9 @@ def build_from_files(spark: SparkSession, args: Arguments) -> bool:
 
 @_command(_DATASET, _ZONES, _RAW, _required("--since", "yyyy-MM of the first new file", type=_month), *_OUTPUT)
 def refresh(spark: SparkSession, args: Arguments) -> bool:
-    """Restate the months of the revenue mart that new files touch, and show what changed."""
+    """Restate the months of the fact and the mart that new files touch, and show what changed."""
     stored, is_new = _warehouse(spark, args), month_in_path("filename") >= F.lit(args.since)
-    return _deliver(stored.refresh_mart({service: trips.where(is_new) for service, trips in stored.raw.items()}), args)
+    return _deliver(stored.refresh({service: trips.where(is_new) for service, trips in stored.raw.items()}), args)
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:

@@ -66,7 +66,7 @@ def stg_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: staged trips of both services between known zones."""
-    return _built_model(spark, data_dir, FACT)
+    return _built_model(spark, data_dir, FACT).drop("revenue_month")
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a trial build from a hundred trips of each service."""
-    return _built_model(spark, data_dir, FACT, test_run=True)
+    return _built_model(spark, data_dir, FACT, test_run=True).drop("revenue_month")
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def revenue_refresh(spark: SparkSession, data_dir: str, built_through: date = da
     is_early = month_in_path("filename") <= F.lit(built_through)
     early = {service: trips.where(is_early) for service, trips in warehouse.raw.items()}
     Warehouse(warehouse.dataset, early, warehouse.lookup).build([MART])
-    return warehouse.refresh_mart({service: trips.where(~is_early) for service, trips in warehouse.raw.items()})
+    return warehouse.refresh({service: trips.where(~is_early) for service, trips in warehouse.raw.items()})
 
 
 def archive_trip_import(spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:

@@ -17,7 +17,7 @@ from tripmart.functions.parsing import as_local_time, parse_as
 from tripmart.functions.times import minutes_between
 from tripmart.operators.cursor import Cursor
 from tripmart.operators.inference import fit_to_table
-from tripmart.operators.nested import LINK_COLUMNS, with_row_ids
+from tripmart.operators.nested import RESERVED_NAMES, with_row_ids
 from tripmart.session import materialize
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.files import write_to_lake
@@ -71,7 +71,7 @@ class _RideColumns:
     def all(self, records: DataFrame, stored: T.StructType) -> DataFrame:
         """Also make a column of every other field, typed like the stored one or else by its values."""
         others = [key for key in field_names(records) if key not in RIDE_FIELDS]
-        names = column_names(others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *LINK_COLUMNS})
+        names = column_names(others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *RESERVED_NAMES})
         texts = field_texts(records, self._names | dict(zip(others, names, strict=True)))
         return fit_to_table(materialize(texts.withColumns(self._typed)), stored, detect=names)
 

@@ -10,7 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import month_of
+from tripmart.functions.times import month_of, month_start
 from tripmart.jobs.monthly_load import WAREHOUSE, LoadReport, TripLoader
 from tripmart.operators.filters import in_months
 from tripmart.plans.checks import check_report, declared_checks
@@ -28,6 +28,8 @@ LOOKUP, ZONES, FACT, MART = "zone_lookup", "dim_zones", "fact_trips", "monthly_z
 STAGING = {staging_model(service): service for service in SERVICES.values()}
 MODELS = (*STAGING, ZONES, FACT, MART)
 
+_REFRESH_KEY = ("service_type", "revenue_month")
+
 MODEL_REPORT_SCHEMA = (
     "model string, materialization string, status string, row_count bigint, warnings bigint, errors bigint"
 )
@@ -83,18 +85,18 @@ class Warehouse:
             row_counts[ZONES] = self._store(ZONES, dim_zones(self.dataset.replace(LOOKUP, self.lookup)))
             zones = self.dataset.read(ZONES)
         if FACT in select and not blocked:
-            row_counts[FACT] = self._store(FACT, with_exact_amounts(facts_from_raw(self.raw, zones, test_run)))
+            row_counts[FACT] = self._store(FACT, _as_stored(facts_from_raw(self.raw, zones, test_run)))
         if MART in select and not blocked:
             facts = self.dataset.read(FACT) if FACT in select else facts_from_raw(self.raw, zones, test_run)
             row_counts[MART] = self._store(MART, monthly_zone_revenue(facts))
             checks += self._test({MART: self.dataset.read(MART)})
         return BuildReport([_report(model, row_counts, checks) for model in MODELS if model in select], checks)
 
-    def refresh_mart(self, arrived: Mapping[Service, DataFrame]) -> DataFrame:
-        """Bring the stored mart up to date with raw rows that ``arrived``, and return how it changed.
+    def refresh(self, arrived: Mapping[Service, DataFrame]) -> DataFrame:
+        """Bring the mart, and the fact if it is stored, up to date with raw rows that ``arrived``.
 
         ``raw`` has to include those rows. A row can only displace a trip with the same pickup time, so
-        just the months that the new rows were picked up in are computed again.
+        just the months that the new rows were picked up in are computed again. Returns how the mart changed.
         """
         pickups = stack_services({s: rows.select(month_of(s.pickup).alias("month")) for s, rows in arrived.items()})
         touched = pickups.distinct().collect()
@@ -105,10 +107,12 @@ class Warehouse:
         months = report_frame(self.dataset.spark, touched, "month date, service_type string")
         months = months.withColumn("revenue_month", F.col("month").cast("timestamp_ntz"))
 
-        before = self.dataset.read(MART)
-        restated = monthly_zone_revenue(facts_from_raw(affected, self.lookup))
+        before, facts = self.dataset.read(MART), facts_from_raw(affected, self.lookup)
         with self.dataset.load() as load:
-            load.merge(MART, restated, ["service_type", "revenue_month"], also_remove=months)
+            if self.dataset.has_table(FACT):
+                load.merge(FACT, _as_stored(facts), _REFRESH_KEY, also_remove=months)
+                facts = load.written(FACT)
+            load.merge(MART, monthly_zone_revenue(facts), _REFRESH_KEY, also_remove=months)
         return mart_changes(before, self.dataset.read(MART))
 
     def _store(self, model: str, rows: DataFrame) -> int:
@@ -123,6 +127,11 @@ class Warehouse:
         return checks
 
 
+def _as_stored(facts: DataFrame) -> DataFrame:
+    """The fact table has exact amounts, and the month by which a refresh replaces its rows."""
+    return with_exact_amounts(facts).withColumn("revenue_month", month_start("pickup_datetime"))
+
+
 def _report(model: str, row_counts: Mapping[str, int], checks: Sequence[Row]) -> ModelReport:
     kind = "view" if model in STAGING else "table"
     if model not in row_counts:

@@ -27,26 +27,34 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     moves = broadcast_if_small(materialize(_moves(nodes, edges, damping)))
-    leaves_node, arrival, share = map(F.expr, ("node <=> source", "target AS node", "sum(share * chance) AS share"))
-    shares, change, error = moves.where("source IS NULL").select(arrival, F.col("chance").alias("share")), None, 1.0
+    shares = moves.where("source IS NULL").selectExpr("target AS node", "chance AS share")
+    last_change, error = 0.0, 1.0
     while error > tolerance:
-        before, last_change = shares, change
-        if is_small(moves):
-            # A step over so few edges takes less time than a shuffle does, and one partition needs none.
-            shares = shares.coalesce(1)
-        for _ in range(_WALK_STEPS_PER_JOB):
-            shares = shares.join(moves, leaves_node).groupBy(arrival).agg(share)
-        shares = materialize(shares)
-        both = shares.unionByName(before.selectExpr("node", "-share AS share")).where("node IS NOT NULL")
-        moved = both.groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
-        change = moved.agg(F.zeroifnull(F.sum("moved"))).first()[0]
+        before, shares = shares, materialize(_walk(shares, moves))
+        change = _total_change(before, shares)
         # The changes still to come form a geometric series.
-        is_shrinking = last_change is not None and change < last_change
-        error = change * change / (last_change - change) if is_shrinking else change
+        error = change * change / (last_change - change) if change < last_change else change
+        last_change = change
     real = shares.where("node IS NOT NULL")
     return real.select("node", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
 
 
+def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    if is_small(moves):
+        # A step over so few edges takes less time than a shuffle does, and one partition needs none.
+        shares = shares.coalesce(1)
+    leaves_node, arrival, share = map(F.expr, ("node <=> source", "target AS node", "sum(share * chance) AS share"))
+    for _ in range(_WALK_STEPS_PER_JOB):
+        shares = shares.join(moves, leaves_node).groupBy(arrival).agg(share)
+    return shares
+
+
+def _total_change(before: DataFrame, after: DataFrame) -> float:
+    both = after.unionByName(before.selectExpr("node", "-share AS share")).where("node IS NOT NULL")
+    moved = both.groupBy("node").agg(F.abs(F.sum("share")).alias("moved"))
+    return moved.agg(F.zeroifnull(F.sum("moved"))).first()[0]
+
+
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """``source, target, chance`` of the walk.
 

@@ -18,9 +18,11 @@ from tripmart.session import materialize
 
 SEPARATOR = "__"
 
-# The columns that link the tables. A document's own field of such a name is stored under another.
 LINK_COLUMNS = ("load_id", "row_id", "parent_id", "list_idx", "root_key")
 
+# A document's field is stored under another name if it has that of a link or of a column that loads work with.
+RESERVED_NAMES = (*LINK_COLUMNS, "_batch", "_removed", "_position", "_serial")
+
 _ID_DIGITS = 32
 
 
@@ -42,7 +44,7 @@ def _renamed(data_type: T.DataType) -> T.DataType:
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(_renamed(data_type.elementType))
     if isinstance(data_type, T.StructType):
-        names = column_names(data_type.names, LINK_COLUMNS)
+        names = column_names(data_type.names, RESERVED_NAMES)
         return T.StructType([T.StructField(n, _renamed(f.dataType)) for n, f in zip(names, data_type, strict=True)])
     return data_type
 
