@@ -30,6 +30,10 @@ def written_form(data_type: T.DataType) -> str:
     return f" *+{form} *+"
 
 
+def is_written_as(text: Column, data_type: T.DataType) -> Column:
+    return F.rlike(text, F.lit(rf"\A{written_form(data_type)}\z"))
+
+
 def convert(text: Column, data_type: T.DataType) -> Column:
     """Cast text that has the type's written form. It is still null if it overflows or is no real date."""
     match data_type:
@@ -49,7 +53,7 @@ def parse_as(text: ColumnOrName, data_type: T.DataType) -> Column:
     text = to_column(text)
     if data_type == T.StringType():
         return text
-    return convert(F.when(F.rlike(text, F.lit(rf"\A{written_form(data_type)}\z")), text), data_type)
+    return convert(F.when(is_written_as(text, data_type), text), data_type)
 
 
 def as_integer(text: ColumnOrName) -> Column:

@@ -15,9 +15,9 @@ from tripmart.functions.money import exact_sum
 from tripmart.functions.names import quoted
 from tripmart.jobs.monthly_load import STRICT, WAREHOUSE, LoadProfile
 from tripmart.operators.inference import detected_type
-from tripmart.operators.joins import join_on_key, stack
+from tripmart.operators.joins import stack
 from tripmart.operators.lines import bad_lines, is_header, split_fields
-from tripmart.operators.sizing import spread_for_parsing
+from tripmart.operators.sizing import broadcast_if_small, spread_for_parsing
 from tripmart.schemas import SERVICES, Service
 from tripmart.session import materialize, report_frame
 from tripmart.sinks.files import write_files
@@ -56,12 +56,11 @@ def audit_loads(lines: DataFrame, profile: LoadProfile = STRICT) -> DataFrame:
         for service in SERVICES.values()
     )
     ids = materialize(parsed)
-    files = ids.groupBy("service", "filename").agg(
-        F.count_if("is_data").alias("data_lines"), F.expr("count_if(is_data AND is_bad) AS bad_lines")
-    )
+    line_counts = F.count_if("is_data").alias("data_lines"), F.expr("count_if(is_data AND is_bad) AS bad_lines")
+    files = materialize(ids.groupBy("service", "filename").agg(*line_counts))
+    accepted = ids.where("is_data").join(broadcast_if_small(files.where("bad_lines = 0")), "filename", "left_semi")
 
     # After counting, an id has at most one row per file, however often it occurs.
-    accepted = join_on_key(ids.where("is_data"), files.where("bad_lines = 0"), ["service", "filename"], "left_semi")
     counted = accepted.groupBy("service", "id", "filename").count().withColumn("month", month_in_path("filename"))
     firsts = counted.withColumn("first_month", F.min("month").over(Window.partitionBy("id", "service")))
     inserted = firsts.where("month = first_month").groupBy("filename").agg(F.sum("count").alias("inserted"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.names import ColumnOrName, quoted, to_column
-from tripmart.functions.parsing import parse_as, safe_cast
+from tripmart.functions.parsing import convert, is_written_as, parse_as, safe_cast
 
 TEXT = T.StringType()
 
@@ -23,7 +23,7 @@ def _fitting_types(text: Column) -> Column:
     fits = F.when(F.isnull(text), F.lit(None))
     for data_type, bit in _BITS.items():
         also_a_number = _BITS[T.DoubleType()] if data_type == T.LongType() else 0
-        fits = fits.when(F.isnotnull(parse_as(text, data_type)), bit | also_a_number)
+        fits = fits.when(is_written_as(text, data_type) & F.isnotnull(convert(text, data_type)), bit | also_a_number)
     return fits.otherwise(0)
 
 

@@ -10,6 +10,7 @@ from tripmart.functions.keys import surrogate_key
 from tripmart.functions.parsing import safe_cast
 from tripmart.functions.payments import payment_description
 from tripmart.operators.dedup import first_per_key
+from tripmart.operators.joins import join_on_key
 from tripmart.schemas import MONEY, Service
 
 TEST_RUN_TRIPS = 100
@@ -77,14 +78,14 @@ def distinct_trips(raw: DataFrame, service: Service, test_run: bool = False) ->
     different trips of vendor 2. A test run keeps only the trips with the smallest keys.
     """
     typed = _typed(raw.where("vendorid IS NOT NULL"), service)
-    order = [F.asc_nulls_last(name) for name in _SURVIVOR_ORDER]
-    derived = {
-        "tripid": surrogate_key("raw_vendorid", "pickup_datetime"),
-        "payment_type_description": payment_description("payment_type"),
-    }
-    trips = first_per_key(typed, ["pickup_datetime", "raw_vendorid"], order).withColumns(derived)
-    trips = trips.selectExpr(*STAGED_COLUMNS)
-    return trips.orderBy("tripid").limit(TEST_RUN_TRIPS) if test_run else trips
+    key, tripid = ["pickup_datetime", "raw_vendorid"], surrogate_key("raw_vendorid", "pickup_datetime")
+    if test_run:
+        # Choosing the trips by their keys first spares shuffling the other columns of all the rest.
+        chosen = typed.select(*key).distinct().withColumn("_id", tripid).orderBy("_id").limit(TEST_RUN_TRIPS)
+        typed = join_on_key(typed, F.broadcast(chosen), key, "left_semi")
+    trips = first_per_key(typed, key, [F.asc_nulls_last(name) for name in _SURVIVOR_ORDER])
+    derived = {"tripid": tripid, "payment_type_description": payment_description("payment_type")}
+    return trips.withColumns(derived).selectExpr(*STAGED_COLUMNS)
 
 
 def with_exact_amounts(trips: DataFrame) -> DataFrame:

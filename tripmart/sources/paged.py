@@ -101,7 +101,7 @@ class FetchedPages:
         landed = []
         for attempt in range(1, self.attempts + 1):
             landed.append(land_responses(self._fetch_all(pages).withColumn("attempt", F.lit(attempt))))
-            pages = landed[-1].where("is_empty IS NULL").select(*_PAGE)
+            pages = _worth_retrying(landed[-1])
             if attempt == self.attempts or pages.isEmpty():
                 break
             time.sleep(self.pause_seconds * 2 ** (attempt - 1))
@@ -124,6 +124,12 @@ class FetchedPages:
         return spread.mapInArrow(respond, "feed_id bigint, run_no int, page_no int, http_status int, body string")
 
 
+def _worth_retrying(responses: DataFrame) -> DataFrame:
+    """The failed pages, less those past an empty one: many APIs answer them with an error."""
+    end = F.min(F.when(F.col("is_empty"), F.col("page_no"))).over(Window.partitionBy(*PULL))
+    return responses.withColumn("end", end).where("is_empty IS NULL AND (end IS NULL OR page_no < end)").select(*_PAGE)
+
+
 def http_fetch(urls: Mapping[int, str], timeout_seconds: float = 60) -> Fetch:
     """Fetch each feed from its URL, in which ``{page}`` stands for the page number."""
 
