@@ -94,7 +94,7 @@ def test_times_from_parts_and_epochs(spark):
     assert from_epoch == [datetime(1970, 1, 1), datetime(9999, 12, 31, 23, 59, 59), None, None, None]
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10)
 @given(
     st.lists(st.decimals("-999999999.99", "999999999.99", places=2), min_size=1),
     st.lists(st.decimals("-9999", "9999", places=9)),

@@ -34,7 +34,7 @@ def test_insert_only_merge_keeps_repeats_within_a_batch(spark):
     assert rows_of(unseen_rows(batch, frame(spark, "id string", [("old",), ("old",)]), ["id"])) == [("new",)] * 2
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(1, 4)), min_size=8))
 def test_merging_several_batches_equals_merging_them_one_by_one(spark, rows):
     stored = [(3, 0)]
@@ -186,7 +186,7 @@ def test_profile_lists_columns_without_values(spark):
     assert rows_of(profile) == [("t", "a.b", 1, "string", 1, 2), ("t", "c", 2, "int", 0, 2)]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-3, 3)), min_size=4))
 def test_lower_median(spark, rows):
     expected = [(key, statistics.median_low(v for k, v in rows if k == key)) for key in {key for key, _ in rows}]

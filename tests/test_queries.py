@@ -3,6 +3,7 @@
 import bisect
 import json
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -30,6 +31,7 @@ EXPECTED = {
     jobs.clustered_trip_table: jobs_sql.TOTALS_BY_DROPOFF_DAY_AND_VENDOR,
     jobs.vendors_by_pickup_days: jobs_sql.VENDORS_BY_PICKUP_DAYS,
     jobs.vendors_by_dropoff_instants: jobs_sql.VENDORS_BY_DROPOFF_INSTANTS,
+    jobs.layout_scan_report: jobs_sql.ROWS_OPENED_PER_LAYOUT,
     jobs.parquet_database_load: jobs_sql.FILE_CONTROL_TOTALS,
     jobs.csv_bad_lines: jobs_sql.BAD_LINES,
     jobs.monthly_load_audit: jobs_sql.LOAD_AUDIT,
@@ -89,17 +91,17 @@ def ask(tables):
     return lambda sql: run_duckdb(tables, sql)[1]
 
 
-@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), tables, EXPECTED[query])
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, run side by side: on tables this small, each mostly waits for its next job."""
+    selected = [test.callspec.params["query"] for test in request.session.items if "results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        return {query: threads.submit(query, spark, tables) for query in selected}
 
 
-def test_every_layout_finds_the_same_trips_and_one_opens_no_others(spark, tables, ask):
-    in_range = "tpep_dropoff_datetime::DATE BETWEEN '2024-03-01' AND '2024-03-15'"
-    [(everything, wanted)] = ask(f"SELECT count(*), count(*) FILTER ({in_range}) FROM yellow_tripdata")
-    opened = {"plain": everything, "by_pickup_day": everything, "by_dropoff_day_and_vendor": wanted}
-    report = jobs.layout_scan_report(spark, tables).select("layout", "rows_opened", "trips")
-    assert_same_rows(report, [(layout, rows, wanted) for layout, rows in opened.items()])
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(results, tables, query):
+    assert_matches_sql(results[query].result(), tables, EXPECTED[query])
 
 
 def test_flat_rides_and_passengers_have_ids_of_their_own(spark, tables):

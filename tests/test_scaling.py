@@ -19,7 +19,7 @@ from tripmart.plans import queries
 from tripmart.plans.core import facts_from_raw, monthly_zone_revenue
 from tripmart.schemas import YELLOW
 from tripmart.session import materialize
-from tripmart.sinks.layout import Partitioning
+from tripmart.sinks.layout import Partitioning, gather_partitions
 from tripmart.sources.parquet import read_raw_trips, read_table
 
 # Spark's thresholds, scaled down so that a few thousand rows behave like a large table.
@@ -85,13 +85,25 @@ def test_a_hot_day_is_written_by_several_tasks(dataset, hot_rows, configure, tmp
 
 def test_a_hot_day_is_shared_out_even_if_its_rows_compress_to_nothing(spark, dataset, tmp_path):
     day = "timestamp_ntz '2019-01-01' + make_dt_interval(id % 20)"
-    copies = spark.range(900_000, numPartitions=8).selectExpr(f"if(id % 3 = 0, NULL, {day}) AS t", "id % 3 * id AS n")
+    copies = spark.range(900_000, numPartitions=1).selectExpr(f"if(id % 3 = 0, NULL, {day}) AS t", "id % 3 * id AS n")
     assert dataset.replace("t", copies, Partitioning("day", "t")).count() == 900_000
     file_sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("dataset/t/*/*/*.parquet")]
     assert max(file_sizes) <= 150_000
     assert len(file_sizes) <= 20 + 8
 
 
+def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def totals_per_task(numbers):
+        gathered = gather_partitions(numbers.withColumn("day", F.expr("sign(id + 1)")), "day")
+        return sorted(rows_of(gathered.groupBy(F.spark_partition_id()).sum("id")))
+
+    forwards = totals_per_task(spark.range(0, 1_000_000, 1, 1))
+    assert len(forwards) > 1
+    assert totals_per_task(spark.range(999_999, -1, -1, 1)) == forwards
+
+
 def test_copies_are_dropped_before_the_shuffle(hot_rows):
     below_shuffle = plan_of(first_per_key(hot_rows, ["k"], ["payload"]), "simple").split("Exchange")[1]
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)

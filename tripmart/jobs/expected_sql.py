@@ -116,6 +116,13 @@ VENDORS_BY_DROPOFF_INSTANTS = """
 SELECT vendorid, count(*) AS trips FROM yellow_tripdata
 WHERE tpep_dropoff_datetime BETWEEN '2024-03-01 00:00:00' AND '2024-03-15 00:00:00' GROUP BY ALL"""
 
+ROWS_OPENED_PER_LAYOUT = """
+SELECT unnest(['plain', 'by_pickup_day', 'by_dropoff_day_and_vendor']) AS layout,
+       unnest([all_rows, all_rows, trips]) AS rows_opened, trips
+FROM (SELECT count(*) AS all_rows,
+             count(*) FILTER (tpep_dropoff_datetime::DATE BETWEEN '2024-03-01' AND '2024-03-15') AS trips
+      FROM yellow_tripdata)"""
+
 FILE_CONTROL_TOTALS = f"""
 SELECT filename, count(*) AS row_count, count(vendorid) AS vendor_rows, min(tpep_pickup_datetime) AS first_pickup,
        max(tpep_pickup_datetime) AS last_pickup, sum({money("total_amount")}) AS total_amount

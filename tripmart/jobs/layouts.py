@@ -47,25 +47,17 @@ def materialize_external_table(pattern: str, dataset: Dataset, service: Service)
 def compare_layouts(trips: DataFrame, dataset: Dataset, service: Service, first: date, last: date) -> DataFrame:
     """Which layout suits queries on a range of drop-off days: the plain table or one of its two copies.
 
-    Per layout, the files, bytes and rows that such a query cannot rule out by folder, and the ``trips``
-    that it finds, which are the same in all.
+    Per layout, the rows that such a query has to open, since it cannot rule out their partitions, and the
+    ``trips`` that it finds, which are the same in all.
     """
     clustered = cluster_by_vendor(trips, dataset, service)
-    candidates = {
+    opened = {
         "plain": trips,
         "by_pickup_day": partition_by_pickup_day(trips, dataset, service),
         "by_dropoff_day_and_vendor": clustered.where(F.col("dropoff_day").between(first, last)),
     }
-    in_range = day_of(service.dropoff).between(first, last)
-    files = stack(
-        table.select(F.lit(layout).alias("layout"), "_metadata.file_path", "_metadata.file_size", service.dropoff)
-        .groupBy("layout", "file_path", "file_size")
-        .agg(F.count("*").alias("rows"), F.count_if(in_range).alias("trips"))
-        for layout, table in candidates.items()
-    )
-    return files.groupBy("layout").agg(
-        F.count("*").alias("files_opened"),
-        F.sum("file_size").alias("bytes_opened"),
-        F.sum("rows").alias("rows_opened"),
-        F.sum("trips").alias("trips"),
+    found = F.count_if(day_of(service.dropoff).between(first, last))
+    return stack(
+        rows.agg(F.lit(layout).alias("layout"), F.count("*").alias("rows_opened"), found.alias("trips"))
+        for layout, rows in opened.items()
     )

@@ -52,17 +52,21 @@ def gather_partitions(df: DataFrame, column: str, order_by: Sequence[str] = ())
     A rebalance splits a large folder over several tasks, but it goes by compressed bytes and so overlooks
     millions of copies of one row. The folders with the most rows are therefore salted as well.
     """
-    salted = df.withColumn("_salt", F.lit(0) if is_small(df) else _salt_of_hot_values(df, column))
-    return salted.hint("rebalance", column, "_salt").drop("_salt").sortWithinPartitions(column, *order_by)
+    salt = F.lit(0)
+    if not is_small(df) and (pieces := _pieces_of_hot_values(df, column)):
+        # The rows are dealt out in turn. A retried task may get them in another order, hence the sort.
+        df = df.sortWithinPartitions(F.xxhash64(*map(quoted, df.columns)))
+        for value, count in pieces.items():
+            salt = F.when(F.col(column).eqNullSafe(value), F.monotonically_increasing_id() % count).otherwise(salt)
+    gathered = df.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
+    return gathered.sortWithinPartitions(column, *order_by)
 
 
-def _salt_of_hot_values(df: DataFrame, column: str) -> Column:
+def _pieces_of_hot_values(df: DataFrame, column: str) -> dict[object, int]:
     sizes = dict(df.groupBy(column).count().collect())
     total = sum(sizes.values())
-    # A retried task has to deal its rows out as before, so the salt does not depend on their order.
-    spread, salt = F.xxhash64(*map(quoted, df.columns), F.spark_partition_id()), F.lit(0)
-    for value, rows in sizes.items():
-        pieces = min(rows * _MOST_PIECES // total, rows // _FEWEST_ROWS_PER_PIECE)
-        if rows > total * _HOT_SHARE and pieces > 1:
-            salt = F.when(F.col(column).eqNullSafe(value), F.pmod(spread, pieces)).otherwise(salt)
-    return salt
+    return {
+        value: min(rows * _MOST_PIECES // total, rows // _FEWEST_ROWS_PER_PIECE)
+        for value, rows in sizes.items()
+        if rows > total * _HOT_SHARE and rows >= 2 * _FEWEST_ROWS_PER_PIECE
+    }

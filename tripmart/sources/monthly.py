@@ -1,13 +1,13 @@
 """Monthly trip files, named ``<service>_tripdata_<yyyy-MM>.csv`` with or without ``.gz``.
 
 Such a name may be one file or a folder of chunks. Every chunk begins with the file's header, and chunks
-follow one another in the order of their paths. A month is always given by its first day.
+follow one another in the order of their paths. Quotes around a whole field are dropped; no field holds
+a comma or a line break. A month is always given by its first day.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
@@ -33,9 +33,10 @@ JOB_ERRORS = (Py4JJavaError, PySparkException)
 
 _FILE_NAME = re.compile(r"(?P<service>\w+)_tripdata_(?P<month>\d{4}-(0[1-9]|1[0-2]))\.csv(\.gz)?")
 
-# Gzip cannot be split, so one task unpacks a whole chunk. Beyond this many bytes per task, the lines are
-# dealt out again before they are parsed, which takes far longer than unpacking.
-_GZIP_BYTES_PER_TASK = 4 * 1024 * 1024
+_QUOTED_FIELD = r'(?<=^|,)"([^",]*)"(?=,|$)'
+
+# How much gzip is worth a task of its own, and how much one task should get at most.
+_FEWEST_GZIP_BYTES, _MOST_GZIP_BYTES = 1 << 20, 32 << 20
 
 
 @dataclass(frozen=True)
@@ -80,17 +81,14 @@ def read_lines(spark: SparkSession, files: Sequence[MonthlyFile], with_position:
 
     ``with_position`` adds ``chunk`` and ``position``, by which a file's lines sort into their order.
     """
-    text = spark.read.option("recursiveFileLookup", True).text([file.path for file in files])
+    text = spark.read.text([file.path for file in files], recursiveFileLookup=True)
     position = [
         F.col("_metadata.file_path").alias("chunk"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
     ]
     lines = _as_lines(text, *(position if with_position else ()))
-    if any(file.name.endswith(".gz") for file in files):
-        tasks = math.ceil(estimated_bytes(text) / _GZIP_BYTES_PER_TASK)
-        if tasks > 2 * len(files) and tasks > 2 * len(text.inputFiles()):
-            return lines.repartition(tasks)
-    return lines
+    is_packed = any(file.name.endswith(".gz") for file in files)
+    return deal_out(lines, len(text.inputFiles())) if is_packed else lines
 
 
 def stream_lines(spark: SparkSession, folder: str, service: str) -> DataFrame:
@@ -104,15 +102,20 @@ def stream_lines(spark: SparkSession, folder: str, service: str) -> DataFrame:
     return _as_lines(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(pattern))
 
 
-def deal_out(lines: DataFrame) -> DataFrame:
-    """Spread a large batch of :func:`stream_lines` over the cores, in case it comes from a few gzip files."""
-    tasks = min(estimated_bytes(lines) // _GZIP_BYTES_PER_TASK, lines.sparkSession.sparkContext.defaultParallelism)
-    return lines.repartition(2 * tasks) if tasks > 1 else lines
+def deal_out(lines: DataFrame, chunks: int = 1) -> DataFrame:
+    """Spread lines that may come from a few large gzip chunks.
+
+    Gzip cannot be split, so one task unpacks a whole chunk. Parsing takes ten times as long and need not wait.
+    """
+    size, cores = estimated_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(size // _FEWEST_GZIP_BYTES, cores), min(size // _MOST_GZIP_BYTES, 16 * cores))
+    return lines.repartition(tasks) if tasks > 2 * chunks else lines
 
 
 def _as_lines(text: DataFrame, *more: Column) -> DataFrame:
-    month = month_in_path("_metadata.file_path")
-    return text.select(month.alias("file_month"), F.col("value").alias("line_text"), *more)
+    line = F.col("value")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
+    return text.select(month_in_path("_metadata.file_path").alias("file_month"), unquoted.alias("line_text"), *more)
 
 
 def read_by_header(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
@@ -151,8 +154,8 @@ def _by_month(values: Mapping[date, object]) -> Column:
 
 
 def _first_line(spark: SparkSession, file: MonthlyFile) -> str:
-    first = spark.read.option("recursiveFileLookup", True).text(file.path).first()
-    return first.value if first else ""
+    first = _as_lines(spark.read.text(file.path, recursiveFileLookup=True)).first()
+    return first.line_text if first else ""
 
 
 def without_bad_files(files: Sequence[MonthlyFile], rows: DataFrame) -> list[MonthlyFile]:
