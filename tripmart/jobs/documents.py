@@ -18,7 +18,7 @@ from tripmart.operators import nested
 from tripmart.operators.dedup import latest_per_key
 from tripmart.operators.inference import fit_to_table
 from tripmart.operators.merge import has_key
-from tripmart.session import empty_frame, materialize, materialized, side_by_side
+from tripmart.session import empty_frame, materialize, materialized, reading_large_rows, side_by_side
 from tripmart.sinks.dataset import Dataset, Disposition, Load
 from tripmart.sources.json import field_types, name_collisions, parse_documents
 
@@ -73,8 +73,8 @@ class DocumentTables:
         """
         if not self._is_due(disposition, load_id):
             return IngestReport()
-        documents, malformed = parse_documents(bodies)
-        with self.dataset.load(load_id) as load:
+        with reading_large_rows(self.dataset.spark), self.dataset.load(load_id) as load:
+            documents, malformed = parse_documents(bodies)
             keyless = self._write(documents, disposition, load)
             if set_aside := load.append(f"{self.table}_malformed", malformed, evolve=True):
                 log.warning("load %s of %s sets aside %d bodies that are not JSON", load.id, self.table, set_aside)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tripmart.functions.parsing import parse_as
+from tripmart.session import reading_large_rows
 from tripmart.sinks.files import write_files
 from tripmart.sources.files import read_files
 from tripmart.sources.json import json_records, keep_fields
@@ -28,7 +29,8 @@ def summarize_brands(downloads: DataFrame, folder: str, columns: Sequence[str] =
         raise ValueError("the columns have to include brand and price")
     spark = downloads.sparkSession
     products = product_columns(downloads.select("body"), columns).drop("position")
-    write_files(products, f"{folder}/products", "jsonl")
+    with reading_large_rows(spark):
+        write_files(products, f"{folder}/products", "jsonl")
 
     stored = read_files(spark, f"{folder}/products", "jsonl", products.schema)
     mean = F.round(F.avg(parse_as("price", DecimalType(34, 15))), 2).cast("double")

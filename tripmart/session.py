@@ -77,6 +77,14 @@ def parallel_writing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
 
 
+def reading_large_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Parquet is decoded a few rows at a time.
+
+    Spark's usual 4,096 rows are gigabytes per task if each is a whole response of an API.
+    """
+    return default_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", 64)
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs at the same time, so that one's last tasks do not leave the cluster idle.
 

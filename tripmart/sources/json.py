@@ -98,6 +98,8 @@ def parse_documents(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _discover_schema(df: DataFrame, variant: str) -> T.StructType:
     shape = df.agg(F.schema_of_variant_agg(variant)).first()[0]
+    if shape.count(": ") > MOST_FIELDS:
+        raise ValueError(f"the documents have more than {MOST_FIELDS} different keys")
     as_ddl = re.sub(r"`[^`]*`|(OBJECT<)", lambda found: "STRUCT<" if found[1] else found[0], shape)
     schema = _storable(T.DataType.fromDDL(as_ddl))
     return schema if isinstance(schema, T.StructType) else T.StructType()

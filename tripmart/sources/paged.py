@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.json import is_json_object, json_elements
 from tripmart.operators.joins import join_on_key, stack
 from tripmart.operators.sizing import spread_for_parsing
-from tripmart.session import materialize
+from tripmart.session import materialize, reading_large_rows
 
 PULL = ("feed_id", "run_no")
 _PAGE = (*PULL, "page_no")
@@ -51,15 +51,17 @@ class PageSource(Protocol):
 def land_responses(responses: DataFrame) -> DataFrame:
     """Parse and store responses: ``feed_id, run_no, page_no, attempt, http_status, body``.
 
-    The last two give way to ``records``, ``record_count`` and ``is_empty``, all null for a failed request.
+    The last two give way to ``record_count`` and ``is_empty``, both null for a failed request, and to a
+    row for each ``record`` with its ``position``. A response without records keeps one row.
     """
     elements = F.when(F.col("http_status") == 200, json_elements("body"))
     parsed = responses.select(*_PAGE, "attempt", elements.alias("elements"))
-    return materialize(
-        parsed.withColumns({"records": F.filter("elements", is_json_object), "is_empty": F.array_size("elements") == 0})
-        .withColumn("record_count", F.array_size("records"))
-        .drop("elements")
+    counted = parsed.withColumn("records", F.filter("elements", is_json_object)).withColumns(
+        {"is_empty": F.array_size("elements") == 0, "record_count": F.array_size("records")}
     )
+    rows = counted.select("*", F.posexplode_outer("records").alias("position", "record")).drop("elements", "records")
+    with reading_large_rows(responses.sparkSession):
+        return materialize(rows)
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,13 @@ class FetchedPages:
 def _worth_retrying(responses: DataFrame) -> DataFrame:
     """The failed pages, less those past an empty one: many APIs answer them with an error."""
     end = F.min(F.when(F.col("is_empty"), F.col("page_no"))).over(Window.partitionBy(*PULL))
-    return responses.withColumn("end", end).where("is_empty IS NULL AND (end IS NULL OR page_no < end)").select(*_PAGE)
+    judged = _outcomes(responses).withColumn("end", end)
+    return judged.where("is_empty IS NULL AND (end IS NULL OR page_no < end)").select(*_PAGE)
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
+    """One row for each landed response, without its records."""
+    return responses.where("position IS NULL OR position = 0").drop("position", "record")
 
 
 def http_fetch(urls: Mapping[int, str], timeout_seconds: float = 60) -> Fetch:
@@ -166,8 +174,8 @@ class Extraction:
     def records(self) -> DataFrame:
         """``feed_id, run_no, page_no, position`` and the JSON ``record`` of each object of each complete pull."""
         used = join_on_key(self.pages, self.complete_pulls(), PULL, "left_semi")
-        contents = self.responses.join(used, [*_PAGE, "attempt"], "left_semi")
-        return contents.select(*_PAGE, F.posexplode("records").alias("position", "record"))
+        contents = self.responses.where("record IS NOT NULL").join(used, [*_PAGE, "attempt"], "left_semi")
+        return contents.select(*_PAGE, "position", "record")
 
     def latest(self) -> Extraction:
         """Only the last complete pull of each feed."""
@@ -206,7 +214,7 @@ def _walk(wanted: DataFrame, responses: DataFrame) -> DataFrame:
 
     A page's content is that of its first good attempt.
     """
-    attempts = wanted.unionByName(responses.drop("records"), allowMissingColumns=True)
+    attempts = wanted.unionByName(_outcomes(responses), allowMissingColumns=True)
     good_attempt = F.when(F.isnotnull("is_empty"), F.col("attempt"))
     pages = attempts.groupBy(*_PAGE).agg(
         F.min(good_attempt).alias("attempt"),
