@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from tests.support import assert_same_rows, csv_line, data_dir, rows_of, write_lines, write_month
+from tests.support import assert_same_rows, at, csv_line, data_dir, frame, rows_of, write_lines, write_month
 from tripmart.cli import main
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.sources.jdbc import Database
@@ -43,6 +43,31 @@ def test_a_csv_file_goes_to_a_database_with_inferred_types(run, spark, tmp_path)
     assert database.read_table("t").dtypes == [("n", "bigint"), ("seen", "timestamp_ntz")]
 
 
+def test_monthly_files_go_to_parquet_and_to_a_database(run, spark, tmp_path, capsys):
+    database = Database.embedded(spark)
+    write_month(tmp_path / "files", GREEN, "2019-01", [csv_line(GREEN)])
+    write_month(tmp_path / "files", GREEN, "2019-02", ["short"])
+    assert run("convert --files ~/files --target ~/parquet --service green --year 2019 --months 1 3") == 0
+    assert run(f"months-to-database --files ~/files --service green --url {database.url} --table lines") == 1
+    assert "1 of 2 files loaded" in capsys.readouterr().out
+
+    assert run("load-month --files ~/files --dataset ~/dataset --service green --month 2019-01 --profile strict") == 0
+    merge = f"table-to-database --dataset ~/dataset --table green_tripdata --url {database.url} --key unique_row_id"
+    assert run(merge) == run(merge) == 0
+    assert database.read_table("green_tripdata").count() == 1
+
+
+def test_the_archive_is_imported_and_exported(run, spark, dataset, tmp_path, capsys):
+    schema = "service string, archive_year int, pickup_datetime timestamp_ntz"
+    frame(spark, schema, [("green", 2019, at("2019-05-01 08:00:00"))]).write.parquet(f"{tmp_path}/archive")
+    assert run("import-archive --archive ~/archive --dataset ~/dataset --years 2019") == 0
+    assert dataset.read("green_tripdata").count() == 1
+    assert run("loads --dataset ~/dataset") == 0
+    assert "yellow_tripdata" in capsys.readouterr().out
+    assert run("export --archive ~/archive --target ~/months") == 0
+    assert (tmp_path / "months/green_tripdata_2019-05.csv").is_dir()
+
+
 def test_json_files_and_pages_are_ingested(run, dataset, tmp_path):
     rides = [{"Trip_Dropoff_DateTime": f"2009-06-{day} 00:00:00", "vendor_name": str(day)} for day in (19, 20)]
     for page_no in range(1, 9):

@@ -18,7 +18,7 @@ from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans import queries
 from tripmart.plans.core import facts_from_raw, monthly_zone_revenue
 from tripmart.schemas import YELLOW
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 from tripmart.sinks.layout import Partitioning, gather_partitions
 from tripmart.sources.parquet import read_raw_trips, read_table
 

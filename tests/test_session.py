@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tripmart.session import CHECKPOINT_DIR, default_setting, materialize, materialized, scratch_root
+from tripmart.scratch import CHECKPOINT_DIR, materialize, materialized, scratch_root
+from tripmart.session import default_setting
 from tripmart.sources.jdbc import Database
 from tripmart.storage import StoragePath
 

@@ -15,13 +15,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.frames import report_frame
 from tripmart.jobs import archive, conversion, database, documents, ride_api, warehouse
 from tripmart.jobs import queries as job_queries
 from tripmart.jobs.monthly_load import PROFILES, LoadReport, TripLoader
 from tripmart.plans import queries as report_queries
 from tripmart.plans.adhoc import run_sql
 from tripmart.schemas import SERVICES
-from tripmart.session import build_session, report_frame
+from tripmart.session import build_session
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.files import write_files
 from tripmart.sinks.jdbc import insert_unseen, write_table

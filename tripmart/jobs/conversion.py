@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.frames import empty_frame
 from tripmart.functions.names import quoted
 from tripmart.functions.times import month_label
 from tripmart.operators.filters import is_among
 from tripmart.operators.inference import with_inferred_types
 from tripmart.operators.lines import LineParser, is_header
 from tripmart.schemas import FOR_HIRE_TRIP, SERVICES
-from tripmart.session import empty_frame, parallel_writing
+from tripmart.session import parallel_writing
 from tripmart.sinks.files import draft_folder, publish, write_files
 from tripmart.sinks.layout import gather_partitions
 from tripmart.sources.files import FileFormat, read_files

@@ -13,13 +13,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
+from tripmart.frames import empty_frame
 from tripmart.functions.parsing import safe_cast
 from tripmart.operators import nested
 from tripmart.operators.dedup import latest_per_key
 from tripmart.operators.inference import fit_to_table
 from tripmart.operators.merge import has_key
-from tripmart.session import empty_frame, materialize, materialized, reading_large_rows, side_by_side
-from tripmart.sinks.dataset import Dataset, Disposition, Load
+from tripmart.scratch import materialize, materialized
+from tripmart.session import reading_large_rows, side_by_side
+from tripmart.sinks.dataset import Dataset, Disposition, Load, LoadId
 from tripmart.sources.json import field_types, name_collisions, parse_documents
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,7 @@ class DocumentTables:
     column_types: Mapping[str, DataType] = field(default_factory=dict)
     detect_types: bool = True
 
-    def ingest(self, documents: DataFrame, disposition: Disposition, load_id: object | None = None) -> IngestReport:
+    def ingest(self, documents: DataFrame, disposition: Disposition, load_id: LoadId | None = None) -> IngestReport:
         """Load rows with structs and lists, extending the tables by any new fields.
 
         ``replace`` empties the tables first. ``merge`` lets the latest document of each key replace the
@@ -66,7 +68,7 @@ class DocumentTables:
             keyless = self._write(documents, disposition, load)
         return IngestReport(load.row_counts, keyless)
 
-    def ingest_json(self, bodies: DataFrame, disposition: Disposition, load_id: object | None = None) -> IngestReport:
+    def ingest_json(self, bodies: DataFrame, disposition: Disposition, load_id: LoadId | None = None) -> IngestReport:
         """:meth:`ingest` for JSON text of unknown shape in the column ``body``.
 
         Other columns stay with the root rows. Bodies that are no JSON are kept in ``<table>_malformed``.
@@ -80,7 +82,7 @@ class DocumentTables:
                 log.warning("load %s of %s sets aside %d bodies that are not JSON", load.id, self.table, set_aside)
         return IngestReport(load.row_counts, keyless)
 
-    def _is_due(self, disposition: str, load_id: object | None) -> bool:
+    def _is_due(self, disposition: str, load_id: LoadId | None) -> bool:
         if disposition not in ("replace", "append", "merge"):
             raise ValueError(f"unknown write disposition {disposition!r}")
         if disposition == "merge" and not self.key:

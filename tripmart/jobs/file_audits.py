@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripmart.frames import report_frame
 from tripmart.functions.money import exact_sum
 from tripmart.functions.names import quoted
 from tripmart.jobs.monthly_load import STRICT, WAREHOUSE, LoadProfile
@@ -19,7 +20,7 @@ from tripmart.operators.joins import stack
 from tripmart.operators.lines import bad_lines, is_header, split_fields
 from tripmart.operators.sizing import broadcast_if_small, spread_for_parsing
 from tripmart.schemas import SERVICES, Service
-from tripmart.session import materialize, report_frame
+from tripmart.scratch import materialize
 from tripmart.sinks.files import write_files
 from tripmart.sources.files import UnknownFileType, format_of, read_any, read_files
 from tripmart.sources.monthly import (

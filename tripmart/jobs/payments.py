@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tripmart.functions.times import time_from_epoch, time_from_parts
 from tripmart.operators.dedup import latest_per_key
 from tripmart.schemas import PAYMENT_CHANGE
-from tripmart.sinks.dataset import Dataset
+from tripmart.sinks.dataset import Dataset, LoadId
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ def current_payments(dataset: Dataset) -> DataFrame:
     return dataset.read(PAYMENTS)
 
 
-def upsert_payments(changes: DataFrame, dataset: Dataset, load_id: object) -> int:
+def upsert_payments(changes: DataFrame, dataset: Dataset, load_id: LoadId) -> int:
     """Let each ride's latest change in this load replace its stored row, even if that one is newer.
 
     Returns the number of changes without a ``record_hash``, which are left out. A ``load_id`` that has

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.frames import report_frame
 from tripmart.functions.money import exact_sum
 from tripmart.jobs import (
     archive,
@@ -34,7 +35,8 @@ from tripmart.operators.inference import conform
 from tripmart.operators.joins import stack
 from tripmart.operators.profile import partition_sizes, profile_columns
 from tripmart.schemas import GREEN, SERVICES, YELLOW
-from tripmart.session import materialize, report_frame, scratch_folder, side_by_side
+from tripmart.scratch import materialize, scratch_folder
+from tripmart.session import side_by_side
 from tripmart.sinks.dataset import Dataset, Disposition
 from tripmart.sinks.jdbc import write_table
 from tripmart.sources.jdbc import Database

@@ -18,7 +18,7 @@ from tripmart.functions.times import minutes_between
 from tripmart.operators.cursor import Cursor
 from tripmart.operators.inference import fit_to_table
 from tripmart.operators.nested import RESERVED_NAMES, with_row_ids
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.files import write_to_lake
 from tripmart.sources.files import read_files

@@ -15,7 +15,7 @@ from tripmart.operators.dedup import latest_per_key
 from tripmart.operators.merge import KeyViolations, key_violations
 from tripmart.operators.nested import pick_paths
 from tripmart.schemas import MONEY
-from tripmart.sinks.dataset import Dataset, Disposition
+from tripmart.sinks.dataset import Dataset, Disposition, LoadId
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ _KEYED_RIDE_PATHS = {
 
 
 def ingest_rides(
-    deliveries: DataFrame, dataset: Dataset, disposition: Disposition, load_id: object | None = None
+    deliveries: DataFrame, dataset: Dataset, disposition: Disposition, load_id: LoadId | None = None
 ) -> IngestReport:
     """Load deliveries into ``rides`` and ``rides__passengers``. A merge goes by ``record_hash``."""
     tables = DocumentTables(
@@ -80,7 +80,7 @@ def keyed_ride_rows(deliveries: DataFrame) -> DataFrame:
     return picked.withColumns({name: as_local_time(name) for name in ("pickup_time", "dropoff_time")})
 
 
-def insert_keyed_rides(rides: DataFrame, dataset: Dataset, load_id: object) -> KeyViolations:
+def insert_keyed_rides(rides: DataFrame, dataset: Dataset, load_id: LoadId) -> KeyViolations:
     """Append :func:`keyed_ride_rows` to ``keyed_rides``, whose primary key is ``record_hash``: all or none.
 
     A load with a null, repeated or stored hash is refused. The reasons are logged and returned.

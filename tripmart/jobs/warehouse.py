@@ -10,6 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.frames import report_frame
 from tripmart.functions.times import month_of, month_start
 from tripmart.jobs.monthly_load import WAREHOUSE, LoadReport, TripLoader
 from tripmart.operators.filters import in_months
@@ -18,7 +19,7 @@ from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue,
 from tripmart.plans.revenue import mart_changes
 from tripmart.plans.staging import stage_trips, staging_model, with_exact_amounts
 from tripmart.schemas import MONEY, SERVICES, Service
-from tripmart.session import report_frame, side_by_side
+from tripmart.session import side_by_side
 from tripmart.sinks.dataset import Dataset
 from tripmart.sources.files import format_of, read_any, read_seed
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import materialized
+from tripmart.scratch import materialized
 
 Point = tuple[float, float]
 

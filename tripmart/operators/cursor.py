@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.keys import fingerprint
 from tripmart.operators.joins import join_on_key
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_on_key, stack
 from tripmart.operators.sizing import broadcast_if_small, is_small
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 _WALK_STEPS_PER_JOB = 12
 _RELAXATIONS_PER_JOB = 4

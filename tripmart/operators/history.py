@@ -11,10 +11,10 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.frames import report_frame
 from tripmart.operators.batches import batch_numbers
 from tripmart.operators.dedup import latest_per_key
 from tripmart.operators.sizing import broadcast_if_small
-from tripmart.session import report_frame
 
 
 def new_versions(listed: DataFrame, history: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.names import quoted
 from tripmart.operators.joins import join_on_key
 from tripmart.operators.sizing import broadcast_if_small, is_small
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 
 def has_key(key: Sequence[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tripmart.functions.keys import fingerprint
 from tripmart.functions.names import column_names, quoted
 from tripmart.operators.merge import has_key
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 SEPARATOR = "__"
 

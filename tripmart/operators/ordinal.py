@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_on_key
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 
 def with_ordinal(df: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.frames import report_frame
 from tripmart.functions.times import seconds_between
 from tripmart.operators.clustering import k_means
 from tripmart.operators.graphs import page_rank, shortest_paths
 from tripmart.operators.quantiles import lower_median
 from tripmart.plans.core import known_zones, with_zones
-from tripmart.session import materialize, report_frame
+from tripmart.scratch import materialize
 
 _CENTRE_TOLERANCE_DEGREES = 0.0005
 

@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.frames import report_frame
 from tripmart.functions.times import day_of, seconds_between
 from tripmart.operators.joins import join_on_key
 from tripmart.operators.regression import LinearFit, Moments
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.schemas import Service
-from tripmart.session import materialize, report_frame
+from tripmart.scratch import materialize
 
 _TIP_FEATURES = ("fare_amount", "trip_distance", "tolls_amount")
 _PLAUSIBLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"

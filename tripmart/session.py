@@ -1,26 +1,18 @@
-"""Spark sessions, and the shared scratch space in which jobs keep intermediate results."""
+"""Spark sessions: starting one, adjusting it for a single step, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from tripmart.storage import StoragePath
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 _JOBS_AT_A_TIME = 4
 
 DEFAULT_SETTINGS = {
@@ -93,53 +85,3 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(_JOBS_AT_A_TIME) as threads:
         started = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in started]
-
-
-def scratch_root(spark: SparkSession) -> StoragePath:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root is None:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
-        root = context.getCheckpointDir()
-    return StoragePath(spark, root)
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared scratch space. It lasts until the application ends."""
-    return scratch_root(spark).session_folder(purpose).uri
-
-
-def materialize(df: DataFrame, folder: object | None = None) -> DataFrame:
-    """Compute ``df`` once and read it back from shared storage, by default from a scratch folder.
-
-    Unlike a cache, the result survives the loss of executors, and later plans prune its columns.
-    """
-    spark = df.sparkSession
-    path = f"{folder or scratch_folder(spark, 'rows')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for a result that is needed only inside the block."""
-    with scratch_root(df.sparkSession).temporary_folder("rows") as folder:
-        yield materialize(df, folder)
-
-
-def report_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few report lines, which needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that Catalyst knows to be empty and drops from joins and unions."""
-    return spark.range(0).select().limit(0).to(schema.toNullable())

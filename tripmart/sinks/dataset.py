@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
+from os import PathLike
 from typing import Literal
 from uuid import uuid4
 
@@ -28,8 +29,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.frames import report_frame
 from tripmart.operators.merge import current_rows
-from tripmart.session import parallel_writing, report_frame, scratch_folder
+from tripmart.scratch import scratch_folder
+from tripmart.session import parallel_writing
 from tripmart.sinks.layout import Partitioning, gather_partitions
 from tripmart.sources.parquet import read_folders
 from tripmart.storage import StoragePath
@@ -37,6 +40,7 @@ from tripmart.storage import StoragePath
 log = logging.getLogger(__name__)
 
 Disposition = Literal["replace", "append", "merge"]
+LoadId = str | int
 
 _BATCH, _REMOVED = "_batch", "_removed"
 
@@ -76,7 +80,7 @@ class Batch:
 class Dataset:
     """The tables under ``root``, as of the last finished load."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: str | PathLike | StoragePath):
         self.spark = spark
         self.root = StoragePath(spark, root)
         self._records = self.root / "_loads"
@@ -94,7 +98,7 @@ class Dataset:
     def has_table(self, table: str) -> bool:
         return bool(self.history(table))
 
-    def has_load(self, table: str, load_id: object) -> bool:
+    def has_load(self, table: str, load_id: LoadId) -> bool:
         """Whether a load of this id has finished. A job that is repeated after a stop asks this first."""
         return any(batch.load_id == str(load_id) for batch in self.history(table))
 
@@ -130,7 +134,7 @@ class Dataset:
         return _visible(rows, batches)
 
     @contextmanager
-    def load(self, load_id: object | None = None) -> Iterator[Load]:
+    def load(self, load_id: LoadId | None = None) -> Iterator[Load]:
         """Change any number of tables. Readers see all the changes when the block ends, or none if it raises."""
         known = len(self.history())
         with ExitStack() as folders:
@@ -159,7 +163,7 @@ class Dataset:
             load.replace(table, df, partitioning)
         return self.read(table)
 
-    def append(self, table: str, df: DataFrame, load_id: object | None = None) -> int:
+    def append(self, table: str, df: DataFrame, load_id: LoadId | None = None) -> int:
         """Append to one table in a load of its own, and return the number of rows added."""
         with self.load(load_id) as load:
             return load.append(table, df)

@@ -17,7 +17,7 @@ from tripmart.storage import StoragePath
 
 
 @contextmanager
-def draft_folder(spark: SparkSession, folder: object) -> Iterator[StoragePath]:
+def draft_folder(spark: SparkSession, folder: str | StoragePath) -> Iterator[StoragePath]:
     """A hidden place in ``folder`` to write outputs before they are published. What is not, is removed."""
     with StoragePath(spark, folder).temporary_folder("_draft") as draft:
         yield draft / "output"

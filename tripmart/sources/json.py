@@ -14,7 +14,7 @@ from tripmart.functions.names import column_names, quoted, snake_case_of
 from tripmart.operators.inference import detected_type
 from tripmart.operators.nested import snake_case_fields
 from tripmart.operators.sizing import spread_for_parsing
-from tripmart.session import materialize
+from tripmart.scratch import materialize
 
 MOST_FIELDS = 10_000
 

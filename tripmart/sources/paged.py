@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.json import is_json_object, json_elements
 from tripmart.operators.joins import join_on_key, stack
 from tripmart.operators.sizing import spread_for_parsing
-from tripmart.session import materialize, reading_large_rows
+from tripmart.scratch import materialize
+from tripmart.session import reading_large_rows
 
 PULL = ("feed_id", "run_no")
 _PAGE = (*PULL, "page_no")

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmart.frames import empty_frame
 from tripmart.operators.inference import conform
 from tripmart.operators.joins import stack
 from tripmart.schemas import SERVICES, Service
-from tripmart.session import batched_listing, empty_frame
+from tripmart.session import batched_listing
 from tripmart.storage import StoragePath
 
 

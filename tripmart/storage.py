@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import copy
+from os import PathLike
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 class StoragePath:
     """A file or folder, reached with the session's Hadoop configuration and credentials."""
 
-    def __init__(self, spark: SparkSession, uri: object):
+    def __init__(self, spark: SparkSession, uri: str | PathLike | StoragePath):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(str(uri))
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -18,7 +18,7 @@ from tripmart.jobs.monthly_load import TripLoader
 from tripmart.operators.dedup import first_per_key
 from tripmart.plans.core import MART_KEY, all_raw_trips, with_mart_key, with_zones
 from tripmart.schemas import Service
-from tripmart.session import materialized
+from tripmart.scratch import materialized
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.layout import Partitioning
 from tripmart.sources.monthly import JOB_ERRORS, deal_out, read_failure, stream_lines
