@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs run the same plans load after load. Code that stays cached is neither compiled nor warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
