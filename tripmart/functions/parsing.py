@@ -31,6 +31,7 @@ def written_form(data_type: T.DataType) -> str:
 
 
 def is_written_as(text: Column, data_type: T.DataType) -> Column:
+    """Whether all of the text has the type's written form."""
     return F.rlike(text, F.lit(rf"\A{written_form(data_type)}\z"))
 
 

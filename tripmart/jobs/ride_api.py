@@ -66,6 +66,7 @@ class _RideColumns:
         self._typed = {name: parse_as(name, RIDE_FIELDS[key]) for key, name in self._names.items()}
 
     def known(self, records: DataFrame) -> DataFrame:
+        """A column for each of ``RIDE_FIELDS``."""
         return field_texts(records, self._names).withColumns(self._typed)
 
     def all(self, records: DataFrame, stored: T.StructType) -> DataFrame:

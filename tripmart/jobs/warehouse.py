@@ -37,6 +37,8 @@ MODEL_REPORT_SCHEMA = (
 
 
 class ModelReport(NamedTuple):
+    """A model's rows, and how many of its tests ended in a warning or an error. All are null if it was skipped."""
+
     model: str
     materialization: Literal["view", "table"]
     status: Literal["built", "skipped"]

@@ -27,6 +27,7 @@ class Cursor:
     identity: Sequence[str]
 
     def empty_state(self, rows: DataFrame) -> DataFrame:
+        """The state before the first load of rows like these."""
         return self._as_state(rows).limit(0)
 
     def new_rows(self, rows: DataFrame, state: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ _NOISE = 1e-12
 
 @dataclass(frozen=True)
 class LinearFit:
+    """A weight for each feature column, and the root mean squared error on the training rows."""
+
     intercept: float
     weights: Mapping[str, float]
     rmse: float

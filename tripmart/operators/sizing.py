@@ -19,6 +19,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether ``df`` is known to be within the limit."""
     return estimated_bytes(df) <= limit_bytes
 
 

@@ -39,6 +39,7 @@ class Partitioning:
         return day_of(time) if self.unit == "day" else month_of(time)
 
     def with_date(self, df: DataFrame) -> DataFrame:
+        """Add the partition column."""
         return df.withColumn(self.column, self.date_of(self.time))
 
     def folder(self, day: date | str | None) -> str:
@@ -55,7 +56,7 @@ def gather_partitions(df: DataFrame, column: str, order_by: Sequence[str] = ())
     salt = F.lit(0)
     if not is_small(df) and (pieces := _pieces_of_hot_values(df, column)):
         # The rows are dealt out in turn. A retried task may get them in another order, hence the sort.
-        df = df.sortWithinPartitions(F.xxhash64(*map(quoted, df.columns)))
+        df = df.sortWithinPartitions(column, *map(quoted, df.columns))
         for value, count in pieces.items():
             salt = F.when(F.col(column).eqNullSafe(value), F.monotonically_increasing_id() % count).otherwise(salt)
     gathered = df.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")

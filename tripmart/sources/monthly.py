@@ -41,6 +41,8 @@ _FEWEST_GZIP_BYTES, _MOST_GZIP_BYTES = 1 << 20, 32 << 20
 
 @dataclass(frozen=True)
 class MonthlyFile:
+    """One service's file, or folder of chunks, for one month."""
+
     month: date
     name: str
     path: str

@@ -170,6 +170,7 @@ class Extraction:
         )
 
     def complete_pulls(self) -> DataFrame:
+        """``feed_id, run_no`` of the pulls that reached an empty page."""
         return self.pages.where("is_empty").select(*PULL)
 
     def records(self) -> DataFrame:
@@ -184,6 +185,7 @@ class Extraction:
         return Extraction(join_on_key(self.pages, last_runs, PULL, "left_semi"), self.responses)
 
     def of_run(self, run_no: int) -> Extraction:
+        """Only the pulls of one run."""
         in_run = F.col("run_no") == run_no
         return Extraction(self.pages.where(in_run), self.responses.where(in_run))
 

@@ -41,10 +41,6 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """Sorted names in the folder, less those Spark hides. A missing folder has none."""
         if not self.exists():
