@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir, plan_of, rows_of
 from tripmart.operators import sizing
+from tripmart.operators.batches import split_batches
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import between_days, between_instants, in_months
 from tripmart.operators.lines import bad_lines
@@ -121,6 +122,13 @@ def test_merges_that_cannot_broadcast_split_a_hot_key(hot_rows, configure, monke
     assert "skew=true" in final_plan(current_rows(hot_rows, hot_rows.where("batch = 1"), ["k"], "batch"))
 
 
+def test_each_batch_of_a_large_table_reads_only_its_own_rows(spark):
+    deliveries = spark.range(1_200_000).selectExpr("int(id % 6) AS load_no", "id")
+    number, batch = list(split_batches(deliveries, "load_no"))[-1]
+    assert (number, batch.dtypes, batch.count()) == (5, deliveries.dtypes, 200_000)
+    assert re.search(r"PartitionFilters: .*load_no#\d+ = 5", plan_of(batch))
+
+
 def test_only_a_side_within_the_limit_is_broadcast(hot_rows, configure):
     configure(LARGE_TABLES)
     side = materialize(hot_rows).select("k", F.col("payload").alias("other"))

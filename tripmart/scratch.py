@@ -34,14 +34,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return scratch_root(spark).session_folder(purpose).uri
 
 
-def materialize(df: DataFrame, folder: StoragePath | None = None) -> DataFrame:
+def materialize(df: DataFrame, folder: StoragePath | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and read it back from shared storage, by default from a scratch folder.
 
     Unlike a cache, the result survives the loss of executors, and later plans prune its columns.
     """
     spark = df.sparkSession
     path = f"{folder or scratch_folder(spark, 'rows')}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
