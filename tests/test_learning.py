@@ -10,6 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, raw_trips, rows_of
+from tripmart.operators import sizing
 from tripmart.operators.clustering import k_means
 from tripmart.operators.graphs import page_rank, shortest_paths
 from tripmart.operators.regression import Moments
@@ -41,6 +42,16 @@ def test_shortest_paths_prefer_fewer_legs_and_follow_long_chains(spark):
     assert (0, 10, 10**11, 9) in rows_of(paths)
 
 
+def test_graphs_that_are_too_large_to_broadcast_give_the_same_results(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda df: 1 << 40)
+    edges = [(0, 1, 2), (1, 2, 3), (0, 2, 9)]
+    graph = frame(spark, "source long, target long, weight long", edges)
+    scores = page_rank(spark.range(3).toDF("node"), graph, damping=0.5)
+    assert dict(rows_of(scores)) == pytest.approx(brute_force.page_rank(range(3), edges, 0.5), abs=1e-9)
+    assert_same_rows(shortest_paths(graph.withColumnRenamed("weight", "cost")), brute_force.shortest_paths(edges))
+
+
 def blobs():
     noise = random.Random(1)
     centres = itertools.product(range(3), range(2))

@@ -122,6 +122,11 @@ def test_warnings_do_not_stop_a_build_and_errors_keep_the_earlier_tables(spark,
     assert dataset.read(FACT).count() == dataset.read(MART).count() == 2
 
 
+def test_the_accepted_payment_codes_can_be_changed(dataset, raw, zones):
+    built = Warehouse(dataset, raw([{"payment_type": 7}]), zones, payment_types=[7]).build(["stg_green_trips"])
+    assert {check.status for check in built.checks} == {"pass"}
+
+
 def test_a_test_run_keeps_the_hundred_smallest_keys(dataset, raw, zones):
     warehouse = Warehouse(dataset, raw([{"vendorid": str(n)} for n in range(150)]), zones)
     assert [model.row_count for model in warehouse.build([FACT], test_run=True).models] == [100]

@@ -14,7 +14,7 @@ from tripmart.frames import report_frame
 from tripmart.functions.times import month_of, month_start
 from tripmart.jobs.monthly_load import WAREHOUSE, LoadReport, TripLoader
 from tripmart.operators.filters import in_months
-from tripmart.plans.checks import check_report, declared_checks
+from tripmart.plans.checks import ACCEPTED_PAYMENT_TYPES, check_report, declared_checks
 from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue, stack_services
 from tripmart.plans.revenue import mart_changes
 from tripmart.plans.staging import stage_trips, staging_model, with_exact_amounts
@@ -61,11 +61,15 @@ class BuildReport:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The models over the ``raw`` trips of each service and the zone ``lookup``, stored in ``dataset``."""
+    """The models over the ``raw`` trips of each service and the zone ``lookup``, stored in ``dataset``.
+
+    ``payment_types`` are the codes that the data tests accept.
+    """
 
     dataset: Dataset
     raw: Mapping[Service, DataFrame]
     lookup: DataFrame
+    payment_types: Sequence[int] = ACCEPTED_PAYMENT_TYPES
 
     def build(
         self, select: Collection[str] = MODELS, test_run: bool = False, stop_on_error: bool = True
@@ -123,7 +127,7 @@ class Warehouse:
             return load.replace(model, rows)
 
     def _test(self, models: Mapping[str, DataFrame]) -> list[Row]:
-        checks = check_report(models, declared_checks(self.lookup)).collect() if models else []
+        checks = check_report(models, declared_checks(self.lookup, self.payment_types)).collect() if models else []
         for check in checks:
             level = {"pass": logging.INFO, "warn": logging.WARNING, "error": logging.ERROR}[check.status]
             log.log(level, "%s.%s %s: %d failures", check.model, check.column_name, check.check_name, check.failures)
