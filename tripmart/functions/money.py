@@ -8,10 +8,12 @@ from pyspark.sql.types import DoubleType
 
 from tripmart.functions.names import quoted
 
-# Whole cents and the billionths beyond them are added up as 64-bit integers. That is as exact as adding
-# decimals, does not depend on row order, and is ten times faster. It holds totals up to 9e16.
+# Millions of cents, the other cents and the billionths beyond them are added up as 64-bit integers. That is as
+# exact as adding decimals, does not depend on row order, and is ten times faster. No part overflows before a
+# group has a trillion rows.
 _SUM_OF_DOUBLES = """cast(
-    sum(cast(rint({amount} * 100) AS bigint)) * 0.01
+    sum(cast(rint({amount} * 100) AS bigint) DIV 1000000) * 10000BD
+    + sum(cast(rint({amount} * 100) AS bigint) % 1000000) * 0.01
     + sum(cast(rint(({amount} - rint({amount} * 100) / 100) * 1e9) AS bigint)) * 0.000000001
     AS decimal(38, 9))"""
 

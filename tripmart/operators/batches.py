@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
-from tripmart.operators.sizing import is_small
 from tripmart.scratch import materialize
 
 MOST_BATCHES = 100_000
 
-# Writing a table costs about as much as reading it this many times.
-_SCANS_PER_REWRITE = 4
-
 
 def batch_numbers(df: DataFrame, column: str) -> list:
     """The distinct values of a column that numbers loads or runs, ascending.
@@ -31,10 +27,8 @@ def batch_numbers(df: DataFrame, column: str) -> list:
 def split_batches(df: DataFrame, column: str) -> Iterator[tuple[int, DataFrame]]:
     """Each batch number with its rows, in order.
 
-    A large table of many batches is first sorted into a folder per batch, so that it is not scanned for each.
+    The table is first sorted into a folder per batch, so that it is not scanned again for each.
     """
-    numbers = batch_numbers(df, column)
-    if len(numbers) > _SCANS_PER_REWRITE and not is_small(df):
-        df = materialize(df, partition_by=column).select(*map(quoted, df.columns))
-    for number in numbers:
-        yield number, df.where(F.col(column) == number)
+    by_batch = materialize(df, partition_by=column).select(*map(quoted, df.columns))
+    for number in batch_numbers(by_batch, column):
+        yield number, by_batch.where(F.col(column) == number)

@@ -21,7 +21,8 @@ WITH trips AS (
   FROM green_tripdata
 ), by_code AS (
   SELECT service_type, trunc(date(pickup), 'month') AS pickup_month, payment_type, count(*) AS trips,
-         sum(bigint(rint(tip_amount * 100))) AS tip_cents, sum(bigint(rint(total_amount * 100))) AS total_cents
+         sum(cast(bigint(rint(tip_amount * 100)) AS decimal(18, 0))) AS tip_cents,
+         sum(cast(bigint(rint(total_amount * 100)) AS decimal(18, 0))) AS total_cents
   FROM trips
   GROUP BY ALL
 ), described AS (
