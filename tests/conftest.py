@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # The inputs are tiny, so the time goes into describing plans and compiling their code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import gzip
 import io
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,11 +14,14 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.schemas import RIDE_DELIVERY, Service
+from tripmart.sinks.dataset import Dataset
+from tripmart.sources.paged import RecordedPages
 
 
 def data_dir(scale: str) -> str:
@@ -68,6 +72,12 @@ def assert_matches_sql(df: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(df, rows)
 
 
+def rows_in_folders(dataset: Dataset, table: str) -> int:
+    """How many rows a reader that knows only Parquet finds in the table's current folders."""
+    files = (file for folder in dataset.folders(table) for file in Path(folder.removeprefix("file:")).glob("*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
@@ -137,3 +147,13 @@ def deliveries(spark: SparkSession, *rides: tuple[int, str | None, Sequence[str
         }
         rows.append((delivery_id, 1, None if record_hash is None and names is None else ride))
     return frame(spark, RIDE_DELIVERY, rows)
+
+
+def pull(feed_id: int, run_no: int, *pages: list) -> list[tuple]:
+    """A good response for each page, from 1."""
+    return [(feed_id, run_no, page_no, 1, 200, json.dumps(page)) for page_no, page in enumerate(pages, start=1)]
+
+
+def recorded_pages(spark: SparkSession, *pulls: list[tuple], **waves: int) -> RecordedPages:
+    schema = "feed_id bigint, run_no int, page_no int, attempt int, http_status int, body string"
+    return RecordedPages(frame(spark, schema, [row for one in pulls for row in one]), **waves)

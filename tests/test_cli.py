@@ -25,6 +25,7 @@ def test_from_monthly_files_to_a_refreshed_mart(run, spark, dataset, tmp_path, c
     assert run("build --dataset ~/dataset --zones ~/zones.csv --select monthly_zone_revenue") == 0
 
     write_month(tmp_path / "files", GREEN, "2019-02", [csv_line(GREEN, vendorid=2)])
+    assert run("watch --files ~/files --dataset ~/dataset") == 1
     assert run("watch --files ~/files --dataset ~/dataset") == 0
     assert run("refresh --dataset ~/dataset --zones ~/zones.csv --since 2019-02") == 0
     assert "restated" in capsys.readouterr().out

@@ -6,11 +6,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, plan_of, rows_in_folders, rows_of
 from tripmart.schemas import described
-from tripmart.sinks import dataset as dataset_module
 from tripmart.sinks.dataset import Dataset, LoadConflict
-from tripmart.sinks.layout import Partitioning
+from tripmart.sinks.layout import KeyBuckets, Partitioning
 
 
 @pytest.fixture
@@ -62,19 +61,33 @@ def test_a_merge_replaces_all_rows_of_its_keys(dataset, pairs):
     merge(dataset, pairs(("new", 10), ("new", 11)))
     expected = [("a", None), ("a", 9), ("b", 3), ("gone", 8), ("new", 10), ("new", 11), (None, 7)]
     assert_same_rows(dataset.read("t"), expected)
+    assert rows_in_folders(dataset, "t") == len(expected)
     dataset.compact("t")
     assert_same_rows(dataset.read("t"), expected)
 
 
-def test_merges_write_only_their_changes_until_they_outweigh_the_table(dataset, pairs, monkeypatch):
-    monkeypatch.setattr(dataset_module, "_FEWEST_MERGES_TO_COMPACT", 2)
-    dataset.replace("t", pairs(("a", 0), ("b", 0), ("c", 0)))
-    for version in range(1, 5):
-        merge(dataset, pairs(("a", version)))
-    written = rows_of(dataset.loads(), "disposition", "row_count")
-    assert written == [("replace", 3), *[("merge", 1)] * 4, ("replace", 3)]
-    assert_same_rows(dataset.read("t"), [("a", 4), ("b", 0), ("c", 0)])
-    assert len(dataset.unused_folders()) == 5
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(dataset, pairs):
+    dataset.replace("t", pairs(*((str(n), 0) for n in range(40))), KeyBuckets(["k"], 4))
+    before = set(dataset.folders("t"))
+    merge(dataset, pairs(("7", 1)))
+    after = set(dataset.folders("t"))
+    assert (len(before), len(after), len(before & after)) == (4, 4, 3)
+    assert set(dataset.unused_folders()) == before - after
+    assert_same_rows(dataset.read("t"), [(str(n), int(n == 7)) for n in range(40)])
+    assert rows_in_folders(dataset, "t") == 40
+    assert "Join" not in plan_of(dataset.read("t"))
+    assert rows_of(dataset.loads(), "disposition", "row_count") == [("replace", 40), ("merge", 1)]
+
+
+def test_opening_a_dataset_reads_only_its_latest_record(spark, dataset, pairs, tmp_path):
+    for number in range(1, 12):
+        with dataset.load(number) as load:
+            load.create(f"t{number}", pairs().schema)
+    for record in sorted(tmp_path.glob("dataset/_loads/*.json"))[1:-1]:
+        record.write_text("made up for the test: unreadable")
+    reopened = Dataset(spark, dataset.root)
+    assert len(reopened.tables()) == 11
+    assert (reopened.has_load("t1", 1), reopened.has_load("t2", 1), reopened.has_load("t1", 12)) == (True, False, False)
 
 
 def test_a_failed_load_changes_no_table(spark, dataset, pairs):

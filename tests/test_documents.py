@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, at, deliveries, frame, rows_of
 from tripmart.jobs import payments, products, rides, vehicles
 from tripmart.jobs.documents import DocumentTables
 from tripmart.jobs.rides import PASSENGERS, RIDES, ingest_rides, rides_with_passengers
+from tripmart.operators import shapes
 from tripmart.schemas import PAYMENT_CHANGE
 
 
@@ -101,6 +102,23 @@ def test_tables_follow_changing_shapes_without_losing_values(bodies, dataset):
     assert dataset.read("t__tags").isEmpty()
 
 
+def test_a_field_keeps_its_column_and_a_long_number_its_digits(bodies, dataset):
+    tables, serial = DocumentTables(dataset, "d"), 12345678901234567890123
+    tables.ingest_json(bodies({"userId": 1, "a": {"b": 1}, "serial": serial}), "append")
+    tables.ingest_json(bodies({"userId": 2, "user_id": 3, "a": {"b": 2}, "a__b": 4, "serial": 0.5}), "append")
+    stored = dataset.read("d").drop("load_id", "row_id")
+    assert_same_rows(stored.select("user_id", "a__b", "serial"), [(1, 1, str(serial)), (2, 2, "0.5")])
+    assert_same_rows(stored.drop("user_id", "a__b", "serial"), [(None, None), (4, 3)])
+
+
+def test_an_object_with_too_many_keys_becomes_a_table_of_entries(bodies, dataset):
+    keyed = [{"n": part, "users": {f"{part}-{n}": {"Age": n} for n in range(shapes.MOST_FIELDS)}} for part in range(2)]
+    DocumentTables(dataset, "d").ingest_json(bodies(*keyed), "append")
+    entries = [(key, user["Age"]) for document in keyed for key, user in document["users"].items()]
+    assert_same_rows(dataset.read("d__users").select("key", "value__age"), entries)
+    assert_same_rows(dataset.read("d").select("n"), [(0,), (1,)])
+
+
 def test_awkward_documents_are_kept(spark, bodies, dataset):
     # Made up for the test: clashing keys, mixed shapes and bodies that are no JSON.
     clashing = {"a": 1, "A": 2, "row_id": 3, "b": {"c": 4}, "b__c": 5, "x.y`": 6, "OBJECT<": 7, "": 8, "source": 9}

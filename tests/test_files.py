@@ -78,7 +78,7 @@ def test_a_mixed_folder_is_read_by_file_name(spark, tmp_path):
     frame(spark, "vendor string", [("",), (None,)]).write.parquet(str(tmp_path / "c.parquet"))
     with pytest.raises(UnknownFileType):
         read_any(spark, str(tmp_path / "notes.txt"))
-    csv_files = [("a.csv", "csv", 4, 3), ("b.csv.gz", "csv", 0, 0), ("empty.csv", "csv", 0, 0)]
+    csv_files = [("a.csv", "csv", 5, 3), ("b.csv.gz", "csv", 0, 0), ("empty.csv", "csv", 0, 0)]
     others = [("c.parquet", "parquet", 2, 1), ("notes.txt", "refused", None, None)]
     assert_same_rows(take_inventory(spark, str(tmp_path)), csv_files + others)
 

@@ -12,8 +12,8 @@ from tripmart.operators import batches
 from tripmart.operators.dedup import first_per_key, latest_per_key
 from tripmart.operators.filters import between_days, between_instants, in_months, preview
 from tripmart.operators.history import validity_ranges
-from tripmart.operators.inference import conform, detected_type, fit_to_table
-from tripmart.operators.lines import LineParser, bad_lines, is_header
+from tripmart.operators.inference import conform, detected_type, fit_to_table, read_by_text
+from tripmart.operators.lines import LineParser, bad_lines
 from tripmart.operators.merge import KeyViolations, key_violations, unseen_rows
 from tripmart.operators.ordinal import with_ordinal
 from tripmart.operators.profile import profile_columns
@@ -122,12 +122,6 @@ def test_bad_lines_name_their_fault(spark):
     assert_same_rows(bad_lines(lines, LAYOUT), [(line, *fault) for line, fault in faults.items()])
 
 
-def test_a_header_names_every_column(spark):
-    lines = {"Name,Seen,Seats,Fare": True, '"a","b","c","d",e': True, "a,b": False, "a,,,": False, "a,b,c,1": False}
-    flags = frame(spark, "line_text string", [(line,) for line in lines]).select(is_header(LAYOUT))
-    assert rows_of(flags) == [(flag,) for flag in lines.values()]
-
-
 def test_one_odd_value_decides_a_type(spark):
     columns = {
         "bigint": ["2009", " -3", None],
@@ -159,6 +153,13 @@ def test_values_that_outgrow_a_column_move_beside_it(spark):
     assert rows_of(fitted) == [(1, "2.5", True, "7", None), (None, None, None, "8", 1.5)]
 
 
+def test_codes_are_not_taken_for_numbers_and_every_value_can_be_read_back(spark):
+    texts = [("0700", "7", "2019-03-10 02:30:00"), ("1700", "07", "later")]
+    stored = T.StructType.fromDDL("n bigint, t timestamp")
+    fitted = fit_to_table(frame(spark, "code string, n string, t string", texts), stored, detect=["code"])
+    assert rows_of(read_by_text(fitted, T.StructType.fromDDL("code string, n string, t string"))) == texts
+
+
 def test_conform_matches_names_in_any_case(spark):
     rows = frame(spark, "Zone string, Extra int", [("12.0", 1), ("far", 2)])
     assert rows_of(conform(rows, T.StructType.fromDDL("shared boolean, zone double"))) == [(None, 12.0), (None, None)]

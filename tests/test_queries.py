@@ -31,7 +31,6 @@ EXPECTED = {
     jobs.clustered_trip_table: jobs_sql.TOTALS_BY_DROPOFF_DAY_AND_VENDOR,
     jobs.vendors_by_pickup_days: jobs_sql.VENDORS_BY_PICKUP_DAYS,
     jobs.vendors_by_dropoff_instants: jobs_sql.VENDORS_BY_DROPOFF_INSTANTS,
-    jobs.layout_scan_report: jobs_sql.ROWS_OPENED_PER_LAYOUT,
     jobs.parquet_database_load: jobs_sql.FILE_CONTROL_TOTALS,
     jobs.csv_bad_lines: jobs_sql.BAD_LINES,
     jobs.monthly_load_audit: jobs_sql.LOAD_AUDIT,

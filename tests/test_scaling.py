@@ -13,7 +13,7 @@ from tripmart.operators.batches import split_batches
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import between_days, between_instants, in_months
 from tripmart.operators.lines import bad_lines
-from tripmart.operators.merge import current_rows, unseen_rows
+from tripmart.operators.merge import unseen_rows, upserted
 from tripmart.operators.profile import partition_sizes
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans import queries
@@ -84,25 +84,23 @@ def test_a_hot_day_is_written_by_several_tasks(dataset, hot_rows, configure, tmp
     assert len(list(tmp_path.glob("dataset/t/*/day=2019-01-01/*.parquet"))) > 1
 
 
-def test_a_hot_day_is_shared_out_even_if_its_rows_compress_to_nothing(spark, dataset, tmp_path):
+def test_a_hot_day_is_shared_out_even_if_its_rows_compress_to_nothing(spark, dataset, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "700k", "spark.sql.shuffle.partitions": 64})
     day = "timestamp_ntz '2019-01-01' + make_dt_interval(id % 20)"
-    copies = spark.range(900_000, numPartitions=1).selectExpr(f"if(id % 3 = 0, NULL, {day}) AS t", "id % 3 * id AS n")
+    copies = spark.range(900_000, numPartitions=12).selectExpr(f"if(id % 3 = 0, NULL, {day}) AS t", "id % 3 * id AS n")
     assert dataset.replace("t", copies, Partitioning("day", "t")).count() == 900_000
     file_sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("dataset/t/*/*/*.parquet")]
     assert max(file_sizes) <= 150_000
     assert len(file_sizes) <= 20 + 8
 
 
-def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_a_partitioned_write_has_one_plan_at_every_size_and_reads_its_input_once(spark):
+    def plan(rows):
+        failing = spark.range(rows).selectExpr("id % 3 AS day", "id", "int(raise_error('evaluated')) AS other")
+        return re.sub(r"\d+", "", plan_of(gather_partitions(failing.where("other IS NULL"), ["day"]), "simple"))
 
-    def totals_per_task(numbers):
-        gathered = gather_partitions(numbers.withColumn("day", F.expr("sign(id + 1)")), "day")
-        return sorted(rows_of(gathered.groupBy(F.spark_partition_id()).sum("id")))
-
-    forwards = totals_per_task(spark.range(0, 1_000_000, 1, 1))
-    assert len(forwards) > 1
-    assert totals_per_task(spark.range(999_999, -1, -1, 1)) == forwards
+    assert plan(10) == plan(10**12)
+    assert (plan(10).count("Range ("), plan(10).count("Exchange"), plan(10).count(" ASC")) == (1, 1, 2)
 
 
 def test_copies_are_dropped_before_the_shuffle(hot_rows):
@@ -119,7 +117,7 @@ def test_merges_that_cannot_broadcast_split_a_hot_key(hot_rows, configure, monke
     configure(LARGE_TABLES)
     monkeypatch.setattr(sizing, "estimated_bytes", lambda df: 1 << 40)
     assert "skew=true" in final_plan(unseen_rows(hot_rows, hot_rows.where("k > 9"), ["k"]))
-    assert "skew=true" in final_plan(current_rows(hot_rows, hot_rows.where("batch = 1"), ["k"], "batch"))
+    assert "skew=true" in final_plan(upserted(hot_rows, hot_rows.limit(0), ["k"], hot_rows.where("batch = 1")))
 
 
 def test_each_batch_of_a_large_table_reads_only_its_own_rows(spark):

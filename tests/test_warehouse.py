@@ -1,4 +1,5 @@
 import hashlib
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -6,13 +7,14 @@ import pytest
 from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, csv_line, frame, raw_trips, rows_of, write_month
-from tripmart.jobs.warehouse import FACT, LOOKUP, MART, ZONES, Warehouse, build_from_files
+from tests.support import assert_same_rows, csv_line, frame, plan_of, raw_trips, rows_in_folders, rows_of, write_month
+from tripmart.jobs.warehouse import FACT, LOOKUP, MART, ZONES, DataTestError, Warehouse, build_from_files
 from tripmart.plans.audits import identity_counts, reconcile_trips
 from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue
 from tripmart.plans.revenue import top_zones, zone_growth
 from tripmart.plans.staging import stage_trips, with_exact_amounts
 from tripmart.schemas import GREEN, YELLOW
+from tripmart.sinks.layout import Partitioning
 
 
 @pytest.fixture
@@ -143,16 +145,41 @@ def test_a_refresh_equals_a_rebuild_and_computes_only_touched_months(dataset, ra
     new = [corrected, displacing, {"pickup": None, "vendorid": "2"}, {"pickup": "2019-06-01 00:00:00"}]
     Warehouse(dataset, raw(old, old), zones).build(stored)
 
-    warehouse = Warehouse(dataset, raw(old + new, old), zones)
+    warehouse, before = Warehouse(dataset, raw(old + new, old), zones), {m: set(dataset.folders(m)) for m in stored}
     changes = warehouse.refresh(raw(new)).select(F.month("revenue_month"), "change_type", "total_after")
     assert_same_rows(changes, [(1, "restated", 3), (2, "removed", None), (6, "added", 12), (None, "restated", 24)])
-    assert dataset.history(MART)[-1].rows == 3
-    assert_same_rows(dataset.read(MART), monthly_zone_revenue(facts_from_raw(warehouse.raw, zones)))
+    facts = facts_from_raw(warehouse.raw, zones)
+    for model in stored:
+        assert_same_rows(warehouse.read(model), with_exact_amounts(facts) if model == FACT else monthly_zone_revenue(facts))
+        assert rows_in_folders(dataset, model) == warehouse.read(model).count()
+        assert len(before[model] & set(dataset.folders(model))) == 5
+        assert not re.search("Join|Exchange", plan_of(warehouse.read(model)))
     assert warehouse.refresh(raw(new)).isEmpty()
-    if FACT in stored:
-        assert_same_rows(
-            dataset.read(FACT).drop("revenue_month"), with_exact_amounts(facts_from_raw(warehouse.raw, zones))
-        )
+
+
+def test_a_refresh_opens_only_its_months_and_is_stopped_by_a_failing_data_test(dataset, raw, zones, tmp_path):
+    Warehouse(dataset, raw([{}]), zones).build([MART])
+    new = {"pickup": "2019-02-01 10:00:00", "dolocationid": "99"}
+    trips, before = raw([{}, new]), dataset.folders(MART)
+    trips[GREEN] = dataset.replace(GREEN.table, trips[GREEN], Partitioning("pickup_day", GREEN.pickup))
+    (january,) = tmp_path.glob("dataset/green_tripdata/*/pickup_day=2019-01-05/*.parquet")
+    january.write_text("made up for the test: unreadable")
+    with pytest.raises(DataTestError, match="stg_green_trips.dropoff_locationid"):
+        Warehouse(dataset, trips, zones).refresh(raw([new]))
+    assert dataset.folders(MART) == before
+
+
+def test_a_build_reads_each_raw_table_once(spark, dataset, raw, zones):
+    seen, trips = spark.sparkContext.accumulator(0), raw([{}])
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    trips[GREEN] = trips[GREEN].mapInArrow(counted, trips[GREEN].schema)
+    assert not Warehouse(dataset, trips, zones).build().failed
+    assert seen.value == 1
 
 
 def test_files_become_revenue_even_if_a_data_test_fails(dataset, zones, tmp_path):

@@ -10,15 +10,16 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.frames import report_frame
-from tripmart.jobs import archive, conversion, database, documents, ride_api, warehouse
+from tripmart.jobs import archive, bookings, conversion, database, documents, ride_api, warehouse
 from tripmart.jobs import queries as job_queries
-from tripmart.jobs.monthly_load import PROFILES, LoadReport, TripLoader
+from tripmart.jobs.monthly_load import PROFILES, LoadProfile, LoadReport, TripLoader
 from tripmart.plans import queries as report_queries
 from tripmart.plans.adhoc import run_sql
 from tripmart.schemas import SERVICES
@@ -83,13 +84,13 @@ _TABLE = _required("--table", "name of the table")
 _FILES = _required("--files", "folder of monthly CSV files")
 _SERVICE = _required("--service", "taxi service", choices=SERVICES)
 _PROFILE = _optional("--profile", "how the table types and identifies trips", choices=PROFILES, default="warehouse")
+_QUOTED = _optional("--quoted", "quoted fields may hold commas and line breaks", action="store_true")
 _ZONES = _required("--zones", "zone lookup, as CSV or Parquet")
 _RAW = _optional("--raw", "folder of raw Parquet trip tables to use instead of the dataset's")
 _DATABASE = (
     _required("--url", "JDBC URL"),
     _optional("--user", f"database user; the password is taken from ${PASSWORD_VARIABLE}"),
     _optional("--connections", "tasks that use the database at a time", type=int, default=8),
-    _TABLE,
 )
 _OUTPUT = (
     _optional("--output", "folder for the whole result; without it, the first rows are printed"),
@@ -97,8 +98,12 @@ _OUTPUT = (
 )
 
 
+def _profile(args: Arguments) -> LoadProfile:
+    return replace(PROFILES[args.profile], quoted=args.quoted)
+
+
 def _loader(spark: SparkSession, args: Arguments) -> TripLoader:
-    return TripLoader(Dataset(spark, args.dataset), SERVICES[args.service], PROFILES[args.profile])
+    return TripLoader(Dataset(spark, args.dataset), SERVICES[args.service], _profile(args))
 
 
 def _print_load(report: LoadReport, tolerated: Sequence[str]) -> bool:
@@ -108,7 +113,7 @@ def _print_load(report: LoadReport, tolerated: Sequence[str]) -> bool:
     return all(file.status in tolerated for file in report.files)
 
 
-@_command(_FILES, _DATASET, _SERVICE, _PROFILE, _required("--month", "yyyy-MM", type=_month))
+@_command(_FILES, _DATASET, _SERVICE, _PROFILE, _QUOTED, _required("--month", "yyyy-MM", type=_month))
 def load_month(spark: SparkSession, args: Arguments) -> bool:
     """Load one monthly CSV file, inserting only unseen trips."""
     return _print_load(_loader(spark, args).load_month(args.files, args.month.year, args.month.month), ["loaded"])
@@ -119,6 +124,7 @@ def load_month(spark: SparkSession, args: Arguments) -> bool:
     _DATASET,
     _SERVICE,
     _PROFILE,
+    _QUOTED,
     _optional("--first", "yyyy-MM; by default the earliest file", type=_month),
     _optional("--last", "yyyy-MM; by default the latest file", type=_month),
 )
@@ -127,15 +133,20 @@ def backfill(spark: SparkSession, args: Arguments) -> bool:
     return _print_load(_loader(spark, args).backfill(args.files, args.first, args.last), ["loaded", "missing"])
 
 
-@_command(_FILES, _DATASET, _PROFILE, _optional("--every", "keep running, and look this often, such as '1 hour'"))
+@_command(_FILES, _DATASET, _PROFILE, _QUOTED, _optional("--every", "keep running and look this often: '1 hour'"))
 def watch(spark: SparkSession, args: Arguments) -> bool:
     """Load the monthly CSV files of all services that have arrived since the last call."""
     dataset = Dataset(spark, args.dataset)
-    loaders = [TripLoader(dataset, service, PROFILES[args.profile]) for service in SERVICES.values()]
-    running = [load_arriving_files(args.files, loader, args.every) for loader in loaders]
+    loaders = [TripLoader(dataset, service, _profile(args)) for service in SERVICES.values()]
+    outcomes = set()
+
+    def report(load: LoadReport) -> None:
+        outcomes.add(_print_load(load, ["loaded"]))
+
+    running = [load_arriving_files(args.files, loader, args.every, report) for loader in loaders]
     while running:
         running = [stream for stream in running if not stream.awaitTermination(timeout=5)]
-    return True
+    return all(outcomes)
 
 
 @_command(
@@ -207,7 +218,11 @@ def build_from_files(spark: SparkSession, args: Arguments) -> bool:
 def refresh(spark: SparkSession, args: Arguments) -> bool:
     """Restate the months of the fact and the mart that new files touch, and show what changed."""
     stored, is_new = _warehouse(spark, args), month_in_path("filename") >= F.lit(args.since)
-    return _deliver(stored.refresh({service: trips.where(is_new) for service, trips in stored.raw.items()}), args)
+    try:
+        return _deliver(stored.refresh({service: trips.where(is_new) for service, trips in stored.raw.items()}), args)
+    except warehouse.DataTestError as error:
+        print("nothing was refreshed, because of these data tests:", error)
+        return False
 
 
 def _database(spark: SparkSession, args: Arguments) -> Database:
@@ -215,7 +230,7 @@ def _database(spark: SparkSession, args: Arguments) -> Database:
     return Database(spark, args.url, {name: value for name, value in login.items() if value}, args.connections)
 
 
-@_command(_FILES, _SERVICE, *_DATABASE)
+@_command(_FILES, _SERVICE, *_DATABASE, _TABLE)
 def months_to_database(spark: SparkSession, args: Arguments) -> bool:
     """Replace a database table with a service's monthly CSV files, numbering the rows of each."""
     files = list(list_monthly_files(spark, args.files, args.service).values())
@@ -226,9 +241,18 @@ def months_to_database(spark: SparkSession, args: Arguments) -> bool:
     return loaded == files
 
 
+@_command(_FILES, _SERVICE, *_DATABASE, _required("--month", "yyyy-MM", type=_month))
+def merge_month_to_database(spark: SparkSession, args: Arguments) -> bool:
+    """Merge one monthly CSV file, with or without quotes, into the service's table in a database."""
+    service, month = SERVICES[args.service], args.month
+    merged = database.merge_month(args.files, service, month.year, month.month, _database(spark, args))
+    return _print_load(merged, ["loaded"])
+
+
 @_command(
     _required("--source", "CSV or Parquet file"),
     *_DATABASE,
+    _TABLE,
     _optional("--disposition", "what becomes of the table's rows", choices=["replace", "append"], default="append"),
     _optional("--timestamps", "CSV columns that must hold times", nargs="+", default=()),
 )
@@ -243,6 +267,7 @@ def file_to_database(spark: SparkSession, args: Arguments) -> bool:
 @_command(
     _DATASET,
     *_DATABASE,
+    _TABLE,
     _optional("--key", "insert only rows whose value in this column is new, instead of replacing the table"),
     _optional("--where", "SQL condition for the rows to send", default="true"),
 )
@@ -280,18 +305,22 @@ def ingest_json(spark: SparkSession, args: Arguments) -> bool:
     _DATASET,
     _TABLE,
     _required("--run", "number of this run; one that was loaded before is not loaded again", type=int),
-    _optional("--disposition", "how to load", choices=["replace", "append", "incremental"], default="replace"),
-    _optional("--cursor", "time field for incremental loads", default=ride_api.CURSOR_FIELD),
+    _optional("--disposition", "how to load", choices=["replace", "append", "incremental", "nested"], default="replace"),
+    _optional("--cursor", "time field for incremental loads; a path for nested ones", default=ride_api.CURSOR_FIELD),
+    _optional("--key", "path of the field that identifies a nested record", default="record_hash"),
     _optional("--initial", "where the cursor starts", type=_utc_time, default=ride_api.INITIAL_MARK),
     _optional("--first-page", "number of the first page", type=int, default=1),
     _optional("--connections", "requests under way at a time", type=int, default=8),
 )
 def ingest_api(spark: SparkSession, args: Arguments) -> bool:
-    """Load rides from a paged API."""
+    """Load flat rides, or nested records of any shape behind a cursor, from a paged API."""
     urls, dataset = dict(enumerate(args.feeds, start=1)), Dataset(spark, args.dataset)
     feeds = report_frame(spark, [(feed_id,) for feed_id in urls], "feed_id bigint")
     source = FetchedPages(feeds, args.run, http_fetch(urls), args.connections)
-    if args.disposition == "incremental":
+    if args.disposition == "nested":
+        start = args.cursor, args.initial, args.key, args.first_page
+        pulls = bookings.load_new_records(source, dataset, args.table, *start)
+    elif args.disposition == "incremental":
         pulls = ride_api.load_new_rides(source, dataset, args.table, args.cursor, args.initial, args.first_page)
     else:
         pulls = ride_api.load_rides(source, dataset, args.table, args.disposition, True, args.first_page)
@@ -330,6 +359,14 @@ def compact(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+@_command(_DATASET, _TABLE)
+def folders(spark: SparkSession, args: Arguments) -> bool:
+    """List the Parquet folders that hold exactly the rows of a table, for other tools to read."""
+    for folder in Dataset(spark, args.dataset).folders(args.table):
+        print(folder)
+    return True
+
+
 @_command(_DATASET)
 def unused_folders(spark: SparkSession, args: Arguments) -> bool:
     """List the folders of a dataset that no table needs any more."""

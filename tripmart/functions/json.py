@@ -1,11 +1,16 @@
-"""Strict parsing of JSON text. A document is either well-formed as a whole or gives null."""
+"""Strict parsing of JSON text. A document is either well-formed as a whole or gives null.
+
+Spark's parser has three habits that lose information: it ignores what follows the first value, prints numbers
+anew, and returns an object and a string that spells one as the same text. The functions here mark such places
+with a token before they call it, and take the token out of what it returns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.names import ColumnOrName, quoted
+from tripmart.functions.names import ColumnOrName, quoted, to_column
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,29 +18,43 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Random letters, which no document is expected to hold.
+_MARK = "zQ7xKv2Jw9"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,\]}])"
+_NUMBER_END = r"(?![0-9.eE])"
+# Integers are printed as they were written, and a double holds any fifteen digits.
+_INTEGER = rf"(?:0|-?[1-9][0-9]*+){_NUMBER_END}"
+_FRACTION_OR_SHORT_INTEGER = rf"-?(?:[0-9]++[.eE][0-9eE+-]++|[0-9]{{1,15}}+{_NUMBER_END})"
+
 
 def parse_whole(text: ColumnOrName, data_type: str) -> Column:
-    """``text`` as a value of the DDL type, or null unless all of it is JSON of that shape.
+    """``text`` as a value of the DDL type, or null unless all of it is one JSON value of that shape.
 
-    ``from_json`` alone ignores whatever follows the first value and keeps the readable part of a cut-off
-    body. Parsed as the middle of a larger document, both faults make that document malformed.
+    It is parsed as the first member of an object whose second member must follow at once. A body that is cut
+    off, or has anything after its value, breaks that frame.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(framed, f"value {data_type}, closed boolean, malformed string", _STRICT)
-    intact = F.filter(F.array(parsed), lambda frame: frame["closed"] & frame["malformed"].isNull())
-    return F.get(intact, 0)["value"]
+    framed = F.concat(F.lit(f'{{"{_MARK}":{{"value":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    parsed = F.from_json(framed, f"{_MARK} map<string, {data_type}>, malformed string", _STRICT)
 
+    def is_intact(frame: Column) -> Column:
+        return (F.map_keys(frame[_MARK]) == F.lit(["value", _MARK])) & frame["malformed"].isNull()
 
-def json_elements(text: ColumnOrName, envelope_key: str | None = None) -> Column:
-    """The text of each element of a JSON array, which is the document itself or its member ``envelope_key``."""
-    if envelope_key is None:
-        return parse_whole(text, "array<string>")
-    return parse_whole(text, f"struct<{quoted(envelope_key)}: array<string>>")[envelope_key]
+    return F.get(F.filter(F.array(parsed), is_intact), 0)[_MARK]["value"]
 
 
-def is_json_object(element: Column) -> Column:
-    """Whether an element from :func:`json_elements` is an object."""
-    return element.startswith('{"') | (element == "{}")
+def json_objects(text: ColumnOrName, envelope_key: str | None = None) -> Column:
+    """For a JSON array, which is the document or its member ``envelope_key``: the text of each element.
+
+    Elements that are not objects are null. Numbers keep their spelling.
+    """
+    marked = F.regexp_replace(with_marked_numbers(text), r'"(?=\{|\\u007[bB])', f'"{_MARK}')
+    if envelope_key is None:
+        elements = parse_whole(marked, "array<string>")
+    else:
+        elements = parse_whole(marked, f"struct<{quoted(envelope_key)}: array<string>>")[envelope_key]
+    return F.transform(elements, lambda element: F.when(element.startswith("{"), _unmarked(element)))
 
 
 def json_fields(record: ColumnOrName) -> Column:
@@ -43,4 +62,32 @@ def json_fields(record: ColumnOrName) -> Column:
 
     Unlike a struct, the map needs no schema in advance and tells an absent key from an explicit null.
     """
-    return F.from_json(record, "map<string, string>")
+    fields = F.from_json(with_marked_numbers(record), "map<string, string>")
+    return F.transform_values(fields, lambda _, value: source_text(value))
+
+
+def with_marked_numbers(text: ColumnOrName) -> Column:
+    """JSON text in which the numbers that Spark would respell are safe from it. See :func:`source_text`."""
+    return _quote_numbers(text, _INTEGER, _MARK)
+
+
+def source_text(value: ColumnOrName) -> Column:
+    """A value that Spark took as text from :func:`with_marked_numbers`, as it was written."""
+    value = to_column(value)
+    number = F.substr(value, F.lit(len(_MARK) + 1))
+    return F.when(value.startswith(_MARK), number).when(value.contains(_MARK), _unmarked(value)).otherwise(value)
+
+
+def with_long_integers_quoted(text: ColumnOrName) -> Column:
+    """JSON text in which the integers that a double would round have become strings."""
+    text = to_column(text)
+    return F.when(text.rlike("[0-9]{16}"), _quote_numbers(text, _FRACTION_OR_SHORT_INTEGER, "")).otherwise(text)
+
+
+def _quote_numbers(text: ColumnOrName, unless: str, mark: str) -> Column:
+    """Each match starts where the last one ended and passes over whole strings, so their digits are left alone."""
+    return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING}|{unless})*+)({_NUMBER})', f'$1"{mark}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_MARK}([0-9.eE+-]++)"|(")' + _MARK, "$1$2")

@@ -6,7 +6,7 @@ import logging
 import re
 import zlib
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def column_names(fields: Sequence[str], reserved: Collection[str] = ()) -> list[
     """A distinct snake-case name for each of some distinct field names.
 
     Where names would collide, a field that already has the plain form keeps it unless it is reserved.
-    The others get a checksum of their spelling, so that they land in the same column in every load.
+    The others get a checksum of their spelling. Use :class:`FieldNames` for names that must last across loads.
     """
     plain = [snake_case(field) for field in fields]
     uses = Counter(plain)
@@ -53,3 +53,20 @@ def column_names(fields: Sequence[str], reserved: Collection[str] = ()) -> list[
             log.warning("the name of field %r is taken; it is stored as %s", field, name)
         names.append(name)
     return names
+
+
+class FieldNames:
+    """The names that fields have been given so far, by scope, such as the object that they are members of.
+
+    A field keeps its name for good. One that comes later and would have the same name gets a checksum.
+    """
+
+    def __init__(self, known: Mapping[str, Mapping[str, str]] | None = None):
+        self.known = {scope: dict(names) for scope, names in (known or {}).items()}
+
+    def assign(self, scope: str, fields: Sequence[str], reserved: Collection[str] = ()) -> list[str]:
+        """The name of each field, old or new. New ones avoid the ``reserved`` names."""
+        names = self.known.setdefault(scope, {})
+        new = [field for field in fields if field not in names]
+        names.update(zip(new, column_names(new, {*reserved, *names.values()}), strict=True))
+        return [names[field] for field in fields]

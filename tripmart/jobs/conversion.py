@@ -17,7 +17,7 @@ from tripmart.functions.names import quoted
 from tripmart.functions.times import month_label
 from tripmart.operators.filters import is_among
 from tripmart.operators.inference import with_inferred_types
-from tripmart.operators.lines import LineParser, is_header
+from tripmart.operators.lines import LineParser
 from tripmart.schemas import FOR_HIRE_TRIP, SERVICES
 from tripmart.session import parallel_writing
 from tripmart.sinks.files import draft_folder, publish, write_files
@@ -122,11 +122,10 @@ def _convert(
 
 def _typed_rows(spark: SparkSession, files: Sequence[MonthlyFile], service: str) -> DataFrame:
     if service in SERVICES:
-        layout = SERVICES[service].layout
-        return LineParser(layout)(read_lines(spark, files).where(~is_header(layout))).drop("line_text")
+        return LineParser(SERVICES[service].layout)(read_lines(spark, files)).drop("line_text")
     rows = read_by_header(spark, files)
     readable = rows.where(is_among(F.col("file_month"), [file.month for file in without_bad_files(files, rows)]))
-    return with_inferred_types(rows, rows.drop("file_month", "is_bad").columns, judged_by=readable)
+    return with_inferred_types(rows, rows.drop("file_month", "is_bad").columns, judged_by=readable, lossless=True)
 
 
 @dataclass(frozen=True)
@@ -151,7 +150,8 @@ def export_months(trips: DataFrame, folder: str, pickup: str = "pickup_datetime"
     named = trips.where(F.isnotnull(pickup)).withColumn("file_name", file_name)
     outputs = []
     with draft_folder(spark, target) as draft, parallel_writing(spark):
-        gather_partitions(named, "file_name").write.partitionBy("file_name").options(**csv.write_options).csv(draft.uri)
+        writer = gather_partitions(named, ["file_name"]).write.partitionBy("file_name")
+        writer.options(**csv.write_options).csv(draft.uri)
         for partition in draft.names():
             outputs.append(target / partition.removeprefix("file_name="))
             publish(draft / partition, outputs[-1])

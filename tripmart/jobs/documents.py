@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
 from tripmart.frames import empty_frame
+from tripmart.functions.names import FieldNames
 from tripmart.functions.parsing import safe_cast
 from tripmart.operators import nested
 from tripmart.operators.dedup import latest_per_key
@@ -26,6 +27,10 @@ from tripmart.sources.json import field_types, name_collisions, parse_documents
 
 log = logging.getLogger(__name__)
 
+# The note of a root table that says which column each field is stored in.
+FIELD_NAMES = "field_names"
+COLLISIONS = "field_name_collisions"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -65,7 +70,8 @@ class DocumentTables:
         if not self._is_due(disposition, load_id):
             return IngestReport()
         with self.dataset.load(load_id) as load:
-            keyless = self._write(documents, disposition, load)
+            names = self._field_names(disposition)
+            keyless = self._write(nested.snake_case_fields(documents, names), names, disposition, load)
         return IngestReport(load.row_counts, keyless)
 
     def ingest_json(self, bodies: DataFrame, disposition: Disposition, load_id: LoadId | None = None) -> IngestReport:
@@ -75,12 +81,22 @@ class DocumentTables:
         """
         if not self._is_due(disposition, load_id):
             return IngestReport()
-        with reading_large_rows(self.dataset.spark), self.dataset.load(load_id) as load:
-            documents, malformed = parse_documents(bodies)
-            keyless = self._write(documents, disposition, load)
+        with self.dataset.load(load_id) as load:
+            keyless = self.write_json(bodies, disposition, load)
+        return IngestReport(load.row_counts, keyless)
+
+    def write_json(self, bodies: DataFrame, disposition: Disposition, load: Load) -> int:
+        """:meth:`ingest_json` as part of a larger load. Returns the number of documents left out."""
+        names = self._field_names(disposition)
+        with reading_large_rows(self.dataset.spark):
+            documents, malformed = parse_documents(bodies, names)
+            keyless = self._write(documents, names, disposition, load)
             if set_aside := load.append(f"{self.table}_malformed", malformed, evolve=True):
                 log.warning("load %s of %s sets aside %d bodies that are not JSON", load.id, self.table, set_aside)
-        return IngestReport(load.row_counts, keyless)
+        return keyless
+
+    def _field_names(self, disposition: Disposition) -> FieldNames:
+        return FieldNames(None if disposition == "replace" else self.dataset.notes(self.table).get(FIELD_NAMES))
 
     def _is_due(self, disposition: str, load_id: LoadId | None) -> bool:
         if disposition not in ("replace", "append", "merge"):
@@ -97,25 +113,26 @@ class DocumentTables:
         keeps_rows = disposition != "replace" and self.dataset.has_table(table)
         return self.dataset.schema(table) if keeps_rows else StructType()
 
-    def _write(self, documents: DataFrame, disposition: Disposition, load: Load) -> int:
+    def _write(self, documents: DataFrame, names: FieldNames, disposition: Disposition, load: Load) -> int:
         """Write all the tables, and return the number of documents left out."""
-        spark, rows, keyless = self.dataset.spark, self._root_rows(documents, load.id), 0
+        spark, rows, keyless = self.dataset.spark, self._root_rows(documents, names, load.id), 0
         # Every table reads the documents again, and only files are sure to give the same ones each time.
         with nullcontext(rows) if rows.inputFiles() else materialized(rows) as root:
             if disposition == "merge":
                 if keyless := root.where(~has_key(self.key)).count():
                     log.warning("load %s of %s leaves out %d documents without a key", load.id, self.table, keyless)
                 root = latest_per_key(root.where(has_key(self.key)), ["root_key"], [*self.version, "row_id"])
-            tables = nested.split_lists(root, self.table)
+            tables = nested.split_lists(root, self.table, names)
             if disposition != "append":
                 # The children of a list that these documents lack have to go as well.
                 children = {name for name in self.dataset.tables() if name.startswith(self.table + nested.SEPARATOR)}
                 tables |= {name: empty_frame(spark, self.dataset.schema(name)) for name in children - tables.keys()}
             side_by_side(spark, lambda name: self._write_table(name, tables[name], root, disposition, load), tables)
+        load.note(self.table, **{FIELD_NAMES: names.known})
         return keyless
 
-    def _root_rows(self, documents: DataFrame, load_id: str) -> DataFrame:
-        flat = nested.flatten(nested.snake_case_fields(documents))
+    def _root_rows(self, documents: DataFrame, names: FieldNames, load_id: str) -> DataFrame:
+        flat = nested.flatten(documents, names, self.table)
         declared = [column for column in flat.schema if column.name in self.column_types]
         typed = flat.withColumns({c.name: safe_cast(c.name, c.dataType, self.column_types[c.name]) for c in declared})
         root = nested.with_row_ids(typed, load_id, self.unique_by)
@@ -125,7 +142,7 @@ class DocumentTables:
         stored = self._kept_schema(table, disposition)
         untyped = set(rows.columns) - {*nested.LINK_COLUMNS, *self.column_types, *self.key}
         rows = fit_to_table(rows, stored, untyped if self.detect_types else ())
-        if not stored:
+        if disposition == "replace":
             load.replace(table, rows)
         elif disposition == "append":
             load.append(table, rows, evolve=True)
@@ -133,9 +150,13 @@ class DocumentTables:
             load.merge(table, rows, ["root_key"], also_remove=None if table == self.table else root, evolve=True)
 
 
-def discover_fields(records: DataFrame) -> DataFrame:
-    """The name, column name, type and frequency of each key of ``record``. Colliding names are logged."""
+def discover_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """The name, column name, type and frequency of each key of ``record``.
+
+    The fields that share a column name with another are written to the table ``field_name_collisions``.
+    """
     fields = materialize(field_types(records))
-    for collision in name_collisions(fields).toLocalIterator():
-        log.warning("field %r shares the column name %s with another", collision.field_name, collision.column_name)
+    with dataset.load() as load:
+        if colliding := load.replace(COLLISIONS, name_collisions(fields)):
+            log.warning("%d fields share a column name with another; see %s in %s", colliding, COLLISIONS, dataset.root)
     return fields

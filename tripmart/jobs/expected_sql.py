@@ -5,6 +5,8 @@ Where a job goes load by load, the statement says in one step what the table hol
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from tripmart.functions.names import snake_case
 from tripmart.jobs.ride_api import RIDE_FIELDS
 from tripmart.plans.expected_sql import (
@@ -116,23 +118,16 @@ VENDORS_BY_DROPOFF_INSTANTS = """
 SELECT vendorid, count(*) AS trips FROM yellow_tripdata
 WHERE tpep_dropoff_datetime BETWEEN '2024-03-01 00:00:00' AND '2024-03-15 00:00:00' GROUP BY ALL"""
 
-ROWS_OPENED_PER_LAYOUT = """
-SELECT unnest(['plain', 'by_pickup_day', 'by_dropoff_day_and_vendor']) AS layout,
-       unnest([all_rows, all_rows, trips]) AS rows_opened, trips
-FROM (SELECT count(*) AS all_rows,
-             count(*) FILTER (tpep_dropoff_datetime::DATE BETWEEN '2024-03-01' AND '2024-03-15') AS trips
-      FROM yellow_tripdata)"""
-
 FILE_CONTROL_TOTALS = f"""
 SELECT filename, count(*) AS row_count, count(vendorid) AS vendor_rows, min(tpep_pickup_datetime) AS first_pickup,
        max(tpep_pickup_datetime) AS last_pickup, sum({money("total_amount")}) AS total_amount
 FROM yellow_tripdata GROUP BY ALL"""
 
 
-def parsed_lines(service: Service) -> str:
+def parsed_lines(service: Service, layout: StructType | None = None) -> str:
     """The service's data lines with their ``fields``, the typed values, and the leftmost ``misfit`` column."""
     values, misfits = [], []
-    for position, field in enumerate(service.layout, start=1):
+    for position, field in enumerate(layout or service.layout, start=1):
         text = f"nullif(fields[{position}], '')"
         values.append(f"{value_of(text, field.dataType.simpleString())} AS {field.name}")
         misfits.append(f"if({text} IS NOT NULL AND {field.name} IS NULL, '{field.name}', NULL)")
@@ -170,7 +165,7 @@ SELECT filename, if(bad_lines > 0, 'rejected', 'loaded') AS status, * EXCLUDE (f
 FROM files WHERE NOT starts_with(filename, 'fhv')"""
 
 
-def _narrowest_type(text: str) -> str:
+def narrowest_type(text: str) -> str:
     fits = (
         f"WHEN count({value_of(text, data_type)}) = count({text}) THEN '{data_type}'"
         for data_type in ("bigint", "double", "boolean", "timestamp")
@@ -187,7 +182,7 @@ header AS (
 cells AS (
   SELECT header.*, nullif(fields[column_position], '') AS cell
   FROM header LEFT JOIN split ON split.filename = header.filename AND len(fields) = width AND line_no <> 1)
-SELECT filename, column_position, column_name, {_narrowest_type("cell")} AS inferred_type, count(cell) AS filled_values
+SELECT filename, column_position, column_name, {narrowest_type("cell")} AS inferred_type, count(cell) AS filled_values
 FROM cells GROUP BY filename, column_position, column_name"""
 
 _PULLS = """
@@ -273,7 +268,7 @@ cells AS (SELECT unnest(json_keys(record)) AS field_name, unnest(record ->> '$.*
 SELECT field_name,
        lower(regexp_replace(regexp_replace(field_name, '([a-z0-9])([A-Z])', '\1_\2', 'g'), '[^A-Za-z0-9]', '_', 'g'))
          AS column_name,
-       {_narrowest_type("cell")} AS detected_type, count(*) AS present_count, count(cell) AS non_null_count
+       {narrowest_type("cell")} AS detected_type, count(*) AS present_count, count(cell) AS non_null_count
 FROM cells GROUP BY field_name"""
 
 VENDOR_TOTALS_PER_FORMAT = f"""

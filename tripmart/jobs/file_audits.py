@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tripmart.frames import report_frame
 from tripmart.functions.money import exact_sum
 from tripmart.functions.names import quoted
-from tripmart.jobs.monthly_load import STRICT, WAREHOUSE, LoadProfile
+from tripmart.jobs.monthly_load import STRICT, LoadProfile
 from tripmart.operators.inference import detected_type
 from tripmart.operators.joins import stack
-from tripmart.operators.lines import bad_lines, is_header, split_fields
+from tripmart.operators.lines import LineParser, bad_lines, split_fields
 from tripmart.operators.sizing import broadcast_if_small, spread_for_parsing
 from tripmart.schemas import SERVICES, Service
 from tripmart.scratch import materialize
@@ -106,9 +106,9 @@ def external_csv_table(spark: SparkSession, name: str, folder: str, service: Ser
     Surplus fields are ignored. Files with a short or mistyped line are left out; their names are returned.
     """
     files = list(list_monthly_files(spark, folder, service.name).values())
-    parser, is_data = WAREHOUSE.parser(service), ~is_header(service.layout)
-    good_files = without_bad_files(files, parser(read_lines(spark, files).where(is_data)))
-    rows = parser(read_lines(spark, good_files).where(is_data)).withColumn("filename", file_name_of_month(good_files))
+    parser = LineParser(service.layout, allow_surplus=True, stored_as=service.warehouse_layout)
+    good_files = without_bad_files(files, parser(read_lines(spark, files)))
+    rows = parser(read_lines(spark, good_files)).withColumn("filename", file_name_of_month(good_files))
     rows.selectExpr("filename", *service.layout.names).createOrReplaceTempView(name)
     return [file.name for file in files if file not in good_files]
 

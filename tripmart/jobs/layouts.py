@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripmart.functions.times import day_of
+from tripmart.frames import empty_frame
+from tripmart.functions.names import quoted
+from tripmart.functions.parsing import as_local_time, parse_as
+from tripmart.operators.filters import is_among
+from tripmart.operators.inference import with_inferred_types
 from tripmart.operators.joins import stack
 from tripmart.schemas import Service
+from tripmart.scratch import materialized
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.layout import Partitioning
+from tripmart.sources.monthly import MonthlyFile, read_by_header, without_bad_files
 from tripmart.sources.parquet import external_parquet_table
 
 
@@ -44,20 +54,39 @@ def materialize_external_table(pattern: str, dataset: Dataset, service: Service)
     )
 
 
-def compare_layouts(trips: DataFrame, dataset: Dataset, service: Service, first: date, last: date) -> DataFrame:
-    """Which layout suits queries on a range of drop-off days: the plain table or one of its two copies.
+def cluster_csv_files(
+    files: Sequence[MonthlyFile], dataset: Dataset, table: str, times: Sequence[str], vendor: str = "vendorid"
+) -> list[MonthlyFile]:
+    """Write or replace a table from CSV files without a declared layout, and return the files left out.
 
-    Per layout, the rows that such a query has to open, since it cannot rule out their partitions, and the
-    ``trips`` that it finds, which are the same in all.
+    Headers name the columns, and their types are inferred from all kept files together. The table has one
+    partition per ``pickup_day``, the date of the first of the ``times``, in vendor order. A file with a line of the
+    wrong width or with an invalid time is left out whole.
     """
-    clustered = cluster_by_vendor(trips, dataset, service)
-    opened = {
-        "plain": trips,
-        "by_pickup_day": partition_by_pickup_day(trips, dataset, service),
-        "by_dropoff_day_and_vendor": clustered.where(F.col("dropoff_day").between(first, last)),
-    }
-    found = F.count_if(day_of(service.dropoff).between(first, last))
-    return stack(
-        rows.agg(F.lit(layout).alias("layout"), F.count("*").alias("rows_opened"), found.alias("trips"))
-        for layout, rows in opened.items()
-    )
+    needed = T.StructType.fromDDL("file_month date, is_bad boolean")
+    texts = read_by_header(dataset.spark, files) if files else empty_frame(dataset.spark, needed)
+    spelled = {name.lower(): name for name in (*times, vendor, *texts.columns)}
+    times, vendor = [spelled[name.lower()] for name in times], spelled[vendor.lower()]
+    texts = texts.select("*", *(F.lit(None).cast("string").alias(n) for n in spelled.values() if n not in texts.columns))
+    parsed = {name: as_local_time(quoted(name)) for name in times}
+    faults = (F.isnotnull(quoted(name)) & F.isnull(time) for name, time in parsed.items())
+    with materialized(texts.withColumns({**parsed, "is_bad": reduce(or_, faults, F.col("is_bad"))})) as rows:
+        kept = without_bad_files(files, rows)
+        trips = rows.where(is_among(F.col("file_month"), [file.month for file in kept])).drop("file_month", "is_bad")
+        typed = with_inferred_types(trips, trips.drop(*times).columns)
+        dataset.replace(table, typed, Partitioning("pickup_day", quoted(times[0]), cluster_by=[quoted(vendor)]))
+    return [file for file in files if file not in kept]
+
+
+def vendor_trips_per_day(
+    trips: DataFrame, number: int, first: date, last: date, dropoff: str, vendor: str = "vendorid"
+) -> DataFrame:
+    """One vendor's trips and last drop-off per pickup day, from a table that :func:`cluster_csv_files` wrote.
+
+    Other days are not opened. If the vendors are stored as numbers, Parquet also skips the blocks of the others.
+    """
+    column = F.col(quoted(vendor))
+    if not isinstance(trips.select(column).schema[0].dataType, T.NumericType):
+        column = parse_as(column.cast("string"), T.DoubleType())
+    own = trips.where(F.col("pickup_day").between(first, last) & (column == number))
+    return own.groupBy("pickup_day").agg(F.count("*").alias("trips"), F.max(quoted(dropoff)).alias("last_dropoff"))

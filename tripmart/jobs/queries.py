@@ -17,6 +17,7 @@ from tripmart.frames import report_frame
 from tripmart.functions.money import exact_sum
 from tripmart.jobs import (
     archive,
+    bookings,
     conversion,
     database,
     documents,
@@ -53,7 +54,7 @@ def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def _built_model(spark: SparkSession, data_dir: str, model: str, test_run: bool = False) -> DataFrame:
     warehouse = _warehouse(spark, data_dir)
     warehouse.build([model], test_run)
-    return warehouse.dataset.read(model)
+    return warehouse.read(model)
 
 
 def stg_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def stg_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: staged trips of both services between known zones."""
-    return _built_model(spark, data_dir, FACT).drop("revenue_month")
+    return _built_model(spark, data_dir, FACT)
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a trial build from a hundred trips of each service."""
-    return _built_model(spark, data_dir, FACT, test_run=True).drop("revenue_month")
+    return _built_model(spark, data_dir, FACT, test_run=True)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def revenue_refresh(spark: SparkSession, data_dir: str, built_through: date = da
     is_early = month_in_path("filename") <= F.lit(built_through)
     early = {service: trips.where(is_early) for service, trips in warehouse.raw.items()}
     Warehouse(warehouse.dataset, early, warehouse.lookup).build([MART])
-    return warehouse.refresh({service: trips.where(~is_early) for service, trips in warehouse.raw.items()})
+    arrived = {service: trips.where(~is_early) for service, trips in warehouse.raw.items()}
+    return warehouse.refresh(arrived, stop_on_error=False)
 
 
 def archive_trip_import(spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)) -> DataFrame:
@@ -108,8 +110,9 @@ def archive_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset, trips = Dataset.in_scratch(spark), read_table(spark, data_dir, "archive_trips")
     years = batch_numbers(trips, "archive_year")
     raw = {service: archive.import_archive(trips, dataset, service, years) for service in SERVICES.values()}
-    Warehouse(dataset, raw, read_table(spark, data_dir, "zone_lookup")).build([MART])
-    return dataset.read(MART)
+    warehouse = Warehouse(dataset, raw, read_table(spark, data_dir, "zone_lookup"))
+    warehouse.build([MART])
+    return warehouse.read(MART)
 
 
 def monthly_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,14 +157,6 @@ def vendors_by_dropoff_instants(
     return trips.groupBy("vendorid").agg(F.count("*").alias("trips"))
 
 
-def layout_scan_report(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 1), last: date = date(2024, 3, 15)
-) -> DataFrame:
-    """How much a query on a range of drop-off days has to open in each layout of the yellow trips."""
-    trips = read_table(spark, data_dir, YELLOW.table)
-    return layouts.compare_layouts(trips, Dataset.in_scratch(spark), YELLOW, first, last)
-
-
 def parquet_database_load(spark: SparkSession, data_dir: str, second_run_from: date = date(2024, 1, 1)) -> DataFrame:
     """Append the yellow files to an embedded database in two runs, and confirm what it holds per file."""
     trips, target = read_table(spark, data_dir, YELLOW.table), Database.embedded(spark)
@@ -228,6 +223,13 @@ def api_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(dataset.read("rides"), StructType.fromDDL(f"{old_columns}, {new_columns}"))
 
 
+def api_nested_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the nested bookings behind a cursor while their shape changes; return them with passengers and bags."""
+    dataset, source = Dataset.in_scratch(spark), RecordedPages(read_table(spark, data_dir, "booking_api_pages"))
+    bookings.load_new_records(source, dataset, "bookings", "time.dropoff", ride_api.INITIAL_MARK, "record_hash")
+    return bookings.bookings_with_bags(dataset, "bookings")
+
+
 def api_avg_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean duration of the API's current rides."""
     return ride_api.mean_duration(extract(_ride_api(spark, data_dir)))
@@ -235,7 +237,7 @@ def api_avg_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of the API's records, discovered from all of them."""
-    return documents.discover_fields(extract(_ride_api(spark, data_dir)).records())
+    return documents.discover_fields(extract(_ride_api(spark, data_dir)).records(), Dataset.in_scratch(spark))
 
 
 def api_rides_lake_export(spark: SparkSession, data_dir: str) -> DataFrame:

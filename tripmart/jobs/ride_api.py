@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.money import exact_sum
-from tripmart.functions.names import column_names, snake_case
+from tripmart.functions.names import FieldNames, snake_case
 from tripmart.functions.parsing import as_local_time, parse_as
 from tripmart.functions.times import minutes_between
+from tripmart.jobs.documents import FIELD_NAMES
 from tripmart.operators.cursor import Cursor
-from tripmart.operators.inference import fit_to_table
 from tripmart.operators.nested import RESERVED_NAMES, with_row_ids
-from tripmart.scratch import materialize
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.files import write_to_lake
 from tripmart.sources.files import read_files
@@ -69,12 +68,11 @@ class _RideColumns:
         """A column for each of ``RIDE_FIELDS``."""
         return field_texts(records, self._names).withColumns(self._typed)
 
-    def all(self, records: DataFrame, stored: T.StructType) -> DataFrame:
-        """Also make a column of every other field, typed like the stored one or else by its values."""
+    def all(self, records: DataFrame, names: FieldNames) -> DataFrame:
+        """Also keep the text of every other field. A type guessed from one run could lose the next one's values."""
         others = [key for key in field_names(records) if key not in RIDE_FIELDS]
-        names = column_names(others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *RESERVED_NAMES})
-        texts = field_texts(records, self._names | dict(zip(others, names, strict=True)))
-        return fit_to_table(materialize(texts.withColumns(self._typed)), stored, detect=names)
+        columns = names.assign("$", others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *RESERVED_NAMES})
+        return field_texts(records, self._names | dict(zip(others, columns, strict=True))).withColumns(self._typed)
 
 
 def load_rides(
@@ -88,20 +86,21 @@ def load_rides(
     """Extract the source and load each of its runs that is not loaded yet. Returns how far each pull got.
 
     With ``replace``, a complete pull takes the place of its feed's rows. A failed pull is reported and
-    changes nothing. With ``evolve``, fields that the API has gained become columns.
+    changes nothing. With ``evolve``, fields that the API has gained become text columns.
     """
     if disposition not in ("replace", "append"):
         raise ValueError(f"rides have no key, so they cannot be loaded by {disposition!r}")
     columns, extraction = _RideColumns(), extract(source, first_page)
     _create_table(dataset, table)
-    for run_no, run in _runs_to_load(extraction, dataset, table):
-        records = run.records()
-        rides = _stamped(columns.all(records, dataset.schema(table)) if evolve else columns.known(records), run_no)
+    for run_no, run in runs_to_load(extraction, dataset, table):
+        records, names = run.records(), FieldNames(dataset.notes(table).get(FIELD_NAMES))
+        rides = _stamped(columns.all(records, names) if evolve else columns.known(records), run_no)
         with dataset.load(run_no) as load:
             if disposition == "replace":
                 load.merge(table, rides, ["feed_id"], also_remove=run.complete_pulls(), evolve=evolve)
             else:
                 load.append(table, rides, evolve=evolve)
+            load.note(table, **{FIELD_NAMES: names.known})
     return extraction.pulls()
 
 
@@ -123,7 +122,7 @@ def load_new_rides(
     _create_table(dataset, table)
     dataset.create_if_absent(state_table, cursor.empty_state(dataset.read(table)).schema)
 
-    for run_no, run in _runs_to_load(extraction, dataset, table):
+    for run_no, run in runs_to_load(extraction, dataset, table):
         state = dataset.read(state_table)
         with dataset.load(run_no) as load:
             if load.append(table, _stamped(cursor.new_rows(columns.known(run.records()), state), run_no)):
@@ -137,7 +136,8 @@ def _create_table(dataset: Dataset, table: str) -> None:
     dataset.create_if_absent(table, T.StructType([T.StructField(*column) for column in columns.items()]))
 
 
-def _runs_to_load(extraction: Extraction, dataset: Dataset, table: str) -> Iterator[tuple[int, Extraction]]:
+def runs_to_load(extraction: Extraction, dataset: Dataset, table: str) -> Iterator[tuple[int, Extraction]]:
+    """The runs that have not been loaded into ``table`` yet, in order. Failed pulls are logged."""
     failed_feed = F.when(F.col("status") == "failed", F.col("feed_id"))
     runs = extraction.pulls().groupBy("run_no").agg(F.count(failed_feed), F.min(failed_feed))
     for run_no, failures, example in sorted(runs.collect()):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -11,16 +12,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.frames import report_frame
-from tripmart.functions.times import month_of, month_start
+from tripmart.functions.times import month_of
 from tripmart.jobs.monthly_load import WAREHOUSE, LoadReport, TripLoader
 from tripmart.operators.filters import in_months
 from tripmart.plans.checks import ACCEPTED_PAYMENT_TYPES, check_report, declared_checks
-from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue, stack_services
+from tripmart.plans.core import dim_zones, fact_trips, monthly_zone_revenue, stack_services
 from tripmart.plans.revenue import mart_changes
-from tripmart.plans.staging import stage_trips, staging_model, with_exact_amounts
+from tripmart.plans.staging import distinct_trips, stage_trips, staging_model, with_exact_amounts
 from tripmart.schemas import MONEY, SERVICES, Service
+from tripmart.scratch import materialize, scratch_root
 from tripmart.session import side_by_side
 from tripmart.sinks.dataset import Dataset
+from tripmart.sinks.layout import Partitioning
 from tripmart.sources.files import format_of, read_any, read_seed
 
 log = logging.getLogger(__name__)
@@ -29,13 +32,23 @@ LOOKUP, ZONES, FACT, MART = "zone_lookup", "dim_zones", "fact_trips", "monthly_z
 STAGING = {staging_model(service): service for service in SERVICES.values()}
 MODELS = (*STAGING, ZONES, FACT, MART)
 
-_REFRESH_KEY = ("service_type", "revenue_month")
+# The fact and the mart have a partition per service and month, which is what a refresh replaces.
+MONTH = "pickup_month"
+_LAYOUTS = {
+    model: Partitioning(MONTH, time, "month", within=["service_type"])
+    for model, time in ((FACT, "pickup_datetime"), (MART, "revenue_month"))
+}
+_RAW_PARTITION_COLUMNS = ("pickup_day", "pickup_month")
 
 MODEL_REPORT_SCHEMA = (
     "model string, materialization string, status string, row_count bigint, warnings bigint, errors bigint"
 )
 
 
+class DataTestError(RuntimeError):
+    """A data test ended in error, so the stored models were left as they were."""
+
+
 class ModelReport(NamedTuple):
     """A model's rows, and how many of its tests ended in a warning or an error. All are null if it was skipped."""
 
@@ -56,7 +69,7 @@ class BuildReport:
 
     @property
     def failed(self) -> bool:
-        return any(check.status == "error" for check in self.checks)
+        return bool(_errors(self.checks))
 
 
 @dataclass(frozen=True)
@@ -82,49 +95,71 @@ class Warehouse:
         """
         if unknown := set(select) - set(MODELS):
             raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-        staged = {model: service for model, service in STAGING.items() if model in select}
-        checks = self._test({model: create_staging_view(self.raw[s], s, test_run) for model, s in staged.items()})
-        row_counts = {check.model: check.rows_checked for check in checks}
-        blocked = stop_on_error and any(check.status == "error" for check in checks)
-
-        zones = dim_zones(self.lookup)
-        if ZONES in select:
-            row_counts[ZONES] = self._store(ZONES, dim_zones(self.dataset.replace(LOOKUP, self.lookup)))
-            zones = self.dataset.read(ZONES)
-        if FACT in select and not blocked:
-            row_counts[FACT] = self._store(FACT, _as_stored(facts_from_raw(self.raw, zones, test_run)))
-        if MART in select and not blocked:
-            facts = self.dataset.read(FACT) if FACT in select else facts_from_raw(self.raw, zones, test_run)
-            row_counts[MART] = self._store(MART, monthly_zone_revenue(facts))
-            checks += self._test({MART: self.dataset.read(MART)})
+        tested = {model: service for model, service in STAGING.items() if model in select}
+        for service in tested.values():
+            create_staging_view(self.raw[service], service, test_run)
+        trips = {service: distinct_trips(rows, service, test_run) for service, rows in self.raw.items()}
+        with self._staged_once(trips) if tested and {FACT, MART} & set(select) else nullcontext(trips) as staged:
+            checks = self._test({model: staged[service] for model, service in tested.items()})
+            row_counts = {check.model: check.rows_checked for check in checks}
+            blocked = stop_on_error and _errors(checks)
+
+            zones = dim_zones(self.lookup)
+            if ZONES in select:
+                row_counts[ZONES] = self._store(ZONES, dim_zones(self.dataset.replace(LOOKUP, self.lookup)))
+                zones = self.dataset.read(ZONES)
+            if FACT in select and not blocked:
+                row_counts[FACT] = self._store(FACT, with_exact_amounts(fact_trips(staged, zones)))
+            if MART in select and not blocked:
+                facts = self.read(FACT) if FACT in select else fact_trips(staged, zones)
+                row_counts[MART] = self._store(MART, monthly_zone_revenue(facts))
+                checks += self._test({MART: self.read(MART)})
         return BuildReport([_report(model, row_counts, checks) for model in MODELS if model in select], checks)
 
-    def refresh(self, arrived: Mapping[Service, DataFrame]) -> DataFrame:
+    def refresh(self, arrived: Mapping[Service, DataFrame], stop_on_error: bool = True) -> DataFrame:
         """Bring the mart, and the fact if it is stored, up to date with raw rows that ``arrived``.
 
-        ``raw`` has to include those rows. A row can only displace a trip with the same pickup time, so
-        just the months that the new rows were picked up in are computed again. Returns how the mart changed.
+        ``raw`` has to include those rows. A row can only displace a trip with the same pickup time, so just
+        the months that the new rows were picked up in are read, tested and replaced. If a data test ends in
+        ``error``, nothing changes and :class:`DataTestError` is raised, unless ``stop_on_error`` is off.
+        Returns how the mart changed.
         """
         pickups = stack_services({s: rows.select(month_of(s.pickup).alias("month")) for s, rows in arrived.items()})
-        touched = pickups.distinct().collect()
-        affected = {
-            service: in_months(trips, service.pickup, [month for month, label in touched if label == service.label])
-            for service, trips in self.raw.items()
-        }
-        months = report_frame(self.dataset.spark, touched, "month date, service_type string")
-        months = months.withColumn("revenue_month", F.col("month").cast("timestamp_ntz"))
-
-        before, facts = self.dataset.read(MART), facts_from_raw(affected, self.lookup)
-        with self.dataset.load() as load:
+        touched, trips = pickups.distinct().collect(), {}
+        for service, rows in self.raw.items():
+            months = [month for month, label in touched if label == service.label]
+            day = next((name for name in _RAW_PARTITION_COLUMNS if name in rows.columns), None)
+            trips[service] = distinct_trips(in_months(rows, service.pickup, months, day), service)
+
+        def guard(models: Mapping[str, DataFrame]) -> None:
+            if (errors := _errors(self._test(models))) and stop_on_error:
+                raise DataTestError(", ".join(errors))
+
+        before, partitions = self.read(MART), {_LAYOUTS[MART].folder(month, label) for month, label in touched}
+        with self._staged_once(trips) as staged, self.dataset.load() as load:
+            guard({staging_model(service): rows for service, rows in staged.items()})
+            facts = fact_trips(staged, self.lookup)
             if self.dataset.has_table(FACT):
-                load.merge(FACT, _as_stored(facts), _REFRESH_KEY, also_remove=months)
-                facts = load.written(FACT)
-            load.merge(MART, monthly_zone_revenue(facts), _REFRESH_KEY, also_remove=months)
-        return mart_changes(before, self.dataset.read(MART))
+                load.replace_partitions(FACT, with_exact_amounts(facts), partitions)
+            load.replace_partitions(MART, monthly_zone_revenue(facts), partitions)
+            guard({MART: load.written(MART)})
+        return mart_changes(before, self.read(MART))
+
+    def read(self, model: str) -> DataFrame:
+        """A stored model, without the partition column."""
+        return self.dataset.read(model).drop(MONTH)
+
+    @contextmanager
+    def _staged_once(self, trips: Mapping[Service, DataFrame]) -> Iterator[dict[Service, DataFrame]]:
+        """Deduplicating is the largest shuffle, so the tests and the fact read one copy of its result."""
+        spark = self.dataset.spark
+        with scratch_root(spark).temporary_folder("staging") as folder:
+            copies = side_by_side(spark, lambda service: materialize(trips[service], folder / service.name), trips)
+            yield dict(zip(trips, copies, strict=True))
 
     def _store(self, model: str, rows: DataFrame) -> int:
         with self.dataset.load() as load:
-            return load.replace(model, rows)
+            return load.replace(model, rows, _LAYOUTS.get(model))
 
     def _test(self, models: Mapping[str, DataFrame]) -> list[Row]:
         checks = check_report(models, declared_checks(self.lookup, self.payment_types)).collect() if models else []
@@ -134,9 +169,8 @@ class Warehouse:
         return checks
 
 
-def _as_stored(facts: DataFrame) -> DataFrame:
-    """The fact table has exact amounts, and the month by which a refresh replaces its rows."""
-    return with_exact_amounts(facts).withColumn("revenue_month", month_start("pickup_datetime"))
+def _errors(checks: Sequence[Row]) -> list[str]:
+    return [f"{check.model}.{check.column_name} {check.check_name}" for check in checks if check.status == "error"]
 
 
 def _report(model: str, row_counts: Mapping[str, int], checks: Sequence[Row]) -> ModelReport:

@@ -30,16 +30,20 @@ class Cursor:
         """The state before the first load of rows like these."""
         return self._as_state(rows).limit(0)
 
-    def new_rows(self, rows: DataFrame, state: DataFrame) -> DataFrame:
-        """The rows past their mark, and those at it that were not loaded before. Repeats all count."""
+    def new_rows(self, rows: DataFrame, state: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+        """The rows past their mark, and those at it that were not loaded before. Repeats all count.
+
+        If a row can move to the mark and keep its identity, give the identities of all ``loaded`` rows.
+        """
         marks = state.select(*self.per, F.col("mark").alias("_mark")).distinct()
         marked = join_on_key(rows, marks, self.per, "left")
         position, mark = F.col(self.column), F.coalesce("_mark", F.lit(self.initial))
         # Only the few rows at the mark go through the join. Both parts come from one pass over the source.
         recent = materialize(marked.where(position >= mark).withColumn("_is_tie", position == mark).drop("_mark"))
         ties = recent.where("_is_tie").withColumn("_fingerprint", fingerprint(rows, self.identity))
-        loaded = state.select(*self.per, F.col("fingerprint").alias("_fingerprint"))
-        new_ties = join_on_key(ties, loaded, [*self.per, "_fingerprint"], "left_anti").drop("_fingerprint")
+        known = state if loaded is None else loaded.withColumn("fingerprint", fingerprint(loaded, self.identity))
+        known = known.select(*self.per, F.col("fingerprint").alias("_fingerprint")).distinct()
+        new_ties = join_on_key(ties, known, [*self.per, "_fingerprint"], "left_anti").drop("_fingerprint")
         return recent.where("NOT _is_tie").unionByName(new_ties).drop("_is_tie")
 
     def advance(self, state: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -45,12 +45,15 @@ def is_among(day: Column, days: Iterable[date | None]) -> Column:
     return listed | day.isNull() if None in days else listed
 
 
-def in_months(df: DataFrame, time: str, months: Iterable[date | None]) -> DataFrame:
+def in_months(df: DataFrame, time: str, months: Iterable[date | None], day: str | None = None) -> DataFrame:
     """Rows whose ``time`` lies in one of the months, given by their first days; ``None`` stands for null.
 
-    Runs of months become ranges on ``time`` itself, which lets Parquet skip the other row groups.
+    Runs of months become ranges on ``time`` itself, which lets Parquet skip the other row groups. Name a
+    partition column that was derived from ``time`` as ``day``, and the other partitions are not opened.
     """
     months = set(months)
+    if day is not None:
+        df = df.where(is_among(F.trunc(day, "month"), months))
     runs = _month_runs(sorted(months - {None}))
     if len(runs) > _MOST_PUSHED_RANGES:
         return df.where(is_among(month_of(time), months))

@@ -17,6 +17,10 @@ TEXT = T.StringType()
 CANDIDATE_TYPES = (T.LongType(), T.DoubleType(), T.BooleanType(), T.TimestampType())
 _BITS = {data_type: 1 << position for position, data_type in enumerate(CANDIDATE_TYPES)}
 
+# Text that says more than its value would: it has spaces around it, a plus sign or leading zeros.
+_PADDED = r"\A(?: |\+|-?0[0-9])| \z"
+_TOO_LONG_FOR_A_DOUBLE = r"\A-?[0-9]{16,}\z"
+
 
 def _fitting_types(text: Column) -> Column:
     """The candidates that a value fits, one bit each. A null value fits anything and gives null."""
@@ -27,6 +31,12 @@ def _fitting_types(text: Column) -> Column:
     return fits.otherwise(0)
 
 
+def _lossless_types(text: Column) -> Column:
+    """Like :func:`_fitting_types`, but a code such as ``0700`` or a long serial number is no number."""
+    allowed = F.when(text.rlike(_PADDED), 0).when(text.rlike(_TOO_LONG_FOR_A_DOUBLE), _BITS[T.LongType()]).otherwise(-1)
+    return _fitting_types(text).bitwiseAND(allowed)
+
+
 def detected_type(text: ColumnOrName) -> Column:
     """Aggregate: the name of the first candidate type that all non-null values fit.
 
@@ -37,23 +47,27 @@ def detected_type(text: ColumnOrName) -> Column:
     return F.coalesce(*names, F.lit("string"))
 
 
-def fitting_types(df: DataFrame, columns: Sequence[str]) -> dict[str, list[T.DataType]]:
+def fitting_types(df: DataFrame, columns: Sequence[str], lossless: bool = False) -> dict[str, list[T.DataType]]:
     """For each column that has values, the types that the text of all of them fits, narrowest first."""
     if not columns:
         return {}
     texts = ", ".join(f"string({quoted(name)})" for name in columns)
     values = df.selectExpr(f"posexplode(array({texts})) AS (position, text)").where("text IS NOT NULL")
-    found = values.groupBy("position").agg(F.bit_and(_fitting_types(F.col("text")))).collect()
+    fits = _lossless_types if lossless else _fitting_types
+    found = values.groupBy("position").agg(F.bit_and(fits(F.col("text")))).collect()
     return {columns[at]: [*(t for t, bit in _BITS.items() if common & bit), TEXT] for at, common in found}
 
 
-def with_inferred_types(df: DataFrame, columns: Sequence[str], judged_by: DataFrame | None = None) -> DataFrame:
+def with_inferred_types(
+    df: DataFrame, columns: Sequence[str], judged_by: DataFrame | None = None, lossless: bool = False
+) -> DataFrame:
     """Give text columns the narrowest type that their values, or those in ``judged_by``, all fit.
 
-    Times stay clock readings without a zone.
+    Times stay clock readings without a zone. With ``lossless``, a column stays text if any value has spaces
+    around it, a plus sign, leading zeros or more digits than the type keeps.
     """
     typed = {}
-    for name, (narrowest, *_) in fitting_types(df if judged_by is None else judged_by, columns).items():
+    for name, (narrowest, *_) in fitting_types(df if judged_by is None else judged_by, columns, lossless).items():
         typed[name] = parse_as(quoted(name), T.TimestampNTZType() if narrowest == T.TimestampType() else narrowest)
     return df.withColumns(typed)
 
@@ -73,9 +87,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def fit_to_table(df: DataFrame, stored: T.StructType, detect: Collection[str] = ()) -> DataFrame:
     """Give a flat batch the types of the table that it will extend, in one pass over it.
 
-    Text columns in ``detect`` that the table lacks take the narrowest type that their values fit. A
-    stored column never changes its type: values that do not fit it go to a further column, named
-    ``<column>__<type>``, so that neither they nor the stored rows are lost.
+    Text columns in ``detect`` that the table lacks take the narrowest type that loses nothing of their
+    values. A stored column never changes its type: values that do not fit it go to a further column, named
+    ``<column>__<type>``, so that neither they nor the stored rows are lost. See :func:`read_by_text`.
     """
     stored_types = {field.name: field.dataType for field in stored}
     undecided = []
@@ -84,7 +98,7 @@ def fit_to_table(df: DataFrame, stored: T.StructType, detect: Collection[str] =
         if is_new_text or stored_types.get(field.name, field.dataType) != field.dataType:
             undecided.append(field.name)
 
-    fitting = fitting_types(df, undecided)
+    fitting = fitting_types(df, undecided, lossless=True)
     columns = {}
     for name in undecided:
         text = F.col(quoted(name)).cast("string")
@@ -92,5 +106,37 @@ def fit_to_table(df: DataFrame, stored: T.StructType, detect: Collection[str] =
         target = stored_types.get(name, own_type)
         columns[name] = parse_as(text, target)
         if target not in fitting.get(name, [target]):
-            columns[f"{name}__{own_type.simpleString()}"] = F.when(F.isnull(columns[name]), parse_as(text, own_type))
+            fits = _lossless_types(text).bitwiseAND(_BITS.get(target, 0)) != 0
+            columns[name] = F.when(fits, columns[name])
+            columns[_beside(name, own_type)] = F.when(~fits, parse_as(text, own_type))
     return df.withColumns(columns)
+
+
+def read_by_text(table: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from a table that :func:`fit_to_table` extended.
+
+    Each value is taken from its column or from those beside it, and converted once, from its text. What is
+    missing or does not fit is null.
+    """
+    stored = {field.name: field.dataType for field in table.schema}
+    columns = []
+    for field in schema:
+        values = [F.lit(None).cast(field.dataType)]
+        for name in (field.name, *(_beside(field.name, kind) for kind in (*CANDIDATE_TYPES, TEXT))):
+            if stored.get(name) == field.dataType:
+                values.append(F.col(quoted(name)))
+            elif name in stored:
+                values.append(parse_as(_as_text(F.col(quoted(name)), stored[name]), field.dataType))
+        columns.append(F.coalesce(*values).alias(field.name))
+    return table.select(columns)
+
+
+def _beside(column: str, data_type: T.DataType) -> str:
+    return f"{column}__{data_type.simpleString()}"
+
+
+def _as_text(value: Column, data_type: T.DataType) -> Column:
+    """Instants are written as the UTC readings from which they were parsed, whatever the session's zone."""
+    if data_type == T.TimestampType():
+        value = F.timestamp_add("SECOND", F.unix_seconds(value), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return value.cast("string")

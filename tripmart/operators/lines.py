@@ -2,7 +2,7 @@
 
 Spark's CSV reader flags long, short and mistyped lines alike and checks only the columns that a query
 selects. A load has to tell these faults apart and find them in every column, so it works on the lines.
-Fields are not quoted, and an empty field is null. The text is expected in the column ``line_text``.
+An empty field is null. The text is expected in the column ``line_text``.
 """
 
 from __future__ import annotations
@@ -15,30 +15,37 @@ from tripmart.functions.names import quoted
 from tripmart.functions.parsing import convert, parse_as, written_form
 from tripmart.operators.filters import where_computed
 
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+_UNQUOTED_TEXT = r'[^",]*+'
+
 
 def split_fields(line: Column | str = "line_text") -> Column:
     return F.split(line, ",")
 
 
-def is_header(layout: StructType) -> Column:
-    """Whether the line names a column in every position. A file in chunks has such a line in each."""
-    name = r"""[ "\uFEFF]*+[A-Za-z_][^,]*+"""
-    return F.col("line_text").rlike(rf"\A{name}(?:,{name}){{{len(layout) - 1}}}")
-
-
 class LineParser:
     """Adds the typed fields of a layout, and the flag ``is_bad``, to lines.
 
     A line is bad if it has too few fields, too many unless ``allow_surplus``, or one that is not of its
-    type. ``stored_as`` gives the output columns other types than those that the fields must fit.
+    type. ``stored_as`` gives the output columns other types than those that the fields must fit. With
+    ``allow_quotes``, any field may stand in double quotes, inside which two stand for one; ``""`` is empty text.
     """
 
-    def __init__(self, layout: StructType, allow_surplus: bool = False, stored_as: StructType | None = None):
+    def __init__(
+        self,
+        layout: StructType,
+        allow_surplus: bool = False,
+        stored_as: StructType | None = None,
+        allow_quotes: bool = False,
+    ):
         # One pattern for the whole line is several times cheaper than one for each field.
-        forms = ",".join(map(_field_pattern, layout))
-        line_end = r"(?:,|\z)" if allow_surplus else r"\z"
-        self._fields = F.when(F.col("line_text").rlike(rf"\A{forms}{line_end}"), split_fields())
-        self._texts = [f"nullif(_fields[{at}], '') AS _text_{at}" for at in range(len(layout))]
+        forms = ",".join(map(_quotable_pattern if allow_quotes else _field_pattern, layout))
+        surplus = rf"(?:,(?:{_QUOTED_TEXT}|{_UNQUOTED_TEXT}))*+\z" if allow_quotes else r"(?:,|\z)"
+        line_end = surplus if allow_surplus else r"\z"
+        fields = _split_quoted_fields() if allow_quotes else split_fields()
+        self._fields = F.when(F.col("line_text").rlike(rf"\A{forms}{line_end}"), fields)
+        text_of = "_fields[{}]" if allow_quotes else "nullif(_fields[{}], '')"
+        self._texts = [f"{text_of.format(at)} AS _text_{at}" for at in range(len(layout))]
         self._values: dict[str, Column] = {}
         faults = ["_fields IS NULL"]
         for at, (declared, stored) in enumerate(zip(layout, stored_as or layout, strict=True)):
@@ -77,6 +84,20 @@ def bad_lines(lines: DataFrame, layout: StructType) -> DataFrame:
     )
 
 
+def _split_quoted_fields() -> Column:
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).when(field != "", field)
+
+    terminated = F.concat("line_text", F.lit(","))
+    return F.transform(F.regexp_extract_all(terminated, F.lit(f"({_QUOTED_TEXT}|{_UNQUOTED_TEXT}),")), unquoted)
+
+
+def _quotable_pattern(field: StructField) -> str:
+    plain = _field_pattern(field)
+    return f"(?>{_QUOTED_TEXT}|{_UNQUOTED_TEXT})" if _is_text(field) else f'(?>"{plain}"|{plain})'
+
+
 def _field_pattern(field: StructField) -> str:
     """What a field may look like. For a number it is enough to limit the characters; the cast checks the rest."""
     if _is_text(field):

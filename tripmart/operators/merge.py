@@ -1,4 +1,4 @@
-"""Deciding which rows of a batch a table should take, and which stored rows are still current."""
+"""Deciding which rows of a batch a table should take, and what the table holds afterwards."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.names import quoted
 from tripmart.operators.joins import join_on_key
-from tripmart.operators.sizing import broadcast_if_small, is_small
+from tripmart.operators.sizing import broadcast_if_small
 from tripmart.scratch import materialize
+from tripmart.storage import StoragePath
 
 
 def has_key(key: Sequence[str]) -> Column:
@@ -19,31 +20,32 @@ def has_key(key: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], batch: str | None = None) -> DataFrame:
+def unseen_rows(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], batch: str | None = None, folder: StoragePath | None = None
+) -> DataFrame:
     """The insert-only merge: the rows whose key is not stored. Repeats among them all stay.
 
     If the rows are several batches, ordered by the column ``batch``, a key counts only in its first one,
     just as if the batches were merged one by one.
 
     Only keys are shuffled to find those that occur on both sides or in several batches. These are normally
-    few enough to broadcast, so that the rows stay where they are, however many of them share a key.
+    few enough to broadcast, so that the rows stay where they are, however many of them share a key. They
+    are kept in ``folder``, by default a scratch folder.
     """
-    if batch is None and is_small(stored):
-        return join_on_key(rows, F.broadcast(stored.select(*key).distinct()), key, "left_anti")
     turn = F.lit(0) if batch is None else F.col(batch)
     sightings = rows.select(*key, turn.alias("_turn")).unionByName(stored.select(*key), allowMissingColumns=True)
     per_key = sightings.groupBy(*key).agg(
         F.min("_turn").alias("_first"), F.max("_turn").alias("_last"), F.bool_or(F.isnull("_turn")).alias("_stored")
     )
-    contested = materialize(per_key.where("_first < _last OR (_stored AND _first IS NOT NULL)"))
+    contested = materialize(per_key.where("_first < _last OR (_stored AND _first IS NOT NULL)"), folder)
     comes_too_late = F.col("_stored") | (turn > F.col("_first"))
     return join_on_key(rows, broadcast_if_small(contested), key, "left_anti", comes_too_late)
 
 
-def current_rows(rows: DataFrame, changes: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
-    """The rows whose key no later ``batch`` of ``changes`` has replaced."""
-    last_change = changes.groupBy(*key).agg(F.max(batch).alias("_changed"))
-    return join_on_key(rows, last_change, key, "left_anti", F.col(batch) < F.col("_changed"))
+def upserted(stored: DataFrame, rows: DataFrame, key: Sequence[str], replaced: DataFrame) -> DataFrame:
+    """The new ``rows``, and the stored ones whose key is not in ``replaced``. Null keys are equal."""
+    kept = join_on_key(stored, broadcast_if_small(replaced.select(*key).distinct()), key, "left_anti")
+    return kept.unionByName(rows, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

@@ -5,14 +5,14 @@ Everything is generated from the schema, so the work is projections and ``posexp
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.keys import fingerprint
-from tripmart.functions.names import column_names, quoted
+from tripmart.functions.names import FieldNames, quoted
 from tripmart.operators.merge import has_key
 from tripmart.scratch import materialize
 
@@ -21,7 +21,7 @@ SEPARATOR = "__"
 LINK_COLUMNS = ("load_id", "row_id", "parent_id", "list_idx", "root_key")
 
 # A document's field is stored under another name if it has that of a link or of a column that loads work with.
-RESERVED_NAMES = (*LINK_COLUMNS, "_batch", "_removed", "_position", "_serial")
+RESERVED_NAMES = (*LINK_COLUMNS, "_batch", "_bucket", "_stays", "_position", "_serial")
 
 _ID_DIGITS = 32
 
@@ -31,34 +31,39 @@ def pick_paths(df: DataFrame, paths: Mapping[str, str]) -> DataFrame:
     return df.select(*(F.col(path).alias(name) for name, path in paths.items()))
 
 
-def snake_case_fields(df: DataFrame) -> DataFrame:
+def snake_case_fields(df: DataFrame, names: FieldNames) -> DataFrame:
     """Rename every column, and every field at any depth, to snake case."""
-    renamed = _renamed(df.schema)
+    renamed = renamed_type(df.schema, names)
     if renamed.simpleString() == df.schema.simpleString():
         return df
     by_position = df.toDF(*(f"_{at}" for at in range(len(renamed))))
     return by_position.select(*(F.col(f"_{at}").cast(f.dataType).alias(f.name) for at, f in enumerate(renamed)))
 
 
-def _renamed(data_type: T.DataType) -> T.DataType:
+def renamed_type(
+    data_type: T.DataType, names: FieldNames, scope: str = "$", reserved: Collection[str] = ()
+) -> T.DataType:
+    """The type with snake-case names for the fields at any depth. Its own fields also avoid ``reserved``."""
     if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_renamed(data_type.elementType))
+        return T.ArrayType(renamed_type(data_type.elementType, names, scope))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, renamed_type(data_type.valueType, names, f"{scope}.*"))
     if isinstance(data_type, T.StructType):
-        names = column_names(data_type.names, RESERVED_NAMES)
-        return T.StructType([T.StructField(n, _renamed(f.dataType)) for n, f in zip(names, data_type, strict=True)])
+        named = zip(names.assign(scope, data_type.names, {*RESERVED_NAMES, *reserved}), data_type, strict=True)
+        return T.StructType([T.StructField(n, renamed_type(f.dataType, names, f"{scope}.{n}")) for n, f in named])
     return data_type
 
 
-def flatten(df: DataFrame) -> DataFrame:
+def flatten(df: DataFrame, names: FieldNames, table: str) -> DataFrame:
     """Make a column of each leaf of each struct, named by its path, such as ``coordinates__start__lon``.
 
-    Lists stay as they are. A null struct gives null leaves.
+    Lists and maps stay as they are. A null struct gives null leaves.
     """
     leaves = list(_leaf_paths(df.schema))
     # Two dots become the separator, and keep a path apart from a field that has the separator in its name.
-    names = column_names(["..".join(path) for path in leaves])
+    columns = names.assign(f"table {table}", ["..".join(path) for path in leaves])
     sources = [".".join(map(quoted, path)) for path in leaves]
-    return df.selectExpr(*(f"{leaf} AS {quoted(name)}" for leaf, name in zip(sources, names, strict=True)))
+    return df.selectExpr(*(f"{leaf} AS {quoted(name)}" for leaf, name in zip(sources, columns, strict=True)))
 
 
 def _leaf_paths(struct: T.StructType) -> Iterator[tuple[str, ...]]:
@@ -92,12 +97,15 @@ def with_root_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.withColumn("root_key", F.when(has_key(key), F.to_json(parts)))
 
 
-def split_lists(rows: DataFrame, table: str) -> dict[str, DataFrame]:
+def split_lists(rows: DataFrame, table: str, names: FieldNames) -> dict[str, DataFrame]:
     """Move every list of flat rows with a ``row_id`` to a table ``<table>__<column>``, at any depth.
 
     Each element, null ones too, becomes a row with its ``list_idx``, a ``row_id`` of its own and its
-    parent's as ``parent_id``. An element that is not an object is named ``value``.
+    parent's as ``parent_id``. An element that is not an object is named ``value``. A map counts as the
+    list of its entries, each with a ``key`` and a ``value``.
     """
+    maps = [field.name for field in rows.schema if isinstance(field.dataType, T.MapType)]
+    rows = rows.withColumns({name: F.map_entries(quoted(name)) for name in maps}) if maps else rows
     lists = [field for field in rows.schema if isinstance(field.dataType, T.ArrayType)]
     tables = {table: rows.drop(*(field.name for field in lists))}
     inherited = [name for name in rows.columns if name == "root_key"]
@@ -110,7 +118,8 @@ def split_lists(rows: DataFrame, table: str) -> dict[str, DataFrame]:
             f"md5(concat_ws('/', row_id, '{field.name}', list_idx)) AS row_id",
             *inherited,
         )
-        below = split_lists(flatten(children), f"{table}{SEPARATOR}{field.name}")
+        child_table = f"{table}{SEPARATOR}{field.name}"
+        below = split_lists(flatten(children, names, child_table), child_table, names)
         if shared := tables.keys() & below.keys():
             raise ValueError(f"two different lists would both become the table {min(shared)}")
         tables |= below

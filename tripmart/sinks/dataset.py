@@ -7,22 +7,25 @@ recorded as finished::
     <root>/<table>/_batch=00000001-<uuid>/[<day>=2019-01-31/]part-*.parquet
     <root>/_loads/00000001.json
 
-Nothing is moved or overwritten, which suits object stores and lets running queries finish. Replaced
-folders stay until their owner expires them; see :meth:`Dataset.unused_folders`. One process writes to a
-dataset at a time; its threads may load different tables side by side.
+The latest record names each table's current folders. They are ordinary Parquet and hold exactly the table's
+rows, so any reader can use them; see :meth:`Dataset.folders`. Nothing is moved or overwritten, which suits
+object stores and lets running queries finish. Replaced folders stay until their owner expires them; see
+:meth:`Dataset.unused_folders`. One process writes to a dataset at a time; its threads may load different
+tables side by side.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, date, datetime
 from os import PathLike
-from typing import Literal
+from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.frames import report_frame
-from tripmart.operators.merge import current_rows
-from tripmart.scratch import scratch_folder
+from tripmart.functions.names import quoted
+from tripmart.operators.merge import upserted
+from tripmart.scratch import materialized, scratch_folder
 from tripmart.session import parallel_writing
-from tripmart.sinks.layout import Partitioning, gather_partitions
+from tripmart.sinks.layout import KeyBuckets, Layout, Partitioning, gather_partitions
 from tripmart.sources.parquet import read_folders
 from tripmart.storage import StoragePath
 
@@ -42,11 +46,9 @@ log = logging.getLogger(__name__)
 Disposition = Literal["replace", "append", "merge"]
 LoadId = str | int
 
-_BATCH, _REMOVED = "_batch", "_removed"
-
-# A table is rewritten once this many merges together outweigh the rest of it, and at the latest after
-# the second number. Each row is then rewritten only a few times, however many loads there are.
-_FEWEST_MERGES_TO_COMPACT, _MOST_MERGES = 8, 256
+_BATCH = "_batch"
+_WRITE = "table_name: string, disposition: string, row_count: bigint"
+_LOAD_RECORD = f"load_id string, written_at string, writes array<struct<{_WRITE}>>"
 
 
 class LoadConflict(RuntimeError):
@@ -54,27 +56,28 @@ class LoadConflict(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Batch:
-    """What one load wrote to one table, and the table's definition from then on."""
+class Table:
+    """A table's definition, its current folders, and the ``notes`` that its loads keep with it."""
 
-    table: str
-    load_id: str
-    disposition: Disposition
     schema: StructType
-    partitioning: Partitioning | None
-    key: Sequence[str] = ()
-    folder: str | None = None
-    partitions: Sequence[str] = ()
-    rows: int = 0
-    written_at: str = ""
+    layout: Layout | None = None
+    folders: Sequence[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    def only(self, partitions: Collection[str]) -> Table:
+        return replace(self, folders=[folder for folder in self.folders if folder.partition("/")[2] in partitions])
+
+    def without(self, partitions: Collection[str]) -> Table:
+        return replace(self, folders=[folder for folder in self.folders if folder.partition("/")[2] not in partitions])
 
     def to_json(self) -> dict:
-        return {**asdict(self), "schema": self.schema.jsonValue()}
+        layout = self.layout and asdict(self.layout)
+        return {"schema": self.schema.jsonValue(), "layout": layout, "folders": self.folders, "notes": self.notes}
 
     @classmethod
-    def from_json(cls, stored: dict) -> Batch:
-        partitioning = stored["partitioning"] and Partitioning(**stored["partitioning"])
-        return cls(**{**stored, "schema": StructType.fromJson(stored["schema"]), "partitioning": partitioning})
+    def from_json(cls, stored: dict) -> Table:
+        layout = stored["layout"] and (KeyBuckets if "key" in stored["layout"] else Partitioning)(**stored["layout"])
+        return cls(StructType.fromJson(stored["schema"]), layout, stored["folders"], stored["notes"])
 
 
 class Dataset:
@@ -83,8 +86,8 @@ class Dataset:
     def __init__(self, spark: SparkSession, root: str | PathLike | StoragePath):
         self.spark = spark
         self.root = StoragePath(spark, root)
-        self._records = self.root / "_loads"
-        self._finished: list[list[Batch]] = []
+        self._finished = 0
+        self._tables: dict[str, Table] = {}
         self._lock = threading.RLock()
 
     @classmethod
@@ -93,74 +96,81 @@ class Dataset:
         return cls(spark, scratch_folder(spark, "dataset"))
 
     def tables(self) -> list[str]:
-        return sorted({batch.table for batch in self.history()})
+        return sorted(self._current())
 
     def has_table(self, table: str) -> bool:
-        return bool(self.history(table))
+        return table in self._current()
 
-    def has_load(self, table: str, load_id: LoadId) -> bool:
-        """Whether a load of this id has finished. A job that is repeated after a stop asks this first."""
-        return any(batch.load_id == str(load_id) for batch in self.history(table))
+    def definition(self, table: str) -> Table:
+        if not self.has_table(table):
+            raise LookupError(f"there is no table {table} in {self.root}")
+        return self._tables[table]
 
     def schema(self, table: str) -> StructType:
-        return self._live(table)[-1].schema
+        return self.definition(table).schema
 
-    def history(self, table: str | None = None) -> list[Batch]:
-        """The batches of all finished loads, oldest first."""
-        with self._lock:
-            while (record := self._next_record()).exists():
-                self._finished.append([Batch.from_json(batch) for batch in json.loads(record.read_text())])
-            return [batch for load in self._finished for batch in load if table in (None, batch.table)]
+    def notes(self, table: str) -> Mapping[str, Any]:
+        """What loads have noted about a table. An absent one has no notes."""
+        return self._tables[table].notes if self.has_table(table) else {}
+
+    def folders(self, table: str) -> list[str]:
+        """The folders whose Parquet files hold exactly the table's rows."""
+        return [f"{self.root}/{table}/{folder}" for folder in self.definition(table).folders]
+
+    def has_load(self, table: str, load_id: LoadId) -> bool:
+        """Whether a load of this id has finished. A job that is repeated after a stop asks this first."""
+        attempts = (self._record(int(number)) for number in self._attempts(str(load_id)).names())
+        records = (json.loads(record.read_text()) for record in attempts if record.exists())
+        writes = (write for record in records if record["load_id"] == str(load_id) for write in record["writes"])
+        return any(write["table_name"] == table for write in writes)
 
     def loads(self) -> DataFrame:
-        """One row for each table that each finished load wrote to."""
-        return report_frame(
-            self.spark,
-            [(b.load_id, b.table, b.disposition, b.rows, b.written_at) for b in self.history()],
-            "load_id string, table_name string, disposition string, row_count bigint, written_at string",
-        )
+        """One row for each table that each finished load wrote to, oldest first."""
+        records = report_frame(self.spark, [], _LOAD_RECORD)
+        if self._current():
+            records = self.spark.read.json(f"{self.root}/_loads", _LOAD_RECORD)
+        writes = records.select("load_id", F.inline("writes"), "written_at")
+        return writes.orderBy("written_at", "table_name")
 
     def read(self, table: str, dates: Iterable[date | None] | None = None) -> DataFrame:
-        """The table as it is now. Later loads do not change the returned frame.
+        """The table as it is now, as one Parquet scan. Later loads do not change the returned frame.
 
         With ``dates``, only those partitions. Unlike a filter, this also spares listing the others' files.
         """
-        batches = self._live(table)
-        rows = self._scan(batches, batches[-1], dates)
-        merges = [batch for batch in batches[1:] if batch.disposition == "merge"]
-        for key in {tuple(batch.key) for batch in merges}:
-            changes = self._scan([batch for batch in merges if tuple(batch.key) == key], batches[-1])
-            rows = current_rows(rows, changes, key, _BATCH)
-        return _visible(rows, batches)
+        stored = self.definition(table)
+        return self.scan(table, stored if dates is None else stored.only(set(map(stored.layout.folder, dates))))
+
+    def scan(self, table: str, definition: Table) -> DataFrame:
+        """The rows in the folders that a definition of the table names."""
+        schema, layout = StructType(list(definition.schema)).add(_BATCH, "string"), definition.layout
+        if layout:
+            schema = schema.add(layout.column, layout.column_type)
+        visible = [*definition.schema.names, *([layout.column] if isinstance(layout, Partitioning) else [])]
+        return read_folders(self.spark, f"{self.root}/{table}", definition.folders, schema).selectExpr(
+            *map(quoted, visible)
+        )
 
     @contextmanager
     def load(self, load_id: LoadId | None = None) -> Iterator[Load]:
         """Change any number of tables. Readers see all the changes when the block ends, or none if it raises."""
-        known = len(self.history())
+        before = self._current()
         with ExitStack() as folders:
-            load = Load(self, uuid4().hex if load_id is None else str(load_id), folders)
+            load = Load(self, uuid4().hex if load_id is None else str(load_id), self._finished + 1, before, folders)
             yield load
-        if not load.batches:
-            return
-        with self._lock:
-            if clashes := {batch.table for batch in self.history()[known:]} & load.batches.keys():
-                raise LoadConflict(f"{', '.join(sorted(clashes))} changed during load {load.id}")
-            self._next_record().create_text(json.dumps([batch.to_json() for batch in load.batches.values()]))
-        log.info("load %s wrote %s", load.id, load.row_counts)
-        for table, batch in load.batches.items():
-            if batch.disposition == "merge" and self._merges_pile_up(table):
-                self.compact(table)
-
-    def create_if_absent(self, table: str, schema: StructType, partitioning: Partitioning | None = None) -> None:
+        if load.tables:
+            self._finish(load, before)
+            log.info("load %s wrote %s", load.id, load.row_counts)
+
+    def create_if_absent(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
         """Declare an empty table. An existing one keeps its definition and its rows."""
         with self.load() as load:
             if not self.has_table(table):
-                load.create(table, schema, partitioning)
+                load.create(table, schema, layout)
 
-    def replace(self, table: str, df: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
+    def replace(self, table: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Create or replace one table in a load of its own, and return it as stored."""
         with self.load() as load:
-            load.replace(table, df, partitioning)
+            load.replace(table, df, layout)
         return self.read(table)
 
     def append(self, table: str, df: DataFrame, load_id: LoadId | None = None) -> int:
@@ -168,67 +178,80 @@ class Dataset:
         with self.load(load_id) as load:
             return load.append(table, df)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table into one folder, leaving out the rows that merges have replaced."""
-        latest = self._live(table)[-1]
-        self.replace(table, self.read(table).to(latest.schema), latest.partitioning)
+    def compact(self, table: str, layout: Layout | None = None) -> None:
+        """Rewrite a table that many loads have appended to into few files, or into another layout."""
+        with self.load() as load:
+            stored = self.definition(table)
+            load.replace(table, self.scan(table, stored).to(stored.schema), layout or stored.layout)
+            load.note(table, **stored.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that no table needs. They can go once no load and no older query is running."""
-        used = {(batch.table, batch.folder) for table in self.tables() for batch in self._live(table)}
-        found = ((table, name) for table in self.tables() for name in (self.root / table).names())
-        return [f"{self.root}/{table}/{name}" for table, name in found if (table, name) not in used]
 
-    def _next_record(self) -> StoragePath:
-        return self._records / f"{len(self._finished) + 1:08d}.json"
+        def unused(parent: StoragePath, used: set[str]) -> Iterator[str]:
+            for name in sorted(set(parent.names()) - used):
+                inside = {folder.removeprefix(f"{name}/") for folder in used if folder.startswith(f"{name}/")}
+                yield from unused(parent / name, inside) if inside else [f"{parent}/{name}"]
 
-    def _live(self, table: str) -> list[Batch]:
-        """The table's batches from its last replacement on."""
-        batches = self.history(table)
-        if not batches:
-            raise LookupError(f"there is no table {table} in {self.root}")
-        replaced_at = [at for at, batch in enumerate(batches) if batch.disposition == "replace"]
-        return batches[max(replaced_at, default=0) :]
-
-    def _merges_pile_up(self, table: str) -> bool:
-        batches = self._live(table)
-        merged = [batch.rows for batch in batches[1:] if batch.disposition == "merge"]
-        outweigh = 2 * sum(merged) > sum(batch.rows for batch in batches)
-        return len(merged) >= (_FEWEST_MERGES_TO_COMPACT if outweigh else _MOST_MERGES)
-
-    def _scan(self, batches: Sequence[Batch], latest: Batch, dates: Iterable[date | None] | None = None) -> DataFrame:
-        """The batches' folders as one Parquet scan under the latest schema, with each row's batch number."""
-        schema = StructType(list(latest.schema)).add(_REMOVED, "boolean").add(_BATCH, "string")
-        if latest.partitioning:
-            schema = schema.add(latest.partitioning.column, "date")
-        folders = [batch.folder for batch in batches if batch.folder]
-        if dates is not None:
-            wanted = set(map(latest.partitioning.folder, dates))
-            folders = [f"{batch.folder}/{name}" for batch in batches for name in batch.partitions if name in wanted]
-        rows = read_folders(self.spark, f"{self.root}/{latest.table}", folders, schema)
-        return rows.withColumn(_BATCH, F.expr(f"int(substring_index({_BATCH}, '-', 1))"))
+        tables = sorted(self._current().items())
+        return [folder for name, table in tables for folder in unused(self.root / name, set(table.folders))]
+
+    def _record(self, number: int) -> StoragePath:
+        return self.root / f"_loads/{number:08d}.json"
+
+    def _attempts(self, load_id: str) -> StoragePath:
+        """A folder that names the records which loads of this id set out to write."""
+        return self.root / f"_load_ids/{hashlib.sha256(load_id.encode()).hexdigest()}"
+
+    def _current(self) -> dict[str, Table]:
+        """The tables of the latest record. Records are numbered without gaps, so growing steps find it."""
+        with self._lock:
+            latest, step = self._finished, 1
+            while step:
+                latest, step = (latest + step, 2 * step) if self._record(latest + step).exists() else (latest, step // 2)
+            if latest > self._finished:
+                stored = json.loads(self._record(latest).read_text())["tables"]
+                self._finished, self._tables = latest, {name: Table.from_json(table) for name, table in stored.items()}
+            return self._tables
+
+    def _finish(self, load: Load, before: Mapping[str, Table]) -> None:
+        with self._lock:
+            current = self._current()
+            if clashes := [table for table in sorted(load.tables) if current.get(table) != before.get(table)]:
+                raise LoadConflict(f"{', '.join(clashes)} changed during load {load.id}")
+            record = {
+                "load_id": load.id,
+                "written_at": datetime.now(UTC).isoformat(timespec="microseconds"),
+                "writes": load.writes,
+                "tables": {name: table.to_json() for name, table in (current | load.tables).items()},
+            }
+            attempt = self._attempts(load.id) / str(self._finished + 1)
+            if not attempt.exists():
+                attempt.create_text("")
+            self._record(self._finished + 1).create_text(json.dumps(record))
 
 
 class Load:
-    """The writes of one load, at most one per table. Each method returns the number of rows written."""
+    """The writes of one load, at most one per table. Each method returns the number of rows that it was given."""
 
-    def __init__(self, dataset: Dataset, load_id: str, folders: ExitStack):
+    def __init__(self, dataset: Dataset, load_id: str, number: int, before: Mapping[str, Table], folders: ExitStack):
         self.id = load_id
-        self.batches: dict[str, Batch] = {}
-        self._dataset = dataset
-        self._folders = folders
+        self.tables: dict[str, Table] = {}
+        self.writes: list[dict] = []
+        self._dataset, self._number, self._before, self._folders = dataset, number, before, folders
 
     @property
     def row_counts(self) -> dict[str, int]:
-        return {table: batch.rows for table, batch in self.batches.items()}
+        return {write["table_name"]: write["row_count"] for write in self.writes}
 
-    def create(self, table: str, schema: StructType, partitioning: Partitioning | None = None) -> None:
+    def create(self, table: str, schema: StructType, layout: Layout | None = None) -> None:
         """Create the table, or replace it, without any rows."""
-        self._note(Batch(table, self.id, "replace", schema.toNullable(), partitioning))
+        self._set(table, Table(schema.toNullable(), layout), "replace", 0)
 
-    def replace(self, table: str, df: DataFrame, partitioning: Partitioning | None = None) -> int:
-        """Create or replace the table: its rows, its columns and its partitioning."""
-        return self._write(df, Batch(table, self.id, "replace", df.schema.toNullable(), partitioning))
+    def replace(self, table: str, df: DataFrame, layout: Layout | None = None) -> int:
+        """Create or replace the table: its rows, its columns and its layout."""
+        written, rows = self._write(table, df, Table(df.schema.toNullable(), layout))
+        return self._set(table, written, "replace", rows)
 
     def append(self, table: str, df: DataFrame, evolve: bool = False) -> int:
         """Add rows, creating the table if it is absent.
@@ -236,7 +259,13 @@ class Load:
         Columns match by name, and those that ``df`` lacks are null. New columns are an error unless
         ``evolve`` is set; then they extend the table, and older rows read them as null.
         """
-        return self._write(df, Batch(table, self.id, "append", *self._definition(table, df, evolve)))
+        written, rows = self._write(table, df, self._extended(table, df, evolve))
+        return self._set(table, written, "append", rows)
+
+    def replace_partitions(self, table: str, df: DataFrame, partitions: Collection[str]) -> int:
+        """Put the rows in place of all that the partitions hold. Partitions go by their layout's ``folder``."""
+        written, rows = self._write(table, df, self._extended(table, df, evolve=False).without(partitions))
+        return self._set(table, written, "merge", rows)
 
     def merge(
         self,
@@ -249,56 +278,70 @@ class Load:
         """Let the rows of ``df`` replace all stored rows with the same key. Null keys are equal.
 
         Stored rows with a key in ``also_remove`` go even if ``df`` has nothing in their place. Only the
-        change is written, however large the table; reading the table hides what it replaced.
+        buckets of those keys are read and rewritten. A table that is not yet in :class:`KeyBuckets` of this
+        key is rewritten whole, into one bucket per core of the cluster.
         """
-        batch = Batch(table, self.id, "merge", *self._definition(table, df, evolve), key)
+        stored = self._extended(table, df, evolve)
+        if isinstance(stored.layout, Partitioning):
+            raise ValueError(f"{table} is partitioned by date, so it is changed by whole partitions")
+        is_bucketed = stored.layout is not None and list(stored.layout.key) == list(key)
+        buckets = stored.layout if is_bucketed else KeyBuckets(key, df.sparkSession.sparkContext.defaultParallelism)
+
+        offered, seen = df.withColumn("_stays", F.lit(True)), Observation()
         if also_remove is not None:
-            df = df.unionByName(also_remove.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        return self._write(df, batch)
+            offered = offered.unionByName(also_remove.select(*key), allowMissingColumns=True)
+        counts = F.count("_stays").alias("rows"), F.collect_set(buckets.value()).alias("buckets")
+        with materialized(offered.observe(seen, *counts)) as changes:
+            touched = set(map(buckets.folder, seen.get["buckets"]))
+            old = self._dataset.scan(table, stored.only(touched) if is_bucketed else stored)
+            rest = stored.without(touched) if is_bucketed else replace(stored, layout=buckets, folders=())
+            written, _ = self._write(table, upserted(old, changes.where("_stays").drop("_stays"), key, changes), rest)
+        return self._set(table, written, "merge", seen.get["rows"])
+
+    def note(self, table: str, **notes: Any) -> None:
+        """Keep small JSON values with a table, from the end of this load on. Write to the table first."""
+        stored = self.tables.get(table) or self._before[table]
+        self.tables[table] = replace(stored, notes={**stored.notes, **notes})
 
     def written(self, table: str) -> DataFrame:
         """The rows that this load has written to the table, read back from their files."""
-        batch = self.batches[table]
-        return _visible(self._dataset._scan([batch], batch), [batch])
+        known = set(self._before[table].folders if table in self._before else ())
+        own = [folder for folder in self.tables[table].folders if folder not in known]
+        return self._dataset.scan(table, replace(self.tables[table], folders=own))
 
-    def _definition(self, table: str, df: DataFrame, evolve: bool) -> tuple[StructType, Partitioning | None]:
+    def _extended(self, table: str, df: DataFrame, evolve: bool) -> Table:
+        """The stored table with any further columns of ``df``, or a new one."""
         offered = df.schema.toNullable()
-        history = self._dataset.history(table)
-        if not history:
-            return offered, None
-        stored = history[-1].schema
-        added = [field for field in offered if field.name not in stored.names]
+        stored = self._before.get(table, Table(offered))
+        kinds = {column.name: column for column in stored.schema}
+        added = [column for column in offered if column.name not in kinds]
         if added and not evolve:
-            raise ValueError(f"{table} has no column {', '.join(field.name for field in added)}")
-        for field in offered:
-            if field.name in stored.names and field.dataType != stored[field.name].dataType:
-                raise TypeError(f"{table} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
-        return StructType([*stored, *added]), history[-1].partitioning
-
-    def _write(self, df: DataFrame, batch: Batch) -> int:
-        prefix = f"{_BATCH}={len(self._dataset.history(batch.table)) + 1:08d}"
-        folder = self._folders.enter_context((self._dataset.root / batch.table).tentative_folder(prefix))
-        seen, layout, partitions = Observation(), batch.partitioning, []
-        rows = (F.count_if(F.isnull(_REMOVED)) if _REMOVED in df.columns else F.count("*")).alias("rows")
+            raise ValueError(f"{table} has no column {', '.join(column.name for column in added)}")
+        for column in offered:
+            if column.dataType != kinds.get(column.name, column).dataType:
+                raise TypeError(f"{table} stores {kinds[column.name].simpleString()}, not {column.simpleString()}")
+        return replace(stored, schema=StructType([*stored.schema, *added]))
+
+    def _write(self, table: str, df: DataFrame, kept: Table) -> tuple[Table, int]:
+        """Write the rows to a new folder. Returns ``kept`` with that folder's partitions, and the number of rows."""
+        draft = (self._dataset.root / table).tentative_folder(f"{_BATCH}={self._number:08d}")
+        folder, layout = self._folders.enter_context(draft), kept.layout
+        seen, rows = Observation(), F.count("*").alias("rows")
         if layout:
-            gathered = gather_partitions(layout.with_date(df), layout.column, layout.cluster_by)
-            dates = F.expr(f"collect_set({layout.column}) AS dates"), F.expr(f"count({layout.column}) AS dated")
+            columns = [*layout.within, layout.column]
+            gathered = gather_partitions(df.withColumn(layout.column, layout.value()), columns, layout.cluster_by)
             with parallel_writing(df.sparkSession):
-                gathered.observe(seen, rows, *dates).write.parquet(folder.uri, "append", layout.column)
-            undated = [None] if seen.get["dated"] < seen.get["rows"] else []
-            partitions = sorted(map(layout.folder, [*seen.get["dates"], *undated]))
+                gathered.observe(seen, rows).write.parquet(folder.uri, "append", columns)
+            partitions = (folder / "/".join(f"{column}=*" for column in columns)).matches()
+            new = ["/".join(uri.split("/")[-1 - len(columns) :]) for uri in partitions]
         else:
             df.observe(seen, rows).write.parquet(folder.uri, "append")
-        return self._note(replace(batch, folder=folder.name, partitions=partitions, rows=seen.get["rows"]))
-
-    def _note(self, batch: Batch) -> int:
-        if batch.table in self.batches:
-            raise ValueError(f"load {self.id} has already written to {batch.table}")
-        self.batches[batch.table] = replace(batch, written_at=datetime.now(UTC).isoformat(timespec="milliseconds"))
-        return batch.rows
-
-
-def _visible(rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-    if any(batch.disposition == "merge" for batch in batches):
-        rows = rows.where(F.isnull(_REMOVED))
-    return rows.drop(_BATCH, _REMOVED)
+            new = [folder.name]
+        return replace(kept, folders=[*kept.folders, *new]), seen.get["rows"]
+
+    def _set(self, table: str, definition: Table, disposition: Disposition, rows: int) -> int:
+        if table in self.tables:
+            raise ValueError(f"load {self.id} has already written to {table}")
+        self.tables[table] = definition
+        self.writes.append({"table_name": table, "disposition": disposition, "row_count": rows})
+        return rows

@@ -5,19 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal
+from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.names import ColumnOrName, quoted
 from tripmart.functions.times import day_of, month_of
-from tripmart.operators.sizing import is_small
-
-# A folder with more than this share of the rows is cut into pieces, in proportion to its size.
-_HOT_SHARE = 1 / 16
-_MOST_PIECES = 64
-_FEWEST_ROWS_PER_PIECE = 25_000
 
 
 @dataclass(frozen=True)
@@ -26,48 +20,62 @@ class Partitioning:
 
     Readers get the date as the extra column ``column``; a filter on it skips folders. The order gives
     Parquet tight ranges of the cluster columns, so that a filter on those skips row groups and pages.
-    Rows without a time form one partition.
+    Rows without a time form one partition. The dates lie ``within`` a folder per value of any further
+    columns, whose values have to be plain words.
     """
 
     column: str
     time: str
     unit: Literal["day", "month"] = "day"
     cluster_by: Sequence[str] = ()
+    within: Sequence[str] = ()
+
+    column_type: ClassVar[str] = "date"
 
     def date_of(self, time: ColumnOrName) -> Column:
         """The partition to which a time belongs."""
         return day_of(time) if self.unit == "day" else month_of(time)
 
-    def with_date(self, df: DataFrame) -> DataFrame:
-        """Add the partition column."""
-        return df.withColumn(self.column, self.date_of(self.time))
+    def value(self) -> Column:
+        """The value of ``column`` for a row."""
+        return self.date_of(self.time)
+
+    def folder(self, day: date | str | None, *within: str) -> str:
+        """The path that Spark gives the folder of a partition."""
+        outer = (f"{name}={value}/" for name, value in zip(self.within, within, strict=True))
+        return f"{''.join(outer)}{self.column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+@dataclass(frozen=True)
+class KeyBuckets:
+    """One folder per hash class of ``key``, so that a merge rewrites only the folders that its keys fall into."""
+
+    key: Sequence[str]
+    count: int
+
+    column: ClassVar[str] = "_bucket"
+    column_type: ClassVar[str] = "integer"
+    cluster_by: ClassVar[Sequence[str]] = ()
+    within: ClassVar[Sequence[str]] = ()
+
+    def value(self) -> Column:
+        """The value of ``column`` for a row."""
+        return F.pmod(F.hash(*map(quoted, self.key)), F.lit(self.count))
+
+    def folder(self, bucket: int) -> str:
+        """The name that Spark gives the folder of a bucket."""
+        return f"{self.column}={bucket}"
+
 
-    def folder(self, day: date | str | None) -> str:
-        """The name that Spark gives the folder of a partition."""
-        return f"{self.column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+Layout = Partitioning | KeyBuckets
 
 
-def gather_partitions(df: DataFrame, column: str, order_by: Sequence[str] = ()) -> DataFrame:
+def gather_partitions(df: DataFrame, columns: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
     """Bring the rows of each folder-to-be together and in order, so that it gets few and large files.
 
-    A rebalance splits a large folder over several tasks, but it goes by compressed bytes and so overlooks
-    millions of copies of one row. The folders with the most rows are therefore salted as well.
+    This is one shuffle at every size, in which Spark splits a large folder over several tasks. It goes by
+    compressed bytes, and would overlook millions of copies of one row. Each row therefore travels with its
+    position in the source, which does not compress away, and which keeps neighbours together in the files.
     """
-    salt = F.lit(0)
-    if not is_small(df) and (pieces := _pieces_of_hot_values(df, column)):
-        # The rows are dealt out in turn. A retried task may get them in another order, hence the sort.
-        df = df.sortWithinPartitions(column, *map(quoted, df.columns))
-        for value, count in pieces.items():
-            salt = F.when(F.col(column).eqNullSafe(value), F.monotonically_increasing_id() % count).otherwise(salt)
-    gathered = df.withColumn("_salt", salt).hint("rebalance", column, "_salt").drop("_salt")
-    return gathered.sortWithinPartitions(column, *order_by)
-
-
-def _pieces_of_hot_values(df: DataFrame, column: str) -> dict[object, int]:
-    sizes = dict(df.groupBy(column).count().collect())
-    total = sum(sizes.values())
-    return {
-        value: min(rows * _MOST_PIECES // total, rows // _FEWEST_ROWS_PER_PIECE)
-        for value, rows in sizes.items()
-        if rows > total * _HOT_SHARE and rows >= 2 * _FEWEST_ROWS_PER_PIECE
-    }
+    numbered = df.withColumn("_serial", F.monotonically_increasing_id())
+    return numbered.hint("rebalance", *columns).sortWithinPartitions(*columns, *order_by, "_serial").drop("_serial")

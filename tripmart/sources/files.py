@@ -7,11 +7,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.functions.names import quoted
 from tripmart.operators.inference import with_inferred_types
 from tripmart.session import batched_listing
+from tripmart.sources.text import after_first_lines
 
 # An unquoted empty field is null in any case. Naming a null token that no text contains keeps Spark from
 # reading quoted empty text as null too.
@@ -69,10 +70,16 @@ def format_of(path: str) -> str:
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet file, or a plain or packed header CSV file as text. Either may be a folder of chunks."""
-    if format_of(path) == "csv":
-        return spark.read.options(**_CSV_READING).csv(path)
-    return spark.read.option("recursiveFileLookup", True).parquet(path)
+    """A Parquet file, or a plain or packed header CSV file as text. Either may be a folder of chunks.
+
+    Every line after a chunk's first is a row, and a blank one a row of nulls.
+    """
+    if format_of(path) == "parquet":
+        return spark.read.option("recursiveFileLookup", True).parquet(path)
+    names = spark.read.options(**_CSV_READING).csv(path).columns or ["_c0"]
+    layout = StructType([StructField(name, StringType()) for name in names]).toDDL()
+    fields = F.from_csv("value", layout, {name: str(value) for name, value in _CSV_READING.items()}).alias("fields")
+    return after_first_lines(spark.read.text(path, recursiveFileLookup=True)).select(fields).select("fields.*")
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], timestamps: Sequence[str] = ()) -> DataFrame:

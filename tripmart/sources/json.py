@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.json import is_json_object, json_elements, json_fields, parse_whole
-from tripmart.functions.names import column_names, quoted, snake_case_of
+from tripmart.functions.json import (
+    json_fields,
+    json_objects,
+    parse_whole,
+    source_text,
+    with_long_integers_quoted,
+    with_marked_numbers,
+)
+from tripmart.functions.names import FieldNames, quoted, snake_case_of
 from tripmart.operators.inference import detected_type
-from tripmart.operators.nested import snake_case_fields
+from tripmart.operators.nested import RESERVED_NAMES, renamed_type
+from tripmart.operators.shapes import MOST_FIELDS, discover_type
 from tripmart.operators.sizing import spread_for_parsing
 from tripmart.scratch import materialize
 
-MOST_FIELDS = 10_000
-
 
 def read_bodies(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
     """``body``: the text of each JSON file, or of each line of JSON-lines files."""
@@ -29,8 +34,8 @@ def json_records(documents: DataFrame, envelope_key: str | None = None) -> DataF
 
     ``body`` gives way to the object's ``position`` and its text, ``record``. Other bodies give no rows.
     """
-    elements = F.posexplode(json_elements("body", envelope_key)).alias("position", "record")
-    return spread_for_parsing(documents).select("*", elements).drop("body").where(is_json_object(F.col("record")))
+    elements = F.posexplode(json_objects("body", envelope_key)).alias("position", "record")
+    return spread_for_parsing(documents).select("*", elements).drop("body").where("record IS NOT NULL")
 
 
 def keep_fields(records: DataFrame, fields: Sequence[str], default: str | None = "N/A") -> DataFrame:
@@ -42,11 +47,16 @@ def keep_fields(records: DataFrame, fields: Sequence[str], default: str | None =
 
 def field_texts(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace ``record`` by the text of some keys, quoted or not. ``columns`` maps each key to its column name."""
-    return records.select("*", F.json_tuple("record", *columns).alias(*columns.values())).drop(records["record"])
+    texts = F.json_tuple(with_marked_numbers("record"), *columns).alias(*columns.values())
+    marked = records.select("*", texts).drop(records["record"])
+    return marked.withColumns({name: source_text(quoted(name)) for name in columns.values()})
 
 
 def field_names(records: DataFrame) -> list[str]:
-    """The keys that occur in ``record``, sorted. More than ``MOST_FIELDS`` cannot be columns, and raise."""
+    """The keys that occur in ``record``, sorted.
+
+    More than ``MOST_FIELDS`` cannot be columns, and raise: such records are for :func:`parse_documents`.
+    """
     names = records.select(F.explode(F.json_object_keys("record")).alias("name")).distinct()
     found = names.orderBy("name").take(MOST_FIELDS + 1)
     if len(found) > MOST_FIELDS:
@@ -71,56 +81,37 @@ def name_collisions(fields: DataFrame) -> DataFrame:
     return sharing.where("_sharing > 1").drop("_sharing")
 
 
-def parse_documents(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse ``body`` without knowing its shape.
+def parse_documents(bodies: DataFrame, names: FieldNames) -> tuple[DataFrame, DataFrame]:
+    """Parse ``body`` without knowing its shape, and name its fields by ``names``.
 
     Returns the well-formed bodies, spread into columns whose schema covers all of them, and then the
-    rows of the other bodies. A document that is a list is put under ``items``, and a single value under
-    ``value``. A field that is, say, a number here and an object there keeps its JSON text.
+    rows of the other bodies. A document that is a list is put under ``items``, a single value under
+    ``value``, and one with too many keys to be columns under ``entries``. A field that is, say, a number
+    here and an object there keeps its JSON text, and so does an integer of more than fifteen digits.
     """
-    variants = spread_for_parsing(bodies).withColumn("_variant", parse_whole(_as_object("body"), "variant"))
-    schema = _discover_schema(variants, "_variant")
-    # Stored in columns, each list can later be read without the rest of the documents.
-    typed = variants.withColumns(
-        {
-            "_document": F.col("_variant").cast(schema),
-            "_is_json": F.isnotnull("_variant"),
-            "body": F.when(F.isnull("_variant"), F.col("body")),
-        }
+    whole = parse_whole(with_long_integers_quoted(_as_object("body")), "variant")
+    variants = spread_for_parsing(bodies).withColumn("_variant", whole)
+    shape, carried = discover_type(variants, "_variant"), bodies.drop("body").columns
+    document = F.col("_variant").cast(shape)
+    if isinstance(shape, T.MapType):
+        shape, document = T.StructType().add("entries", shape), F.struct(document)
+    own_names = names.assign("carried", carried, RESERVED_NAMES)
+    document = document.cast(renamed_type(shape, names, reserved=[*own_names, "_is_json", "_body"]))
+    typed = variants.select(
+        *(F.col(quoted(column)).alias(name) for column, name in zip(carried, own_names, strict=True)),
+        F.isnotnull("_variant").alias("_is_json"),
+        F.when(F.isnull("_variant"), F.col("body")).alias("_body"),
+        document.alias("_document"),
     )
-    carried = bodies.drop("body").columns
-    fields = column_names(schema.names, reserved=[*carried, "_is_json", "_body"])
-    spread = typed.select(*map(quoted, carried), "_is_json", "body", "_document.*")
-    stored = materialize(snake_case_fields(spread.toDF(*carried, "_is_json", "_body", *fields)))
-    malformed = stored.where("NOT _is_json").select(*map(quoted, carried), F.col("_body").alias("body"))
+    # Stored in columns, each list can later be read without the rest of the documents.
+    stored = materialize(typed.select(*typed.columns[:-1], "_document.*"))
+    malformed = stored.where("NOT _is_json").select(*own_names, F.col("_body").alias("body"))
     return stored.where("_is_json").drop("_is_json", "_body"), malformed
 
 
-def _discover_schema(df: DataFrame, variant: str) -> T.StructType:
-    shape = df.agg(F.schema_of_variant_agg(variant)).first()[0]
-    if shape.count(": ") > MOST_FIELDS:
-        raise ValueError(f"the documents have more than {MOST_FIELDS} different keys")
-    as_ddl = re.sub(r"`[^`]*`|(OBJECT<)", lambda found: "STRUCT<" if found[1] else found[0], shape)
-    schema = _storable(T.DataType.fromDDL(as_ddl))
-    return schema if isinstance(schema, T.StructType) else T.StructType()
-
-
 def _as_object(body: str) -> Column:
     text = F.col(body)
     key = F.when(text.rlike(r"\A\s*\["), "items").otherwise("value")
-    return F.when(text.rlike(r"\A\s*\{"), text).otherwise(F.format_string('{"%s":%s}', key, F.nvl(text, F.lit(""))))
-
-
-def _storable(data_type: T.DataType) -> T.DataType | None:
-    """The type in which a discovered type is stored, or ``None`` for an object that never has a field."""
-    match data_type:
-        case T.StructType():
-            fields = [T.StructField(f.name, stored) for f in data_type if (stored := _storable(f.dataType))]
-            return T.StructType(fields) if fields else None
-        case T.ArrayType():
-            return T.ArrayType(_storable(data_type.elementType) or T.StringType())
-        case T.FractionalType():
-            return T.DoubleType()
-        case T.LongType() | T.BooleanType():
-            return data_type
-    return T.StringType()
+    # Inside the braces, members after the value would pass for the document's own.
+    lone = F.when(F.isnotnull(parse_whole(text, "string")) | text.rlike(r"\A\s*null\s*\z"), text)
+    return F.when(text.rlike(r"\A\s*\{"), text).otherwise(F.format_string('{"%s":%s}', key, F.nvl(lone, F.lit(""))))

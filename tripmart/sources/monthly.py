@@ -1,8 +1,9 @@
 """Monthly trip files, named ``<service>_tripdata_<yyyy-MM>.csv`` with or without ``.gz``.
 
-Such a name may be one file or a folder of chunks. Every chunk begins with the file's header, and chunks
-follow one another in the order of their paths. Quotes around a whole field are dropped; no field holds
-a comma or a line break. A month is always given by its first day.
+Such a name may be one file or a folder of chunks. The first line of every chunk is the file's header,
+whatever it holds, and chunks follow one another in the order of their paths. Unless files are read as
+*quoted*, no field holds a comma or a line break, and quotes around a whole field are dropped. A month is
+always given by its first day.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.names import ColumnOrName
 from tripmart.operators.lines import split_fields
 from tripmart.operators.sizing import estimated_bytes
+from tripmart.scratch import scratch_root
+from tripmart.sources.text import after_first_lines, join_quoted_lines, with_serial
 from tripmart.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -79,45 +82,55 @@ def list_monthly_files(spark: SparkSession, folder: str, service: str) -> dict[d
 
 
 def read_lines(spark: SparkSession, files: Sequence[MonthlyFile], with_position: bool = False) -> DataFrame:
-    """``file_month, line_text`` of all lines of the files, headers too, in one scan.
+    """``file_month, line_text`` of all data lines of the files, blank ones too, in one scan.
 
-    ``with_position`` adds ``chunk`` and ``position``, by which a file's lines sort into their order.
+    ``with_position`` adds the columns ``POSITION``, by which a file's lines sort into their order.
     """
     text = spark.read.text([file.path for file in files], recursiveFileLookup=True)
-    position = [
-        F.col("_metadata.file_path").alias("chunk"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
-    ]
-    lines = _as_lines(text, *(position if with_position else ()))
+    lines = _data_lines(text, quoted=False)
+    lines = with_serial(lines) if with_position else lines.select("file_month", "line_text")
     is_packed = any(file.name.endswith(".gz") for file in files)
-    return deal_out(lines, len(text.inputFiles())) if is_packed else lines
+    return deal_out(lines, len(text.inputFiles()), estimated_bytes(text)) if is_packed else lines
 
 
-def stream_lines(spark: SparkSession, folder: str, service: str) -> DataFrame:
-    """The lines of the service's files as they appear in the folder.
+def read_quoted_entries(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+    """``file_month, line_text`` of each entry of files whose quoted fields may hold commas and line breaks."""
+    text = spark.read.text([file.path for file in files], recursiveFileLookup=True)
+    lines = _data_lines(text, quoted=True)
+    return join_quoted_lines(lines, scratch_root(spark).session_folder("entries")).select("file_month", "line_text")
+
+
+def stream_lines(spark: SparkSession, folder: str, service: str, quoted: bool = False) -> DataFrame:
+    """The data lines of the service's files as they appear in the folder.
 
     A file has to appear whole, by a rename. Batches have no size limit, since that could part its chunks.
+    ``quoted`` lines come as they are, with their ``chunk`` and ``split``, for each batch to join into entries.
     """
     month = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"
     pattern = f"{folder}/{service}_tripdata_{month}.{{csv,csv.gz}}"
     # Without a long memory, Spark would pass over a file that is a week older than the newest one.
-    return _as_lines(spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(pattern))
+    text = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(pattern)
+    lines = _data_lines(text, quoted)
+    return lines if quoted else lines.select("file_month", "line_text")
 
 
-def deal_out(lines: DataFrame, chunks: int = 1) -> DataFrame:
-    """Spread lines that may come from a few large gzip chunks.
+def deal_out(lines: DataFrame, chunks: int = 1, size: int | None = None) -> DataFrame:
+    """Spread lines that may come from a few large gzip chunks, of ``size`` bytes together.
 
     Gzip cannot be split, so one task unpacks a whole chunk. Parsing takes ten times as long and need not wait.
     """
-    size, cores = estimated_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
+    size, cores = size or estimated_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(size // _FEWEST_GZIP_BYTES, cores), min(size // _MOST_GZIP_BYTES, 16 * cores))
     return lines.repartition(tasks) if tasks > 2 * chunks else lines
 
 
-def _as_lines(text: DataFrame, *more: Column) -> DataFrame:
-    line = F.col("value")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    return text.select(month_in_path("_metadata.file_path").alias("file_month"), unquoted.alias("line_text"), *more)
+def _data_lines(text: DataFrame, quoted: bool) -> DataFrame:
+    month, line = month_in_path("chunk"), F.col("value") if quoted else _unquoted(F.col("value"))
+    return after_first_lines(text).select(month.alias("file_month"), line.alias("line_text"), "chunk", "split")
+
+
+def _unquoted(line: Column) -> Column:
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
 
 
 def read_by_header(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
@@ -137,9 +150,8 @@ def read_by_header(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFra
             spellings.setdefault(name.lower(), name)
             positions[name.lower()][month] = at
 
-    lines = read_lines(spark, files).where(F.col("line_text") != _by_month(headers))
     widths = {month: header.count(",") + 1 for month, header in headers.items()}
-    return lines.select("file_month", split_fields().alias("fields")).select(
+    return read_lines(spark, files).select("file_month", split_fields().alias("fields")).select(
         "file_month",
         *(F.nullif(F.get("fields", _by_month(at)), F.lit("")).alias(spellings[name]) for name, at in positions.items()),
         (F.size("fields") != _by_month(widths)).alias("is_bad"),
@@ -156,8 +168,9 @@ def _by_month(values: Mapping[date, object]) -> Column:
 
 
 def _first_line(spark: SparkSession, file: MonthlyFile) -> str:
-    first = _as_lines(spark.read.text(file.path, recursiveFileLookup=True)).first()
-    return first.line_text if first else ""
+    starts = spark.read.text(file.path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    first = starts.select(_unquoted(F.col("value"))).first()
+    return first[0] if first else ""
 
 
 def without_bad_files(files: Sequence[MonthlyFile], rows: DataFrame) -> list[MonthlyFile]:

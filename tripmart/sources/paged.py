@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.json import is_json_object, json_elements
+from tripmart.functions.json import json_objects
 from tripmart.operators.joins import join_on_key, stack
 from tripmart.operators.sizing import spread_for_parsing
 from tripmart.scratch import materialize
@@ -53,16 +53,17 @@ def land_responses(responses: DataFrame) -> DataFrame:
     """Parse and store responses: ``feed_id, run_no, page_no, attempt, http_status, body``.
 
     The last two give way to ``record_count`` and ``is_empty``, both null for a failed request, and to a
-    row for each ``record`` with its ``position``. A response without records keeps one row.
+    row for each ``record`` with its ``position``. A response without records keeps one row. Each run lands in
+    a folder of its own, so that loading it reads no other.
     """
-    elements = F.when(F.col("http_status") == 200, json_elements("body"))
+    elements = F.when(F.col("http_status") == 200, json_objects("body"))
     parsed = responses.select(*_PAGE, "attempt", elements.alias("elements"))
-    counted = parsed.withColumn("records", F.filter("elements", is_json_object)).withColumns(
+    counted = parsed.withColumn("records", F.array_compact("elements")).withColumns(
         {"is_empty": F.array_size("elements") == 0, "record_count": F.array_size("records")}
     )
     rows = counted.select("*", F.posexplode_outer("records").alias("position", "record")).drop("elements", "records")
     with reading_large_rows(responses.sparkSession):
-        return materialize(rows)
+        return materialize(rows, partition_by="run_no")
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ def start_loading(
 def start_upserting(
     changes: DataFrame, dataset: Dataset, table: str, key: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate, writing only the groups that each batch changes."""
+    """Keep ``table`` equal to a streaming aggregate, rewriting only the buckets in which a batch changes a group."""
     dataset.create_if_absent(table, changes.schema)
 
     def upsert(batch: DataFrame, load_id: str) -> None:

@@ -6,7 +6,7 @@ would move a watermark past every real trip.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,36 +14,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.keys import surrogate_key
 from tripmart.functions.money import exact_sum
-from tripmart.jobs.monthly_load import TripLoader
+from tripmart.jobs.monthly_load import LoadReport, TripLoader
 from tripmart.operators.dedup import first_per_key
 from tripmart.plans.core import MART_KEY, all_raw_trips, with_mart_key, with_zones
 from tripmart.schemas import Service
-from tripmart.scratch import materialized
+from tripmart.scratch import materialized, scratch_root
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.layout import Partitioning
 from tripmart.sources.monthly import JOB_ERRORS, deal_out, read_failure, stream_lines
+from tripmart.sources.text import join_quoted_lines
 from tripmart.streaming.runner import start_loading, start_upserting
 
 ZONE_REVENUE = "provisional_zone_revenue"
 
 
-def load_arriving_files(folder: str, loader: TripLoader, every: str | None = None) -> StreamingQuery:
+def load_arriving_files(
+    folder: str, loader: TripLoader, every: str | None = None, on_load: Callable[[LoadReport], object] | None = None
+) -> StreamingQuery:
     """Load each monthly CSV file once, as it arrives. A bad or unreadable file is reported and passed over.
 
     The table itself remembers the ids, so the result does not depend on how files fall into batches, and
-    a batch that is replayed after a stop adds nothing.
+    a batch that is replayed after a stop adds nothing. ``on_load`` is called with the report of each batch.
     """
+    spark, quoted = loader.dataset.spark, loader.profile.quoted
 
     def load_batch(lines: DataFrame, _load_id: str) -> None:
         try:
-            loader.load_lines(deal_out(lines))
+            with scratch_root(spark).temporary_folder("entries") as scratch:
+                report = loader.load_lines(join_quoted_lines(lines, scratch) if quoted else deal_out(lines))
         except JOB_ERRORS as error:
             if not read_failure(error):
                 raise
-            # The batch would fail on this file at every restart. A backfill can read around it.
-            loader.backfill(folder)
+            # The batch would fail on this file at every restart. Loading its months by name can read around it.
+            report = loader.catch_up(folder)
+        if on_load:
+            on_load(report)
 
-    arriving = stream_lines(loader.dataset.spark, folder, loader.service.name)
+    arriving = stream_lines(spark, folder, loader.service.name, quoted)
     return start_loading(arriving, loader.dataset, loader.service.table, load_batch, every)
 
 
