@@ -1,3 +1,3 @@
 """Load, model and analyse taxi trip records with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
