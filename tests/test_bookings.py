@@ -33,7 +33,7 @@ def test_records_past_the_mark_are_stored_whole_while_their_shape_changes(spark,
     load()
     load()
 
-    columns = ("record_hash", "load_id", "shift_start", "fare__total_amt", "promo_count", "name", "bag_idx", "weight_kg")
+    columns = "record_hash load_id shift_start fare__total_amt promo_count name bag_idx weight_kg".split()
     expected = [("a", 1, "0700", 7.0, 0, None, None, None), ("b", 1, None, None, 0, None, None, None)]
     expected += [("c", 2, None, 7.5, 2, *bag) for bag in [(None, None, None), ("Ann", 0, None), ("Ann", 1, 2.5)]]
     assert_same_rows(bookings_with_bags(dataset, "bookings").select(*columns), expected)

@@ -93,7 +93,7 @@ def test_a_stream_leaves_no_scratch_and_rereads_no_old_month_after_a_corrupt_fil
     write_month(folder, YELLOW, "2019-03", [csv_line(YELLOW, vendorid=3)])
     (folder / "yellow_tripdata_2019-02.csv.gz").write_text("made up for the test: not gzip")
     load_arriving_files(str(folder), loader, on_load=reports.append).awaitTermination()
-    assert [(file.filename[-6:-4], file.status) for file in reports[0].files] == [("02", "unreadable"), ("03", "loaded")]
+    assert {file.filename[-6:-4]: file.status for file in reports[0].files} == {"02": "unreadable", "03": "loaded"}
     assert scratch_root(spark).names() == scratch
 
 

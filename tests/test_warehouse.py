@@ -149,8 +149,9 @@ def test_a_refresh_equals_a_rebuild_and_computes_only_touched_months(dataset, ra
     changes = warehouse.refresh(raw(new)).select(F.month("revenue_month"), "change_type", "total_after")
     assert_same_rows(changes, [(1, "restated", 3), (2, "removed", None), (6, "added", 12), (None, "restated", 24)])
     facts = facts_from_raw(warehouse.raw, zones)
+    rebuilt = {FACT: with_exact_amounts(facts), MART: monthly_zone_revenue(facts)}
     for model in stored:
-        assert_same_rows(warehouse.read(model), with_exact_amounts(facts) if model == FACT else monthly_zone_revenue(facts))
+        assert_same_rows(warehouse.read(model), rebuilt[model])
         assert rows_in_folders(dataset, model) == warehouse.read(model).count()
         assert len(before[model] & set(dataset.folders(model))) == 5
         assert not re.search("Join|Exchange", plan_of(warehouse.read(model)))

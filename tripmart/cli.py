@@ -305,7 +305,7 @@ def ingest_json(spark: SparkSession, args: Arguments) -> bool:
     _DATASET,
     _TABLE,
     _required("--run", "number of this run; one that was loaded before is not loaded again", type=int),
-    _optional("--disposition", "how to load", choices=["replace", "append", "incremental", "nested"], default="replace"),
+    _optional("--disposition", "load mode", choices=["replace", "append", "incremental", "nested"], default="replace"),
     _optional("--cursor", "time field for incremental loads; a path for nested ones", default=ride_api.CURSOR_FIELD),
     _optional("--key", "path of the field that identifies a nested record", default="record_hash"),
     _optional("--initial", "where the cursor starts", type=_utc_time, default=ride_api.INITIAL_MARK),

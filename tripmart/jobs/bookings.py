@@ -65,7 +65,9 @@ def bookings_with_bags(dataset: Dataset, table: str) -> DataFrame:
 
     def read(columns: str, *lists: str) -> DataFrame:
         name, schema = SEPARATOR.join([table, *lists]), StructType.fromDDL(columns)
-        return read_by_text(dataset.read(name), schema) if dataset.has_table(name) else empty_frame(dataset.spark, schema)
+        if not dataset.has_table(name):
+            return empty_frame(dataset.spark, schema)
+        return read_by_text(dataset.read(name), schema)
 
     promos = read("parent_id string", "promo_codes").groupBy("parent_id").count().toDF("row_id", "promo_count")
     passengers = read(_PASSENGER, "passengers").toDF("row_id", "passenger", "passenger_idx", "name", "is_member")

@@ -67,7 +67,8 @@ def cluster_csv_files(
     texts = read_by_header(dataset.spark, files) if files else empty_frame(dataset.spark, needed)
     spelled = {name.lower(): name for name in (*times, vendor, *texts.columns)}
     times, vendor = [spelled[name.lower()] for name in times], spelled[vendor.lower()]
-    texts = texts.select("*", *(F.lit(None).cast("string").alias(n) for n in spelled.values() if n not in texts.columns))
+    absent = [name for name in spelled.values() if name not in texts.columns]
+    texts = texts.select("*", *(F.lit(None).cast("string").alias(name) for name in absent))
     parsed = {name: as_local_time(quoted(name)) for name in times}
     faults = (F.isnotnull(quoted(name)) & F.isnull(time) for name, time in parsed.items())
     with materialized(texts.withColumns({**parsed, "is_bad": reduce(or_, faults, F.col("is_bad"))})) as rows:

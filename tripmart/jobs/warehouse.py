@@ -9,9 +9,7 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from tripmart.frames import report_frame
 from tripmart.functions.times import month_of
 from tripmart.jobs.monthly_load import WAREHOUSE, LoadReport, TripLoader
 from tripmart.operators.filters import in_months

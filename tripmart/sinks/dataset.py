@@ -146,9 +146,8 @@ class Dataset:
         if layout:
             schema = schema.add(layout.column, layout.column_type)
         visible = [*definition.schema.names, *([layout.column] if isinstance(layout, Partitioning) else [])]
-        return read_folders(self.spark, f"{self.root}/{table}", definition.folders, schema).selectExpr(
-            *map(quoted, visible)
-        )
+        rows = read_folders(self.spark, f"{self.root}/{table}", definition.folders, schema)
+        return rows.selectExpr(*map(quoted, visible))
 
     @contextmanager
     def load(self, load_id: LoadId | None = None) -> Iterator[Load]:
@@ -208,7 +207,10 @@ class Dataset:
         with self._lock:
             latest, step = self._finished, 1
             while step:
-                latest, step = (latest + step, 2 * step) if self._record(latest + step).exists() else (latest, step // 2)
+                if self._record(latest + step).exists():
+                    latest, step = latest + step, 2 * step
+                else:
+                    step //= 2
             if latest > self._finished:
                 stored = json.loads(self._record(latest).read_text())["tables"]
                 self._finished, self._tables = latest, {name: Table.from_json(table) for name, table in stored.items()}
