@@ -20,6 +20,12 @@ def test_document_keys_sort_like_ids_with_null_last(spark):
     assert rows_of(keyed.orderBy("doc"), "doc_id") == [(doc_id,) for doc_id in ids]
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    # Made up for the test: a text with a stray byte.
+    damaged = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert rows_of(keyed_texts(damaged), "text") == [("a\N{REPLACEMENT CHARACTER}b",)]
+
+
 @pytest.mark.parametrize("with_first", [False, True])
 def test_a_census_finds_the_keys_that_recur_within_and_across_bundles(spark, monkeypatch, with_first):
     monkeypatch.setattr(census, "_RECORDS_PER_BUNDLE", 20)

@@ -9,7 +9,8 @@ from tripmart.llm.queries import mixed_shards
 from tripmart.llm.sharding import assign_shards, write_shards
 
 COLUMNS = "doc_id long, source string, text string"
-ODD_ROWS = [(1, "a", "x"), (1, "a", "x"), (1, "a", prose(1, 50_000)), (None, None, None), (None, None, ""), (2, "", "y")]
+ODD_ROWS = [(1, "a", "x"), (1, "a", "x"), (1, "a", prose(1, 50_000)), (2, "", "y")]
+ODD_ROWS += [(None, None, None), (None, None, "")]
 
 
 def assert_even_and_gapless(places, shards):

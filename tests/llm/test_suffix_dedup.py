@@ -15,6 +15,7 @@ from tripmart.llm.suffix_array import anchors, common_prefixes, merge_runs, suff
 from tripmart.llm.suffix_dedup import Repeats, find_repeats, remove_repeats
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"a" * 30]), max_size=40).map(b"".join)
+RUNS = st.sets(st.sampled_from([b"\0\0", b"\0a", b"a\0", b"a ", b"\xff\0"]))
 
 
 def assert_like_brute_force(spark, texts, repeats):
@@ -40,7 +41,7 @@ def test_a_window_has_its_anchor_wherever_it_stands(text, length):
     assert list(anchors(text, length)) == alone
 
 
-@given(st.lists(st.lists(st.sets(st.sampled_from([b"\0\0", b"\0a", b"a\0", b"a ", b"\xff\0"])), max_size=9), max_size=4))
+@given(st.lists(st.lists(RUNS, max_size=9), max_size=4))
 def test_merging_keeps_the_first_of_equal_windows_of_an_anchor(families):
     rows, expected, run = [], [], 0
     for runs in families:

@@ -35,13 +35,15 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     texts = {2: "😀 own\n  STRASSE   ﬁve\nnew\n\nnew", 1: "Straße five\n", 3: "\n \n \n", 4: None}
     found = find_repeated_units(documents(spark, texts), replace(LINES, min_chars=1)).orderBy("doc_id")
     spans = [{"start": 6, "end": 22}, {"start": 27, "end": 30}]
-    assert rows_of(found) == [(1, 0, [], texts[1]), (2, 19, spans, "😀 own\nnew\n\n"), (3, 0, [], texts[3]), (4, 0, [], "")]
+    cut = (2, 19, spans, "😀 own\nnew\n\n")
+    assert rows_of(found) == [(1, 0, [], texts[1]), cut, (3, 0, [], texts[3]), (4, 0, [], "")]
 
 
 def test_a_paragraph_repeats_however_it_is_wrapped(spark):
     rewrapped = prose(1).replace(". ", ".\n")
     texts = {1: prose(1), 2: f"Title\n\n{rewrapped}\n \n{prose(2)}"}
-    assert_same_rows(remove_repeated_units(documents(spark, texts), PARAGRAPHS), [(1, prose(1)), (2, f"Title\n\n{prose(2)}")])
+    cut = remove_repeated_units(documents(spark, texts), PARAGRAPHS)
+    assert_same_rows(cut, [(1, prose(1)), (2, f"Title\n\n{prose(2)}")])
 
 
 def test_a_passage_inside_a_line_goes_but_a_stock_phrase_stays(spark):

@@ -2,7 +2,7 @@
 
 Operators on documents take a frame with an integer ``doc_id`` and a ``text``, and agree on the odd cases:
 
-* A null text is an empty one. Texts are always read whole.
+* A null text is an empty one, and bytes that are not UTF-8 are replacement characters. Texts are read whole.
 * Documents rank by ``doc_id``, a null id last. Different texts under one id rank by a hash of the text.
 * Rows equal in id and text are the same document. None counts as a copy of another, and each gets its result.
 * Other columns may have any name. Reports leave them out, and filters pass them on untouched.

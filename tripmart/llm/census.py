@@ -57,7 +57,9 @@ def recurring_keys(
         columns[keys : keys + _OWNER_WORDS] = [_binary(owners, np.arange(len(owners) + 1))]
         return pa.table(columns, schema=schema)
 
-    return map_rows(rows, deal, "group long, records binary").groupBy("group").applyInArrow(count, returns)
+    # Where a record goes depends on its bundle, so a task that runs again has to see its rows in the same order.
+    ordered = rows.sortWithinPartitions(rows.columns[0])
+    return map_rows(ordered, deal, "group long, records binary").groupBy("group").applyInArrow(count, returns)
 
 
 def _records(owner: bytes, columns: Sequence[np.ndarray], keys: int) -> np.ndarray:

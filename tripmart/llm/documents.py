@@ -12,15 +12,16 @@ _SMALLEST_LONG, _LARGEST_LONG = -(1 << 63), (1 << 63) - 1
 
 
 def text_of(column: str = "text") -> Column:
-    """The text, empty where it is null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text, empty where it is null, and with replacement characters for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def document_key(id_column: str = "doc_id") -> Column:
     """Sixteen bytes that identify a document and sort by its rank."""
     # With its sign bit flipped, a number sorts like its bytes.
     number = F.coalesce(F.col(id_column).cast("long"), F.lit(_LARGEST_LONG)).bitwiseXOR(F.lit(_SMALLEST_LONG))
-    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (number, F.xxhash64(text_of())))))
+    content = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (number, content))))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
