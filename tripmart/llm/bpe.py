@@ -6,8 +6,8 @@
    the commonest are no hot key. The task that a word reaches encodes it the first time and then looks it up.
 3. The ids are joined back to their blocks and laid out by position.
 
-Decoding joins the ids to the table of token bytes. Special tokens are ordinary text. Words and ids travel packed,
-many to a row, which keeps the three shuffles together about as large as the compressed corpus.
+Decoding joins the ids to the broadcast table of token bytes. Special tokens are ordinary text. Words and ids
+travel packed, many to a row, which keeps the three shuffles together about as large as the compressed corpus.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.arrays import changes, word_hashes
 from tripmart.llm.documents import text_of, unpack_with
-from tripmart.llm.tasks import bundles, group_count, map_rows, rows_of, use_small_batches
+from tripmart.llm.tasks import array_udf, bundles, group_count, map_rows, rows_of, use_small_batches
 from tripmart.operators.sizing import spread_for_parsing
 
 # Contractions, then letters, digits or other signs with one leading space, then white space.
@@ -78,10 +78,10 @@ class Vocabulary:
         """The smallest unsigned type whose largest value is no id, and so can end the ids of a word."""
         return np.min_scalar_type(max(self.ranks.values()) + 1)
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.RecordBatch:
         """``token_id, token``: the bytes of each id."""
         ids, tokens = pa.array(self.ranks.values(), pa.int32()), pa.array(self.ranks.keys(), pa.binary())
-        return spark.createDataFrame(pa.table({"token_id": ids, "token": tokens}))
+        return pa.record_batch({"token_id": ids, "token": tokens})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20) -> DataFrame:
@@ -112,20 +112,21 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
-    """Every row with the bytes ``decoded`` in place of the column ``ids``.
+    """Every row with the bytes that its ``ids`` stand for as ``decoded``, which replaces a column of that name.
 
-    A null or empty list gives no bytes, and a null or unknown id the replacement character. The token table is
-    broadcast, so each row's tokens stay together and in order, and nothing is shuffled.
+    A null or empty list gives no bytes, and a null or unknown id the replacement character. This is a broadcast hash
+    join with the token table. Arrow does it on all ids of a batch at once, since a Spark row per token costs more
+    than all of the encoding.
     """
-    use_small_batches(rows.sparkSession)
-    others = F.struct("*").withField("decoded", F.lit(0)).dropFields(ids).alias("row")
-    tokens = rows.select(others, F.col(ids).alias("ids"))
-    tokens = tokens.select("row", F.posexplode_outer("ids").alias("position", "token_id"))
-    tokens = tokens.join(F.broadcast(vocabulary.token_table(rows.sparkSession)), "token_id", "left")
-    missing = F.when(F.isnull("position"), F.lit(b"")).otherwise(F.lit("\N{REPLACEMENT CHARACTER}".encode()))
-    opening_row = F.when(F.zeroifnull("position") == 0, F.col("row"))
-    stream = tokens.select(opening_row.alias("row"), F.coalesce("token", missing).alias("decoded"))
-    return unpack_with(stream.mapInArrow(_concatenate, stream.schema), "decoded")
+    table = rows.sparkSession.sparkContext.broadcast(vocabulary.token_table())
+
+    def join(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), table.value["token_id"])
+        tokens = table.value["token"].take(matches).fill_null("\N{REPLACEMENT CHARACTER}".encode())
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0)))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), b"")
+
+    return rows.withColumn("decoded", array_udf(join, "binary")(ids))
 
 
 def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -240,21 +241,3 @@ def _word_ids(words: bytes, replies: list[bytes], groups: int, id_type: np.dtype
         raise RuntimeError("the documents changed while they were being encoded")
     offsets = np.append(0, ends - np.arange(len(ends)))
     return pa.ListArray.from_arrays(offsets, ids[~is_end].astype(np.int32)).take(np.argsort(order))
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that carries a row up to the next one, which may be batches later."""
-    open_row, parts = None, []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["row"].is_valid()).to_pylist()
-        stretches = pa.ListArray.from_arrays([0, *starts, len(batch)], batch["decoded"].cast(pa.binary()))
-        continued, *begun = pc.binary_join(stretches, b"").to_pylist()
-        parts.append(continued)
-        if begun:
-            rows = batch["row"].take(starts)
-            if open_row is not None:
-                rows, begun = pa.concat_arrays([open_row, rows]), [b"".join(parts), *begun]
-            open_row, parts = rows[-1:], begun[-1:]
-            yield pa.record_batch({"row": rows[:-1], "decoded": pa.array(begun[:-1], pa.binary())})
-    if open_row is not None:
-        yield pa.record_batch({"row": open_row, "decoded": [b"".join(parts)]})

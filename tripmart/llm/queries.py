@@ -73,8 +73,12 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     vocabulary = Vocabulary.load()
     encoded = encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
     spelled = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    measured = encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)})
-    return decode(measured, vocabulary).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
