@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 from typing import TypeVar
 
@@ -88,9 +88,14 @@ def bundles(items: Iterable[Item], size_of: Callable[[Item], int], enough: int)
         yield bundle
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a write frees its shuffle files when it ends, and not at some later garbage collection."""
+    return default_setting(spark, _FREE_SHUFFLES, "true")
+
+
 def stored(df: DataFrame, folder: StoragePath | None = None) -> DataFrame:
     """Compute ``df`` into shared storage, where a lost executor cannot take it, and free its shuffle files."""
-    with default_setting(df.sparkSession, _FREE_SHUFFLES, "true"):
+    with freeing_shuffles(df.sparkSession):
         return materialize(df, folder)
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.documents import text_of
-from tripmart.llm.tasks import stored
+from tripmart.llm.tasks import freeing_shuffles, stored
 from tripmart.operators.joins import join_on_key
-from tripmart.storage import StoragePath
 
 # Values that the WARC 1.1 standard fixes.
 _VERSION = "WARC/1.1"
@@ -64,15 +63,16 @@ class Archive:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Archive:
         """The archive that :meth:`save` wrote to a folder."""
-        reader = spark.read.option("recursiveFileLookup", True)
-        return cls(reader.parquet(f"{path}/headers"), reader.parquet(f"{path}/payloads"))
+        return cls(spark.read.parquet(f"{path}/headers"), spark.read.parquet(f"{path}/payloads"))
 
     def save(self, path: str) -> Archive:
         """Write both tables as Parquet to a new folder, and return the archive that is read from there."""
-        folder = StoragePath(self.headers.sparkSession, path)
+        spark = self.headers.sparkSession
         # Payloads go first, so that no header is ever stored without its payload.
-        payloads = stored(self.payloads, folder / "payloads")
-        return Archive(stored(self.headers, folder / "headers"), payloads)
+        with freeing_shuffles(spark):
+            self.payloads.write.parquet(f"{path}/payloads", compression="zstd")
+            self.headers.write.parquet(f"{path}/headers", compression="zstd")
+        return self.load(spark, path)
 
     def records(self) -> DataFrame:
         """``header, payload`` of every record. A payload that is missing or has changed fails the job."""

@@ -27,7 +27,7 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BYTES_PER_BATCH = 4 << 20
 
 
-def write_warc(records: DataFrame, path: str, compression_level: int = 1) -> DataFrame:
+def write_warc(records: DataFrame, path: str, compression_level: int = 6) -> DataFrame:
     """Write rows of ``header, payload`` to a new folder, and return ``file, records, bytes`` for each file.
 
     A partition becomes one ``.warc.gz`` file, in which each record is a gzip member of its own. A file gets its
