@@ -17,14 +17,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 def scratch_root(spark: SparkSession) -> StoragePath:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root is None:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
+        context.setCheckpointDir(StoragePath(spark, f"file:{tempfile.gettempdir()}").session_folder("tripmart").uri)
         root = context.getCheckpointDir()
     return StoragePath(spark, root)
 
