@@ -200,6 +200,12 @@ def test_numbers_and_strings_keep_their_spelling(spark):
     assert applied(spark, "string", bodies, json_fields(json_objects("v")[0])["{k"]) == values + strings
 
 
+def test_every_plain_fraction_keeps_its_spelling(spark):
+    whole, fraction = (f"substr(string(abs(xxhash64(id, {n}))), 1, 1 + id % {n})" for n in (9, 11))
+    numbers = spark.range(100_000).selectExpr(f"concat(if(id % 5 = 0, '0', {whole}), '.', reverse({fraction})) AS n")
+    assert numbers.where(json_fields(F.format_string('{"k":%s}', "n"))["k"] != F.col("n")).isEmpty()
+
+
 def test_totals_beyond_64_bits_of_cents_are_exact(spark):
     amounts = spark.range(1000).select(F.lit(1e15).alias("amount"))
     assert amounts.agg(exact_sum(amounts, "amount")).first()[0] == 10**18

@@ -2,7 +2,8 @@
 
 Spark's parser has three habits that lose information: it ignores what follows the first value, prints numbers
 anew, and returns an object and a string that spells one as the same text. The functions here mark such places
-with a token before they call it, and take the token out of what it returns.
+with a token before they call it, and take the token out of what it returns. Most texts have no such place, which a
+much quicker search shows first.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ _NUMBER_END = r"(?![0-9.eE])"
 # Integers are printed as they were written, and a double holds any fifteen digits.
 _INTEGER = rf"(?:0|-?[1-9][0-9]*+){_NUMBER_END}"
 _FRACTION_OR_SHORT_INTEGER = rf"-?(?:[0-9]++[.eE][0-9eE+-]++|[0-9]{{1,15}}+{_NUMBER_END})"
+# A fraction is printed as it was written too, unless it has a trailing zero, is tiny, large or long, or has an
+# exponent. The last alternative is the integer -0.
+_MAY_BE_RESPELLED = (
+    r"\.(?:[0-9]{2,}+(?<=0)|000|[0-9]{9}|(?<=[0-9]{8}\.))",
+    r"[0-9](?:[eE][+-]?[0-9]++|(?<=-0))[\s,\]}]",
+)
 
 
 def parse_whole(text: ColumnOrName, data_type: str) -> Column:
@@ -49,7 +56,9 @@ def json_objects(text: ColumnOrName, envelope_key: str | None = None) -> Column:
 
     Elements that are not objects are null. Numbers keep their spelling.
     """
-    marked = F.regexp_replace(with_marked_numbers(text), r'"(?=\{|\\u007[bB])', f'"{_MARK}')
+    text, marked = to_column(text), _with_marked_numbers(text)
+    may_pose_as_object = text.contains('"{') | text.contains('"\\u007')
+    marked = F.when(may_pose_as_object, F.regexp_replace(marked, r'"(?=\{|\\u007[bB])', f'"{_MARK}')).otherwise(marked)
     if envelope_key is None:
         elements = parse_whole(marked, "array<string>")
     else:
@@ -62,20 +71,8 @@ def json_fields(record: ColumnOrName) -> Column:
 
     Unlike a struct, the map needs no schema in advance and tells an absent key from an explicit null.
     """
-    fields = F.from_json(with_marked_numbers(record), "map<string, string>")
-    return F.transform_values(fields, lambda _, value: source_text(value))
-
-
-def with_marked_numbers(text: ColumnOrName) -> Column:
-    """JSON text in which the numbers that Spark would respell are safe from it. See :func:`source_text`."""
-    return _quote_numbers(text, _INTEGER, _MARK)
-
-
-def source_text(value: ColumnOrName) -> Column:
-    """A value that Spark took as text from :func:`with_marked_numbers`, as it was written."""
-    value = to_column(value)
-    number = F.substr(value, F.lit(len(_MARK) + 1))
-    return F.when(value.startswith(_MARK), number).when(value.contains(_MARK), _unmarked(value)).otherwise(value)
+    fields = F.from_json(_with_marked_numbers(record), "map<string, string>")
+    return F.transform_values(fields, lambda _, value: _source_text(value))
 
 
 def with_long_integers_quoted(text: ColumnOrName) -> Column:
@@ -84,10 +81,23 @@ def with_long_integers_quoted(text: ColumnOrName) -> Column:
     return F.when(text.rlike("[0-9]{16}"), _quote_numbers(text, _FRACTION_OR_SHORT_INTEGER, "")).otherwise(text)
 
 
+def _with_marked_numbers(text: ColumnOrName) -> Column:
+    """JSON text in which the numbers that Spark would respell are safe from it. See :func:`_source_text`."""
+    text = to_column(text)
+    has_odd_fraction, has_exponent = map(text.rlike, _MAY_BE_RESPELLED)
+    return F.when(has_odd_fraction | has_exponent, _quote_numbers(text, _INTEGER, _MARK)).otherwise(text)
+
+
+def _source_text(value: Column) -> Column:
+    """A value that Spark took as text from :func:`_with_marked_numbers`, as it was written."""
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))).otherwise(_unmarked(value))
+
+
 def _quote_numbers(text: ColumnOrName, unless: str, mark: str) -> Column:
     """Each match starts where the last one ended and passes over whole strings, so their digits are left alone."""
     return F.regexp_replace(text, rf'\G((?:[^"0-9-]++|{_STRING}|{unless})*+)({_NUMBER})', f'$1"{mark}$2"')
 
 
 def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, f'"{_MARK}([0-9.eE+-]++)"|(")' + _MARK, "$1$2")
+    restored = F.regexp_replace(text, f'"{_MARK}([0-9.eE+-]++)"|("){_MARK}', "$1$2")
+    return F.when(text.contains(_MARK), restored).otherwise(text)

@@ -63,16 +63,18 @@ class _RideColumns:
     def __init__(self) -> None:
         self._names = dict(zip(RIDE_FIELDS, RIDE_COLUMNS, strict=True))
         self._typed = {name: parse_as(name, RIDE_FIELDS[key]) for key, name in self._names.items()}
+        self._texts = [key for key, data_type in RIDE_FIELDS.items() if data_type == _TEXT]
 
     def known(self, records: DataFrame) -> DataFrame:
         """A column for each of ``RIDE_FIELDS``."""
-        return field_texts(records, self._names).withColumns(self._typed)
+        return field_texts(records, self._names, self._texts).withColumns(self._typed)
 
     def all(self, records: DataFrame, names: FieldNames) -> DataFrame:
         """Also keep the text of every other field. A type guessed from one run could lose the next one's values."""
         others = [key for key in field_names(records) if key not in RIDE_FIELDS]
         columns = names.assign("$", others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *RESERVED_NAMES})
-        return field_texts(records, self._names | dict(zip(others, columns, strict=True))).withColumns(self._typed)
+        texts = field_texts(records, self._names | dict(zip(others, columns, strict=True)), [*self._texts, *others])
+        return texts.withColumns(self._typed)
 
 
 def load_rides(

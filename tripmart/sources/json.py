@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.functions.json import (
-    json_fields,
-    json_objects,
-    parse_whole,
-    source_text,
-    with_long_integers_quoted,
-    with_marked_numbers,
-)
+from tripmart.functions.json import json_fields, json_objects, parse_whole, with_long_integers_quoted
 from tripmart.functions.names import FieldNames, quoted, snake_case_of
 from tripmart.operators.inference import detected_type
 from tripmart.operators.nested import RESERVED_NAMES, renamed_type
@@ -23,6 +16,9 @@ from tripmart.operators.shapes import MOST_FIELDS, discover_type
 from tripmart.operators.sizing import spread_for_parsing
 from tripmart.scratch import materialize
 
+# How Spark prints a fraction or a zero, and how a value that may hold one begins.
+_MAY_HOLD_A_NUMBER = r'\A(?:-?[0-9]++\.|0\z|"-?Infinity|[\[{])'
+
 
 def read_bodies(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
     """``body``: the text of each JSON file, or of each line of JSON-lines files."""
@@ -45,11 +41,18 @@ def keep_fields(records: DataFrame, fields: Sequence[str], default: str | None =
     return records.withColumn("_fields", json_fields("record")).drop("record").withColumns(columns).drop("_fields")
 
 
-def field_texts(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Replace ``record`` by the text of some keys, quoted or not. ``columns`` maps each key to its column name."""
-    texts = F.json_tuple(with_marked_numbers("record"), *columns).alias(*columns.values())
-    marked = records.select("*", texts).drop(records["record"])
-    return marked.withColumns({name: source_text(quoted(name)) for name in columns.values()})
+def field_texts(records: DataFrame, columns: Mapping[str, str], as_written: Collection[str] = ()) -> DataFrame:
+    """Replace ``record`` by the text of some keys, quoted or not. ``columns`` maps each key to its column name.
+
+    A number keeps its value, and for the keys ``as_written`` also its spelling, which takes a second look.
+    """
+    source, spelled = "json record", {}
+    own = json_fields(quoted(source))
+    for key in as_written:
+        text = F.col(quoted(columns[key]))
+        spelled[columns[key]] = F.when(text.rlike(_MAY_HOLD_A_NUMBER), own[key]).otherwise(text)
+    texts = F.json_tuple(quoted(source), *columns).alias(*columns.values())
+    return records.withColumnRenamed("record", source).select("*", texts).withColumns(spelled).drop(source)
 
 
 def field_names(records: DataFrame) -> list[str]:
