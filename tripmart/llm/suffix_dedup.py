@@ -239,10 +239,10 @@ def _unseen_windows(runs: pa.Table, sizes: np.ndarray, begins: np.ndarray, lengt
 
 
 def _hash_classes(text: bytes, positions: np.ndarray, length: int, classes: int) -> np.ndarray:
-    """A class for each window by the bytes at its two ends, where windows around the same anchor differ most."""
+    """A class for each window by all its bytes. In templated text, many differ only somewhere in the middle."""
     words = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     hashes = np.zeros(len(positions), np.uint64)
-    for shift in (0, length - 8):
+    for shift in (*range(0, length - 8, 8), length - 8):
         hashes += words[shift:][positions]
         hashes *= MIXER
     hashes >>= np.uint64(32)
