@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.support import prose, sha256, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of
 from tripmart.llm.expected_sql import ARCHIVED_PAGES
 from tripmart.llm.queries import archived_pages
 from tripmart.llm.warc import Archive, list_captures
@@ -72,6 +72,14 @@ def test_foreign_records_come_back_byte_for_byte_although_tasks_fail(spark, tmp_
         write_warc(archive.records(), f"{tmp_path}/out")
 
 
+def test_stored_payloads_stay_in_their_buckets_but_for_a_very_common_one(spark, tmp_path):
+    records = spark.range(900).selectExpr("binary(string(id)) AS header", "binary(string(id % 3 * id)) AS payload")
+    rebuilt = Archive.of_records(records).save(f"{tmp_path}/it's here").records()
+    assert_same_rows(rebuilt, records)
+    assert "Bucketed: true" in plan_of(rebuilt)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_damage_is_noticed(spark):
     archive, changed = Archive.of_pages(pages(spark, [(1, "a", "page")])), F.lit(b"paeg")
     for payloads in (archive.payloads.withColumn("payload", changed), archive.payloads.limit(0)):

@@ -2,13 +2,17 @@
 
 A record is a ``header``, which is all its bytes before the payload, and a ``payload``. The archive keeps each
 different payload once, under its SHA-256, and the exact headers in a table of their own. A join puts records
-together again, and every payload is checked against its digest on the way out.
+together again, and every payload is checked against its digest on the way out. Stored payloads are bucketed by
+digest, so that join moves only the headers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +20,8 @@ from pyspark.sql import functions as F
 from tripmart.llm.documents import text_of
 from tripmart.llm.tasks import freeing_shuffles, stored
 from tripmart.operators.joins import join_on_key
+from tripmart.operators.sizing import broadcast_if_small
+from tripmart.storage import StoragePath
 
 # Values that the WARC 1.1 standard fixes.
 _VERSION = "WARC/1.1"
@@ -26,6 +32,9 @@ _LINE_END = "\r\n"
 # An extension field, which ties a record to the row that it was made from.
 _PAGE_ID = "WARC-Page-ID"
 
+# A payload with more records than this is taken out of its bucket, so that many tasks can rebuild them.
+_RECORDS_PER_PAYLOAD = 200
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -63,24 +72,41 @@ class Archive:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Archive:
         """The archive that :meth:`save` wrote to a folder."""
-        return cls(spark.read.parquet(f"{path}/headers"), spark.read.parquet(f"{path}/payloads"))
+        folder = StoragePath(spark, path)
+        buckets = int((folder / "buckets.txt").read_text())
+        layout = f"(digest string, payload binary) USING parquet CLUSTERED BY (digest) INTO {buckets} BUCKETS"
+        location = f"{folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
+        with _external_table(spark) as table:
+            spark.sql(f"CREATE TABLE {table} {layout} LOCATION '{location}'")
+            return cls(spark.read.parquet(f"{folder}/headers"), spark.table(table))
 
     def save(self, path: str) -> Archive:
         """Write both tables as Parquet to a new folder, and return the archive that is read from there."""
         spark = self.headers.sparkSession
-        # Payloads go first, so that no header is ever stored without its payload.
-        with freeing_shuffles(spark):
-            self.payloads.write.parquet(f"{path}/payloads", compression="zstd")
-            self.headers.write.parquet(f"{path}/headers", compression="zstd")
+        folder, buckets = StoragePath(spark, path), int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if folder.names():
+            raise FileExistsError(folder.uri)
+        with freeing_shuffles(spark), _external_table(spark) as table:
+            writer = self.payloads.write.bucketBy(buckets, "digest").sortBy("digest")
+            writer.saveAsTable(table, "parquet", path=f"{folder}/payloads", compression="zstd")
+            self.headers.write.parquet(f"{folder}/headers", compression="zstd")
+        # This comes last, so that an unfinished archive cannot be loaded.
+        (folder / "buckets.txt").create_text(str(buckets))
         return self.load(spark, path)
 
     def records(self) -> DataFrame:
         """``header, payload`` of every record. A payload that is missing or has changed fails the job."""
-        joined = join_on_key(self.headers.where("digest IS NOT NULL"), self.payloads, ["digest"], "left")
+        headers, key = self.headers.where("digest IS NOT NULL"), ["digest"]
+        uses = headers.groupBy(key).count()
+        common = broadcast_if_small(stored(uses.where(F.col("count") > _RECORDS_PER_PAYLOAD).select(key)))
+        in_place = join_on_key(headers, common, key, "left_anti").join(self.payloads.hint("merge"), key, "left")
+        common_payloads = self.payloads.join(common, key, "left_semi")
+        spread = join_on_key(join_on_key(headers, common, key, "left_semi"), common_payloads, key, "left")
+
         intact = _digest(F.col("payload")) == F.col("digest")
         payload = F.when(intact, F.col("payload")).otherwise(_fail("missing or damaged payload ", F.col("digest")))
         bare = self.headers.where("digest IS NULL").select("header", F.lit(b""))
-        return joined.select("header", payload.alias("payload")).union(bare)
+        return in_place.unionByName(spread).select("header", payload.alias("payload")).union(bare)
 
 
 def warc_field(header: Column, name: str) -> Column:
@@ -118,6 +144,16 @@ def list_captures(records: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _external_table(spark: SparkSession) -> Iterator[str]:
+    """A passing name in the catalog, which is the only way to tell Spark of buckets. Its files stay."""
+    table = f"payloads_{uuid4().hex}"
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def _digest(payload: Column) -> Column:
     return F.sha2(payload, 256)
 
