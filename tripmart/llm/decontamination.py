@@ -109,7 +109,9 @@ def _copies(docs: DataFrame, benchmark: DataFrame, rules: Contamination) -> Data
 
         copy = "item_id: long, score: long, similarity: double, start_word: long, end_word: long"
         search = value_udf(lambda text, found: _search(text, found, rules), f"array<struct<{copy}>>")
-        passages = texts.join(broadcast_if_small(suspects), "doc").dropDuplicates(["doc"])
+        # Only the keys may be broadcast: the words of the items repeat, so their stored size says little.
+        suspected = join_on_key(texts, broadcast_if_small(suspects.select("doc")), ["doc"], "left_semi")
+        passages = suspected.dropDuplicates(["doc"]).join(suspects.hint("merge"), "doc")
         return stored(passages.select("doc", "doc_id", F.inline(search("text", "items"))))
 
 
