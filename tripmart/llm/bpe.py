@@ -95,7 +95,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 16 << 20)
     rows = spread_for_parsing(docs).select(others, text_of().alias("text"))
     row_type, pattern = rows.schema["row"].dataType, vocabulary.pattern
     # In a fixed order, a task that runs again forms the same blocks.
-    blocks = rows.sortWithinPartitions(F.xxhash64("text")).mapInArrow(
+    ordered = rows.withColumn("order", F.xxhash64("text", F.to_json("row"))).sortWithinPartitions("order")
+    blocks = ordered.drop("order").mapInArrow(
         lambda batches: _blocks(batches, pattern, block_bytes),
         T.StructType.fromDDL(_BLOCK).add("rows", T.ArrayType(row_type)),
     )
@@ -152,25 +153,36 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern).findall
     for number, bundle in enumerate(bundles(batches, lambda batch: batch.nbytes, block_bytes)):
-        numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        texts = (text for batch in bundle for (text,) in rows_of([batch["text"]]))
-        layouts = [np.fromiter(map(numbers.__getitem__, split(text, concurrent=False)), np.uint32) for text in texts]
-        words, layout = _compress(list(numbers), np.concatenate(layouts))
+        rows = pa.concat_arrays([batch["row"] for batch in bundle])
+        words, layout, lengths = _compress(*_split(bundle, pattern))
         # The id depends on the words, so that ids meant for other words are missed rather than misplaced.
         block = xxhash.xxh3_64_intdigest(words, TaskContext.get().partitionId() << 32 | number) >> 1
-        rows = pa.concat_arrays([batch["row"] for batch in bundle])
-        columns = {"block": [block], "words": [words], "layout": [layout], "lengths": [list(map(len, layouts))]}
+        columns = {"block": [block], "words": [words], "layout": [layout], "lengths": [lengths]}
         yield pa.record_batch({**columns, "rows": pa.ListArray.from_arrays([0, len(rows)], rows)})
 
 
-def _compress(words: list[str], layout: np.ndarray) -> tuple[bytes, bytes]:
+def _split(batches: list[pa.RecordBatch], pattern: str) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct words, and for each text their numbers by position. The list is emptied to free the texts."""
+    find, numbers, layouts = regex.compile(pattern).findall, defaultdict(count().__next__), []
+    while batches:
+        for (text,) in rows_of([batches.pop(0)["text"]]):
+            layouts.append(np.fromiter(map(numbers.__getitem__, find(text, concurrent=False)), np.uint32))
+    return pa.array(list(numbers), pa.binary()), layouts
+
+
+def _compress(words: pa.Array, layouts: list[np.ndarray]) -> tuple[bytes, bytes, list[int]]:
     """With the commonest words numbered first and each byte of the numbers apart, a position takes 12 bits."""
-    order = np.argsort(-np.bincount(layout, minlength=len(words)), kind="stable")
-    planes = np.argsort(order).astype("<u4")[layout].view(np.uint8).reshape(-1, 4).T
-    joined = b"".join([words[number].encode() + _SEPARATOR for number in order.tolist()])
-    return zstandard.compress(joined, 1), zstandard.compress(planes.tobytes(), 1)
+    counts = np.zeros(len(words), np.int64)
+    for layout in layouts:
+        np.add.at(counts, layout, 1)
+    order = np.argsort(-counts, kind="stable")
+    renumbered = np.argsort(order).astype(np.uint32)
+    for layout in layouts:
+        layout[:] = renumbered[layout]
+    planes = np.concatenate(layouts, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    joined = _SEPARATOR.join([*words.take(order).to_pylist(), b""])
+    return zstandard.compress(joined, 1), zstandard.compress(planes, 1), list(map(len, layouts))
 
 
 def _by_group(compressed: bytes, groups: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
