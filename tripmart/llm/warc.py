@@ -32,6 +32,7 @@ _LINE_END = "\r\n"
 # An extension field, which ties a record to the row that it was made from.
 _PAGE_ID = "WARC-Page-ID"
 
+_BUCKET_COUNT = "buckets.txt"
 # A payload with more records than this is taken out of its bucket, so that many tasks can rebuild them.
 _RECORDS_PER_PAYLOAD = 200
 
@@ -73,11 +74,7 @@ class Archive:
     def load(cls, spark: SparkSession, path: str) -> Archive:
         """The archive that :meth:`save` wrote to a folder."""
         folder = StoragePath(spark, path)
-        buckets = int((folder / "buckets.txt").read_text())
-        layout = f"(digest string, payload binary) USING parquet CLUSTERED BY (digest) INTO {buckets} BUCKETS"
-        location = f"{folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
-        with _external_table(spark) as table:
-            spark.sql(f"CREATE TABLE {table} {layout} LOCATION '{location}'")
+        with _payload_table(spark, folder, int((folder / _BUCKET_COUNT).read_text())) as table:
             return cls(spark.read.parquet(f"{folder}/headers"), spark.table(table))
 
     def save(self, path: str) -> Archive:
@@ -86,12 +83,11 @@ class Archive:
         folder, buckets = StoragePath(spark, path), int(spark.conf.get("spark.sql.shuffle.partitions"))
         if folder.names():
             raise FileExistsError(folder.uri)
-        with freeing_shuffles(spark), _external_table(spark) as table:
-            writer = self.payloads.write.bucketBy(buckets, "digest").sortBy("digest")
-            writer.saveAsTable(table, "parquet", path=f"{folder}/payloads", compression="zstd")
+        with freeing_shuffles(spark), _payload_table(spark, folder, buckets) as table:
+            self.payloads.select("digest", "payload").write.insertInto(table)
             self.headers.write.parquet(f"{folder}/headers", compression="zstd")
         # This comes last, so that an unfinished archive cannot be loaded.
-        (folder / "buckets.txt").create_text(str(buckets))
+        (folder / _BUCKET_COUNT).create_text(str(buckets))
         return self.load(spark, path)
 
     def records(self) -> DataFrame:
@@ -145,9 +141,13 @@ def list_captures(records: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _external_table(spark: SparkSession) -> Iterator[str]:
-    """A passing name in the catalog, which is the only way to tell Spark of buckets. Its files stay."""
-    table = f"payloads_{uuid4().hex}"
+def _payload_table(spark: SparkSession, folder: StoragePath, buckets: int) -> Iterator[str]:
+    """A passing name in the catalog, which is the only way to tell Spark of buckets. The files outlast it."""
+    table, location = f"payloads_{uuid4().hex}", f"{folder}/payloads".replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"""CREATE TABLE {table} (digest string, payload binary) USING parquet OPTIONS (compression 'zstd')
+            CLUSTERED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"""
+    )
     try:
         yield table
     finally:
