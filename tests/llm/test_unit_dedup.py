@@ -3,21 +3,39 @@ import unicodedata
 from dataclasses import replace
 from itertools import pairwise
 
+from hypothesis import given
+from hypothesis import strategies as st
+from xxhash import xxh3_64_digest
+
 from tests.llm.support import CLASHING_NAMES, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from tripmart.llm.queries import repeated_lines
 from tripmart.llm.unit_dedup import LINE_PARTS, LINES, PARAGRAPHS, find_repeated_units, remove_repeated_units
 
 
+def folded(text):
+    return unicodedata.normalize("NFKC", text).casefold().split()
+
+
+def unit_spans(text, units):
+    cuts = {0, *(match.end() for match in re.finditer(units.ending, text)), len(text)}
+    for start, end in pairwise(sorted(cuts)):
+        if len(" ".join(folded(text[start:end]))) > units.run_on_chars:
+            words = list(re.finditer(r"\S+\s*", text[start:end]))
+            ranks = [int.from_bytes(xxh3_64_digest(" ".join(folded(w[0])).encode()), signed=True) for w in words]
+            lowest = (at for at in range(1, len(words) - 1) if ranks[at] == min(ranks[at - 1 : at + 2]))
+            cuts.update(start + words[at].end() for at in lowest)
+    return [(start, end) for start, end in pairwise(sorted(cuts)) if text[start:end].strip()]
+
+
 def one_by_one(texts, units):
     seen = set()
     for doc_id, text in sorted(texts.items()):
-        spans = list(pairwise([0, *(match.end() for match in re.finditer(units.ending, text)), len(text)]))
-        spans, gone = [(start, end) for start, end in spans if text[start:end].strip()], set()
+        spans, gone = unit_spans(text, units), set()
         for first, (start, _) in enumerate(spans):
             words = []
             for begin, end in spans[first:]:
-                words += unicodedata.normalize("NFKC", text[begin:end]).casefold().split()
+                words += folded(text[begin:end])
                 if len(key := " ".join(words)) >= units.min_chars:
                     gone.update(range(start, end) if key in seen else ())
                     seen.add(key)
@@ -55,5 +73,28 @@ def test_a_passage_inside_a_line_goes_but_a_stock_phrase_stays(spark):
     assert_same_rows(cut, [(*row, *CLASHING_NAMES) for row in expected])
 
 
+def test_a_passage_without_punctuation_goes_and_the_words_around_it_stay(spark):
+    def spoken(seed, words):
+        return prose(seed, words).replace(".", "").split()
+
+    passage = spoken("passage", 60)
+    around = {n: (spoken(n, n), spoken(-n, 30)) for n in range(1, 40)}
+    texts = {n: " ".join([*before, *passage, *after]) for n, (before, after) in around.items()}
+    texts[1] = texts[1].upper()
+    left = dict(rows_of(remove_repeated_units(documents(spark, texts))))
+    assert left.pop(1) == texts[1]
+    for n, text in left.items():
+        (before, after), words = around[n], text.split()
+        assert words[:n] == before and words[-30:] == after
+        assert len(words) - n - 30 <= 8
+
+
+@given(st.text("ab ﬁ\n.\u00a0", max_size=60))
+def test_units_cover_a_text_without_gaps(text):
+    bounds, units = replace(LINE_PARTS, run_on_chars=3).split(text)
+    assert bounds == sorted(bounds) and (bounds[0], bounds[-1]) == (0, len(text))
+    assert units == [" ".join(folded(text[start:end])) for start, end in pairwise(bounds)]
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert rows_of(find_repeated_units(documents(spark, {})), "doc_id", "n_removed", "removed", "text") == []

@@ -6,7 +6,8 @@ original text, with their offsets reported.
 
 A unit with fewer than ``min_chars`` normalised characters is hashed together with as many of the next as it takes
 to reach that many. So a heading or a stock phrase goes only as part of a longer repeat, and units can be small
-enough to find a passage that was pasted into the middle of a line.
+enough to find a passage that was pasted into the middle of a line. Where a line runs on without punctuation, as in
+a transcript, it is cut at *landmarks*: words chosen by their hash, which every copy of a passage has in common.
 """
 
 from __future__ import annotations
@@ -14,30 +15,48 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import Span, gaps, merge_spans
+from tripmart.llm.arrays import Span, gaps, merge_spans, word_hashes
 from tripmart.llm.census import recurring_keys
 from tripmart.llm.documents import keyed_texts, pack_with, text_of, unpack
 from tripmart.llm.tasks import stored, value_udf
 
+_WORD = re.compile(r"\S+\s*")
+
 
 @dataclass(frozen=True)
 class Units:
-    """A pattern for what ends a unit and still belongs to it, and the fewest characters that count as a repeat."""
+    """A pattern for what ends a unit and still belongs to it, and the fewest characters that count as a repeat.
+
+    A unit with more than ``run_on_chars`` characters is cut again at its landmarks. Without that, units stay whole.
+    """
 
     ending: str
     min_chars: int = 100
+    run_on_chars: int | None = None
+
+    def split(self, text: str) -> tuple[list[int], list[str]]:
+        """The offsets at which the text is cut, from 0 to its length, and the normalised units between them."""
+        bounds, units = [0], []
+        for end in (*(match.end() for match in re.finditer(self.ending, text)), len(text)):
+            unit = _normalised(text[bounds[-1] : end])
+            if self.run_on_chars is not None and len(unit) > self.run_on_chars:
+                for landmark in _landmarks(text, bounds[-1], end):
+                    units.append(_normalised(text[bounds[-1] : landmark]))
+                    bounds.append(landmark)
+                unit = _normalised(text[bounds[-1] : end])
+            units.append(unit)
+            bounds.append(end)
+        return bounds, units
 
     def digests(self, text: str) -> list[np.ndarray]:
         """The two halves of the 128-bit digest, the start and the end of each unit or group of short units."""
-        bounds = [0, *(match.end() for match in re.finditer(self.ending, text)), len(text)]
-        units = [_normalised(text[start:end]) for start, end in pairwise(bounds)]
+        bounds, units = self.split(text)
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         filled = np.flatnonzero(sizes)
         joined = " ".join(filter(None, units))
@@ -54,8 +73,8 @@ class Units:
 
 PARAGRAPHS = Units(r"\n[^\S\n]*\n\s*")
 LINES = Units(r"\n+")
-# Lines, cut again after the punctuation that ends a sentence or a clause.
-LINE_PARTS = Units(r"[\n.,;:!?。，；！？](?:\s+|(?<![.,;:!?]))")
+# Lines, cut again after the punctuation that ends a sentence or a clause, and inside long clauses.
+LINE_PARTS = Units(r"[\n.,;:!?。，；！？](?:\s+|(?<![.,;:!?]))", run_on_chars=100)
 
 
 def find_repeated_units(docs: DataFrame, units: Units = LINE_PARTS) -> DataFrame:
@@ -86,6 +105,13 @@ def _normalised(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
+def _landmarks(text: str, start: int, end: int) -> list[int]:
+    """Where the words of a stretch end whose hash is no greater than either neighbour's: about every third."""
+    words = list(_WORD.finditer(text, start, end))
+    hashes = word_hashes([_normalised(word[0]).encode() for word in words]).tolist()
+    return [words[at].end() for at in range(1, len(words) - 1) if hashes[at - 1] >= hashes[at] <= hashes[at + 1]]
+
+
 def _without(text: str, spans: list[dict] | None) -> tuple[int, list[Span], str]:
     removed = merge_spans((span["start"], span["end"]) for span in spans or ())
     rest = "".join(text[start:end] for start, end in gaps(removed, len(text)))
