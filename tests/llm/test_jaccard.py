@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -6,7 +7,7 @@ from tests.llm import brute_force
 from tests.llm.support import CLASHING_NAMES, documents, edited, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 from tripmart.llm import jaccard
-from tripmart.llm.jaccard import Similarity, drop_near_duplicates, similar_groups, similar_pairs
+from tripmart.llm.jaccard import Similarity, drop_near_duplicates, link_counts, similar_groups, similar_pairs
 from tripmart.llm.queries import near_duplicate_groups
 
 
@@ -43,6 +44,24 @@ def test_every_link_between_different_sets_is_found_at_another_threshold(spark):
     assert_same_rows(similar_pairs(documents(spark, texts), Similarity(0.6, 3, hash_orders=3)), expected)
 
 
+def test_link_counts_take_in_every_copy_of_a_partner(spark):
+    texts = mutations(3, 40)
+    texts |= {1000 + n: text for n, text in enumerate([*texts.values()][:15] * 2)} | {2000: None, 2001: "", 2002: ""}
+    degrees = Counter(end for *ends, _ in brute_force.links(texts) for end in ends)
+    sets = {doc_id: brute_force.shingles(text) or doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
+    classes = {found: doc_id for doc_id, found in sets.items()}
+    counted = link_counts(with_clashing_columns(documents(spark, texts)))
+    assert_same_rows(counted, [(doc_id, classes[sets[doc_id]], degrees[doc_id]) for doc_id in texts])
+
+
+def test_repeated_rows_and_rows_without_an_id_count_as_links(spark):
+    text = prose(1, 200)
+    rows = [(5, text), (5, text), (None, text), (None, edited(text, 9)), (None, None)]
+    expected = [(5, 5, 3), (5, 5, 3), (None, 5, 3), (None, None, 3), (None, None, 0)]
+    assert_same_rows(link_counts(documents(spark, rows)), expected)
+    assert rows_of(link_counts(documents(spark, {})), "doc_id", "class_id", "n_links") == []
+
+
 def test_near_copies_and_shared_boilerplate_cost_no_more_pairs_than_documents(spark, monkeypatch):
     compared, verified = [], jaccard._verified
 

@@ -96,13 +96,30 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> D
     with workspace(docs.sparkSession, "jaccard") as store:
         profiles = store(_profiles(docs, similarity))
         sets = store(_linkable_sets(docs, store(_classes(profiles, similarity)), similarity))
-        entries = store(_rarity_prefixes(sets, similarity))
-        links = _verified(_candidates(entries, entries, F.expr("node < other_node"), similarity), sets, similarity)
-        named = _with_both(links, sets.select("node", "first"))
+        named = _with_both(_all_links(sets, similarity, store), sets.select("node", "first"))
         ids = ("least(first_a, first_b).doc_id AS class_id", "greatest(first_a, first_b).doc_id AS other_class_id")
         return stored(named.selectExpr(*ids, "jaccard"))
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
+    """``doc_id, class_id, n_links`` for every row: how many other rows it links with.
+
+    Rows with equal sets, repeated rows among them, link with each other, and a null or wordless text with none.
+    Links are counted between classes and weighted by their rows, at the cost of :func:`similar_pairs`.
+    """
+    with workspace(docs.sparkSession, "jaccard") as store:
+        profiles = store(_profiles(docs, similarity))
+        classes = store(_classes(profiles, similarity))
+        sets = store(_linkable_sets(docs, classes, similarity))
+        weights = sets.select("node", "digest").join(classes.select("digest", "copies"), "digest")
+        links = _with_both(_all_links(sets, similarity, store), weights)
+        ends = links.selectExpr("stack(2, digest_a, copies_b, digest_b, copies_a) AS (digest, n)")
+        counted = classes.join(ends.groupBy("digest").agg(F.sum("n").alias("partners")), "digest", "left")
+        per_class = counted.selectExpr("digest", "first", "copies - 1 + zeroifnull(partners) AS n_links")
+        columns = ("doc_id", "coalesce(first.doc_id, doc_id) AS class_id", "zeroifnull(n_links) AS n_links")
+        return stored(join_on_key(profiles, per_class, ["digest"], "left").selectExpr(*columns))
+
+
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc, doc_id, size, first, leader``: each row with the first document of its class and of its component."""
     with workspace(docs.sparkSession, "jaccard") as store:
@@ -133,16 +150,18 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _classes(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``digest, size, first, linkable``: each different set, and whether it passes the filter of the hash order."""
+    """``digest, size, first, copies, linkable``: each different set, and whether it passes the hash order's filter."""
     prefixes = profiles.select("digest", "prefix")
     shared = recurring_keys(prefixes, lambda prefix: [np.frombuffer(prefix, np.int64)], ["shingle"], with_first=True)
     counts = shared.groupBy(F.col("owner").alias("digest")).agg(F.count("*").alias("shared"))
     classes = profiles.where("size > 0").groupBy("digest")
-    classes = classes.agg(F.min("size").alias("size"), F.min(F.struct("doc", "doc_id")).alias("first"))
+    classes = classes.agg(
+        F.min("size").alias("size"), F.min(F.struct("doc", "doc_id")).alias("first"), F.count("*").alias("copies")
+    )
     # The smallest possible partner has the fewest extra shingles in its prefix.
     extra = F.floor(similarity.least_overlap("size") / _SHINGLES_PER_EXTRA)
     linkable = F.zeroifnull("shared") > extra
-    return classes.join(counts, "digest", "left").select("digest", "size", "first", linkable.alias("linkable"))
+    return classes.join(counts, "digest", "left").select(*classes.columns, linkable.alias("linkable"))
 
 
 def _linkable_sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,6 +188,12 @@ def _rarity_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return ranked.where(F.col("rest") >= similarity.least_overlap("size")).select("shingle", "node", "size", "rest")
 
 
+def _all_links(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """``a, b, jaccard`` of every two sets that link."""
+    entries = store(_rarity_prefixes(sets, similarity))
+    return _verified(_candidates(entries, entries, F.expr("node < other_node"), similarity), sets, similarity)
+
+
 def _components(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """``node, component`` of the linked sets, found without comparing sets that are already connected.
 
