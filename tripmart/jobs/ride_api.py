@@ -18,10 +18,11 @@ from tripmart.functions.times import minutes_between
 from tripmart.jobs.documents import FIELD_NAMES
 from tripmart.operators.cursor import Cursor
 from tripmart.operators.nested import RESERVED_NAMES, with_row_ids
+from tripmart.operators.shapes import MOST_FIELDS
 from tripmart.sinks.dataset import Dataset
 from tripmart.sinks.files import write_to_lake
 from tripmart.sources.files import read_files
-from tripmart.sources.json import field_names, field_texts
+from tripmart.sources.json import commonest_fields, field_texts, remaining_fields
 from tripmart.sources.paged import PULL, Extraction, PageSource, extract
 
 log = logging.getLogger(__name__)
@@ -50,6 +51,7 @@ RIDE_FIELDS = {
     "vendor_name": _TEXT,
 }
 RIDE_COLUMNS = tuple(map(snake_case, RIDE_FIELDS))
+OTHER_FIELDS = "other_fields"
 
 CURSOR_FIELD = "Trip_Dropoff_DateTime"
 INITIAL_MARK = datetime(2009, 6, 15, tzinfo=UTC)
@@ -71,8 +73,13 @@ class _RideColumns:
 
     def all(self, records: DataFrame, names: FieldNames) -> DataFrame:
         """Also keep the text of every other field. A type guessed from one run could lose the next one's values."""
-        others = [key for key in field_names(records) if key not in RIDE_FIELDS]
-        columns = names.assign("$", others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *RESERVED_NAMES})
+        named = list(names.known.get("$", ()))
+        room = max(MOST_FIELDS - len(named), 0)
+        new = commonest_fields(records, room + 1, besides=[*RIDE_FIELDS, *named])
+        others = [*named, *sorted(new[:room])]
+        if len(new) > room:
+            records = records.withColumn(OTHER_FIELDS, remaining_fields(besides=[*RIDE_FIELDS, *others]))
+        columns = names.assign("$", others, reserved={*RIDE_COLUMNS, *_RECORD_KEY, *RESERVED_NAMES, OTHER_FIELDS})
         texts = field_texts(records, self._names | dict(zip(others, columns, strict=True)), [*self._texts, *others])
         return texts.withColumns(self._typed)
 
@@ -88,7 +95,8 @@ def load_rides(
     """Extract the source and load each of its runs that is not loaded yet. Returns how far each pull got.
 
     With ``replace``, a complete pull takes the place of its feed's rows. A failed pull is reported and
-    changes nothing. With ``evolve``, fields that the API has gained become text columns.
+    changes nothing. With ``evolve``, fields that the API has gained become text columns, the commonest first.
+    Once there are ``MOST_FIELDS`` of those, as when keys hold ids, the rest are kept in the map ``other_fields``.
     """
     if disposition not in ("replace", "append"):
         raise ValueError(f"rides have no key, so they cannot be loaded by {disposition!r}")

@@ -12,7 +12,7 @@ from tripmart.functions.json import json_fields, json_objects, parse_whole, with
 from tripmart.functions.names import FieldNames, quoted, snake_case_of
 from tripmart.operators.inference import detected_type
 from tripmart.operators.nested import RESERVED_NAMES, renamed_type
-from tripmart.operators.shapes import MOST_FIELDS, discover_type
+from tripmart.operators.shapes import discover_type
 from tripmart.operators.sizing import spread_for_parsing
 from tripmart.scratch import materialize
 
@@ -55,16 +55,17 @@ def field_texts(records: DataFrame, columns: Mapping[str, str], as_written: Coll
     return records.withColumnRenamed("record", source).select("*", texts).withColumns(spelled).drop(source)
 
 
-def field_names(records: DataFrame) -> list[str]:
-    """The keys that occur in ``record``, sorted.
+def commonest_fields(records: DataFrame, most: int, besides: Collection[str] = ()) -> list[str]:
+    """The ``most`` keys that occur most often in ``record``, apart from some. Ties go by name."""
+    names = records.select(F.explode(F.json_object_keys("record")).alias("name"))
+    counts = names.where(~F.col("name").isin(*besides)).groupBy("name").count()
+    return [row.name for row in counts.orderBy(F.desc("count"), "name").take(most)]
 
-    More than ``MOST_FIELDS`` cannot be columns, and raise: such records are for :func:`parse_documents`.
-    """
-    names = records.select(F.explode(F.json_object_keys("record")).alias("name")).distinct()
-    found = names.orderBy("name").take(MOST_FIELDS + 1)
-    if len(found) > MOST_FIELDS:
-        raise ValueError(f"the records have more than {MOST_FIELDS} different keys")
-    return [row.name for row in found]
+
+def remaining_fields(besides: Collection[str]) -> Column:
+    """The other keys of ``record`` with the text of their values, or null if it has none."""
+    rest = F.map_filter(json_fields("record"), lambda key, _: ~key.isin(*besides))
+    return F.when(F.size(rest) > 0, rest)
 
 
 def field_types(records: DataFrame) -> DataFrame:
