@@ -69,6 +69,12 @@ def test_clusters_are_settled_and_tight(spark, points):
     brute_force.assert_settled_clusters(points, [(*cluster.centre, cluster.size) for cluster in clusters])
 
 
+def test_clusters_settle_without_any_tolerance(spark):
+    clusters = k_means(frame(spark, "x double, y double", blobs()), 4, tolerance=0)
+    assert len(clusters) == 4
+    brute_force.assert_settled_clusters(blobs(), [(*cluster.centre, cluster.size) for cluster in clusters])
+
+
 @pytest.mark.parametrize("points", [[], [(0.1, 0.3)] * 7, [(0.1, 0.3)] * 3 + [(0.1, 0.3000001), (5.0, 5.0)]])
 def test_few_distinct_points_get_a_cluster_each(spark, points):
     clusters = k_means(frame(spark, "x double, y double", points), 6, tolerance=0.0005)

@@ -16,13 +16,13 @@ Point = tuple[float, float]
 
 # Grid cells per standard deviation of the points. Finer cells give better seeds and a larger summary.
 _CELLS_PER_SPREAD = 48
-_MOST_PASSES = 300
 
 # The mean of equal values is taken as that value, since adding them up would round it.
 _CLUSTER_SUMMARY = (
     "if(min(x) = max(x), min(x), avg(x)) AS x",
     "if(min(y) = max(y), min(y), avg(y)) AS y",
     "count(*) AS size",
+    "sum(square) AS cost",
     "min(x) < max(x) OR min(y) < max(y) AS separable",
 )
 
@@ -40,26 +40,26 @@ def k_means(points: DataFrame, k: int, tolerance: float, seed: int = 1) -> list[
     on a tie, and each centre lies within ``tolerance`` of the mean of its points.
 
     The many iterations that k-means needs run on a grid summary, whose size does not grow with the
-    number of points. Passes over the points themselves then settle the result, usually in one go.
+    number of points. Passes over the points themselves then settle the result, usually in one go. Each
+    lowers the sum of squared distances, so they also end where only rounding is left to move the centres.
     """
-    centres = _seed_centres(points, k, seed)
-    for _ in range(_MOST_PASSES):
-        if not centres:
-            return []
+    centres, cost = _seed_centres(points, k, seed), math.inf
+    while centres:
         centres = sorted(centres)
         assigned = _assign(points, centres)
         found = sorted(assigned.groupBy("cluster").agg(*map(F.expr, _CLUSTER_SUMMARY)).collect())
         means = [(cluster.x, cluster.y) for cluster in found]
         separable = [cluster.cluster for cluster in found if cluster.separable]
+        earlier_cost, cost = cost, sum(cluster.cost for cluster in found)
         if not separable:
             return sorted(Cluster((cluster.x, cluster.y), cluster.size) for cluster in found)
         if len(found) < k:
             farthest = assigned.where(F.col("cluster").isin(separable)).orderBy(F.desc("square"), "x", "y").first()
             means.append((farthest.x, farthest.y))
-        elif all(math.dist(centre, mean) <= tolerance for centre, mean in zip(centres, means, strict=True)):
+        elif max(map(math.dist, centres, means)) <= tolerance or not cost < earlier_cost:
             return [Cluster(centre, cluster.size) for centre, cluster in zip(centres, found, strict=True)]
         centres = means
-    raise RuntimeError(f"k-means did not settle in {_MOST_PASSES} passes")
+    return []
 
 
 def _seed_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
