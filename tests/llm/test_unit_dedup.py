@@ -89,6 +89,15 @@ def test_a_passage_without_punctuation_goes_and_the_words_around_it_stay(spark):
         assert len(words) - n - 30 <= 8
 
 
+def test_repeats_inside_a_text_travel_as_one_record_and_blank_lines_stay(spark):
+    line = prose("line", 30).replace(".", "")
+    texts = {1: "again " * 5000, 2: f"{line}\n \n" * 4, 3: f"{line}\n{line}\nown\n{line}", 4: "own " + "again " * 50}
+    assert len(LINE_PARTS.digests(texts[1])[0]) < 5
+    for units in (LINE_PARTS, replace(LINES, run_on_chars=10**6)):
+        found = find_repeated_units(documents(spark, texts), units).drop("removed")
+        assert_same_rows(found, list(one_by_one(texts, units)))
+
+
 @given(st.text("ab ﬁ\n.\u00a0", max_size=60))
 def test_units_cover_a_text_without_gaps(text):
     bounds, units = replace(LINE_PARTS, run_on_chars=3).split(text)

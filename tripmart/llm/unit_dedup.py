@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import Span, gaps, merge_spans, word_hashes
+from tripmart.llm.arrays import Span, gaps, merge_spans, stretches, word_hashes
 from tripmart.llm.census import recurring_keys
 from tripmart.llm.documents import keyed_texts, pack_with, text_of, unpack
 from tripmart.llm.tasks import stored, value_udf
@@ -65,10 +65,9 @@ class Units:
         last = np.searchsorted(ends, starts + self.min_chars)
         last = last[last < len(filled)]
         pieces = map(slice, starts.tolist(), ends[last].tolist())
-        digests = b"".join([xxhash.xxh3_128_digest(joined[piece].encode()) for piece in pieces])
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        digests = [xxhash.xxh3_128_digest(joined[piece].encode()) for piece in pieces]
         offsets = np.array(bounds, np.int64)
-        return [high, low, offsets[filled[: len(last)]], offsets[filled[last] + 1]]
+        return _records(digests, offsets[filled[: len(last)]], offsets[filled[last] + 1])
 
 
 PARAGRAPHS = Units(r"\n[^\S\n]*\n\s*")
@@ -112,6 +111,18 @@ def _landmarks(text: str, start: int, end: int) -> list[int]:
     return [words[at].end() for at in range(1, len(words) - 1) if hashes[at - 1] >= hashes[at] <= hashes[at + 1]]
 
 
+def _records(digests: list[bytes], starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Units that repeat earlier ones of their own text go in any case, so the first of a run stands for all of it."""
+    high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    if len(set(digests)) == len(digests):
+        return [high, low, starts, ends]
+    firsts: dict[bytes, int] = {}
+    sent = np.array([firsts.setdefault(digest, at) == at for at, digest in enumerate(digests)])
+    opens, closes = stretches(~sent, breaks=starts > np.roll(ends, 1))
+    sent[opens], ends[opens] = True, ends[closes - 1]
+    return [column[sent] for column in (high, low, starts, ends)]
+
+
 def _without(text: str, spans: list[dict] | None) -> tuple[int, list[Span], str]:
     removed = merge_spans((span["start"], span["end"]) for span in spans or ())
     rest = "".join(text[start:end] for start, end in gaps(removed, len(text)))
