@@ -12,7 +12,7 @@ from tests.llm.support import prose, sha256, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of, rows_of
 from tripmart.llm.expected_sql import ARCHIVED_PAGES
 from tripmart.llm.queries import archived_pages
-from tripmart.llm.warc import Archive, list_captures
+from tripmart.llm.warc import Archive, list_captures, warc_field
 from tripmart.llm.warc_files import parse_records, read_warc, write_warc
 
 
@@ -45,14 +45,23 @@ def test_equal_payloads_are_stored_once_and_large_ones_revisited(spark, tmp_path
     archive = Archive.load(spark, f"{tmp_path}/archive")
     assert_same_rows(archive.payloads, [(sha256(html), html.encode()) for html in (large, small, forged, long)])
 
-    assert sum(count for (count,) in rows_of(write_warc(archive.records(), f"{tmp_path}/my files"), "records")) == 9
+    assert sum(count for (count,) in rows_of(write_warc(archive.records(), f"{tmp_path}/my files"), "records")) == 10
     responses = [(-1, large, "a"), (4, small, "d"), (5, small, "e"), (6, "", "about:blank"), (7, "", "about:blank")]
-    responses += [(8, forged, "h%20é%0D%0AWARC-Type:%20revisit"), (9, long, "i")]
+    responses += [(5, small, "e"), (8, forged, "h%20é%0D%0AWARC-Type:%20revisit"), (9, long, "i")]
     expected = [(n, len(html.encode()), sha256(html), "response", None, uri) for n, html, uri in responses]
     expected += [(n, 100, sha256(large), "revisit", -1, uri) for n, uri in [(3, "c"), (None, "n")]]
     assert_same_rows(list_captures(read_warc(spark, f"{tmp_path}/my files")), expected)
 
 
+def test_every_copy_of_a_row_gets_a_record_of_its_own(spark, tmp_path):
+    rows = pages(spark, [(2, "a", prose(1))] * 3 + [(3, "b", prose(1))] * 2 + [(None, None, None)] * 2)
+    rows.write.parquet(f"{tmp_path}/pages.parquet")
+    captures = archived_pages(spark, str(tmp_path)).select("page_id", "record_type", "refers_to")
+    copies = [(2, "revisit", 2), (3, "revisit", 2), (None, "response", None)] * 2
+    assert_same_rows(captures, [(2, "response", None), *copies])
+    assert Archive.of_pages(rows).headers.select(warc_field(F.col("header"), "WARC-Record-ID")).distinct().count() == 7
+
+
 def test_foreign_records_come_back_byte_for_byte_although_tasks_fail(spark, tmp_path):
     def fail_at_first(batches):
         yield from batches

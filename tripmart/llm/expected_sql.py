@@ -5,10 +5,11 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
     FROM pages
 ), referred AS (
-    SELECT *, CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END
-        AS refers_to
+    SELECT *, payload_bytes >= 100 AND row_number() OVER same > 1 AS revisits, min(page_id) OVER same AS first_id
     FROM payloads
+    WINDOW same AS (PARTITION BY payload_digest ORDER BY page_id NULLS LAST)
 )
-SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+SELECT page_id, payload_bytes, payload_digest, if(revisits, 'revisit', 'response') AS record_type,
+    if(revisits, first_id, NULL) AS refers_to
 FROM referred
 """

@@ -56,11 +56,13 @@ class Archive:
 
         Of equal payloads with at least ``revisit_bytes`` bytes, that of the smallest id is a response and the others
         revisit it. A null id ranks last, and ties go by URL. Null html is empty, and a null URL is ``about:blank``.
-        Rows equal in all three are one capture and get one record. Other columns are ignored.
+        Repeated rows each get a record with an id of its own. Other columns are ignored.
         """
         payload = text_of("html").cast("binary")
         facts = (_uri(F.col("url")).alias("uri"), _digest(payload).alias("digest"), F.length(payload).alias("size"))
-        captures = stored(pages.select(F.col("page_id").cast("long"), *facts).distinct())
+        # Rows are numbered once, as they are stored, so later tasks that run again give the same record ids.
+        serial = F.monotonically_increasing_id().alias("serial")
+        captures = stored(pages.select(F.col("page_id").cast("long"), *facts, serial))
         captures = captures.withColumn("own", F.struct(F.isnull("page_id"), "page_id", "uri", _record_id()))
         firsts = captures.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.min("own").alias("first"))
         revisited = F.when(F.col("first.id") != F.col("own.id"), F.col("first"))
@@ -180,8 +182,8 @@ def _uri(url: Column) -> Column:
 
 
 def _record_id() -> Column:
-    """A UUID of version 8 made from the capture, so that a task that runs again gives the same."""
-    digits = F.sha2(F.to_json(F.struct("page_id", "uri", "digest")), 256)
+    """A UUID of version 8 made from the capture and its number."""
+    digits = F.sha2(F.to_json(F.struct("page_id", "uri", "digest", "serial")), 256)
     return F.regexp_replace(digits, "^(.{8})(.{4})(.{3})(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>").alias("id")
 
 
