@@ -76,6 +76,10 @@ _GNU = (
     ("agpl-3.0", "Affero", "3"),
 )
 
+# The labels that are also SPDX identifiers, by which a source file can name its licence.
+_IDENTIFIERS = ("apache-2.0", "bsd-2-clause", "bsd-3-clause", "isc", "mit", "mpl-2.0", "unlicense")
+_IDENTIFIERS += tuple(label for label, *_ in _GNU)
+
 # The Creative Commons licences, the spellings of their elements, and their versions.
 _COMMONS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 _COMMONS_ELEMENTS = {
@@ -101,6 +105,13 @@ def _commons_notice(family: str, elements: str) -> LicenseTemplate:
     )
 
 
+def _identifier_tag(label: str) -> str:
+    """A tag that names the licence, alone or after one or two others, as in ``MIT OR Apache-2.0``."""
+    versions = _optional(_one_of("only", "or-later"))
+    other = _optional(f"{_one_of(*_IDENTIFIERS)} {versions} {_one_of('OR', 'AND')}")
+    return f"SPDX-License-Identifier: {other} {other} {label} {versions}"
+
+
 TEMPLATES = (
     LicenseTemplate("mit", NAME, "MIT License"),
     LicenseTemplate("apache", NAME, "Apache License"),
@@ -110,6 +121,7 @@ TEMPLATES = (
     LicenseTemplate("mpl-2.0", NOTICE, _MOZILLA),
     *(LicenseTemplate(label, NOTICE, _gnu_notice(variant, version)) for label, variant, version in _GNU),
     *(_commons_notice(family, elements) for family in ("CC", "Creative Commons") for elements in _COMMONS),
+    *(LicenseTemplate(label, NOTICE, _identifier_tag(label)) for label in _IDENTIFIERS),
     LicenseTemplate("cc0-1.0", NOTICE, f"{_optional('Creative Commons')} CC0 1.0 {_optional('Universal')}"),
     LicenseTemplate("all-rights-reserved", NOTICE, f"{_COPYRIGHT} All rights reserved."),
     LicenseTemplate("mit", TEXT, _MIT),
