@@ -7,8 +7,10 @@ import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
+from tripmart.scratch import scratch_root
 from tripmart.session import build_session
 from tripmart.sinks.dataset import Dataset
+from tripmart.storage import StoragePath
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -44,6 +46,21 @@ def dataset(spark: SparkSession, tmp_path: Path) -> Dataset:
     return Dataset(spark, tmp_path / "dataset")
 
 
+@pytest.fixture
+def scratch_folders(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[StoragePath]:
+    """The scratch folders that one test makes. Listing their root would also show those of other applications."""
+    made, root, new_folder = [], scratch_root(spark).uri, StoragePath._new_folder
+
+    def recording(parent: StoragePath, prefix: str) -> StoragePath:
+        folder = new_folder(parent, prefix)
+        if parent.uri == root:
+            made.append(folder)
+        return folder
+
+    monkeypatch.setattr(StoragePath, "_new_folder", recording)
+    return made
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]], None]]:
     """Change SQL settings for the rest of one test."""

@@ -10,7 +10,6 @@ from tests.support import assert_same_rows, at, csv_line, frame, plan_of, rows_o
 from tripmart.jobs import conversion, database, file_audits, layouts
 from tripmart.jobs.monthly_load import STRICT, WAREHOUSE, TripLoader
 from tripmart.schemas import GREEN, YELLOW
-from tripmart.scratch import scratch_root
 from tripmart.sources.jdbc import Database
 from tripmart.sources.monthly import list_monthly_files
 from tripmart.streaming.trips import load_arriving_files
@@ -85,16 +84,17 @@ def test_the_warehouse_profile_judges_fields_by_the_types_that_it_stores(dataset
     assert rows_of(loader.trips(), "trip_type", "passenger_count") == [("x", 3_000_000_000)]
 
 
-def test_a_stream_leaves_no_scratch_and_rereads_no_old_month_after_a_corrupt_file(spark, dataset, tmp_path):
+def test_a_stream_leaves_no_scratch_and_rereads_no_old_month_after_a_corrupt_file(
+    dataset, tmp_path, scratch_folders
+):
     loader, folder, reports = TripLoader(dataset, YELLOW), tmp_path / "files", []
-    scratch = scratch_root(spark).names()
     write_month(folder, YELLOW, "2019-01", [csv_line(YELLOW)])
     load_arriving_files(str(folder), loader).awaitTermination()
     write_month(folder, YELLOW, "2019-03", [csv_line(YELLOW, vendorid=3)])
     (folder / "yellow_tripdata_2019-02.csv.gz").write_text("made up for the test: not gzip")
     load_arriving_files(str(folder), loader, on_load=reports.append).awaitTermination()
     assert {file.filename[-6:-4]: file.status for file in reports[0].files} == {"02": "unreadable", "03": "loaded"}
-    assert scratch_root(spark).names() == scratch
+    assert scratch_folders and not any(folder.exists() for folder in scratch_folders)
 
 
 @pytest.mark.parametrize("streamed", [False, True])
