@@ -11,7 +11,6 @@ from tripmart.llm import census
 from tripmart.llm.components import connected_components
 from tripmart.llm.documents import keyed_texts
 from tripmart.llm.tasks import workspace
-from tripmart.scratch import scratch_root
 
 
 def test_document_keys_sort_like_ids_with_null_last(spark):
@@ -49,14 +48,13 @@ def test_the_records_of_a_hot_key_are_spread_over_all_groups():
     assert max(len(parcel.as_py()) for parcel in parcels) < records.nbytes / 6
 
 
-def test_components_of_a_chain_a_star_and_a_random_graph(spark):
+def test_components_of_a_chain_a_star_and_a_random_graph(spark, scratch_folders):
     draw = random.Random(2)
     chain = draw.sample(range(40), 40)
     links = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(400, 450)), (7, 7)]
     links += [(draw.randrange(100, 200), draw.randrange(100, 200)) for _ in range(60)]
     expected = brute_force.components(range(501), links)
-    before = scratch_root(spark).names()
     with workspace(spark, "test") as store:
         found = rows_of(connected_components(frame(spark, "a long, b long", links), store))
     assert sorted(found) == [(node, least) for node, least in expected.items() if node != least]
-    assert scratch_root(spark).names() == before
+    assert scratch_folders and not any(folder.exists() for folder in scratch_folders)
