@@ -3,6 +3,7 @@ import unicodedata
 from dataclasses import replace
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh3_64_digest
@@ -29,7 +30,7 @@ def unit_spans(text, units):
 
 
 def one_by_one(texts, units):
-    seen = set()
+    seen, seen_lines = set(), set()
     for doc_id, text in sorted(texts.items()):
         spans, gone = unit_spans(text, units), set()
         for first, (start, _) in enumerate(spans):
@@ -40,6 +41,11 @@ def one_by_one(texts, units):
                     gone.update(range(start, end) if key in seen else ())
                     seen.add(key)
                     break
+        for line in re.finditer(r"[^\n]+\n*", text):
+            words = folded(line[0])
+            if len(key := " ".join(words)) >= units.min_chars or len(words) >= units.min_words:
+                gone.update(range(*line.span()) if key in seen_lines else ())
+                seen_lines.add(key)
         yield doc_id, len(gone), "".join(sign for at, sign in enumerate(text) if at not in gone)
 
 
@@ -57,6 +63,29 @@ def test_the_earliest_line_stays_and_offsets_are_those_of_the_original(spark):
     assert rows_of(found) == [(1, 0, [], texts[1]), cut, (3, 0, [], texts[3]), (4, 0, [], "")]
 
 
+@pytest.mark.parametrize(("units", "ending"), [(LINE_PARTS, "\n"), (LINES, "\n"), (PARAGRAPHS, "\n\n")])
+def test_short_boilerplate_goes_wherever_it_stands(spark, units, ending):
+    # These notices are made up for the test.
+    notice, unspaced = "Sign up, friends.", "欢迎订阅我们的通讯"
+    parts = {
+        1: [prose(1), notice, prose(2), unspaced, prose(3)],
+        2: [prose(4), "SIGN  UP, friends.", prose(5), unspaced, prose(6)],
+        3: [prose(7), notice],
+        4: [notice],
+        5: ["Back to top", prose(8), "Back to top", f"{prose(9)} {notice} {prose(10)}"],
+    }
+    left = {1: parts[1], 2: parts[2][::2], 3: [prose(7), ""], 4: [], 5: [*parts[5][:2], parts[5][3]]}
+    cut = remove_repeated_units(documents(spark, {n: ending.join(own) for n, own in parts.items()}), units)
+    assert_same_rows(cut, [(n, ending.join(own)) for n, own in left.items()])
+
+
+def test_lines_of_one_or_two_words_go_on_request(spark):
+    texts = {n: f"Yes.\n{prose(n)}\nRead more.\n{prose(-n)}" for n in (1, 2)}
+    assert_same_rows(remove_repeated_units(documents(spark, texts)), list(texts.items()))
+    cut = remove_repeated_units(documents(spark, texts), replace(LINE_PARTS, min_words=1))
+    assert_same_rows(cut, [(1, texts[1]), (2, f"{prose(2)}\n{prose(-2)}")])
+
+
 def test_a_paragraph_repeats_however_it_is_wrapped(spark):
     rewrapped = prose(1).replace(". ", ".\n")
     texts = {1: prose(1), 2: f"Title\n\n{rewrapped}\n \n{prose(2)}"}

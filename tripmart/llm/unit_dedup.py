@@ -4,10 +4,13 @@ Each text is cut into units, which are normalised (NFKC, case folded, white spac
 are grouped over the whole corpus. The earliest occurrence of each stays, and the others are cut out of the
 original text, with their offsets reported.
 
-A unit with fewer than ``min_chars`` normalised characters is hashed together with as many of the next as it takes
-to reach that many. So a heading or a stock phrase goes only as part of a longer repeat, and units can be small
-enough to find a passage that was pasted into the middle of a line. Where a line runs on without punctuation, as in
-a transcript, it is cut at *landmarks*: words chosen by their hash, which every copy of a passage has in common.
+Every whole line, or paragraph if those are the units, has a digest of its own, so boilerplate goes whatever stands
+around it. One of fewer than ``min_words`` words can recur by chance, and goes only as part of a longer repeat.
+
+To find those, a unit with fewer than ``min_chars`` normalised characters is also hashed together with as many of the
+next as it takes to reach that many. So a stock phrase inside a line stays, and units can be small enough to find a
+passage that was pasted into the middle of a line. Where a line runs on without punctuation, as in a transcript, it
+is cut at *landmarks*: words chosen by their hash, which every copy of a passage has in common.
 """
 
 from __future__ import annotations
@@ -15,8 +18,10 @@ from __future__ import annotations
 import re
 import unicodedata
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,18 +32,24 @@ from tripmart.llm.documents import keyed_texts, pack_with, text_of, unpack
 from tripmart.llm.tasks import stored, value_udf
 
 _WORD = re.compile(r"\S+\s*")
+# In scripts that put no spaces between words, each character counts as one.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_COUNTED_WORD = regex.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
 
 
 @dataclass(frozen=True)
 class Units:
-    """A pattern for what ends a unit and still belongs to it, and the fewest characters that count as a repeat.
+    """A pattern for what ends a unit and still belongs to it, and the fewest characters of a repeated passage.
 
     A unit with more than ``run_on_chars`` characters is cut again at its landmarks. Without that, units stay whole.
+    If units are parts of a whole, ``whole_ending`` ends it. A whole can be a repeat from ``min_words`` words on.
     """
 
     ending: str
     min_chars: int = 100
     run_on_chars: int | None = None
+    whole_ending: str | None = None
+    min_words: int = 3
 
     def split(self, text: str) -> tuple[list[int], list[str]]:
         """The offsets at which the text is cut, from 0 to its length, and the normalised units between them."""
@@ -55,7 +66,22 @@ class Units:
         return bounds, units
 
     def digests(self, text: str) -> list[np.ndarray]:
-        """The two halves of the 128-bit digest, the start and the end of each unit or group of short units."""
+        """The two halves of the 128-bit digest, the start and the end of each whole and of each passage."""
+        return [np.concatenate(pair) for pair in zip(self._wholes(text), self._passages(text), strict=True)]
+
+    def _wholes(self, text: str) -> list[np.ndarray]:
+        """The records of whole lines or paragraphs. Their own seed keeps one from repeating itself as a passage."""
+        endings = re.finditer(self.whole_ending or self.ending, text)
+        digests, spans = [], []
+        for start, end in pairwise((0, *(match.end() for match in endings), len(text))):
+            whole = _normalised(text[start:end])
+            if whole and (len(whole) >= self.min_chars or _has_words(whole, self.min_words)):
+                digests.append(xxhash.xxh3_128_digest(whole.encode(), seed=1))
+                spans.append((start, end))
+        return _records(digests, *np.array(spans, np.int64).reshape(-1, 2).T)
+
+    def _passages(self, text: str) -> list[np.ndarray]:
+        """The records of each unit or group of short units."""
         bounds, units = self.split(text)
         sizes = np.fromiter(map(len, units), np.int64, len(units))
         filled = np.flatnonzero(sizes)
@@ -73,7 +99,7 @@ class Units:
 PARAGRAPHS = Units(r"\n[^\S\n]*\n\s*")
 LINES = Units(r"\n+")
 # Lines, cut again after the punctuation that ends a sentence or a clause, and inside long clauses.
-LINE_PARTS = Units(r"[\n.,;:!?。，；！？](?:\s+|(?<![.,;:!?]))", run_on_chars=100)
+LINE_PARTS = Units(r"[\n.,;:!?。，；！？](?:\s+|(?<![.,;:!?]))", run_on_chars=100, whole_ending=LINES.ending)
 
 
 def find_repeated_units(docs: DataFrame, units: Units = LINE_PARTS) -> DataFrame:
@@ -104,6 +130,10 @@ def _normalised(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
+def _has_words(unit: str, least: int) -> bool:
+    return unit.count(" ") + 1 >= least or len(_COUNTED_WORD.findall(unit)) >= least
+
+
 def _landmarks(text: str, start: int, end: int) -> list[int]:
     """Where the words of a stretch end whose hash is no greater than either neighbour's: about every third."""
     words = list(_WORD.finditer(text, start, end))
