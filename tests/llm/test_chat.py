@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,5 +80,44 @@ def test_templates_that_rewrite_or_number_the_history_are_detected(spark):
     assert_same_rows(flags, [(1, True, 0, False), (2, False, 2, False), (3, False, 6, True)])
 
 
+@pytest.mark.parametrize("asked_again", [65, 200])
+def test_a_rewrite_across_segments_leaves_no_stale_text_or_span(spark, asked_again):
+    def drops_old_reasoning(turns):
+        asked = max((at for at, turn in enumerate(turns) if turn.role == "user"), default=0)
+        texts = (turn.text.rpartition("</think>")[2] if at < asked else turn.text for at, turn in enumerate(turns))
+        return "".join(f"{text}\n" for text in texts)
+
+    # A made-up exchange in which only tools speak between an answer and the next question.
+    turns = [Turn("tool", f"result {n}") for n in range(210)]
+    turns[60], turns[asked_again] = Turn("assistant", "hm</think>a"), Turn("user", "q")
+    rows = [(1, at, *turn) for at, turn in enumerate(turns)]
+    segments = format_conversations(conversations(spark, rows), drops_old_reasoning).orderBy("segment")
+    found = rows_of(segments, "formatted", "turns", "rewrites_history")
+    assert [rest for _, *rest in found] == [[[], True]] * 4
+    assert "".join(text for text, *_ in found) == drops_old_reasoning(turns)
+
+
+def test_later_segments_are_rendered_after_all_earlier_turns(spark):
+    def numbered(turns):
+        return "".join(f"{number}: {turn.text}\n" for number, turn in enumerate(turns))
+
+    rows = dialogue(None, *(f"turn {n}" for n in range(150)))
+    segments = format_conversations(conversations(spark, rows[::-1]), numbered).orderBy("segment")
+    found = rows_of(segments, "formatted", "turns")
+    assert "".join(text for text, _ in found) == numbered([Turn(*row[2:]) for row in rows])
+    texts = [text[turn["text_start"] : turn["text_end"]] for text, turns in found for turn in turns]
+    assert texts == [text for *_, text in rows]
+
+
+def test_a_short_memory_gives_the_same_segments_rendered_apart(spark):
+    def plain(turns):
+        return "".join(f"{role}: {text}\n" for role, text in turns)
+
+    turns = conversations(spark, [row for count in (1, 4, 5, 8, 11) for row in dialogue(count, *"abcdefghijk"[:count])])
+    together, apart = (format_conversations(turns, plain, segment_turns=4, short_memory=on) for on in (False, True))
+    assert together.dtypes == apart.dtypes
+    assert rows_of(together.orderBy("conv_id", "segment")) == rows_of(apart.orderBy("conv_id", "segment"))
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert rows_of(chat_digests(conversations(spark, [])), "conv_id", "n_turns") == []

@@ -5,18 +5,20 @@ conversation, and what one output adds to the one before is the newest turn. Two
 text replaced by probes, tell its text from the markup around it. A template whose output does not start with its
 previous output *rewrites history*, so that no span found earlier can be trusted.
 
-Rendering prefixes takes quadratic time, so a long conversation is cut into segments that are rendered apart, each
-after the last two turns of the one before. Put together, they are the whole conversation's text.
+A long conversation is returned in segments. Put together, they are the whole conversation's text. Any turn may
+depend on any earlier one or change it, so one task renders all the prefixes, which takes quadratic time. Only for a
+template that is known to have a *short memory* are segments rendered apart, each after the two turns before it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Sequence
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.documents import text_of
@@ -69,6 +71,7 @@ def format_conversations(
     template: Template = marked_turns,
     loss_roles: Collection[str] = ("assistant",),
     segment_turns: int = 64,
+    short_memory: bool = False,
 ) -> DataFrame:
     """One row per segment of at most ``segment_turns`` turns, from rows of ``conv_id, turn, role, text``.
 
@@ -76,9 +79,13 @@ def format_conversations(
     * ``formatted``: the template's output.
     * ``turns``: each turn's role, its half-open span ``start .. end`` in characters of ``formatted``, the span
       ``text_start .. text_end`` of its text, and ``loss``: whether that text is to be learnt.
-    * ``rewrites_history``: a turn changed the output for earlier ones. ``turns`` is then empty.
+    * ``rewrites_history``: a turn changed the output for earlier ones. All segments of the conversation then say so,
+      hold pieces of its final text, and have empty ``turns``.
     * ``looks_far_back``: in a full segment, the template turned out to depend on more than the last two turns, as
-      one that numbers them does. It needs a ``segment_turns`` that no conversation exceeds.
+      one that numbers them does. It must not be used with ``short_memory``.
+
+    ``short_memory`` promises that the template never rewrites history and looks back two turns at most, which spreads
+    a long conversation over many tasks. The default template is known to keep that promise.
 
     Turns go by ``turn``, null last, and ties by role and text. A null role or text is empty, repeated rows are
     repeated turns, and the rows without a ``conv_id`` are one conversation. Other columns are ignored.
@@ -91,15 +98,25 @@ def format_conversations(
         far_back = not whole and len(own) - context == segment_turns and _looks_far_back(template, own)
         return *_render(template, own, context, loss_roles), far_back
 
+    def render_all(rows: list[dict]) -> list[tuple]:
+        return _render_segments(template, [Turn(row["role"], row["text"]) for row in rows], segment_turns, loss_roles)
+
+    texts = (text_of(name).alias(name) for name in ("role", "text"))
+    turns = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *texts)
+    if not short_memory and template is not marked_turns:
+        segments = value_udf(render_all, f"array<struct<segment long, whole boolean, {_RENDERING}>>")
+        return turns.groupBy("conv_id").agg(_ordered_turns()).select("conv_id", F.inline(segments("turns")))
     rendering = value_udf(render, _RENDERING)("turns", "segment", "whole").alias("rendering")
     rendered = _segments(turns, segment_turns).select("conv_id", "segment", "whole", rendering)
     return rendered.select("conv_id", "segment", "whole", "rendering.*")
 
 
-def _segments(turns: DataFrame, size: int) -> DataFrame:
+def _ordered_turns() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+
+def _segments(rows: DataFrame, size: int) -> DataFrame:
     """``conv_id, segment, whole, turns``. Only long conversations need their turns numbered, over many tasks."""
-    texts = (text_of(name).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *texts)
     long_ids = broadcast_if_small(stored(rows.groupBy("conv_id").count().where(F.col("count") > size).drop("count")))
     short = join_on_key(rows, long_ids, ["conv_id"], "left_anti").withColumn("segment", F.lit(0).cast("long"))
     long = with_ordinal(join_on_key(rows, long_ids, ["conv_id"], "left_semi"), "place", _TURN_ORDER, ["conv_id"])
@@ -107,12 +124,26 @@ def _segments(turns: DataFrame, size: int) -> DataFrame:
     long = long.withColumn("segment", F.explode(F.expr(own_and_next)))
 
     def gather(parts: DataFrame, whole: bool) -> DataFrame:
-        ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
-        return parts.groupBy("conv_id", "segment").agg(ordered).withColumn("whole", F.lit(whole))
+        return parts.groupBy("conv_id", "segment").agg(_ordered_turns()).withColumn("whole", F.lit(whole))
 
     return gather(short, True).union(gather(long, False).where(F.size("turns") > _CONTEXT_TURNS))
 
 
+def _render_segments(template: Template, turns: list[Turn], size: int, loss_roles: Collection[str]) -> list[tuple]:
+    """All segments of a conversation, each rendered after all the turns before it."""
+    firsts, whole = range(0, len(turns), size), len(turns) <= size
+    renderings = [_render(template, turns[: first + size], first, loss_roles) for first in firsts]
+    if any(rewritten for *_, rewritten in renderings):
+        final = template(turns)
+        borders = accumulate((len(commonprefix([template(turns[:first]), final])) for first in firsts[1:]), max)
+        renderings = [(final[start:end], [], True) for start, end in pairwise((0, *borders, len(final)))]
+
+    def far_back(end: int) -> bool:
+        return not whole and end <= len(turns) and _looks_far_back(template, turns[:end])
+
+    return [(at, whole, *rendering, far_back((at + 1) * size)) for at, rendering in enumerate(renderings)]
+
+
 def _render(template: Template, turns: list[Turn], context: int, loss_roles: Collection[str]) -> tuple[str, list, bool]:
     """The output for the turns after the context, their spans, and whether history was rewritten."""
     output = skipped = template(turns[:context]) if context else ""
