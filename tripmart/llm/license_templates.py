@@ -22,7 +22,7 @@ def _one_of(*wordings: str) -> str:
     return f'<<var;name="wording";match="{"|".join(wordings)}">>'
 
 
-_HOLDER = '<<var;name="holder";words="1-12">>'
+_HOLDER = '<<var;name="holder";words="1-">>'
 _COPYRIGHT = _optional('Copyright <<var;name="copyright";words="1-20">>')
 _LICENSE = _one_of("license", "licence")
 _UNDER = f"""{_one_of("licensed", "licenced", "released", "distributed", "published", "available")} under

@@ -5,6 +5,8 @@ A template is plain wording with two kinds of markup, in the style of the SPDX l
 * ``<<beginOptional>> ... <<endOptional>>`` encloses wording that may be left out, and can be nested.
 * ``<<var;name="holder";words="1-20">>`` stands for any 1 to 20 words, and
   ``<<var;name="work";match="software|the materials">>`` for one of the given wordings.
+  With ``words="1-"`` the region has any length: it runs until the next mandatory wording. It is given up where the
+  template's opening wording comes again, so that a broken copy cannot borrow its end from the next one.
 
 Each is compiled into an automaton over words. A text matches only if it has all the mandatory words in order
 with nothing else between them. A-Z are lower-cased, and every other ASCII sign but letters and digits ends a word,
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +29,7 @@ from tripmart.llm.tasks import value_udf
 
 _FOLDED = bytes(byte if byte > 127 or bytes([byte]).isalnum() else 32 for byte in range(256)).lower()
 _MARKUP = re.compile(r"(<<.*?>>)", re.DOTALL)
-_VARIABLE = re.compile(r'<<var;name="\w+";(?:words="(?P<least>\d+)-(?P<most>\d+)"|match="(?P<wordings>[^"]*)")>>')
+_VARIABLE = re.compile(r'<<var;name="\w+";(?:words="(?P<least>\d+)-(?P<most>\d*)"|match="(?P<wordings>[^"]*)")>>')
 _ACCEPT = -1
 _MATCH = "label: string, kind: string, start_word: long, end_word: long"
 
@@ -41,7 +44,7 @@ class _Choice:
 @dataclass(frozen=True)
 class _Gap:
     least: int
-    most: int
+    most: int | None
 
 
 class Automaton:
@@ -53,7 +56,11 @@ class Automaton:
         if not self.mandatory:
             raise ValueError(f"a template needs mandatory wording: {markup!r}")
         self._states: list[tuple[bytes | None, frozenset[int]]] = []
-        self._entries = self._compile(parts, frozenset([_ACCEPT]))
+        # For each looping state, the states that end it: each reads the last word of a run of mandatory wording.
+        self._loops: dict[int, list[int]] = {}
+        self._entries, opening = self._compile(parts, frozenset([_ACCEPT]), frozenset())
+        for closers in self._loops.values():
+            closers.extend(opening)
         self._openers = {self._states[state][0] for state in self._entries}
 
     def find(self, words: Sequence[bytes]) -> list[Span]:
@@ -74,23 +81,40 @@ class Automaton:
         reached: dict[int, int] = {}
         for state, start in starts.items():
             wanted, following = self._states[state]
+            if state in self._loops and any(at in starts and self._states[at][0] == word for at in self._loops[state]):
+                following -= {state}
             if wanted is None or wanted == word:
                 for target in following:
                     reached[target] = min(start, reached.get(target, start))
         return reached
 
-    def _compile(self, parts: list, following: frozenset[int]) -> frozenset[int]:
-        """Add states for the parts, last to first, and return those at which the parts can begin."""
-        for part in reversed(parts):
+    def _compile(
+        self, parts: list, following: frozenset[int], closing: frozenset[int]
+    ) -> tuple[frozenset[int], frozenset[int]]:
+        """Add states for the parts, last to first.
+
+        Returns those at which the parts can begin, and the one that closes their first run of plain words.
+        ``following`` and ``closing`` are the same for what comes after the parts.
+        """
+        for later, part in pairwise([None, *reversed(parts)]):
             if isinstance(part, _Choice):
-                following = frozenset().union(*[self._compile(option, following) for option in part.options])
+                options = [self._compile(option, following, closing) for option in part.options]
+                following = frozenset().union(*(entries for entries, _ in options))
+            elif isinstance(part, _Gap) and part.most is None:
+                loop = len(self._states)
+                self._loops[loop] = list(closing)
+                following |= self._add(None, following | {loop})
+                for _ in range(part.least):
+                    following = self._add(None, following)
             elif isinstance(part, _Gap):
                 after = following
                 for read in reversed(range(part.most)):
                     following = self._add(None, following) | (after if read >= part.least else frozenset())
             else:
                 following = self._add(part, following)
-        return following
+                if not isinstance(later, bytes):
+                    closing = following
+        return following, closing
 
     def _add(self, word: bytes | None, following: frozenset[int]) -> frozenset[int]:
         self._states.append((word, following))
@@ -132,8 +156,8 @@ def _parse(pieces: Iterator[str], nested: bool) -> list:
             return parts
         if piece == "<<beginOptional>>":
             parts.append(_Choice((_parse(pieces, nested=True), [])))
-        elif (variable := _VARIABLE.fullmatch(piece)) and variable["most"]:
-            parts.append(_Gap(int(variable["least"]), int(variable["most"])))
+        elif (variable := _VARIABLE.fullmatch(piece)) and variable["least"]:
+            parts.append(_Gap(int(variable["least"]), int(variable["most"]) if variable["most"] else None))
         elif variable:
             parts.append(_Choice(tuple(license_words(option.encode()) for option in variable["wordings"].split("|"))))
         elif "<<" in piece:
