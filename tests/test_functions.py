@@ -18,6 +18,7 @@ from tripmart.functions.parsing import parse_as, safe_cast
 from tripmart.functions.payments import payment_description
 from tripmart.functions.times import minutes_between, month_label, month_start, time_from_epoch, time_from_parts
 from tripmart.plans.adhoc import run_sql
+from tripmart.sources.json import with_texts_at
 
 
 def applied(spark, data_type, values, expression):
@@ -200,6 +201,18 @@ def test_numbers_and_strings_keep_their_spelling(spark):
     assert applied(spark, "string", bodies, json_fields(json_objects("v")[0])["{k"]) == values + strings
 
 
+def test_values_under_a_path_keep_their_spelling(spark):
+    values = ["1.50", "1e3", "-0", "0", "12", "1e999", "-1e999", "true", "[0.10]", '{"a":2.0}', "1." + "1" * 1200]
+    strings = [" a ", "1.50", "Infinity", "", None]
+    texts = {value: value for value in values} | {json.dumps(text): text for text in strings}
+    # Made up for the test: records that lack the paths or are no objects.
+    without = ['{"K": 1, "a": {"b": 3}}', '{"a": null}', '{"a": [{"b": {"k": 1}}]}', "{}", '{"k": 1', None]
+    records = [f'{{"k": {value}, "a": {{"b": {{"k": {value}}}}}}}' for value in texts] + without
+    found = with_texts_at(frame(spark, "record string", [(r,) for r in records]), {"own": "k", "deep": "a.b.k"})
+    expected = [*texts.values(), *[None] * len(without)]
+    assert rows_of(found) == list(zip(records, expected, expected, strict=True))
+
+
 def test_every_plain_fraction_keeps_its_spelling(spark):
     whole, fraction = (f"substr(string(abs(xxhash64(id, {n}))), 1, 1 + id % {n})" for n in (9, 11))
     numbers = spark.range(100_000).selectExpr(f"concat(if(id % 5 = 0, '0', {whole}), '.', reverse({fraction})) AS n")

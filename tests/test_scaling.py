@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, plan_of, rows_of
-from tripmart.operators import sizing
+from tests.support import data_dir, plan_of, pull, recorded_pages, rows_of
+from tripmart.jobs.bookings import load_new_records
+from tripmart.jobs.ride_api import CURSOR_FIELD, INITIAL_MARK, load_new_rides
+from tripmart.operators import cursor, sizing
 from tripmart.operators.batches import split_batches
 from tripmart.operators.dedup import first_per_key
 from tripmart.operators.filters import between_days, between_instants, in_months
@@ -43,6 +45,19 @@ def hot_rows(spark):
     )
 
 
+@pytest.fixture
+def cursor_plans(monkeypatch):
+    """The plans by which cursors compare rows with their marks."""
+    plans = []
+
+    def recording(df):
+        plans.append(plan_of(df, "simple"))
+        return materialize(df)
+
+    monkeypatch.setattr(cursor, "materialize", recording)
+    return plans
+
+
 def final_plan(df):
     df.collect()
     return plan_of(df, "simple").split("== Initial Plan ==")[0]
@@ -137,3 +152,21 @@ def test_only_a_side_within_the_limit_is_broadcast(hot_rows, configure):
 def test_a_line_is_split_once_and_not_once_per_field(spark):
     lines = read_table(spark, data_dir("sf0.001"), "trip_file_lines")
     assert plan_of(bad_lines(lines, YELLOW.layout)).count("split(") == 2
+
+
+def test_a_nested_record_is_not_parsed_again_for_each_use_of_its_cursor_field(spark, dataset, cursor_plans):
+    records = [{"key": key, "time": {"dropoff": f"2009-06-{day} 00:00:00"}} for key, day in [("old", 14), ("new", 16)]]
+    load_new_records(recorded_pages(spark, pull(1, 1, records, [])), dataset, "t", "time.dropoff", INITIAL_MARK, "key")
+    assert rows_of(dataset.read("t"), "key") == [("new",)]
+    (plan,) = cursor_plans
+    assert not re.search(r"(Filter|Join) .*from_json", plan)
+    # The record and its time, and three levels for the second looks that only some values take.
+    assert plan.count("from_json(") == 2 + 3
+
+
+def test_a_flat_record_is_not_parsed_again_to_compare_it_with_the_mark(spark, dataset, cursor_plans):
+    rides = [{CURSOR_FIELD: f"2009-06-{day} 00:00:00"} for day in (14, 16)]
+    load_new_rides(recorded_pages(spark, pull(1, 1, rides, [])), dataset)
+    assert rows_of(dataset.read("rides"), "trip_dropoff_date_time") == [(datetime(2009, 6, 16),)]
+    (plan,) = cursor_plans
+    assert not re.search(r"(Filter|Join) .*RLIKE", plan)

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.frames import empty_frame
-from tripmart.functions.json import json_fields
 from tripmart.functions.parsing import as_utc_time
 from tripmart.jobs.documents import DocumentTables
 from tripmart.jobs.ride_api import runs_to_load
@@ -18,7 +17,8 @@ from tripmart.operators.inference import read_by_text
 from tripmart.operators.nested import SEPARATOR
 from tripmart.scratch import materialized
 from tripmart.sinks.dataset import Dataset
-from tripmart.sources.paged import PageSource, extract
+from tripmart.sources.json import with_texts_at
+from tripmart.sources.paged import Extraction, PageSource, extract
 
 _RECORD_PLACE = ("feed_id", "page_no", "position")
 _BOOKING = """row_id string, feed_id bigint, load_id int, record_hash string, time__dropoff timestamp,
@@ -46,13 +46,17 @@ def load_new_records(
     extraction, state_table, keys_table = extract(source, first_page), f"{table}_state", f"{table}_keys"
     tables = DocumentTables(dataset, table, unique_by=_RECORD_PLACE, detect_types=False)
     cursor = Cursor("cursor_time", initial, per=["feed_id"], identity=["record_key"])
-    positions = {cursor.column: as_utc_time(_text_at(cursor_field)), "record_key": _text_at(record_key)}
-    dataset.create_if_absent(state_table, cursor.empty_state(extraction.records().withColumns(positions)).schema)
+
+    def with_positions(pulled: Extraction) -> DataFrame:
+        texts = with_texts_at(pulled.records(), {cursor.column: cursor_field, "record_key": record_key})
+        return texts.withColumn(cursor.column, as_utc_time(cursor.column))
+
+    dataset.create_if_absent(state_table, cursor.empty_state(with_positions(extraction)).schema)
     dataset.create_if_absent(keys_table, StructType.fromDDL("feed_id bigint, record_key string"))
 
     for run_no, run in runs_to_load(extraction, dataset, state_table):
         state = dataset.read(state_table)
-        offered = cursor.new_rows(run.records().withColumns(positions), state, loaded=dataset.read(keys_table))
+        offered = cursor.new_rows(with_positions(run), state, loaded=dataset.read(keys_table))
         with materialized(offered) as records, dataset.load(run_no) as load:
             if load.append(keys_table, records.select("feed_id", "record_key")):
                 tables.write_json(records.select(*_RECORD_PLACE, F.col("record").alias("body")), "append", load)
@@ -74,10 +78,3 @@ def bookings_with_bags(dataset: Dataset, table: str) -> DataFrame:
     bags = read(_BAG, "passengers", "bags").toDF("passenger", "bag_idx", "weight_kg")
     bookings = read(_BOOKING).join(promos, "row_id", "left").fillna(0, ["promo_count"])
     return bookings.join(passengers.join(bags, "passenger", "left"), "row_id", "left").drop("row_id", "passenger")
-
-
-def _text_at(path: str) -> Column:
-    text = F.col("record")
-    for key in path.split("."):
-        text = json_fields(text)[key]
-    return text

@@ -36,10 +36,12 @@ class Cursor:
         If a row can move to the mark and keep its identity, give the identities of all ``loaded`` rows.
         """
         marks = state.select(*self.per, F.col("mark").alias("_mark")).distinct()
-        marked = join_on_key(rows, marks, self.per, "left")
-        position, mark = F.col(self.column), F.coalesce("_mark", F.lit(self.initial))
+        # Spark repeats the parsing behind a column in every filter on it, but moves no filter below an explode.
+        placed = rows.withColumn("_place", F.explode(F.array(self.column)))
+        position, mark = F.col("_place"), F.coalesce("_mark", F.lit(self.initial))
+        marked = join_on_key(placed, marks, self.per, "left").where(position >= mark)
         # Only the few rows at the mark go through the join. Both parts come from one pass over the source.
-        recent = materialize(marked.where(position >= mark).withColumn("_is_tie", position == mark).drop("_mark"))
+        recent = materialize(marked.withColumn("_is_tie", position == mark).drop("_mark", "_place"))
         ties = recent.where("_is_tie").withColumn("_fingerprint", fingerprint(rows, self.identity))
         known = state if loaded is None else loaded.withColumn("fingerprint", fingerprint(loaded, self.identity))
         known = known.select(*self.per, F.col("fingerprint").alias("_fingerprint")).distinct()

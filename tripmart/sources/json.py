@@ -17,7 +17,7 @@ from tripmart.operators.sizing import spread_for_parsing
 from tripmart.scratch import materialize
 
 # How Spark prints a fraction or a zero, and how a value that may hold one begins.
-_MAY_HOLD_A_NUMBER = r'\A(?:-?[0-9]++\.|0\z|"-?Infinity|[\[{])'
+_MAY_HOLD_A_NUMBER = r'\A(?:-?[0-9]++\.|0\z|"?-?Infinity|[\[{])'
 
 
 def read_bodies(spark: SparkSession, path: str, one_per_line: bool = False) -> DataFrame:
@@ -55,6 +55,24 @@ def field_texts(records: DataFrame, columns: Mapping[str, str], as_written: Coll
     return records.withColumnRenamed("record", source).select("*", texts).withColumns(spelled).drop(source)
 
 
+def with_texts_at(records: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """Add columns with the text, as written, of values in ``record``. ``paths`` maps each to one like ``time.pickup``.
+
+    A record is parsed once for all paths. Only a value that is missing or may hold a number takes a second look.
+    """
+    printed, written = {}, {}
+    for name, path in paths.items():
+        first, *deeper = path.split(".")
+        quick, exact, text = F.col("_fields")[first], json_fields("record")[first], F.col(quoted(name))
+        for key in deeper:
+            quick = F.from_json(quick, "map<string, string>")[key]
+            # Passed as an element, the outer level is parsed once and not for each use of its text.
+            exact = F.transform(F.array(exact), json_fields)[0][key]
+        printed[name], written[name] = quick, F.when(~text.rlike(_MAY_HOLD_A_NUMBER), text).otherwise(exact)
+    parsed = records.withColumn("_fields", F.from_json("record", "map<string, string>"))
+    return parsed.withColumns(printed).withColumns(written).drop("_fields")
+
+
 def commonest_fields(records: DataFrame, most: int, besides: Collection[str] = ()) -> list[str]:
     """The ``most`` keys that occur most often in ``record``, apart from some. Ties go by name."""
     names = records.select(F.explode(F.json_object_keys("record")).alias("name"))
