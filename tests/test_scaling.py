@@ -72,6 +72,13 @@ def test_the_mart_shuffles_each_service_once_and_stays_in_the_jvm(spark):
     assert not re.search("Python|md5|congestion_surcharge", plan_of(mart))
 
 
+def test_the_identity_audit_scans_each_table_once_and_holds_one_key_per_row_there(spark):
+    plan = plan_of(queries.row_identity_audit(spark, data_dir("sf0.001")), "simple")
+    scan_stages = [above.rpartition("Exchange")[2] for above in plan.split("FileScan")[:-1]]
+    assert len(scan_stages) == 2
+    assert all("partial_count" in stage and "Expand" not in stage for stage in scan_stages)
+
+
 def test_scans_read_only_the_needed_columns_and_times(spark):
     tables = data_dir("sf0.001")
     assert "ReadSchema: struct<pulocationid:string,dolocationid:string>" in plan_of(

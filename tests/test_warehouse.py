@@ -218,6 +218,22 @@ def test_trips_that_share_an_id_are_exposed(spark):
     assert rows_of(identity_counts(raw_trips(spark, GREEN, *trips), GREEN)) == [("green", 4, 3, 2, 4, 3, 1)]
 
 
+@pytest.mark.parametrize(
+    ("trips", "counts"),
+    [
+        ([], (0, 0, 0, 0, 0, 0)),
+        ([{}, {}, {}], (3, 1, 1, 1, 1, 1)),
+        ([{"vendorid": None}, {"vendorid": None}, {"vendorid": ""}], (3, 2, 1, 2, 1, 1)),
+        ([{"pickup": None}, {"pickup": None}, {"pickup": "2019-01-05 10:10:00", "dropoff": None}], (3, 2, 1, 2, 1, 2)),
+        ([dict.fromkeys([*GREEN.fare_fields, "pickup", "dropoff"])] * 2, (2, 1, 1, 1, 1, 0)),
+        ([{"dolocationid": "2", "fare_amount": 15.0}, {"dolocationid": "21", "fare_amount": 5.0}], (2, 2, 2, 2, 1, 1)),
+        ([{"fare_amount": fare} for fare in (0.0, -0.0, 0.001, None, float("nan"))], (5, 1, 1, 4, 2, 1)),
+    ],
+)
+def test_identities_are_counted_exactly_among_nulls_and_repeats(spark, trips, counts):
+    assert rows_of(identity_counts(raw_trips(spark, GREEN, *trips), GREEN)) == [("green", *counts)]
+
+
 def test_top_zones_share_in_the_revenue_of_all_zones(spark):
     january = [(None, "2019-01", 4), ("b", "2019-01", 4), ("a", "2019-01", 2), ("c", "2019-01", None)]
     top = top_zones(totals(spark, *january, ("a", "2019-02", 0)), zones=2)

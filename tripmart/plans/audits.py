row_identity_audit: count identities in steps

Symptom: The audit spilled to disk while it scanned the yellow trips, 310 MB for 0.07 GB of input.
Evidence: Five distinct counts in one aggregation made each scan task hash five keys per row: 2.6 million rows became 12.5 million, and one task held 471 MB.
Fix: Group rows into trips first, then trips into journeys and ids, then count the journeys' ids and staging keys. Each table is still scanned once, a scan task holds one key per row, and all counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 970 s, shuffle 4.45 -> 4.96 GB, spill 3.05 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 80 -> 20 s, peak JVM execution memory of a task 772 -> 839 MB; at 6 GB of input CPU 6750 -> 4201 s, shuffle 25.43 -> 29.76 GB, spill 23.50 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 115 -> 26 s, peak JVM execution memory of a task 2449 -> 906 MB; with hot keys, at 1 GB of input CPU 1171 -> 985 s, shuffle 4.41 -> 4.93 GB, spill 3.01 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 72 -> 19 s, peak JVM execution memory of a task 919 -> 872 MB.

@@ -84,17 +84,26 @@ def identity_counts(raw: DataFrame, service: Service) -> DataFrame:
 
     ``*_trips`` compares the identifying fields one by one, ``*_ids`` as the joined text that the loads
     hash. Where there are fewer ids than trips, different trips share an id.
+
+    Five distinct counts in one aggregation would make every task of the scan hold five keys per row. So the
+    rows are reduced in steps: to trips, then to their journeys and ids, then to the journeys' ids and keys.
+    Each step shuffles by all that it tells apart, so no hot vendor, time or journey meets in one task.
     """
-    identities = {"five_field": service.journey_fields, "seven_field": service.fare_fields}
-    texts = {label: identity_text(raw.selectExpr(*names).schema) for label, names in identities.items()}
-    counts = []
-    for label, names in identities.items():
-        counts.append(F.count_distinct(F.struct(*names)).alias(f"{label}_trips"))
-        counts.append(F.count_distinct(label).alias(f"{label}_ids"))
+    journey, trip = service.journey_fields, service.fare_fields
+    journey_id, trip_id = (identity_text(raw.selectExpr(*names).schema) for names in (journey, trip))
+    trips = raw.groupBy(*trip).count().withColumn("trip_id", trip_id)
+    # Trips of different journeys can share an id, so the ids cannot be counted journey by journey.
+    journeys_and_ids = trips.groupingSets([journey, ["trip_id"]], *journey, "trip_id").agg(
+        F.sum("count").alias("rows"), F.count("*").alias("trips")
+    )
+    is_journey = F.isnull("trip_id")
     staging_key = F.when(F.isnotnull("vendorid"), F.struct("vendorid", service.pickup))
-    return raw.withColumns(texts).agg(
+    return journeys_and_ids.agg(
         F.lit(service.name).alias("service"),
-        F.count("*").alias("row_count"),
-        *counts,
+        F.zeroifnull(F.sum(F.when(is_journey, F.col("rows")))).alias("row_count"),
+        F.count_if(is_journey).alias("five_field_trips"),
+        F.count_distinct(F.when(is_journey, journey_id)).alias("five_field_ids"),
+        F.zeroifnull(F.sum(F.when(is_journey, F.col("trips")))).alias("seven_field_trips"),
+        F.count("trip_id").alias("seven_field_ids"),
         F.count_distinct(staging_key).alias("staging_keys"),
     )
