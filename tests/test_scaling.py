@@ -20,7 +20,7 @@ from tripmart.operators.profile import partition_sizes
 from tripmart.operators.sizing import broadcast_if_small
 from tripmart.plans import queries
 from tripmart.plans.core import facts_from_raw, monthly_zone_revenue
-from tripmart.schemas import YELLOW
+from tripmart.schemas import GREEN, YELLOW
 from tripmart.scratch import materialize
 from tripmart.sinks.layout import Partitioning, gather_partitions
 from tripmart.sources.parquet import read_raw_trips, read_table
@@ -79,6 +79,18 @@ def test_the_identity_audit_scans_each_table_once_and_holds_one_key_per_row_ther
     assert all("partial_count" in stage and "Expand" not in stage for stage in scan_stages)
 
 
+def test_the_key_check_carries_only_keys_and_zones_through_staging(spark):
+    scans = re.findall("ReadSchema: (.*)", plan_of(queries.check_unique_tripid(spark, data_dir("sf0.001"))))
+    read = {name for scan in scans for name in re.findall(r"(\w+):", scan)}
+    assert read == {"vendorid", GREEN.pickup, YELLOW.pickup, "pulocationid", "dolocationid", "locationid", "borough"}
+
+
+def test_the_key_check_counts_before_the_shuffle_only_where_a_key_can_be_hot(spark):
+    plan = plan_of(queries.check_unique_tripid(spark, data_dir("sf0.001")), "simple")
+    below_shuffles = re.findall(r"Exchange hashpartitioning\(tripid.*\n(.*)", plan)
+    assert ["partial_count" in step for step in below_shuffles] == [True, True, False]
+
+
 def test_scans_read_only_the_needed_columns_and_times(spark):
     tables = data_dir("sf0.001")
     assert "ReadSchema: struct<pulocationid:string,dolocationid:string>" in plan_of(

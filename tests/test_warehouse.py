@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, csv_line, frame, plan_of, raw_trips,
 from tripmart.jobs.warehouse import FACT, LOOKUP, MART, ZONES, DataTestError, Warehouse, build_from_files
 from tripmart.plans.audits import identity_counts, reconcile_trips
 from tripmart.plans.core import dim_zones, facts_from_raw, monthly_zone_revenue
+from tripmart.plans.queries import check_unique_tripid
 from tripmart.plans.revenue import top_zones, zone_growth
 from tripmart.plans.staging import stage_trips, with_exact_amounts
 from tripmart.schemas import GREEN, YELLOW
@@ -96,6 +97,45 @@ def test_facts_need_known_zones_at_both_ends(raw, zones):
     assert_same_rows(facts.select("service_type", "dropoff_borough"), [("Green", "unknown"), ("Yellow", "unknown")])
 
 
+@pytest.mark.parametrize(
+    "columns", [["tripid"], ["dropoff_zone", "service_type"], ["passenger_count"], ["payment_type_description"]]
+)
+def test_fewer_fact_columns_come_from_the_same_survivors(raw, zones, columns):
+    rivals = [
+        ({"pulocationid": "1"}, {"pulocationid": "0"}),
+        ({"dolocationid": None}, {"dolocationid": "3"}),
+        ({"fare_amount": None}, {"passenger_count": 4}),
+        ({"payment_type": 2}, {"payment_type": None}),
+    ]
+    trips = [{"vendorid": str(n), **row} for n, (loser, winner) in enumerate(rivals) for row in (loser, winner, loser)]
+    narrow = facts_from_raw(raw(trips, trips), zones, columns=columns)
+    assert narrow.columns == columns
+    assert_same_rows(narrow, facts_from_raw(raw(trips, trips), zones).select(*columns))
+
+
+def test_repeated_keys_are_found_in_raw_rows_and_among_surviving_facts(spark, raw, zones, tmp_path):
+    def repeated(folder, trips):
+        for service, rows in trips.items():
+            rows.write.parquet(f"{folder}/{service.table}.parquet")
+        zones.write.parquet(f"{folder}/{LOOKUP}.parquet")
+        return check_unique_tripid(spark, str(folder))
+
+    undated, no_vendor = {"vendorid": "", "pickup": None}, {"vendorid": None}
+    survivor_is_lost = [{"vendorid": "2"}, {"vendorid": "2", "dolocationid": "0"}]
+    green = [{}, {}, {"pulocationid": None}, undated, no_vendor, no_vendor, *survivor_is_lost]
+    yellow = [{}, undated, undated, no_vendor, {"vendorid": "2"}, {"vendorid": "02"}]
+    expected = [
+        (GREEN.table, "1-2019-01-05 10:00:00", 3),
+        (GREEN.table, "2-2019-01-05 10:00:00", 2),
+        (YELLOW.table, "-_null_", 2),
+        (FACT, "1-2019-01-05 10:00:00", 2),
+        (FACT, "-_null_", 2),
+    ]
+    hashed = [(model, hashlib.md5(text.encode()).hexdigest(), n) for model, text, n in expected]
+    assert_same_rows(repeated(tmp_path / "filled", raw(green, yellow)), hashed)
+    assert repeated(tmp_path / "empty", raw()).isEmpty()
+
+
 def test_the_mart_adds_up_zones_that_share_a_name(raw, zones):
     green = [{"fare_amount": 0.1}, {"vendorid": "2", "pulocationid": "3", "fare_amount": 0.2, "passenger_count": 2}]
     facts = facts_from_raw(raw(green, yellow=[{"pickup": None}]), zones)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,8 @@ _FACT_HEAD = (
 )
 FACT_COLUMNS = (*_FACT_HEAD, *(name for name in STAGED_COLUMNS if name not in _FACT_HEAD))
 
+_ZONE_ROLES = {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"}
+
 
 def dim_zones(lookup: DataFrame) -> DataFrame:
     """The zone lookup, with the boroughs' service zones named after the green cabs that serve them."""
@@ -49,8 +51,7 @@ def known_zones(zones: DataFrame) -> DataFrame:
 
 def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Keep the trips that start and end in known zones, and add the borough and zone of both ends."""
-    roles = {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"}
-    return join_roles(trips, known_zones(zones), "locationid", roles)
+    return join_roles(trips, known_zones(zones), "locationid", _ZONE_ROLES)
 
 
 def stack_services(trips: Mapping[Service, DataFrame]) -> DataFrame:
@@ -70,14 +71,23 @@ def all_raw_trips(raw: Mapping[Service, DataFrame]) -> DataFrame:
     )
 
 
-def fact_trips(staged: Mapping[Service, DataFrame], zones: DataFrame) -> DataFrame:
+def fact_trips(
+    staged: Mapping[Service, DataFrame], zones: DataFrame, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
     """The staged trips of all services between known zones. Services can share a ``tripid``."""
-    return with_zones(stack_services(staged), zones).selectExpr(*FACT_COLUMNS)
+    return with_zones(stack_services(staged), zones).selectExpr(*columns)
+
 
+def facts_from_raw(
+    raw: Mapping[Service, DataFrame], zones: DataFrame, test_run: bool = False, columns: Sequence[str] = FACT_COLUMNS
+) -> DataFrame:
+    """Staging and the fact as one plan with one shuffle per service. Amounts keep their stored type.
 
-def facts_from_raw(raw: Mapping[Service, DataFrame], zones: DataFrame, test_run: bool = False) -> DataFrame:
-    """Staging and the fact as one plan with one shuffle per service. Amounts keep their stored type."""
-    return fact_trips({service: distinct_trips(trips, service, test_run) for service, trips in raw.items()}, zones)
+    Naming fewer ``columns`` makes those shuffles narrower; see :func:`distinct_trips`.
+    """
+    needed = [name for name in STAGED_COLUMNS if name in (*columns, *_ZONE_ROLES.values())]
+    staged = {service: distinct_trips(trips, service, test_run, needed) for service, trips in raw.items()}
+    return fact_trips(staged, zones, columns)
 
 
 def with_mart_key(trips: DataFrame) -> DataFrame:

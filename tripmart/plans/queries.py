@@ -71,7 +71,9 @@ def check_unique_tripid(spark: SparkSession, data_dir: str) -> DataFrame:
         s.table: trips.where("vendorid IS NOT NULL").withColumn("tripid", surrogate_key("vendorid", s.pickup))
         for s, trips in raw.items()
     }
-    models["fact_trips"] = core.facts_from_raw(raw, _zones(spark, data_dir))
+    models["fact_trips"] = core.facts_from_raw(raw, _zones(spark, data_dir), columns=["tripid"])
+    # The fact has a key once per service at most, so counting before the shuffle would only fill memory.
+    models["fact_trips"] = models["fact_trips"].repartition("tripid")
     return checks.offenders(models, Unique("tripid"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType
@@ -71,11 +73,16 @@ def stage_trips(raw: DataFrame, service: Service, test_run: bool = False) -> Dat
     return with_exact_amounts(distinct_trips(raw, service, test_run))
 
 
-def distinct_trips(raw: DataFrame, service: Service, test_run: bool = False) -> DataFrame:
+def distinct_trips(
+    raw: DataFrame, service: Service, test_run: bool = False, columns: Sequence[str] = STAGED_COLUMNS
+) -> DataFrame:
     """One keyed and typed row per vendor and pickup time, with amounts still in their stored type.
 
     Rows without a vendor are dropped. The key uses the vendor as it was written, so ``2`` and ``02`` are
     different trips of vendor 2. A test run keeps only the trips with the smallest keys.
+
+    Naming fewer ``columns`` gives the same rows as selecting them afterwards, but shuffles less: Spark
+    cannot prune a column that takes part in choosing the surviving row.
     """
     typed = _typed(raw.where("vendorid IS NOT NULL"), service)
     key, tripid = ["pickup_datetime", "raw_vendorid"], surrogate_key("raw_vendorid", "pickup_datetime")
@@ -83,9 +90,9 @@ def distinct_trips(raw: DataFrame, service: Service, test_run: bool = False) ->
         # Choosing the trips by their keys first spares shuffling the other columns of all the rest.
         chosen = typed.select(*key).distinct().withColumn("_id", tripid).orderBy("_id").limit(TEST_RUN_TRIPS)
         typed = join_on_key(typed, F.broadcast(chosen), key, "left_semi")
-    trips = first_per_key(typed, key, [F.asc_nulls_last(name) for name in _SURVIVOR_ORDER])
+    trips = first_per_key(typed, key, [F.asc_nulls_last(name) for name in _order_deciding(columns)])
     derived = {"tripid": tripid, "payment_type_description": payment_description("payment_type")}
-    return trips.withColumns(derived).selectExpr(*STAGED_COLUMNS)
+    return trips.withColumns(derived).selectExpr(*columns)
 
 
 def with_exact_amounts(trips: DataFrame) -> DataFrame:
@@ -99,6 +106,13 @@ def with_exact_amounts(trips: DataFrame) -> DataFrame:
     return trips.selectExpr(*(f"cast({c} AS {money}) AS {c}" if c in exact else c for c in trips.columns))
 
 
+def _order_deciding(columns: Sequence[str]) -> Sequence[str]:
+    """The survivor order up to the last of the columns. Rows that tie that far agree in all of them."""
+    sources = {"payment_type" if name == "payment_type_description" else name for name in columns}
+    last = max((position for position, name in enumerate(_SURVIVOR_ORDER) if name in sources), default=0)
+    return _SURVIVOR_ORDER[: last + 1]
+
+
 def _typed(raw: DataFrame, service: Service) -> DataFrame:
     """Codes that are no integers become null. Times and amounts are cast strictly: bad ones are errors."""
     recorded = service.layout.names
