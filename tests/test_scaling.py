@@ -91,6 +91,14 @@ def test_the_key_check_counts_before_the_shuffle_only_where_a_key_can_be_hot(spa
     assert ["partial_count" in step for step in below_shuffles] == [True, True, False]
 
 
+def test_the_key_check_shuffles_keys_as_bytes_and_hashes_each_row_once(spark):
+    plan = plan_of(queries.check_unique_tripid(spark, data_dir("sf0.001")), "simple")
+    below_shuffles = plan.split("Exchange hashpartitioning(tripid")[1:]
+    assert [below.count("unhex(") for below in below_shuffles] == [1, 1, 1]
+    # One hash for each raw table, and one for each service in the fact.
+    assert [below.count("md5(") for below in below_shuffles] == [1, 1, 2]
+
+
 def test_scans_read_only_the_needed_columns_and_times(spark):
     tables = data_dir("sf0.001")
     assert "ReadSchema: struct<pulocationid:string,dolocationid:string>" in plan_of(

@@ -47,6 +47,12 @@ def surrogate_key(*values: ColumnOrName, null_token: str = NULL_TOKEN) -> Column
     return F.md5(F.concat_ws("-", *texts))
 
 
+def key_bytes(key: ColumnOrName) -> Column:
+    """A :func:`surrogate_key` as its 16 bytes. Its 32 hex digits do not compress in a shuffle."""
+    # Such a key is never null. Unless Spark knows that, a filter on nulls hashes every row a second time.
+    return F.coalesce(F.unhex(key), F.lit(b""))
+
+
 def fingerprint(df: DataFrame, names: Iterable[str]) -> Column:
     """A SHA-256 that is equal only for rows with equal values in the named columns, nested ones too.
 

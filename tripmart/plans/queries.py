@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.keys import surrogate_key
+from tripmart.functions.keys import key_bytes, surrogate_key
 from tripmart.functions.parsing import as_integer
 from tripmart.operators.filters import between_days, preview
 from tripmart.operators.joins import stack
@@ -72,9 +72,10 @@ def check_unique_tripid(spark: SparkSession, data_dir: str) -> DataFrame:
         for s, trips in raw.items()
     }
     models["fact_trips"] = core.facts_from_raw(raw, _zones(spark, data_dir), columns=["tripid"])
+    keys = {model: rows.select(key_bytes("tripid").alias("tripid")) for model, rows in models.items()}
     # The fact has a key once per service at most, so counting before the shuffle would only fill memory.
-    models["fact_trips"] = models["fact_trips"].repartition("tripid")
-    return checks.offenders(models, Unique("tripid"))
+    keys["fact_trips"] = keys["fact_trips"].repartition("tripid")
+    return checks.offenders(keys, Unique("tripid")).withColumn("tripid", F.lower(F.hex("tripid")))
 
 
 def check_not_null_fares(spark: SparkSession, data_dir: str) -> DataFrame:
